@@ -35,6 +35,6 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def field_named(fields: Column | str, header: Column | str, name: Column | str) -> Column:
-    """The field under the header's first ``name``, or null if the header lacks it."""
-    return F.get(fields, F.array_position(header, name).cast("INT") - 1)
+def position_of(header: Column | str, heading: Column | str) -> Column:
+    """The index of a header's first ``heading``, or -1, at which ``get`` finds null."""
+    return F.array_position(header, heading).cast("INT") - 1

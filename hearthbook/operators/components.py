@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 
 # A graph that has been counted and has shrunk to this many edges is finished in memory.
 IN_MEMORY_EDGES = 500_000
@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame, in_memory_edges: int = IN_MEMORY_EDGE
     """
     merges = []
     for step in count():
-        edges = checkpoint(
+        edges = materialise(
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
         if edges.count() <= in_memory_edges:
             break
-        merged = checkpoint(_lowest_neighbours(edges, step))
+        merged = materialise(_lowest_neighbours(edges, step))
         merges.append(merged)
         for end in ("a", "b"):
             renamed = lookup(edges.withColumnRenamed(end, "node"), merged, "node")

@@ -1,7 +1,7 @@
 """Edit distances and their lower bounds for one bounded tile of the neighbour search.
 
 Spark's ``levenshtein`` fills a whole matrix for every pair. Myers' bit-vector method (JACM 46(3),
-1999) advances 64 of its cells at a time, and numpy does that for thousands of pairs at once.
+1999) advances a machine word of its cells at a time, and numpy does that for many pairs at once.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
-WORD_BITS = 64
+WORD_BITS = 32
 
 # Bounds treat code points that are equal modulo this number as one character.
 CHARACTER_CLASSES = 64
 
+# Positions that an outline describes.
+OUTLINE_WIDTH = 64
+
 # Pairs advanced together, few enough for their state to stay in the processor's cache.
-_PAIRS_AT_ONCE = 16384
+_PAIRS_AT_ONCE = 12288
 
 
 class Texts:
@@ -26,22 +29,23 @@ class Texts:
         self.count = len(strings)
         self.lengths = np.fromiter(map(len, strings), np.int32, self.count)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.owners = np.repeat(np.arange(self.count), self.lengths)
         self.codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.int32)
+        self.owners = np.repeat(np.arange(self.count), self.lengths)
+        self.offsets = np.arange(len(self.codes)) - self.starts[self.owners]
+        self.classes = self.codes % CHARACTER_CLASSES
         self.alphabet, self.symbols = np.unique(self.codes, return_inverse=True)
 
-        # Bit c of repeats[n] is set if character class c occurs more than n times.
-        cells = self.owners * CHARACTER_CLASSES + self.codes % CHARACTER_CLASSES
-        counts = np.bincount(cells, minlength=self.count * CHARACTER_CLASSES)
-        self.repeats = [np.packbits(counts > n).view(np.uint64) for n in range(3)]
-        self.uncounted = self.lengths - sum(np.bitwise_count(bits) for bits in self.repeats)
+        # One column per character class and n from 1 to 3: does the class occur n times or more?
+        cells = self.owners * CHARACTER_CLASSES + self.classes
+        counts = np.bincount(cells, minlength=self.count * CHARACTER_CLASSES).reshape(self.count, -1)
+        self.repeats = np.hstack([counts >= n for n in (1, 2, 3)], dtype=np.float32)
+        self.uncounted = self.lengths - self.repeats.sum(axis=1, dtype=np.int32)
 
 
 def character_bounds(left: Texts, right: Texts) -> np.ndarray:
     """A lower bound for each left and right text: a character that one lacks takes an edit."""
-    shared = sum(np.bitwise_count(a[:, None] & b) for a, b in zip(left.repeats, right.repeats))
     bounds = np.maximum(left.lengths[:, None], right.lengths)
-    bounds -= shared
+    bounds -= (left.repeats @ right.repeats.T).astype(np.int32)
     bounds -= np.minimum(left.uncounted[:, None], right.uncounted)
     return bounds
 
@@ -49,39 +53,47 @@ def character_bounds(left: Texts, right: Texts) -> np.ndarray:
 def distances(left: Texts, right: Texts, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     """The exact distance between the whole texts ``left[lefts[i]]`` and ``right[rights[i]]``."""
     words = -(-int(left.lengths.max()) // WORD_BITS)
-    known = np.flatnonzero(np.isin(left.codes, right.alphabet))
-    owners = left.owners[known]
-    word, bit = np.divmod(known - left.starts[owners], WORD_BITS)
-    matches = np.zeros((words, left.count, len(right.alphabet)), np.uint64)
+    known = np.isin(left.codes, right.alphabet)
+    word, bit = np.divmod(left.offsets[known], WORD_BITS)
     symbols = np.searchsorted(right.alphabet, left.codes[known])
-    np.bitwise_or.at(matches, (word, owners, symbols), np.uint64(1) << bit.astype(np.uint64))
+    matches = np.zeros((words, left.count, len(right.alphabet)), np.uint32)
+    np.bitwise_or.at(matches, (word, left.owners[known], symbols), (1 << bit).astype(np.uint32))
 
     rises, falls = _last_columns(matches, lefts, right, right.symbols, rights)
     return _cell(rises, falls, left.lengths[lefts], right.lengths[rights])
 
 
+def outline(texts: Texts) -> np.ndarray:
+    """For each position, a bit for each character class that one of the texts has there."""
+    classes = np.zeros(OUTLINE_WIDTH, np.int64)
+    inside = texts.offsets < OUTLINE_WIDTH
+    np.bitwise_or.at(classes, texts.offsets[inside], np.int64(1) << texts.classes[inside])
+    return classes
+
+
 def outline_bounds(
     strings: Sequence[str], outlines: np.ndarray, shortest: np.ndarray, longest: np.ndarray
 ) -> np.ndarray:
-    """A lower bound from each string to every text that an outline covers.
+    """A lower bound from each string to all the texts behind each outline.
 
-    ``outlines[o, p]`` has a bit for each character class that some covered text has at position
-    ``p``. Matching any of them is free, so no covered text is nearer than the outline. Outlines
-    end after one word of positions; cutting two texts there at most doubles their distance.
+    Matching any class that a position allows is free, so no text is nearer than its outline.
+    Cutting two texts at the outline's width at most doubles their distance, so there it is halved.
     """
-    texts = Texts([text[:WORD_BITS] for text in strings])
+    texts = Texts([text[:OUTLINE_WIDTH] for text in strings])
     allowed = outlines[:, None, :] >> np.arange(CHARACTER_CLASSES)[:, None] & 1
-    matches = np.packbits(allowed, axis=2, bitorder="little").view("<u8")[None, :, :, 0]
-    text, outline = np.divmod(np.arange(texts.count * len(outlines)), len(outlines))
-    rises, falls = _last_columns(matches, outline, texts, texts.codes % CHARACTER_CLASSES, text)
-
-    own, low, high = texts.lengths[text], shortest[outline], longest[outline]
-    bounds = np.full(len(text), WORD_BITS)
-    for length in range(WORD_BITS + 1):
-        covered = np.minimum(np.clip(length, low, high), WORD_BITS)
-        distance = _cell(rises, falls, covered, own)
-        was_cut = np.maximum(covered, own) == WORD_BITS
-        bounds = np.minimum(bounds, np.where(was_cut, (distance + 1) // 2, distance))
+    matches = np.packbits(allowed, axis=2, bitorder="little").view("<u4").transpose(2, 0, 1).copy()
+    text, node = np.divmod(np.arange(texts.count * len(outlines)), len(outlines))
+    rises, falls = _last_columns(matches, node, texts, texts.classes, text)
+
+    own, low, high = texts.lengths[text], np.minimum(shortest, OUTLINE_WIDTH)[node], longest[node]
+    distance, bounds = own.astype(np.int64), np.full(len(text), OUTLINE_WIDTH)
+    for length in range(OUTLINE_WIDTH):
+        np.minimum(bounds, distance, out=bounds, where=(low <= length) & (length <= high))
+        word, bit = divmod(length, WORD_BITS)
+        distance += rises[word] >> bit & 1
+        distance -= falls[word] >> bit & 1
+    bounds = np.where(own == OUTLINE_WIDTH, (bounds + 1) // 2, bounds)
+    np.minimum(bounds, (distance + 1) // 2, out=bounds, where=high >= OUTLINE_WIDTH)
     return bounds.reshape(texts.count, len(outlines))
 
 
@@ -93,42 +105,43 @@ def _last_columns(
     ``matches[word, pattern, symbol]`` marks the positions at which a pattern has a symbol.
     """
     words, _, symbol_count = matches.shape
-    rises, falls = np.empty((2, words, len(picks)), np.uint64)
-    longest_first = np.argsort(-texts.lengths[picks], kind="stable")
+    rises, falls = np.empty((2, words, len(picks)), np.uint32)
+    sizes = texts.lengths.astype(np.min_scalar_type(texts.lengths.max()))
+    longest_first = np.argsort(sizes[picks], kind="stable")[::-1]
     for begin in range(0, len(picks), _PAIRS_AT_ONCE):
         pairs = longest_first[begin : begin + _PAIRS_AT_ONCE]
         lengths, starts = texts.lengths[picks[pairs]], texts.starts[picks[pairs]]
         rows = patterns[pairs] * symbol_count
-        down = np.zeros((words, len(pairs)), np.uint64)
+        down = np.zeros((words, len(pairs)), np.uint32)
         up = ~down
         for column, alive in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
             cells = rows[:alive] + symbols[column:].take(starts[:alive])
-            carry = 1, 0
+            steps = None
             for word in range(words):
                 equal = matches[word].take(cells)
-                carry = _advance(equal, up[word, :alive], down[word, :alive], *carry)
+                steps = _advance(equal, up[word, :alive], down[word, :alive], steps)
         rises[:, pairs], falls[:, pairs] = up, down
     return rises, falls
 
 
-def _advance(equal, up, down, carried_up, carried_down):
-    """Move one word of a column on by a character, in place; return the next word's carry."""
+def _advance(equal: np.ndarray, up: np.ndarray, down: np.ndarray, above: tuple | None) -> tuple:
+    """Move one word of a column on by a character, in place, and return its horizontal steps."""
     vertical = equal | down
+    carried_up, carried_down = (steps >> (WORD_BITS - 1) for steps in above) if above else (1, 0)
     equal |= carried_down
     horizontal = (((equal & up) + up) ^ up) | equal
     step_up, step_down = down | ~(horizontal | up), up & horizontal
     shifted_up = step_up << 1 | carried_up
     np.bitwise_or(step_down << 1 | carried_down, ~(vertical | shifted_up), out=up)
     np.bitwise_and(shifted_up, vertical, out=down)
-    return step_up >> (WORD_BITS - 1), step_down >> (WORD_BITS - 1)
+    return step_up, step_down
 
 
 def _cell(rises: np.ndarray, falls: np.ndarray, row: np.ndarray, top: np.ndarray) -> np.ndarray:
     """The value in ``row`` of columns that start at ``top``."""
     value = top.astype(np.int32)
     for word, (up, down) in enumerate(zip(rises, falls)):
-        bits = np.clip(row - word * WORD_BITS, 0, WORD_BITS).astype(np.uint64)
-        above = (np.uint64(1) << bits) - np.uint64(1)
+        above = (np.int64(1) << np.clip(row - word * WORD_BITS, 0, WORD_BITS)) - 1
         value += np.bitwise_count(up & above)
         value -= np.bitwise_count(down & above)
     return value

@@ -25,18 +25,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators import edit_distance, tiles
-from hearthbook.operators.edit_distance import CHARACTER_CLASSES, WORD_BITS
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import top_per_key
 from hearthbook.operators.ordered import number_rows
-from hearthbook.session import checkpoint, concurrently, task_count
+from hearthbook.session import concurrently, materialise, task_count
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(edit_distance)
 cloudpickle.register_pickle_by_value(tiles)
 
+_Task = Callable[[pa.Table, pa.Table], pa.Table]
+
 _QUERY = ["scope", "text", "origin"]
 _VISIT_SCHEMA = "scope STRING, text STRING, origin STRING, radius INT, home BIGINT, node BIGINT"
+_CHILD_SCHEMA = (
+    "scope STRING, child BIGINT, first_text STRING, shortest INT, longest INT, outline ARRAY<BIGINT>"
+)
 _FOUND_SCHEMA = (
     "scope STRING, text STRING, origin STRING, "
     "neighbour STRUCT<distance: INT, seq: BIGINT, text: STRING, label: STRING>"
@@ -45,11 +49,15 @@ _FOUND_SCHEMA = (
 
 @dataclass(frozen=True)
 class IndexShape:
-    """The sizes that bound one task. They change the work, never the answer."""
+    """The sizes that bound one task. They change the work of an exact search, never its answer.
+
+    Sizes count distinct texts. While no scope has more than ``unsplit_size``, each is one leaf.
+    """
 
-    leaf_size: int = 8192
+    unsplit_size: int = 8192
+    leaf_size: int = 4096
     fan_out: int = 128
-    queries_per_task: int = 1024
+    queries_per_task: int = 2048
 
 
 def nearest_examples(
@@ -57,7 +65,7 @@ def nearest_examples(
     examples: DataFrame,
     k: int,
     max_distance: int | None = None,
-    break_ties: bool = True,
+    detour: int | None = None,
     shape: IndexShape = IndexShape(),
 ) -> DataFrame:
     """One row per distinct query that has neighbours, with its ``k`` nearest in ``neighbours``.
@@ -66,39 +74,44 @@ def nearest_examples(
     without text are ignored. Both sides may also have a ``scope``, to which a query's search is
     confined, and an ``origin``, whose examples a query of the same origin leaves out.
 
-    ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order. With ``break_ties``
-    off, the farthest places go to any examples at that distance rather than to the lowest ``seq``,
-    which spares every leaf that could only tie.
+    ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order.
+
+    A ``detour`` makes the search approximate: it skips the nodes whose outline is more than that
+    many edits away, and those that could only bring a tie. The distances are still true ones.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     asked_by = queries.columns
     limit = tiles.NO_LIMIT if max_distance is None else max_distance
-    queries, examples = concurrently(
+    queries, entries = concurrently(
         queries.sparkSession,
-        lambda: checkpoint(_with_optional_columns(queries).select(*_QUERY).distinct()),
-        lambda: checkpoint(_reachable(examples, k)),
+        lambda: materialise(_with_optional_columns(queries).select(*_QUERY).distinct()),
+        lambda: materialise(_entries(examples, k)),
     )
-    leaves, levels = _build_index(examples, shape)
+    leaves, levels = _build_index(entries, shape)
 
-    def descend(visits: DataFrame, route: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    def descend(visits: DataFrame, route: _Task) -> DataFrame:
         for children in levels:
-            visits = checkpoint(_visit(visits, children, route, _VISIT_SCHEMA, shape))
+            visits = materialise(_visit(visits, children, route, _VISIT_SCHEMA, shape))
         return visits
 
-    def search(visits: DataFrame) -> DataFrame:
-        return _visit(
-            visits, leaves, lambda q, leaf: tiles.nearest_in_leaf(q, leaf, k), _FOUND_SCHEMA, shape
-        )
+    def search(visits: DataFrame, first_visit: bool) -> DataFrame:
+        def task(block: pa.Table, leaf: pa.Table) -> pa.Table:
+            return tiles.nearest_in_leaf(block, leaf, k, first_visit)
+
+        return _visit(visits, leaves, task, _FOUND_SCHEMA, shape)
 
     at_root = queries.selectExpr("*", f"{limit} AS radius", "0L AS home", "0L AS node")
     at_home = descend(at_root, tiles.to_own_child)
-    found = search(at_home)
+    found = search(at_home, first_visit=True)
     if levels:
-        found = checkpoint(found)
-        again = _narrowed(at_home, found, k, slack=0 if break_ties else 1)
-        in_reach = descend(again, tiles.to_children_in_reach).where("node != home")
-        found = found.unionByName(search(in_reach))
+        found = materialise(found)
+        slack, reach = (0, tiles.NO_LIMIT) if detour is None else (1, detour)
+        in_reach = descend(
+            _narrowed(at_home, found, k, slack),
+            lambda block, children: tiles.to_children_in_reach(block, children, reach),
+        ).where("node != home")
+        found = found.unionByName(search(in_reach, first_visit=False))
 
     return (
         top_per_key(found, _QUERY, ["neighbour.distance", "neighbour.seq"], k)
@@ -114,44 +127,38 @@ def _with_optional_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *missing).where("text IS NOT NULL AND scope IS NOT NULL")
 
 
-def _reachable(examples: DataFrame, k: int) -> DataFrame:
-    """Copies of a text tie, so only its first k can be neighbours, whichever origin is left out."""
-    first = top_per_key(_with_optional_columns(examples), _QUERY, ["seq"], k)
+def _entries(examples: DataFrame, k: int) -> DataFrame:
+    """One entry per text and origin. Its ``copies`` tie, so only the first k can be neighbours."""
+    entries = (
+        top_per_key(_with_optional_columns(examples), _QUERY, ["seq"], k)
+        .groupBy(*_QUERY)
+        .agg(F.expr("collect_list((seq, text, label)) AS copies"), F.expr("min(seq) AS first_seq"))
+    )
     if "origin" in examples.columns:
-        first = top_per_key(first, ["scope", "text"], ["seq"], 2 * k)
-    return first.select(*_QUERY, "seq", "label")
+        entries = top_per_key(entries, ["scope", "text"], ["first_seq"], k + 1)
+    return entries.select(*_QUERY, "copies")
 
 
-def _build_index(examples: DataFrame, shape: IndexShape) -> tuple[DataFrame, list[DataFrame]]:
-    """The examples with their leaf as ``node``, and each upper level's children, root first."""
-    largest = examples.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
+def _build_index(entries: DataFrame, shape: IndexShape) -> tuple[DataFrame, list[DataFrame]]:
+    """The entries with their leaf as ``node``, and each upper level's children, root first."""
+    largest = entries.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
     if largest <= shape.leaf_size:
-        return examples.selectExpr("*", "0L AS node"), []
+        return entries.selectExpr("*", "0L AS node"), []
 
-    leaves = checkpoint(
-        number_rows(examples, ["scope"], ["text", "seq"], "node").withColumn(
-            "node", F.expr(f"(node - 1) DIV {shape.leaf_size}")
-        )
-    )
-    below = leaves.selectExpr(
-        "scope", "node", "text AS first_text", "length(text) AS shortest", "length(text) AS longest"
-    )
-    classes_at = f"shiftleft(1L, ascii(substr(first_text, {{0}} + 1, 1)) % {CHARACTER_CLASSES})"
+    numbered = number_rows(entries, ["scope"], ["text", "origin"], "node")
+    leaves = materialise(numbered.withColumn("node", F.expr(f"(node - 1) DIV {shape.leaf_size}")))
+    children = leaves.groupBy("scope", "node").applyInArrow(tiles.describe_leaf, _CHILD_SCHEMA)
+    outline = ", ".join(f"bit_or(outline[{p}])" for p in range(edit_distance.OUTLINE_WIDTH))
     levels, covered = [], shape.leaf_size
     while covered < largest:
-        outline = ", ".join(f"bit_or({classes_at.format(p)})" for p in range(WORD_BITS))
-        below = checkpoint(
-            below.groupBy("scope", F.col("node").alias("child"))
-            .agg(
-                F.expr("min(first_text) AS first_text"),
-                F.expr("min(shortest) AS shortest"),
-                F.expr("max(longest) AS longest"),
-                F.expr(f"array({outline}) AS outline"),
-            )
-            .selectExpr("*", f"child DIV {shape.fan_out} AS node")
+        levels.insert(0, materialise(children.selectExpr("*", f"child DIV {shape.fan_out} node")))
+        covered *= shape.fan_out
+        children = levels[0].groupBy("scope", F.col("node").alias("child")).agg(
+            F.expr("min(first_text) AS first_text"),
+            F.expr("min(shortest) AS shortest"),
+            F.expr("max(longest) AS longest"),
+            F.expr(f"array({outline}) AS outline"),
         )
-        levels.insert(0, below)
-        classes_at, covered = "outline[{0}]", covered * shape.fan_out
     return leaves, levels
 
 
@@ -171,16 +178,14 @@ def _narrowed(at_home: DataFrame, found: DataFrame, k: int, slack: int) -> DataF
 
 
 def _visit(
-    visits: DataFrame,
-    contents: DataFrame,
-    task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    shape: IndexShape,
+    visits: DataFrame, contents: DataFrame, task: _Task, schema: str, shape: IndexShape
 ) -> DataFrame:
     """Run ``task`` on each block of a node's visitors together with that node's contents."""
     node, tile = ["scope", "node"], ["scope", "node", "block"]
-    demand = visits.groupBy(*node).agg(
-        F.expr(f"ceil(count(*) / {shape.queries_per_task}) AS blocks")
+    demand = (
+        visits.groupBy(*node)
+        .agg(F.expr(f"ceil(count(*) / {shape.queries_per_task}) AS blocks"))
+        .join(contents.select(*node).distinct(), node, "left_semi")
     )
 
     def in_blocks(rows: DataFrame, block: str):

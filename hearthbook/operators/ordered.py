@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 
 Order = Sequence[Column | str]
 
@@ -68,8 +68,8 @@ def _slice(
     combine: Callable[[str], Column],
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with ``_carried``, the combined summaries of their group's earlier slices."""
-    # Slice bounds come from a sample, so the checkpoint pins them for both readers below.
-    sliced = checkpoint(
+    # Slice bounds come from a sample, so the rows are written down before they are read twice.
+    sliced = materialise(
         rows.repartitionByRange(*keys, *order).withColumns(
             {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
         )

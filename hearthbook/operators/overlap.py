@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import union_all
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 
 
 def links_by_three_items(holdings: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def links_by_three_items(holdings: DataFrame) -> DataFrame:
         .agg(F.expr("min(holder) AS hub"), F.expr("count(*) AS holders"))
         .where("holders > 1")
     )
-    shared = checkpoint(lookup(holdings, items, "item"))
+    shared = materialise(lookup(holdings, items, "item"))
     to_hubs = _three_times(shared.selectExpr("holder AS a", "hub AS b"))
 
     # An item whose holders are all linked to its hub can connect nothing more.
     strays = shared.where("holder != hub").selectExpr("holder AS a", "hub AS b", "item")
     open_items = lookup(strays, to_hubs, ["a", "b"], "left_anti").select("item").distinct()
-    unsettled = checkpoint(lookup(shared, open_items, "item", "left_semi"))
+    unsettled = materialise(lookup(shared, open_items, "item", "left_semi"))
 
     ways = (
         unsettled.groupBy("holder")

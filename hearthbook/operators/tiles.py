@@ -1,4 +1,4 @@
-"""What one task of the neighbour search does with a block of queries and one node of the index."""
+"""What one task of the neighbour search does with one node of the index and a block of queries."""
 
 from __future__ import annotations
 
@@ -9,19 +9,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthbook.operators.edit_distance import (
-    WORD_BITS,
-    Texts,
-    character_bounds,
-    distances,
-    outline_bounds,
-)
+from hearthbook.operators import edit_distance
+from hearthbook.operators.edit_distance import Texts
 
 NO_LIMIT = 2**31 - 2
 
 _QUERIES_AT_ONCE = 128
 
 
+def describe_leaf(entries: pa.Table) -> pa.Table:
+    """What a leaf's parent knows about it: its first text, range of lengths and outline."""
+    strings = entries["text"].to_pylist()
+    texts = Texts(strings)
+    description = {
+        "scope": entries["scope"][:1],
+        "child": entries["node"][:1],
+        "first_text": [min(strings)],
+        "shortest": [texts.lengths.min()],
+        "longest": [texts.lengths.max()],
+        "outline": [edit_distance.outline(texts)],
+    }
+    return pa.table(description)
+
+
 def to_own_child(queries: pa.Table, children: pa.Table) -> pa.Table:
     """Send each query to the child in which its text would be sorted."""
     children = children.sort_by("child")
@@ -30,69 +40,71 @@ def to_own_child(queries: pa.Table, children: pa.Table) -> pa.Table:
     return _moved(queries, children["child"].take(chosen))
 
 
-def to_children_in_reach(queries: pa.Table, children: pa.Table) -> pa.Table:
-    """Send each query to every child that could hold a text within its radius."""
-    bounds = outline_bounds(
+def to_children_in_reach(queries: pa.Table, children: pa.Table, detour: int) -> pa.Table:
+    """Send each query to every child whose outline is within its radius and within ``detour``."""
+    bounds = edit_distance.outline_bounds(
         queries["text"].to_pylist(),
         np.array(children["outline"].to_pylist(), np.int64),
         children["shortest"].to_numpy(),
         children["longest"].to_numpy(),
     )
-    query, child = np.nonzero(bounds <= queries["radius"].to_numpy()[:, None])
+    query, child = np.nonzero(bounds <= np.minimum(queries["radius"].to_numpy(), detour)[:, None])
     return _moved(queries.take(query), children["child"].take(child))
 
 
-def nearest_in_leaf(queries: pa.Table, examples: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest examples of the leaf within its radius, ties to the lower seq."""
-    examples = examples.sort_by("seq")
-    spelled = examples["text"].combine_chunks().dictionary_encode()
-    leaf, spelling = Texts(spelled.dictionary.to_pylist()), spelled.indices.to_numpy()
-    origins = pc.unique(examples["origin"]).drop_null()
-    example_origin = pc.index_in(examples["origin"], origins).fill_null(-1).to_numpy()
+def nearest_in_leaf(queries: pa.Table, entries: pa.Table, k: int, first_visit: bool) -> pa.Table:
+    """Each query's ``k`` nearest examples of the leaf within its radius, ties to the lower seq.
 
+    On a first visit the radius is still wide, so the most promising entries are measured ahead.
+    """
+    leaf = _Leaf(entries)
     found = []
     for batch in _batches_of_like_length(queries):
-        texts = Texts(batch["text"].to_pylist())
-        bounds = character_bounds(texts, leaf)[:, spelling]
-        if len(origins):
-            own_origin = pc.index_in(batch["origin"], origins).fill_null(-2).to_numpy()
-            bounds[own_origin[:, None] == example_origin] = NO_LIMIT + 1
-
-        # Measuring the k most promising examples first gives a radius that rules out most others.
-        radius = batch["radius"].to_numpy()
-        query, example, distance = _measure(texts, leaf, spelling, bounds, radius, 2 * k)
-        kth = _places(query) == k - 1
-        radius = radius.copy()
-        radius[query[kth]] = distance[kth]
-
-        query, example, distance = _measure(texts, leaf, spelling, bounds, radius)
+        texts, radius = Texts(batch["text"].to_pylist()), batch["radius"].to_numpy().copy()
+        bounds = leaf.bounds(texts, batch["origin"])
+        if first_visit and leaf.texts.count > 10 * k:
+            promising = np.partition(bounds, 2 * k)[:, 2 * k]
+            query, _, distance = leaf.measure(texts, bounds, np.minimum(promising, radius), radius)
+            kth = _places(query) == k - 1
+            radius[query[kth]] = distance[kth]
+
+        query, example, distance = leaf.measure(texts, bounds, radius, radius)
         kept = _places(query) < k
-        nearest = examples.select(["seq", "text", "label"]).take(example[kept])
-        neighbour = nearest.add_column(0, "distance", [distance[kept]]).to_struct_array()
+        nearest = leaf.examples.take(example[kept]).add_column(0, "distance", [distance[kept]])
         asked = batch.select(["scope", "text", "origin"]).take(query[kept])
-        found.append(asked.append_column("neighbour", neighbour))
+        found.append(asked.append_column("neighbour", nearest.to_struct_array()))
     return pa.concat_tables(found)
 
 
-def _measure(
-    texts: Texts,
-    leaf: Texts,
-    spelling: np.ndarray,
-    bounds: np.ndarray,
-    radius: np.ndarray,
-    most_promising: int | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, example, distance)`` within each query's radius, by query, distance and example."""
-    possible = bounds <= radius[:, None]
-    if most_promising is not None and most_promising < len(spelling):
-        limit = np.partition(bounds, most_promising, axis=1)[:, most_promising]
-        possible &= bounds <= limit[:, None]
-    query, example = np.nonzero(possible)
-    pairs, pair_of = np.unique(query * leaf.count + spelling[example], return_inverse=True)
-    distance = distances(texts, leaf, *np.divmod(pairs, leaf.count))[pair_of]
-    near = np.flatnonzero(distance <= radius[query])
-    near = near[np.lexsort((distance[near], query[near]))]
-    return query[near], example[near], distance[near]
+class _Leaf:
+    """A leaf's entries, each a text with the examples that are copies of it."""
+
+    def __init__(self, entries: pa.Table):
+        self.texts = Texts(entries["text"].to_pylist())
+        self.origins = entries["origin"]
+        self.examples = pa.Table.from_struct_array(pc.list_flatten(entries["copies"]))
+        self.seqs = self.examples["seq"].to_numpy()
+        self.copies = pc.list_value_length(entries["copies"]).to_numpy()
+
+    def bounds(self, texts: Texts, origins: pa.ChunkedArray) -> np.ndarray:
+        """Lower bounds from queries to entries; one of the same origin is out of any reach."""
+        bounds = edit_distance.character_bounds(texts, self.texts)
+        for query in np.flatnonzero(origins.is_valid()):
+            same = pc.equal(self.origins, origins[query]).fill_null(False)
+            bounds[query, same.to_numpy()] = NO_LIMIT + 1
+        return bounds
+
+    def measure(
+        self, texts: Texts, bounds: np.ndarray, highest_bound: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query, example, distance)`` within the radius, sorted by query, distance and seq."""
+        query, entry = np.divmod(np.flatnonzero(bounds <= highest_bound[:, None]), self.texts.count)
+        distance = edit_distance.distances(texts, self.texts, query, entry)
+        near = np.flatnonzero(distance <= radius[query])
+        pair = np.repeat(near, self.copies[entry[near]])
+        example = (np.cumsum(self.copies) - self.copies)[entry[pair]] + _places(pair)
+        order = np.lexsort((self.seqs[example], distance[pair], query[pair]))
+        return query[pair[order]], example[order], distance[pair[order]]
 
 
 def _places(sorted_groups: np.ndarray) -> np.ndarray:
@@ -101,9 +113,10 @@ def _places(sorted_groups: np.ndarray) -> np.ndarray:
 
 def _batches_of_like_length(queries: pa.Table) -> Iterator[pa.Table]:
     """Keep long texts apart, since the longest of a batch sets the work for all of it."""
-    words = pc.utf8_length(queries["text"]).to_numpy() // WORD_BITS
-    for word_count in np.unique(words):
-        alike = queries.filter(words == word_count)
+    words = (pc.utf8_length(queries["text"]).to_numpy() - 1) // edit_distance.WORD_BITS
+    _, magnitudes = np.frexp(words)
+    for magnitude in np.unique(magnitudes):
+        alike = queries.filter(magnitudes == magnitude)
         for begin in range(0, len(alike), _QUERIES_AT_ONCE):
             yield alike.slice(begin, _QUERIES_AT_ONCE)
 

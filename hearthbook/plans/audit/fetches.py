@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key
-from hearthbook.session import checkpoint, spread
+from hearthbook.session import materialise, spread
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import FEED_RESPONSES, RAW_TXNS
@@ -39,7 +39,7 @@ def archive_removed_txns(
     books = Warehouse(spark, data_dir, work_dir)
     txns = books.read(RAW_TXNS)
     items = feed.transaction_items(spread(books.read(FEED_RESPONSES)))
-    removed = checkpoint(withdrawn_transactions(txns, items))
+    removed = materialise(withdrawn_transactions(txns, items))
     marks = {
         "archive_dt": F.expr("coalesce(removed_on, archive_dt)"),
         "is_current": F.expr("is_current AND removed_on IS NULL"),
@@ -52,7 +52,7 @@ def archive_removed_txns(
 
 def classified_errors(responses: DataFrame) -> DataFrame:
     """The failed responses. A source has recovered if one of its later fetches had no failure."""
-    outcomes = checkpoint(
+    outcomes = materialise(
         feed.parse_responses(responses).select(
             *FEED_RESPONSES.key, "source_name", "error_code", "failed"
         )
@@ -100,7 +100,7 @@ def fetch_summaries(items: DataFrame) -> DataFrame:
 
 def withdrawn_transactions(txns: DataFrame, items: DataFrame) -> DataFrame:
     """The current rows that their account's last complete fetch should have held but did not."""
-    items = checkpoint(items.select("fetch_id", *_PAGE_FACTS, "position", "txn_id", "account_id"))
+    items = materialise(items.select("fetch_id", *_PAGE_FACTS, "position", "txn_id", "account_id"))
     complete = fetch_summaries(items).where("is_complete")
     covered = lookup(items.select("fetch_id", "account_id").distinct(), complete, "fetch_id")
     latest = first_per_key(covered, ["account_id"], [F.desc("fetch_id")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.csv_text import csv_fields, csv_records
 from hearthbook.operators.joins import lookup
-from hearthbook.session import checkpoint, spread
+from hearthbook.session import materialise, spread
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import DROP_FILES
 
@@ -20,7 +20,7 @@ def drop_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def audited_files(files: DataFrame) -> DataFrame:
     """Files are compared within their folder by a SHA-256 digest, so no text is shuffled."""
     widths = F.transform(csv_records("file_text"), lambda record: F.size(csv_fields(record)))
-    shapes = checkpoint(
+    shapes = materialise(
         files.where(F.col("file_path").endswith(".csv"))
         .withColumn("widths", widths)
         .selectExpr(

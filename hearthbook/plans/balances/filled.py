@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hearthbook import period
 from hearthbook.functions.money import signed_balance
 from hearthbook.functions.parsing import calendar_date, plain_decimal
-from hearthbook.operators.calendar import carry_forward
+from hearthbook.operators.calendar import by_key, carry_forward
 from hearthbook.operators.keyed import first_per_key, union_all
-from hearthbook.session import checkpoint, concurrently, spread
+from hearthbook.session import concurrently, materialise, spread
 from hearthbook.sources import drop_files
 from hearthbook.sources.accounts import PARENT, listed_parents
 from hearthbook.sources.drop_files import Field
@@ -48,7 +48,7 @@ def store_filled_balances(
     period.check_period(start, as_of)
     accounts = listed_parents(books.read(ACCOUNT_REF))
     chosen = drop_files.files_at(files, _BALANCE_FILES)
-    records = checkpoint(drop_files.read_records(chosen, _FIELDS).drop("header", "fields"))
+    records = materialise(drop_files.read_records(chosen, _FIELDS).drop("header", "fields"))
     in_period = F.col("bal_date").between(start, as_of)
     observations = signed_observations(drop_files.accepted(records).where(in_period), accounts)
     backup = dated("import", run_date)
@@ -78,10 +78,10 @@ def forward_filled(observations: DataFrame, accounts: DataFrame, start: date) ->
     first_days = accounts.select(PARENT, F.lit(start).alias("bal_date"))
     changes = (
         union_all([observations, first_days])
-        .repartition(PARENT)
-        .groupBy(PARENT, "bal_date")
-        .agg(F.max("balance").alias("balance"))
         .join(accounts, PARENT)
+        .transform(by_key, [PARENT])
+        .groupBy(PARENT, "balance_type", "bal_date")
+        .agg(F.max("balance").alias("balance"))
     )
     last_day = observations.agg(F.max("bal_date")).scalar()
     return carry_forward(changes, [PARENT], "bal_date", last_day).selectExpr(

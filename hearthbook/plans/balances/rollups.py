@@ -12,7 +12,7 @@ from hearthbook.functions.money import total
 from hearthbook.operators.calendar import total_from_each_day
 from hearthbook.plans.balances.filled import filled_balances
 from hearthbook.plans.balances.history import opening_amounts
-from hearthbook.session import checkpoint, concurrently
+from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.sheets import publish_sheet
 from hearthbook.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def owner_balance_summaries(
     """
     books = Warehouse(spark, data_dir, work_dir)
     keys = ["owner_name", "rollup_name"]
-    amounts = checkpoint(
+    amounts = materialise(
         in_rollups(with_owner(opening_amounts(books), books.read(ACCOUNT_REF), "balance_type"))
     )
     parents = amounts.groupBy(*keys).agg(F.count_distinct(PARENT).alias("parent_count"))
@@ -96,7 +96,7 @@ def publish_balance_report(books: Warehouse, filled: DataFrame) -> DataFrame:
     """Write ``balance_detail`` and one tab of ``balance_summaries`` per roll-up; return these."""
 
     def summaries() -> DataFrame:
-        totals = checkpoint(rollup_totals(filled))
+        totals = materialise(rollup_totals(filled))
         publish_sheet(
             books, "balance_summaries", totals, _SUMMARY_HEADINGS, ["bal_date"], tab="rollup_name"
         )

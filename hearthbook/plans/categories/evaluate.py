@@ -10,7 +10,7 @@ from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import nearest_examples
 from hearthbook.plans.categories.predict import NEIGHBOUR_COUNT, training_neighbours, with_vote
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, TRAINING_LABELS
 
@@ -24,7 +24,7 @@ def evaluate_predictions(
     """The confusion table of the vote, on confirmed rows that have not been learned yet."""
     books = Warehouse(spark, data_dir, work_dir)
     training = books.read(TRAINING_LABELS)
-    confusion = checkpoint(
+    confusion = materialise(
         with_vote(_test_cases(books.read(LEDGER), training), training, k)
         .groupBy("actual_cat", F.expr("coalesce(vote.label, '') AS predicted_cat"))
         .agg(F.expr("sum(count) AS row_count"))
@@ -74,7 +74,7 @@ def contradicted_labels(training: DataFrame, k: int = NEIGHBOUR_COUNT) -> DataFr
     # Only a repeated id needs a search of its own that leaves it out. All other rows with the same
     # description share one search, which has a spare place for the row itself.
     repeated = training.groupBy("txn_id").count().where("count > 1")
-    rows = checkpoint(
+    rows = materialise(
         lookup(training, repeated.selectExpr("txn_id", "txn_id AS origin"), "txn_id", "left")
         .selectExpr("seq", "txn_id", "txn_name AS text", "txn_cat AS label", "origin")
         .where("text IS NOT NULL")
@@ -109,4 +109,4 @@ def not_learned(ledger: DataFrame, training: DataFrame) -> DataFrame:
 
 def _test_cases(ledger: DataFrame, training: DataFrame) -> DataFrame:
     held_out = not_learned(ledger.where(HAS_TRUE_LABEL), training)
-    return checkpoint(held_out.groupBy("txn_name", F.col("txn_cat").alias("actual_cat")).count())
+    return materialise(held_out.groupBy("txn_name", F.col("txn_cat").alias("actual_cat")).count())

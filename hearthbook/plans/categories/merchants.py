@@ -10,7 +10,7 @@ from hearthbook.functions.text import description_words
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_id, first_per_key, union_all
 from hearthbook.plans.statements.lines import read_statement_lines
-from hearthbook.session import checkpoint, concurrently
+from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import MANUAL_MARK
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import RAW_TXNS
@@ -35,7 +35,7 @@ def infer_merchants(spark: SparkSession, data_dir: str, work_dir: str | None = N
     lines = read_statement_lines(books).selectExpr("'statement' AS origin", "txn_id", "txn_name")
     targets, phrases = concurrently(
         spark,
-        lambda: checkpoint(unnamed.unionByName(lines)),
+        lambda: materialise(unnamed.unionByName(lines)),
         lambda: books.save("merchant_phrases", merchant_phrases(txns)),
     )
     return books.save("inferred_merchants", with_merchants(targets, phrases))

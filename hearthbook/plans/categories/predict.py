@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.neighbours import nearest_examples
+from hearthbook.operators.neighbours import IndexShape, nearest_examples
 from hearthbook.plans.ledger import UNLABELLED
 from hearthbook.sources.accounts import with_owner
 from hearthbook.sources.warehouse import Warehouse
@@ -51,13 +51,18 @@ def approx_nearest_labels(
     work_dir: str | None = None,
     max_distance: int = CLOSE_DISTANCE,
 ) -> DataFrame:
-    """Close training rows for every ledger description, where any of equally near rows will do.
+    """Close training rows for every ledger description, from a search that may miss a few.
 
-    The distances are those that the exact search finds; it saves the work of settling ties.
+    Spellings of a merchant differ mostly towards their end, so the search keeps to the parts of the
+    index whose descriptions begin within one edit of the one asked for.
     """
     books = Warehouse(spark, data_dir, work_dir)
     found = training_neighbours(
-        books.read(LEDGER), books.read(TRAINING_LABELS), max_distance=max_distance, break_ties=False
+        books.read(LEDGER),
+        books.read(TRAINING_LABELS),
+        max_distance=max_distance,
+        detour=1,
+        shape=IndexShape(leaf_size=1024),
     )
     return _listed(found).drop("rank_no", "train_name")
 
@@ -111,16 +116,12 @@ def predict_categories_by_owner(
 
 
 def training_neighbours(
-    rows: DataFrame,
-    training: DataFrame,
-    k: int = NEIGHBOUR_COUNT,
-    max_distance: int | None = None,
-    break_ties: bool = True,
+    rows: DataFrame, training: DataFrame, k: int = NEIGHBOUR_COUNT, **search_options
 ) -> DataFrame:
     """``(txn_name, neighbours)`` for each distinct description in ``rows`` that has any."""
     examples = training.selectExpr("txn_name AS text", "seq", "txn_cat AS label")
     queries = rows.selectExpr("txn_name AS text")
-    found = nearest_examples(queries, examples, k, max_distance, break_ties)
+    found = nearest_examples(queries, examples, k, **search_options)
     return found.withColumnRenamed("text", "txn_name")
 
 

@@ -9,7 +9,7 @@ from hearthbook.operators.components import with_component
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.overlap import links_by_three_items
 from hearthbook.operators.spelling import links_within_two_edits
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS
@@ -32,11 +32,11 @@ def relinked_account_groups(
 
 def spelling_clusters(ledger: DataFrame) -> DataFrame:
     """Chains of descriptions at most two edits apart, each named after its commonest member."""
-    names = checkpoint(
+    names = materialise(
         ledger.where("txn_name IS NOT NULL").groupBy("txn_name").agg(F.expr("count(*) row_count"))
     )
     edges = links_within_two_edits(names.selectExpr("txn_name AS text"))
-    placed = checkpoint(with_component(names, "txn_name", edges))
+    placed = materialise(with_component(names, "txn_name", edges))
     clusters = placed.groupBy("component").agg(
         F.expr("min_by(txn_name, (-row_count, txn_name)) AS cluster_name"),
         F.expr("count(*) AS cluster_size"),
@@ -52,7 +52,7 @@ def account_groups(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("account_id").alias("holder"), F.struct(PARENT, *content).alias("item")
     )
     edges = links_by_three_items(holdings)
-    placed = checkpoint(with_component(accounts.select("account_id"), "account_id", edges))
+    placed = materialise(with_component(accounts.select("account_id"), "account_id", edges))
     groups = placed.groupBy("component").agg(
         F.expr("min(account_id) AS group_id"), F.expr("count(*) AS group_size")
     )

@@ -16,7 +16,7 @@ from hearthbook.operators.components import with_component
 from hearthbook.operators.joins import join_nearby_days, lookup
 from hearthbook.operators.keyed import first_per_id
 from hearthbook.period import POSTING_DAYS
-from hearthbook.session import checkpoint, task_count
+from hearthbook.session import materialise, task_count
 from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER
@@ -44,8 +44,8 @@ def duplicate_clusters(
 
 def lookalike_pairs(ledger: DataFrame, max_days: int = POSTING_DAYS) -> DataFrame:
     """One row per pair of lookalikes. Only pairs that belong to the result are ever formed."""
-    rows = checkpoint(_comparable(ledger))
-    purchases = checkpoint(_purchases(rows))
+    rows = materialise(_comparable(ledger))
+    purchases = materialise(_purchases(rows))
     links = _links(purchases, max_days).withColumn(
         "lanes", F.expr(f"ceil(short_copies / {_COPIES_PER_LANE})")
     )
@@ -76,10 +76,10 @@ def lookalike_pairs(ledger: DataFrame, max_days: int = POSTING_DAYS) -> DataFram
 
 def lookalike_clusters(ledger: DataFrame, max_days: int = POSTING_DAYS) -> DataFrame:
     """One row per id in a cluster of two or more, named after the cluster's smallest id."""
-    rows = checkpoint(_comparable(ledger))
-    purchases = checkpoint(_purchases(rows))
+    rows = materialise(_comparable(ledger))
+    purchases = materialise(_purchases(rows))
     edges = _links(purchases, max_days).selectExpr("purchase AS a", "short_purchase AS b")
-    placed = checkpoint(with_component(purchases, "purchase", edges))
+    placed = materialise(with_component(purchases, "purchase", edges))
     clusters = (
         placed.groupBy("component")
         .agg(
@@ -95,17 +95,25 @@ def lookalike_clusters(ledger: DataFrame, max_days: int = POSTING_DAYS) -> DataF
 
 
 def _comparable(ledger: DataFrame) -> DataFrame:
-    return (
+    """The rows that share parent and amount with another, and the ``lengths`` of all their names.
+
+    Bit n of ``lengths`` stands for the lengths n, n + 64 and so on.
+    """
+    rows = materialise(
         first_per_id(ledger)
         .where("txn_name != ''")
-        .withColumn("name", fold_ascii_case("txn_name"))
         .dropna(subset=[*_CHARGE, "txn_date"])
-        .select("seq", "txn_id", "account_id", "txn_cat_flag", *_PURCHASE)
+        .select("seq", "txn_id", "account_id", "txn_cat_flag", *_CHARGE, "txn_date", "txn_name")
+    )
+    charges = rows.groupBy(*_CHARGE).agg(
+        F.expr("bit_or(shiftleft(1L, length(txn_name) % 64)) AS lengths"), F.expr("count(*) AS size")
     )
+    repeated = lookup(rows, charges.where("size > 1"), _CHARGE)
+    return repeated.withColumn("name", fold_ascii_case("txn_name")).drop("txn_name", "size")
 
 
 def _purchases(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_PURCHASE).agg(
+    return rows.groupBy(*_PURCHASE, "lengths").agg(
         F.expr("min(txn_id) AS purchase"),
         F.expr("count(*) AS copies"),
         F.expr("min(seq) AS first_seq"),
@@ -119,19 +127,18 @@ def _links(purchases: DataFrame, max_days: int) -> DataFrame:
     "Starts with" becomes an equi-join: a name is cut to each length that a name has for the same
     parent and amount, and these beginnings are looked up.
     """
-    lengths = purchases.groupBy(*_CHARGE).agg(
-        F.expr("collect_set(length(name)) AS lengths"), F.expr("sum(copies) > 1 AS repeated")
-    )
-    repeated = lookup(purchases, lengths.where("repeated"), _CHARGE)
     beginnings = (
-        repeated.selectExpr("*", "explode(lengths) AS cut")
-        .where("cut <= length(name)")
-        .selectExpr(
-            "purchase", *_CHARGE, "txn_date", "left(name, cut) name", "cut < length(name) longer"
-        )
+        purchases.selectExpr("*", "explode(sequence(1, length(name))) AS cut")
+        .where("getbit(lengths, cut % 64) = 1")
+        .withColumns({"longer": F.expr("cut < length(name)"), "name": F.expr("left(name, cut)")})
+        .select("purchase", "longer", *_PURCHASE)
     )
-    wholes = repeated.selectExpr(
-        "purchase AS short_purchase", *_CHARGE, "txn_date short_date", "name", "copies short_copies"
+    wholes = purchases.selectExpr(
+        *_CHARGE,
+        "name",
+        "purchase AS short_purchase",
+        "txn_date AS short_date",
+        "copies AS short_copies",
     )
     return join_nearby_days(
         beginnings, wholes, [*_CHARGE, "name"], ("txn_date", "short_date"), max_days

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key, union_all
-from hearthbook.session import checkpoint, concurrently
+from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import MANUAL_MARK, PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import BLOCKLIST, LEDGER, RAW_TXNS, SHEET_EDITS, Table
@@ -87,7 +87,7 @@ def purge_accounts_like(
 def clean_table(books: Warehouse, table: Table, grouping: Sequence[str]) -> DataFrame:
     """Save ``<table>_cleaned`` and ``<table>_group_sizes``, and return the former."""
     rows, blocklist = books.read(table), books.read(BLOCKLIST)
-    groups = checkpoint(duplicate_groups(rows, blocklist, grouping))
+    groups = materialise(duplicate_groups(rows, blocklist, grouping))
     alone = groups.where("group_size = 1")
     allowed = lookup(alone, _blocked(blocklist, "txn_name"), "txn_name", "left_anti")
     survivors = rows.join(allowed.select("seq"), "seq", "left_semi")

@@ -10,7 +10,7 @@ from hearthbook.operators.joins import join_nearby_days
 from hearthbook.operators.keyed import first_per_id, first_per_key, top_per_key, union_all
 from hearthbook.period import POSTING_DAYS
 from hearthbook.plans.statements.income import income_records, income_rows
-from hearthbook.session import checkpoint, spread
+from hearthbook.session import materialise, spread
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_REF, DROP_FILES, LEDGER, TOTAL
@@ -66,7 +66,7 @@ def matched_transfers(
     )
     day = ["owner_name", "txn_amount", "txn_date"]
     per_account = first_per_key(rows, [*day, "account_id"], ["seq"])
-    eligible = checkpoint(
+    eligible = materialise(
         top_per_key(per_account, day, ["seq"], 2).select(*day, "account_id", "txn_id", "seq")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import ratio, total
 from hearthbook.operators.keyed import first_per_id, top_per_key
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS
@@ -47,7 +47,7 @@ def top_merchants(
         .groupBy("account_id", "merchant_name")
         .agg(F.expr("sum(txn_amount) AS spent"), F.expr("count(*) AS txns"))
     )
-    spending = checkpoint(
+    spending = materialise(
         with_parent(per_account, books.read(ACCOUNT_INFO))
         .groupBy(PARENT, "merchant_name")
         .agg(total("spent").alias("money_out"), F.expr("sum(txns) AS txn_count"))

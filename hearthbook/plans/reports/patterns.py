@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import total
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.ordered import lower_median
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, MONEY, TOTAL
@@ -81,7 +81,7 @@ def outliers(ledger: DataFrame, deviations: int = 10) -> DataFrame:
     purchases = ledger.where(f"txn_amount > 0 AND {PARENT} IS NOT NULL AND txn_cat != ''")
     counts = purchases.groupBy(*group, "txn_amount").agg(F.expr("count(*) AS row_count"))
     sizes = counts.groupBy(*group).agg(F.expr("sum(row_count) AS group_size"))
-    amounts = checkpoint(lookup(counts, sizes.where(f"group_size >= {_LEAST_PURCHASES}"), group))
+    amounts = materialise(lookup(counts, sizes.where(f"group_size >= {_LEAST_PURCHASES}"), group))
     distances = (
         lookup(amounts, lower_median(amounts, group, "txn_amount", "median_amount"), group)
         .withColumn("distance", F.expr(f"CAST(abs(txn_amount - median_amount) AS {MONEY})"))

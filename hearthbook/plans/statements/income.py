@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.parsing import calendar_date, plain_decimal
 from hearthbook.operators.keyed import first_per_key
 from hearthbook.operators.ordered import number_rows
-from hearthbook.session import checkpoint, concurrently, spread
+from hearthbook.session import concurrently, materialise, spread
 from hearthbook.sources import drop_files
 from hearthbook.sources.drop_files import Field
 from hearthbook.sources.sheets import publish_sheet
@@ -57,7 +57,7 @@ def income_rows(records: DataFrame) -> DataFrame:
 
 def store_income(books: Warehouse, files: DataFrame, run_date: date | None) -> None:
     """Add the unseen income of ``files`` and quarantine their rejected records."""
-    records = checkpoint(income_records(files))
+    records = materialise(income_records(files))
     concurrently(
         books.spark,
         lambda: books.insert_new(INCOME, income_rows(records), dated("import", run_date)),
@@ -69,6 +69,6 @@ def publish_income_report(books: Warehouse) -> DataFrame:
     """Write the stored income under ``income_report``, one tab per owner, by descending key."""
     income = books.read(INCOME).select("owner_name", *_REPORT_HEADINGS.values())
     numbered = number_rows(income, ["owner_name"], [F.desc("txn_id")], "row_no")
-    report = checkpoint(numbered.select("txn_id", "owner_name", "row_no", "txn_date", "txn_amount"))
+    report = materialise(numbered.select("txn_id", "owner_name", "row_no", "txn_date", "txn_amount"))
     publish_sheet(books, "income_report", report, _REPORT_HEADINGS, ["row_no"], tab="owner_name")
     return report

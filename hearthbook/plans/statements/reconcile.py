@@ -9,7 +9,7 @@ from hearthbook.operators.joins import join_nearby_days, lookup
 from hearthbook.operators.keyed import first_per_key
 from hearthbook.period import POSTING_DAYS
 from hearthbook.plans.statements.lines import read_statement_lines
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER
@@ -32,7 +32,7 @@ def matched_lines(lines: DataFrame, ledger: DataFrame, max_days: int = POSTING_D
     sides are reduced to one row per parent, amount and day before they meet.
     """
     known = lookup(lines, ledger.select(PARENT).distinct(), PARENT, "left_semi")
-    lines = checkpoint(known.select("txn_id", *_CHARGE))
+    lines = materialise(known.select("txn_id", *_CHARGE))
     posted = first_per_key(ledger.dropna(subset=_CHARGE), _CHARGE, ["seq"]).selectExpr(
         PARENT, "txn_amount", "txn_date AS ledger_date", "txn_id AS ledger_txn_id", "seq"
     )

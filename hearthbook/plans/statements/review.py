@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.ordered import number_rows
 from hearthbook.plans.statements.lines import read_statement_lines, store_lines
-from hearthbook.session import checkpoint, concurrently
+from hearthbook.session import concurrently, materialise
 from hearthbook.sources import review_grid
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.sheets import publish_sheet
@@ -82,6 +82,6 @@ def publish_owner_tabs(books: Warehouse) -> DataFrame:
     shown = list(OWNER_HEADINGS.values())
     owned = with_owner(books.read(STATEMENT_TXNS).select(*shown), books.read(ACCOUNT_REF))
     numbered = number_rows(owned, ["owner_name"], [F.desc("txn_id")], "row_no")
-    tabs = checkpoint(numbered.select("owner_name", "row_no", *shown))
+    tabs = materialise(numbered.select("owner_name", "row_no", *shown))
     publish_sheet(books, "owner_tabs", tabs, OWNER_HEADINGS, ["row_no"], tab="owner_name")
     return tabs

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A local property, so that it follows a job into the threads that it starts.
+_SCRATCH = "hearthbook.scratch"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,10 +54,38 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path in the form that it takes."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table in the shared folder, which outlives any executor.
+
+    Unlike a checkpoint, Parquet lets each reader skip the columns that it does not need, and tells
+    the planner the true size.
+    """
+    spark = rows.sparkSession
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
+    folder = f"{scratch}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the block's scratch tables, and remove it when the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH)
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    context.setLocalProperty(_SCRATCH, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH, outer)
+        file_system, made_here = locate(spark, folder)
+        file_system.delete(made_here, True)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.csv_text import csv_fields, csv_records, field_named
+from hearthbook.functions.csv_text import csv_fields, csv_records, position_of
 from hearthbook.sources.warehouse import Warehouse
 
 # Records in the order they were dropped.
@@ -52,29 +52,27 @@ def read_records(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     ``record_no`` counts from 0 within the file. Absent columns and empty fields are null.
     ``reason`` tells why a record is rejected, and is null for a good one.
     """
-    records = (
-        files.withColumn("records", csv_records("file_text"))
-        .withColumn("header", csv_fields(F.get("records", 0)))
-        .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (record_no, record)")
-        .withColumn("fields", csv_fields(F.col("record")))
-        .drop("file_text", "records")
-    )
-    texts, values = {}, {}
+    positions, values = [], {}
     checks = ["WHEN size(fields) != size(header) THEN 'field_count'"]
-    for name, field in fields.items():
-        text = f"_{name}_text"
-        heading = name if field.heading is None else field.heading
-        texts[text] = F.nullif(field_named("fields", "header", heading), F.lit(""))
-        values[name] = field.parse(F.col(text)) if field.parse else F.col(text)
+    for number, (name, field) in enumerate(fields.items()):
+        text = f"nullif(get(fields, positions[{number}]), '')"
+        positions.append(position_of("header", name if field.heading is None else field.heading))
+        values[name] = field.parse(F.expr(text)) if field.parse else F.expr(text)
         if field.required:
             checks.append(f"WHEN {text} IS NULL THEN 'missing_{name}'")
         if field.parse:
             checks.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'")
+
+    # Splitting before the explode keeps later filters from splitting each record all over again.
+    split = F.transform(csv_records("file_text"), lambda text: F.struct(text, csv_fields(text)))
     return (
-        records.withColumns(texts)
+        files.withColumn("records", split.cast("ARRAY<STRUCT<record STRING, fields ARRAY<STRING>>>"))
+        .withColumn("header", F.expr("get(records, 0).fields"))
+        .withColumn("positions", F.array(*positions))
+        .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (record_no, line)")
+        .selectExpr("* EXCEPT (file_text, records, line)", "line.*")
         .withColumns(values)
-        .withColumn("reason", F.expr(f"CASE {' '.join(checks)} END"))
-        .drop(*texts)
+        .selectExpr("* EXCEPT (positions)", f"CASE {' '.join(checks)} END AS reason")
     )
 
 

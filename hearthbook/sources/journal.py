@@ -8,16 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there. Any trouble other than its absence is raised."""
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
+from hearthbook.session import locate
 
 
 class Journal:
@@ -25,7 +16,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._file_system, self._folder = _locate(spark, folder)
+        self._file_system, self._folder = locate(spark, folder)
 
     def latest(self) -> dict[str, Any] | None:
         """The newest note, if there is one."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.csv_text import field_named
+from hearthbook.functions.csv_text import position_of
 from hearthbook.functions.parsing import plain_decimal, serial_date, sheet_flag
 from hearthbook.functions.text import is_blank
 from hearthbook.operators.joins import lookup
@@ -43,7 +43,7 @@ def grid_rows(review_rows: DataFrame) -> DataFrame:
         .agg(F.expr("min(row_no) AS header_no"), F.expr("min_by(cells, row_no) AS header"))
     )
     cells = {
-        column: field_named("cells", "header", heading)
+        column: F.get("cells", position_of("header", heading))
         for heading, column in REVIEW_HEADINGS.items()
     }
     reason = F.when(~F.expr(_FULL_WIDTH), "cell_count").when(is_blank("txn_id"), "blank_key")

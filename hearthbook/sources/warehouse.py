@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import keyed
-from hearthbook.session import shared_folder
-from hearthbook.sources.journal import Journal, path_exists
+from hearthbook.session import locate, shared_folder
+from hearthbook.sources.journal import Journal
 from hearthbook.tables import Table
 
 # The backup that a change makes unless it is given a label.
@@ -144,8 +144,8 @@ class Warehouse:
     def _state(self, name: str) -> dict:
         state = self.journal(name).latest()
         if state is None:
-            given = path_exists(self.spark, self._path(name, _GIVEN))
-            state = {"parts": [_GIVEN] if given else [], "backups": {}}
+            file_system, given = locate(self.spark, self._path(name, _GIVEN))
+            state = {"parts": [_GIVEN] if file_system.exists(given) else [], "backups": {}}
         return state
 
     def _path(self, name: str, part: str) -> str:

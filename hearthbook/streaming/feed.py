@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.ingest import feed as ingest
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import Pace, follow
@@ -36,7 +36,7 @@ def stream_ingest_txns(
 
     def merge(responses: DataFrame) -> None:
         enabled = feed.from_enabled(responses, books.read(FEED_SOURCES))
-        ingest.store_transactions(books, checkpoint(feed.transaction_items(enabled)))
+        ingest.store_transactions(books, materialise(feed.transaction_items(enabled)))
 
     follow(books, "feed_txns", _responses(books, feed.TRANSACTIONS, pace), merge, pace)
     added = books.read(ingest.FETCHED_TXNS).where("fetch_id IS NOT NULL")
@@ -103,7 +103,7 @@ def updated_health(health: DataFrame, responses: DataFrame) -> DataFrame:
             "fetch_id",
         )
     )
-    parts = checkpoint(health.unionByName(new))
+    parts = materialise(health.unionByName(new))
     last_good = (
         parts.where("last_good_at IS NOT NULL")
         .groupBy("source_name")

@@ -8,7 +8,7 @@ from hearthbook.plans.ledger.corrections import newest_edits
 from hearthbook.plans.review.pull import PULLED_EDITS, store_edits
 from hearthbook.plans.statements.layouts import statement_records
 from hearthbook.plans.statements.lines import store_records
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import Pace, follow
@@ -33,7 +33,7 @@ def stream_statement_files(
     books = Warehouse(spark, data_dir, work_dir)
 
     def merge(records: DataFrame) -> None:
-        store_records(books, checkpoint(records), run_date=None)
+        store_records(books, materialise(records), run_date=None)
 
     files = books.read_stream(DROP_FILES, pace.files_per_batch)
     follow(books, "statements", statement_records(files), merge, pace)

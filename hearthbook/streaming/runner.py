@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hearthbook.session import own_scratch
 from hearthbook.sources.warehouse import Warehouse
 
 
@@ -26,9 +27,14 @@ def follow(
     books: Warehouse, name: str, stream: DataFrame, merge: Callable[[DataFrame], object], pace: Pace
 ) -> None:
     """Pass each batch to ``merge``, starting where the stream of that name last stopped."""
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        with own_scratch(books.spark):
+            merge(batch)
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{books.work_dir}/streams/{name}")
         .trigger(**trigger)
         .start()

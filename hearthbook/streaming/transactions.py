@@ -9,7 +9,7 @@ from hearthbook.functions.money import total
 from hearthbook.operators.keyed import first_per_id, last_seq, union_all
 from hearthbook.plans.categories.predict import with_predictions
 from hearthbook.plans.ledger.build import FROM_TRANSACTION, new_ledger_rows
-from hearthbook.session import checkpoint
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import Pace, follow
@@ -57,7 +57,7 @@ def stream_categorise_txns(
     before = books.read(LEDGER)
 
     def merge(txns: DataFrame) -> None:
-        new = checkpoint(new_ledger_rows(txns, books.read(ACCOUNT_INFO), books.read(LEDGER)))
+        new = materialise(new_ledger_rows(txns, books.read(ACCOUNT_INFO), books.read(LEDGER)))
         books.append(LEDGER, with_predictions(new, books.read(TRAINING_LABELS)).drop("predicted"))
 
     txns = books.read_stream(RAW_TXNS, pace.files_per_batch).select("seq", *FROM_TRANSACTION)
