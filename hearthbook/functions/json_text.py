@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER_TYPES = {"TINYINT", "SMALLINT", "INT", "BIGINT"}
+_NESTED_TYPES = ("ARRAY", "MAP", "STRUCT", "VARIANT")
 
 
 def json_document(text: Column | str) -> Column:
@@ -24,11 +24,9 @@ def is_json_object(document: Column | str) -> Column:
 
 
 def json_field(document: Column | str, path: str, kind: str = "STRING") -> Column:
-    """The value at a path such as ``$.location.city``; null if it is absent or not a ``kind``.
-
-    A number with a fraction is not cut down to fit a whole-number type.
-    """
-    value = F.try_variant_get(document, path, kind)
-    if kind.upper() in _WHOLE_NUMBER_TYPES:
-        return F.when(value == F.try_variant_get(document, path, "DECIMAL(38,18)"), value)
-    return value
+    """The value at a path such as ``$.location.city``; null if it is absent or not a ``kind``."""
+    if kind.upper().startswith(_NESTED_TYPES):
+        return F.try_variant_get(document, path, kind)
+    # Going by the value's text keeps true from becoming 1, and 7.5 from becoming 7.
+    text = F.try_variant_get(document, path, "STRING")
+    return text if kind.upper() == "STRING" else text.try_cast(kind)

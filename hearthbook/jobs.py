@@ -7,6 +7,7 @@ from hearthbook.plans.audit.fetches import (
     fetch_completeness,
 )
 from hearthbook.plans.audit.files import drop_file_audit
+from hearthbook.plans.audit.rejects import rejected_records
 from hearthbook.plans.audit.stored import (
     approx_distinct_profile,
     late_arrivals,
@@ -21,9 +22,11 @@ from hearthbook.plans.balances.accounts import (
     overdraft_spells,
     txn_balance_asof,
 )
+from hearthbook.plans.balances.anchors import anchor_gaps, daily_net, parent_balances
 from hearthbook.plans.balances.filled import filled_balances
 from hearthbook.plans.balances.history import (
     balance_history,
+    balance_history_from_earliest,
     balance_history_merge,
     balance_history_two_sided,
 )
@@ -34,13 +37,14 @@ from hearthbook.plans.categories.evaluate import (
     tune_neighbour_count,
 )
 from hearthbook.plans.categories.merchants import infer_merchants
-from hearthbook.plans.categories.model import train_category_model
+from hearthbook.plans.categories.model import score_categories, train_category_model
 from hearthbook.plans.categories.predict import (
     approx_nearest_labels,
     nearest_labels,
     predict_categories,
     predict_categories_by_owner,
     predict_categories_cutoff,
+    suggest_statement_categories,
 )
 from hearthbook.plans.categories.training import (
     feed_category_crosswalk,
@@ -59,17 +63,18 @@ from hearthbook.plans.cleanup.rules import (
     purge_accounts_like,
 )
 from hearthbook.plans.cycles.ledger import first_load, refresh_ledger
-from hearthbook.plans.cycles.statements import refresh_statements
+from hearthbook.plans.cycles.statements import refresh_statements, run_statement_cycle
 from hearthbook.plans.ingest.feed import (
     ingest_balances,
     ingest_feed_accounts,
     ingest_feed_txns,
     sync_sources,
 )
+from hearthbook.plans.ingest.inbox import land_inbox
 from hearthbook.plans.ingest.manual import ingest_manual_accounts, ingest_manual_txns
 from hearthbook.plans.ledger.build import build_ledger
 from hearthbook.plans.ledger.corrections import apply_edits
-from hearthbook.plans.ledger.snapshots import ledger_snapshots
+from hearthbook.plans.ledger.snapshots import ledger_snapshots, restore_ledger
 from hearthbook.plans.reports.cash_flow import monthly_cash_flow, transfer_pairs
 from hearthbook.plans.reports.categories import (
     approx_amount_quantiles,
@@ -99,6 +104,7 @@ from hearthbook.streaming.feed import (
 from hearthbook.streaming.files import stream_edits, stream_statement_files
 from hearthbook.streaming.transactions import stream_categorise_txns, stream_daily_net
 
+# Each of these can be called with nothing but a session and a data folder.
 BY_SUBJECT = {
     "cycles": (
         refresh_ledger,
@@ -141,6 +147,7 @@ BY_SUBJECT = {
         suspect_labels,
         train_category_model,
         infer_merchants,
+        suggest_statement_categories,
     ),
     "balances": (
         balance_history,
@@ -153,6 +160,10 @@ BY_SUBJECT = {
         txn_balance_asof,
         credit_utilisation,
         overdraft_spells,
+        balance_history_from_earliest,
+        parent_balances,
+        daily_net,
+        anchor_gaps,
     ),
     "statements": (
         import_statements,
@@ -185,6 +196,7 @@ BY_SUBJECT = {
         late_arrivals,
         approx_distinct_profile,
         drop_file_audit,
+        rejected_records,
     ),
     "reports": (
         category_frequency,
@@ -214,3 +226,6 @@ BY_SUBJECT = {
 }
 
 ALL = tuple(job for subject in BY_SUBJECT.values() for job in subject)
+
+# These make sense only with a work folder that lasts from run to run.
+OPERATIONS = (land_inbox, run_statement_cycle, score_categories, restore_ledger)

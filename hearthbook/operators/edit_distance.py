@@ -37,7 +37,8 @@ class Texts:
 
         # One column per character class and n from 1 to 3: does the class occur n times or more?
         cells = self.owners * CHARACTER_CLASSES + self.classes
-        counts = np.bincount(cells, minlength=self.count * CHARACTER_CLASSES).reshape(self.count, -1)
+        counts = np.bincount(cells, minlength=self.count * CHARACTER_CLASSES)
+        counts = counts.reshape(self.count, CHARACTER_CLASSES)
         self.repeats = np.hstack([counts >= n for n in (1, 2, 3)], dtype=np.float32)
         self.uncounted = self.lengths - self.repeats.sum(axis=1, dtype=np.int32)
 

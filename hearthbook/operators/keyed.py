@@ -40,8 +40,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``incoming``, which has one row per key, whose key is not stored."""
-    return incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    """The rows of ``incoming``, which has one row per key, whose key is not stored.
+
+    Spark would move an anti-join below the step that leaves one row per key, and so send all copies
+    of a hot key to one task. An outer join stays where it is put.
+    """
+    known = stored.select(*keys).distinct().withColumn("_known", F.lit(True))
+    return incoming.join(known, list(keys), "left").where("_known IS NULL").drop("_known")
 
 
 def upsert(

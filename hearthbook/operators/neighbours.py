@@ -39,7 +39,8 @@ _Task = Callable[[pa.Table, pa.Table], pa.Table]
 _QUERY = ["scope", "text", "origin"]
 _VISIT_SCHEMA = "scope STRING, text STRING, origin STRING, radius INT, home BIGINT, node BIGINT"
 _CHILD_SCHEMA = (
-    "scope STRING, child BIGINT, first_text STRING, shortest INT, longest INT, outline ARRAY<BIGINT>"
+    "scope STRING, child BIGINT, first_text STRING, shortest INT, longest INT, "
+    "outline ARRAY<BIGINT>"
 )
 _FOUND_SCHEMA = (
     "scope STRING, text STRING, origin STRING, "
@@ -65,7 +66,7 @@ def nearest_examples(
     examples: DataFrame,
     k: int,
     max_distance: int | None = None,
-    detour: int | None = None,
+    approximate: bool = False,
     shape: IndexShape = IndexShape(),
 ) -> DataFrame:
     """One row per distinct query that has neighbours, with its ``k`` nearest in ``neighbours``.
@@ -76,8 +77,8 @@ def nearest_examples(
 
     ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order.
 
-    A ``detour`` makes the search approximate: it skips the nodes whose outline is more than that
-    many edits away, and those that could only bring a tie. The distances are still true ones.
+    An ``approximate`` search skips the nodes that are unlikely to help and those that could only
+    bring a tie. The distances that it gives are still true ones.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -106,10 +107,9 @@ def nearest_examples(
     found = search(at_home, first_visit=True)
     if levels:
         found = materialise(found)
-        slack, reach = (0, tiles.NO_LIMIT) if detour is None else (1, detour)
         in_reach = descend(
-            _narrowed(at_home, found, k, slack),
-            lambda block, children: tiles.to_children_in_reach(block, children, reach),
+            _narrowed(at_home, found, k, slack=1 if approximate else 0),
+            lambda block, children: tiles.to_children_in_reach(block, children, approximate),
         ).where("node != home")
         found = found.unionByName(search(in_reach, first_visit=False))
 

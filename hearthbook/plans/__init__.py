@@ -3,6 +3,6 @@
 Every job is called as ``job(spark, data_dir)`` and returns its result. A job that writes also takes
 ``work_dir``, where its changes go (see :class:`hearthbook.sources.warehouse.Warehouse`); a job that
 only reads takes it to see the changes of earlier jobs. The logic behind a job is a function from
-frames to a frame beside it. Each package's ``sql`` module says the same in plain DuckDB SQL, and the
-tests hold the jobs to it.
+frames to a frame beside it. Each package's ``sql`` module says the same in plain DuckDB SQL, and
+the tests hold the jobs to it.
 """

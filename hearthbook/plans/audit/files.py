@@ -13,7 +13,7 @@ from hearthbook.tables import DROP_FILES
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per CSV file, its columns, records and ragged records, and the earlier file that it repeats."""
+    """Per CSV file, its columns, records and ragged records, and the file that it repeats."""
     return audited_files(spread(Warehouse(spark, data_dir, work_dir).read(DROP_FILES)))
 
 

@@ -1,6 +1,16 @@
 """What the audit jobs return, as DuckDB SQL."""
 
-from hearthbook.sources.sql import CSV_FILES, ITEMS, RESPONSES, first_per_id
+from hearthbook.plans.statements.sql import STATEMENT_PATH
+from hearthbook.sources.sql import (
+    CSV_FILES,
+    CSV_RECORDS,
+    ITEMS,
+    RESPONSES,
+    calendar_date,
+    field,
+    first_per_id,
+    plain_decimal,
+)
 
 FEED_ERRORS = f"""
 WITH responses AS MATERIALIZED ({RESPONSES}), good AS (
@@ -140,3 +150,45 @@ SELECT file_id, file_path, coalesce(len(records[1]), 0)::INT AS column_count,
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS copy_of
 FROM ({CSV_FILES}) JOIN drop_files USING (file_id, file_path) WHERE ends_with(file_path, '.csv')
 """
+
+
+def _checks(heading: str, column: str, parse=None, required: bool = False) -> str:
+    missing = f"WHEN {field(heading)} IS NULL THEN 'missing_{column}' " if required else ""
+    if not parse:
+        return missing
+    unreadable = f"{field(heading)} IS NOT NULL AND ({parse(field(heading))}) IS NULL"
+    return f"{missing}WHEN {unreadable} THEN 'bad_{column}'"
+
+
+REJECTED_RECORDS = rf"""
+WITH checked AS (
+    SELECT *, split_part(file_path, '/', 2) AS folder, CASE
+        WHEN NOT full_width THEN 'field_count'
+        WHEN file_path LIKE 'income/%' THEN CASE
+            {_checks("txn_id", "txn_id", required=True)}
+            {_checks("txn_date", "txn_date", calendar_date, required=True)}
+            {_checks("txn_amount", "txn_amount", plain_decimal, required=True)} END
+        WHEN file_path LIKE 'balances/%' THEN CASE
+            {_checks("date", "bal_date", calendar_date, required=True)}
+            {_checks("balance", "balance", plain_decimal, required=True)} END
+        WHEN folder = 'accounts' THEN CASE {_checks("account_id", "account_id", required=True)} END
+        WHEN folder = 'txns' THEN CASE
+            {_checks("txn_id", "txn_id", required=True)}
+            {_checks("txn_date", "txn_date", calendar_date)}
+            {_checks("txn_amount", "txn_amount", plain_decimal)}
+            {_checks("create_dt", "create_dt", calendar_date)} END
+        WHEN folder = 'card_posted' THEN CASE
+            {_checks("Transaction Date", "txn_date", calendar_date, required=True)}
+            {_checks("Amount", "amount", plain_decimal)} END
+        {_checks("Date", "txn_date", calendar_date, required=True)}
+        WHEN folder = 'debit_credit' THEN CASE
+            {_checks("Debit", "amount", plain_decimal)}
+            {_checks("Credit", "credit", plain_decimal)} END
+        {_checks("Amount", "amount", plain_decimal)} END AS reason
+    FROM ({CSV_RECORDS})
+    WHERE regexp_full_match(file_path, '{STATEMENT_PATH}|balances/[^/]+/balance\.csv')
+       OR regexp_full_match(file_path, '(income/[^/]+|manual/(txns|accounts))/[^/]+\.csv')
+)
+SELECT file_id, file_path, reason, count(*) AS record_count, min(record_no)::INT AS first_record_no
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""

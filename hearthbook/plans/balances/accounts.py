@@ -22,7 +22,7 @@ _BY_DAY = "PARTITION BY account_id ORDER BY bal_date"
 def balance_reconciliation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """For each two consecutive snapshots, the change that the transactions between do not explain."""
+    """For each two consecutive snapshots, the change that transactions do not explain."""
     books = Warehouse(spark, data_dir, work_dir)
     activity = (
         first_per_id(books.read(RAW_TXNS))

@@ -47,8 +47,7 @@ def store_filled_balances(
     """
     period.check_period(start, as_of)
     accounts = listed_parents(books.read(ACCOUNT_REF))
-    chosen = drop_files.files_at(files, _BALANCE_FILES)
-    records = materialise(drop_files.read_records(chosen, _FIELDS).drop("header", "fields"))
+    records = materialise(balance_records(files))
     in_period = F.col("bal_date").between(start, as_of)
     observations = signed_observations(drop_files.accepted(records).where(in_period), accounts)
     backup = dated("import", run_date)
@@ -61,6 +60,11 @@ def store_filled_balances(
     return books.save("filled_balances", forward_filled(stored, accounts, start), backup)
 
 
+def balance_records(files: DataFrame) -> DataFrame:
+    """The checked records of the balance files, whose folder names the account."""
+    return drop_files.read_records(drop_files.files_at(files, _BALANCE_FILES), _FIELDS)
+
+
 def signed_observations(records: DataFrame, accounts: DataFrame) -> DataFrame:
     """The first record per listed account and day, with card debt made negative."""
     first = first_per_key(records, BALANCE_OBSERVATIONS.key, drop_files.ARRIVAL)

@@ -14,7 +14,7 @@ from hearthbook.plans.balances.filled import filled_balances
 from hearthbook.plans.balances.history import opening_amounts
 from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import PARENT, with_owner
-from hearthbook.sources.sheets import publish_sheet
+from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_REF
 
@@ -26,13 +26,18 @@ ROLLUPS = {
     "spendable": ("Checking", "CC"),
 }
 
-_DETAIL_HEADINGS = {
-    "Account": PARENT,
-    "Date": "bal_date",
-    "Balance": "balance",
-    "Account Type": "balance_type",
-}
-_SUMMARY_HEADINGS = {"Date": "bal_date", "Balance": "total_balance"}
+BALANCE_DETAIL = Sheet(
+    "balance_detail",
+    {"Account": PARENT, "Date": "bal_date", "Balance": "balance", "Account Type": "balance_type"},
+    order={PARENT: F.asc, "bal_date": F.asc},
+)
+
+BALANCE_SUMMARIES = Sheet(
+    "balance_summaries",
+    {"Date": "bal_date", "Balance": "total_balance"},
+    order={"bal_date": F.asc},
+    tab="rollup_name",
+)
 
 
 def balance_report(
@@ -66,8 +71,8 @@ def owner_balance_summaries(
     )
     parents = amounts.groupBy(*keys).agg(F.count_distinct(PARENT).alias("parent_count"))
     daily = amounts.groupBy(*keys, "bal_date").agg(total("amount").alias("total_balance"))
-    summaries = total_from_each_day(
-        daily.join(parents, keys), [*keys, "parent_count"], "bal_date", "total_balance", start, as_of
+    summaries = daily.join(parents, keys).transform(
+        total_from_each_day, [*keys, "parent_count"], "bal_date", "total_balance", start, as_of
     )
     return books.save(
         "owner_balances", summaries.select(*keys, "bal_date", "total_balance", "parent_count")
@@ -97,12 +102,7 @@ def publish_balance_report(books: Warehouse, filled: DataFrame) -> DataFrame:
 
     def summaries() -> DataFrame:
         totals = materialise(rollup_totals(filled))
-        publish_sheet(
-            books, "balance_summaries", totals, _SUMMARY_HEADINGS, ["bal_date"], tab="rollup_name"
-        )
+        BALANCE_SUMMARIES.publish(books, totals)
         return totals
 
-    def detail() -> None:
-        publish_sheet(books, "balance_detail", filled, _DETAIL_HEADINGS, [PARENT, "bal_date"])
-
-    return concurrently(books.spark, summaries, detail)[0]
+    return concurrently(books.spark, summaries, lambda: BALANCE_DETAIL.publish(books, filled))[0]

@@ -146,3 +146,23 @@ SELECT account_id, min(bal_date) AS first_date, max(bal_date) AS last_date,
        count(*) AS snapshot_count, min(bal_current) AS lowest_balance, recovered_on
 FROM overdrawn GROUP BY account_id, recovered_on
 """
+
+PARENT_BALANCES = """
+SELECT account_name_parent, bal_date, coalesce(sum(bal_current), 0)::DECIMAL(28,2) AS balance,
+       count(*) AS account_count
+FROM raw_balances JOIN account_info USING (account_id)
+WHERE account_name_parent IS NOT NULL GROUP BY ALL
+"""
+
+LEDGER_DAILY_NET = """
+SELECT account_name_parent, txn_date, coalesce(sum(txn_amount), 0)::DECIMAL(28,2) AS net_amount
+FROM ledger_txns WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL GROUP BY ALL
+"""
+
+ANCHOR_GAPS = f"""
+SELECT account_id, account_name_parent, anchor_date, max(bal_date) AS last_known_on,
+       arg_max(bal_current, bal_date) AS last_known_balance
+FROM account_info JOIN ({_anchors()}) USING (account_name_parent)
+LEFT JOIN (FROM raw_balances WHERE bal_current IS NOT NULL) USING (account_id)
+GROUP BY 1, 2, 3 HAVING last_known_on IS DISTINCT FROM anchor_date
+"""

@@ -13,6 +13,8 @@ from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import IndexShape, nearest_examples
 from hearthbook.plans.ledger import UNLABELLED
+from hearthbook.plans.statements.lines import read_statement_lines
+from hearthbook.session import materialise
 from hearthbook.sources.accounts import with_owner
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_REF, LEDGER, TRAINING_LABELS
@@ -54,14 +56,14 @@ def approx_nearest_labels(
     """Close training rows for every ledger description, from a search that may miss a few.
 
     Spellings of a merchant differ mostly towards their end, so the search keeps to the parts of the
-    index whose descriptions begin within one edit of the one asked for.
+    index whose descriptions begin much like the one asked for.
     """
     books = Warehouse(spark, data_dir, work_dir)
     found = training_neighbours(
         books.read(LEDGER),
         books.read(TRAINING_LABELS),
         max_distance=max_distance,
-        detour=1,
+        approximate=True,
         shape=IndexShape(leaf_size=1024),
     )
     return _listed(found).drop("rank_no", "train_name")
@@ -73,7 +75,7 @@ def predict_categories_cutoff(
     work_dir: str | None = None,
     max_distance: int = CLOSE_DISTANCE,
 ) -> DataFrame:
-    """Guess only from neighbours within ``max_distance``, and tell how well each guess is backed."""
+    """Guess only from neighbours within ``max_distance``, and show what backs each guess."""
     books = Warehouse(spark, data_dir, work_dir)
     unlabelled = books.read(LEDGER).where(_TO_PREDICT)
     votes = (
@@ -115,6 +117,17 @@ def predict_categories_by_owner(
     )
 
 
+def suggest_statement_categories(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
+) -> DataFrame:
+    """Suggest a category for each statement line, which people otherwise type from scratch."""
+    books = Warehouse(spark, data_dir, work_dir)
+    lines = materialise(read_statement_lines(books).select("txn_id", "txn_name"))
+    return with_vote(lines, books.read(TRAINING_LABELS), k).selectExpr(
+        "txn_id", "txn_name", "vote.label AS suggested_cat", "coalesce(vote.votes, 0) AS votes"
+    )
+
+
 def training_neighbours(
     rows: DataFrame, training: DataFrame, k: int = NEIGHBOUR_COUNT, **search_options
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the category jobs return, as DuckDB SQL that compares all descriptions with each other."""
 
-from hearthbook.sources.sql import OWNED_PARENTS, field, first_per_id, records_at
+from hearthbook.plans.statements.sql import STATEMENT_LINES
+from hearthbook.sources.sql import OWNED_PARENTS, field, first_per_id, reading, records_at
 
 # DuckDB's levenshtein counts bytes, so each other character is swapped for an unused ASCII one.
 NAMES_IN_ASCII = """
@@ -87,6 +88,14 @@ SELECT seq, txn_id, owner_name, coalesce(vote, '') AS txn_cat, coalesce(votes, 0
 FROM unlabelled LEFT JOIN {_votes("FROM near", "seq")} USING (seq)
 """
 
+STATEMENT_SUGGESTIONS = f"""
+WITH lines AS MATERIALIZED (
+    SELECT txn_id, txn_name, '' AS txn_cat, false AS txn_cat_flag FROM ({STATEMENT_LINES})
+), near AS (FROM {reading(NEAREST_LABELS, ledger_txns="lines")})
+SELECT txn_id, txn_name, vote AS suggested_cat, coalesce(votes, 0) AS votes
+FROM lines LEFT JOIN {_votes("FROM near", "txn_name")} USING (txn_name)
+"""
+
 CONFUSION_TABLE = f"""
 WITH near AS (FROM {_ranked(TEST_ROWS)} WHERE rank_no <= 10)
 SELECT txn_cat AS actual_cat, coalesce(vote, '') AS predicted_cat, count(*) AS row_count,

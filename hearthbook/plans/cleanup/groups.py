@@ -18,7 +18,7 @@ from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS
 def description_clusters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each ledger description with its cluster of spellings, so that they can be labelled at once."""
+    """Each ledger description with its cluster of spellings, which can be labelled at once."""
     return spelling_clusters(Warehouse(spark, data_dir, work_dir).read(LEDGER))
 
 

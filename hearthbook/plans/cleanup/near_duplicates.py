@@ -38,7 +38,7 @@ def near_duplicate_pairs(
 def duplicate_clusters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_days: int = POSTING_DAYS
 ) -> DataFrame:
-    """The ids that chains of lookalikes connect, with one to keep: confirmed first, then earliest."""
+    """Chains of lookalikes, each with one row to keep: a confirmed one first, then the earliest."""
     return lookalike_clusters(Warehouse(spark, data_dir, work_dir).read(LEDGER), max_days)
 
 
@@ -106,7 +106,8 @@ def _comparable(ledger: DataFrame) -> DataFrame:
         .select("seq", "txn_id", "account_id", "txn_cat_flag", *_CHARGE, "txn_date", "txn_name")
     )
     charges = rows.groupBy(*_CHARGE).agg(
-        F.expr("bit_or(shiftleft(1L, length(txn_name) % 64)) AS lengths"), F.expr("count(*) AS size")
+        F.expr("bit_or(shiftleft(1L, length(txn_name) % 64)) AS lengths"),
+        F.expr("count(*) AS size"),
     )
     repeated = lookup(rows, charges.where("size > 1"), _CHARGE)
     return repeated.withColumn("name", fold_ascii_case("txn_name")).drop("txn_name", "size")
@@ -142,4 +143,4 @@ def _links(purchases: DataFrame, max_days: int) -> DataFrame:
     )
     return join_nearby_days(
         beginnings, wholes, [*_CHARGE, "name"], ("txn_date", "short_date"), max_days
-    ).where("longer OR purchase < short_purchase OR (purchase = short_purchase AND short_copies > 1)")
+    ).where("longer OR purchase < short_purchase OR purchase = short_purchase AND short_copies > 1")

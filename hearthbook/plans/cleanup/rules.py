@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import first_per_key, union_all
+from hearthbook.operators.keyed import first_per_key, union_all, unseen
 from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import MANUAL_MARK, PARENT
 from hearthbook.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def clean_edit_duplicates(
 def duplicate_histogram(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """How many rows of each table sit in groups of each size, to see what a cleanup would delete."""
+    """How many rows of each table sit in groups of each size, before a cleanup deletes them."""
     books = Warehouse(spark, data_dir, work_dir)
     blocklist = books.read(BLOCKLIST)
     groupings = ((RAW_TXNS, RAW_GROUPING), (LEDGER, LEDGER_GROUPING), (SHEET_EDITS, EDIT_GROUPING))
@@ -77,7 +77,7 @@ def duplicate_histogram(
 def purge_accounts_like(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pattern: str = MANUAL_MARK
 ) -> DataFrame:
-    """Remove the transactions of accounts whose id matches a regular expression; return the rest."""
+    """Remove the rows of accounts whose id matches a regular expression; return the rest."""
     books = Warehouse(spark, data_dir, work_dir)
     account = F.col("account_id")
     remaining = books.read(RAW_TXNS).where(account.isNull() | ~account.rlike(pattern))
@@ -105,10 +105,9 @@ def duplicate_groups(rows: DataFrame, blocklist: DataFrame, grouping: Sequence[s
     Rows with a null in a grouping column belong to no group.
     """
     confirmed_first = [F.desc_nulls_last("txn_cat_flag")] if "txn_cat_flag" in rows.columns else []
+    one_per_id = first_per_key(rows, ["txn_id"], [*confirmed_first, "seq"])
     return (
-        first_per_key(rows, ["txn_id"], [*confirmed_first, "seq"])
-        .join(_blocked(blocklist, "txn_id").withColumn("blocked", F.lit(True)), "txn_id", "left")
-        .where("blocked IS NULL")
+        unseen(one_per_id, _blocked(blocklist, "txn_id"), ["txn_id"])
         .dropna(subset=list(grouping))
         .groupBy(*grouping)
         .agg(

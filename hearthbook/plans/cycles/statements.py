@@ -13,7 +13,7 @@ from hearthbook.plans.balances.rollups import publish_balance_report
 from hearthbook.plans.cycles.stages import Run
 from hearthbook.plans.statements import income, lines, review
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import DROP_FILES, STATEMENT_TXNS
+from hearthbook.tables import DROP_FILES, INCOME, STATEMENT_TXNS
 
 # Files that landed before this instant are the backlog, loaded before anyone had seen a sheet.
 BACKLOG_END = datetime(2024, 6, 10, tzinfo=UTC)
@@ -46,11 +46,11 @@ def run_statement_cycle(
 
     def statements() -> None:
         lines.import_files(books, files, run_date, run.number)
-        review.publish_owner_tabs(books)
+        review.OWNER_TABS.publish(books, review.owned_lines(books))
 
     def earnings() -> None:
         income.store_income(books, files, run_date)
-        income.publish_income_report(books)
+        income.INCOME_REPORT.publish(books, books.read(INCOME))
 
     def balances() -> None:
         filled = store_filled_balances(books, files, period.BALANCE_FILES_START, as_of, run_date)

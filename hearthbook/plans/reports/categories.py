@@ -39,7 +39,7 @@ def category_frequency(
 
 
 def category_spend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per category and month: money out, money in, the net, and its change from the month before."""
+    """Per category and month: money out, money in, the net, and its monthly change."""
     by_month = "OVER (PARTITION BY txn_cat ORDER BY txn_month)"
     follows_on = f"lag(txn_month) {by_month} = add_months(txn_month, -1)"
     change = f"if({follows_on}, net_spend - lag(net_spend) {by_month}, NULL)"

@@ -40,7 +40,7 @@ def payload_fields(
 def payload_timestamps(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The authorisation time of each transaction that has one, and its days from the booked date."""
+    """Each authorisation time that a payload has, and its days from the booked date."""
     text = json_field("payload", "$.authorized_datetime")
     return (
         _payloads(Warehouse(spark, data_dir, work_dir))

@@ -6,7 +6,8 @@ from hearthbook.sources.sql import GRID_ROWS, KEYED_GRID_ROWS, TAB_ROUTES, plain
 EDITS_WITH_PULL = rf"""
 WITH pulled AS MATERIALIZED (
     SELECT key_cell AS txn_id,
-           DATE '1899-12-30' + try_cast(regexp_extract(date_cell, '^\d{{1,6}}$') AS INT) AS txn_date,
+           DATE '1899-12-30' + try_cast(regexp_extract(date_cell, '^\d{{1,6}}$') AS INT)
+               AS txn_date,
            {plain_decimal("amount_cell")} AS txn_amount, name_cell AS txn_name,
            parent_cell AS account_name_parent, category_cell AS txn_cat,
            CASE flag_cell WHEN 'True' THEN true WHEN 'False' THEN false END AS txn_cat_flag, pull_id

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.parsing import calendar_date, plain_decimal
 from hearthbook.operators.keyed import first_per_key
-from hearthbook.operators.ordered import number_rows
 from hearthbook.session import concurrently, materialise, spread
 from hearthbook.sources import drop_files
 from hearthbook.sources.drop_files import Field
-from hearthbook.sources.sheets import publish_sheet
+from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse, conform, dated
 from hearthbook.tables import DROP_FILES, INCOME
 
@@ -24,7 +23,13 @@ _FIELDS = {
     "payer": Field(),
     "memo": Field(),
 }
-_REPORT_HEADINGS = {"Date": "txn_date", "Amount": "txn_amount", "Key": "txn_id"}
+
+INCOME_REPORT = Sheet(
+    "income_report",
+    {"Date": "txn_date", "Amount": "txn_amount", "Key": "txn_id"},
+    order={"txn_id": F.desc},
+    tab="owner_name",
+)
 
 
 def income_ledger(
@@ -33,20 +38,14 @@ def income_ledger(
     """Store the unseen ids of ``income/<owner>/*.csv``, and write and return the income report."""
     books = Warehouse(spark, data_dir, work_dir)
     store_income(books, spread(books.read(DROP_FILES)), run_date)
-    return publish_income_report(books)
+    income = books.read(INCOME).select("txn_id", "owner_name", "txn_date", "txn_amount")
+    return INCOME_REPORT.publish_numbered(books, income).selectExpr("txn_id", "* EXCEPT (txn_id)")
 
 
 def income_records(files: DataFrame) -> DataFrame:
     """The checked records of the income files. Undeclared columns go into ``other_fields``."""
-    declared = ", ".join(f"'{heading}'" for heading in _FIELDS)
-    others = (
-        f"map_from_entries(transform(array_except(header, array({declared})), "
-        "heading -> (heading, get(fields, int(array_position(header, heading)) - 1))))"
-    )
-    records = drop_files.read_records(
-        drop_files.files_at(files, "income/{owner_name}/*.csv"), _FIELDS
-    )
-    return records.withColumn("other_fields", F.expr(others)).drop("header", "fields")
+    chosen = drop_files.files_at(files, "income/{owner_name}/*.csv")
+    return drop_files.read_records(chosen, _FIELDS, others_into="other_fields")
 
 
 def income_rows(records: DataFrame) -> DataFrame:
@@ -63,12 +62,3 @@ def store_income(books: Warehouse, files: DataFrame, run_date: date | None) -> N
         lambda: books.insert_new(INCOME, income_rows(records), dated("import", run_date)),
         lambda: drop_files.quarantine_rejected(books, "income", records),
     )
-
-
-def publish_income_report(books: Warehouse) -> DataFrame:
-    """Write the stored income under ``income_report``, one tab per owner, by descending key."""
-    income = books.read(INCOME).select("owner_name", *_REPORT_HEADINGS.values())
-    numbered = number_rows(income, ["owner_name"], [F.desc("txn_id")], "row_no")
-    report = materialise(numbered.select("txn_id", "owner_name", "row_no", "txn_date", "txn_amount"))
-    publish_sheet(books, "income_report", report, _REPORT_HEADINGS, ["row_no"], tab="owner_name")
-    return report

@@ -15,65 +15,43 @@ from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.drop_files import Field
 from hearthbook.tables import MONEY
 
+# The headings that hold each column unless a layout says otherwise.
+_USUAL_HEADINGS = {
+    "txn_date": "Date",
+    "txn_name": "Description",
+    "amount": "Amount",
+    "addl_desc": "Extended Details",
+    "addl_cat": "Category",
+    "addl_post_date": "Post Date",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A folder under ``statements``, its headings by column, and the sign that it gives money out.
+    """A folder under ``statements``, its own headings by column, and the sign it gives money out.
 
     A line's amount is its ``amount`` plus, where there is one, its negative ``credit``.
     """
 
     name: str
-    headings: dict[str, str]
+    own_headings: dict[str, str]
     money_out_sign: int = 1
 
+    @property
+    def headings(self) -> dict[str, str]:
+        return {**_USUAL_HEADINGS, **self.own_headings}
+
 
 LAYOUTS = (
-    Layout(
-        "debit_credit",
-        {"txn_date": "Date", "txn_name": "Description", "amount": "Debit", "credit": "Credit"},
-    ),
+    Layout("debit_credit", {"status": "Status", "amount": "Debit", "credit": "Credit"}),
     Layout(
         "bank",
-        {
-            "txn_date": "Date",
-            "addl_desc": "Description",
-            "txn_name": "Original Description",
-            "addl_cat": "Category",
-            "amount": "Amount",
-        },
-        money_out_sign=-1,
-    ),
-    Layout(
-        "card_detailed",
-        {
-            "txn_date": "Date",
-            "txn_name": "Description",
-            "addl_desc": "Extended Details",
-            "addl_cat": "Category",
-            "amount": "Amount",
-        },
-    ),
-    Layout(
-        "card_plain",
-        {
-            "txn_date": "Date",
-            "txn_name": "Description",
-            "addl_desc": "Extended Details",
-            "amount": "Amount",
-        },
-    ),
-    Layout(
-        "card_posted",
-        {
-            "txn_date": "Transaction Date",
-            "addl_post_date": "Post Date",
-            "txn_name": "Description",
-            "addl_cat": "Category",
-            "amount": "Amount",
-        },
+        {"addl_desc": "Description", "txn_name": "Original Description", "status": "Status"},
         money_out_sign=-1,
     ),
+    Layout("card_detailed", {}),
+    Layout("card_plain", {}),
+    Layout("card_posted", {"txn_date": "Transaction Date", "memo": "Memo"}, money_out_sign=-1),
 )
 
 _STATEMENT_FILES = "statements/{layout}/{account_name_parent}/*.csv"
@@ -82,7 +60,7 @@ _PARSERS = {"txn_date": calendar_date, "amount": plain_decimal, "credit": plain_
 
 
 def statement_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The checked records of the statement files in ``layouts``, with the columns that these have."""
+    """The checked records of the statement files in ``layouts``, with all their columns."""
 
     def by_layout(values: dict[str, str | int | None]) -> str:
         cases = " ".join(f"WHEN {name!r} THEN {value!r}" for name, value in values.items() if value)

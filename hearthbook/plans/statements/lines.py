@@ -12,13 +12,17 @@ from hearthbook.operators.keyed import union_all
 from hearthbook.plans.statements.layouts import LAYOUTS, Layout, statement_lines, statement_records
 from hearthbook.session import concurrently, spread
 from hearthbook.sources import drop_files
-from hearthbook.sources.warehouse import Warehouse, dated
+from hearthbook.sources.accounts import PARENT
+from hearthbook.sources.warehouse import Warehouse, conform, dated
 from hearthbook.tables import DROP_FILES, STATEMENT_TXNS
 
 # The category and the format mark of a line that nobody has looked at.
 NO_CATEGORY = "No Category"
 NEW = "New"
 
+# What every layout tells about a line.
+LINE = ["txn_id", PARENT, "txn_date", "txn_name", "txn_amount"]
+
 
 def import_statements(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date | None = None
@@ -61,7 +65,7 @@ def store_lines(
     """Add the unseen ``lines`` as new. Reading a line again never resets its category."""
     marks = {"txn_cat": NO_CATEGORY, "txn_cond_fmt": NEW, "added_in": run_no}
     marked = lines.withColumns({column: F.lit(value) for column, value in marks.items()})
-    books.insert_new(STATEMENT_TXNS, marked, dated("import", run_date))
+    books.insert_new(STATEMENT_TXNS, conform(marked, STATEMENT_TXNS), dated("import", run_date))
 
 
 def read_statement_lines(books: Warehouse) -> DataFrame:

@@ -7,30 +7,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.ordered import number_rows
-from hearthbook.plans.statements.lines import read_statement_lines, store_lines
-from hearthbook.session import concurrently, materialise
+from hearthbook.plans.statements.lines import LINE, read_statement_lines, store_lines
+from hearthbook.session import concurrently
 from hearthbook.sources import review_grid
 from hearthbook.sources.accounts import PARENT, with_owner
-from hearthbook.sources.sheets import publish_sheet
+from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse, dated
 from hearthbook.tables import ACCOUNT_REF, REVIEW_ROWS, STATEMENT_TXNS
 
 # The format mark of a line whose category a person has set.
 COMPLETE = "Complete"
 
-# An owner tab's headings, in order, and the columns that they show.
-OWNER_HEADINGS = {
-    "Date": "txn_date",
-    "Amount": "txn_amount",
-    "Description": "txn_name",
-    "Account": PARENT,
-    "Category": "txn_cat",
-    "Key": "txn_id",
-    "Format": "txn_cond_fmt",
-}
-
-CATEGORISED_LINE = ["txn_id", PARENT, "txn_date", "txn_name", "txn_amount", "txn_cat", "txn_cond_fmt"]
+# Keys begin with the date, so descending keys put the newest line first.
+OWNER_TABS = Sheet(
+    "owner_tabs",
+    {
+        "Date": "txn_date",
+        "Amount": "txn_amount",
+        "Description": "txn_name",
+        "Account": PARENT,
+        "Category": "txn_cat",
+        "Key": "txn_id",
+        "Format": "txn_cond_fmt",
+    },
+    order={"txn_id": F.desc},
+    tab="owner_name",
+)
+
+CATEGORISED_LINE = [*LINE, "txn_cat", "txn_cond_fmt"]
 
 
 def sync_statement_categories(
@@ -52,7 +56,7 @@ def export_owner_tabs(
     """Sync the categories, so that none is overwritten, then write and return the owners' tabs."""
     books = Warehouse(spark, data_dir, work_dir)
     sync_statement_categories(spark, data_dir, books.work_dir, run_date)
-    return publish_owner_tabs(books)
+    return OWNER_TABS.publish_numbered(books, owned_lines(books))
 
 
 def save_pulled_rows(books: Warehouse) -> DataFrame:
@@ -77,11 +81,6 @@ def with_sheet_categories(lines: DataFrame, pulled: DataFrame) -> DataFrame:
     return lines.join(typed, "txn_id", "left").withColumns(changes).drop("typed")
 
 
-def publish_owner_tabs(books: Warehouse) -> DataFrame:
-    """Write the stored lines under ``owner_tabs`` by descending key, which puts the newest first."""
-    shown = list(OWNER_HEADINGS.values())
-    owned = with_owner(books.read(STATEMENT_TXNS).select(*shown), books.read(ACCOUNT_REF))
-    numbered = number_rows(owned, ["owner_name"], [F.desc("txn_id")], "row_no")
-    tabs = materialise(numbered.select("owner_name", "row_no", *shown))
-    publish_sheet(books, "owner_tabs", tabs, OWNER_HEADINGS, ["row_no"], tab="owner_name")
-    return tabs
+def owned_lines(books: Warehouse) -> DataFrame:
+    """The stored lines whose parent has an owner."""
+    return with_owner(books.read(STATEMENT_TXNS).select(*CATEGORISED_LINE), books.read(ACCOUNT_REF))

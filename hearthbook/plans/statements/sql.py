@@ -9,7 +9,7 @@ from hearthbook.sources.sql import (
     records_at,
 )
 
-_STATEMENT_PATH = (
+STATEMENT_PATH = (
     r"statements/(debit_credit|bank|card_detailed|card_plain|card_posted)/[^/]+/[^/]+\.csv"
 )
 
@@ -32,7 +32,7 @@ WITH records AS (
                 ELSE {field("Extended Details")} END AS addl_desc,
            {field("Category")} AS addl_cat, {field("Post Date")} AS addl_post_date,
            file_id, record_no
-    FROM {records_at(_STATEMENT_PATH)}
+    FROM {records_at(STATEMENT_PATH)}
 ), keyed AS (
     SELECT *, concat(txn_date, '~', txn_amount, '~', txn_name, '~', account_name_parent) AS content
     FROM records WHERE txn_date IS NOT NULL AND txn_amount IS NOT NULL

@@ -15,6 +15,11 @@ from hearthbook.sources.warehouse import Warehouse
 # Records in the order they were dropped.
 ARRIVAL = ("file_id", "record_no")
 
+_OTHER_FIELDS = """map_from_entries(filter(
+    transform(header, (heading, at) -> (heading, get(fields, at))),
+    (entry, at) -> NOT array_contains(positions, at) AND array_position(header, header[at]) = at + 1
+))"""
+
 
 @dataclass(frozen=True)
 class Field:
@@ -46,11 +51,14 @@ def files_at(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(path.startswith(fixed_parts[0]) & path.rlike(regex)).withColumns(names)
 
 
-def read_records(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+def read_records(
+    files: DataFrame, fields: Mapping[str, Field], others_into: str | None = None
+) -> DataFrame:
     """One row per record after a file's header, with ``fields`` as columns.
 
     ``record_no`` counts from 0 within the file. Absent columns and empty fields are null.
-    ``reason`` tells why a record is rejected, and is null for a good one.
+    ``reason`` tells why a record is rejected, and is null for a good one. ``others_into`` names
+    a map column for the fields under all other headings.
     """
     positions, values = [], {}
     checks = ["WHEN size(fields) != size(header) THEN 'field_count'"]
@@ -62,23 +70,29 @@ def read_records(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
             checks.append(f"WHEN {text} IS NULL THEN 'missing_{name}'")
         if field.parse:
             checks.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'")
+    if others_into:
+        values[others_into] = F.expr(_OTHER_FIELDS)
 
     # Splitting before the explode keeps later filters from splitting each record all over again.
-    split = F.transform(csv_records("file_text"), lambda text: F.struct(text, csv_fields(text)))
+    split = F.transform(
+        csv_records("file_text"),
+        lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields")),
+    )
     return (
-        files.withColumn("records", split.cast("ARRAY<STRUCT<record STRING, fields ARRAY<STRING>>>"))
+        files.withColumn("records", split)
         .withColumn("header", F.expr("get(records, 0).fields"))
         .withColumn("positions", F.array(*positions))
         .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (record_no, line)")
         .selectExpr("* EXCEPT (file_text, records, line)", "line.*")
         .withColumns(values)
-        .selectExpr("* EXCEPT (positions)", f"CASE {' '.join(checks)} END AS reason")
+        .selectExpr("*", f"CASE {' '.join(checks)} END AS reason")
+        .drop("header", "positions", "fields")
     )
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The records that passed their checks."""
-    return records.where("reason IS NULL").drop("reason", "record", "header", "fields")
+    return records.where("reason IS NULL").drop("reason", "record")
 
 
 def quarantine_rejected(books: Warehouse, name: str, records: DataFrame) -> None:

@@ -2,59 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.session import task_count
+from hearthbook.operators.ordered import number_rows
+from hearthbook.session import concurrently, task_count
 from hearthbook.sources.warehouse import Warehouse
 
 # Doubled quotes, and text exactly as it is stored.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark escapes each '%' once more, and the result must fit a file name of 255 bytes.
-_LONGEST_FOLDER_NAME = 120
+# Spark escapes each '%' and '*' once more, and the result must fit a file name of 255 bytes.
+_LONGEST_FOLDER_NAME = 80
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """An output's name, its columns by heading, and the columns that order it with their direction.
+
+    With ``tab``, each of that column's values gets a folder ``tab=<name>``. A large tab is written
+    by many tasks; its files, taken in the order of their names, hold its rows in order.
+    """
+
+    name: str
+    headings: Mapping[str, str]
+    order: Mapping[str, Callable[[str], Column]]
+    tab: str | None = None
+
+    def publish(self, books: Warehouse, rows: DataFrame) -> None:
+        """Write ``rows`` in place of the sheet's last contents."""
+        folders = ["tab"] if self.tab else []
+        if self.tab:
+            rows = rows.withColumn("tab", tab_folder(self.tab))
+        types = dict(rows.dtypes)
+        cells = [
+            f"initcap(string({column})) AS `{heading}`"
+            if types[column] == "boolean"
+            else f"{column} AS `{heading}`"
+            for heading, column in self.headings.items()
+        ]
+        tasks, order = task_count(books.spark), [*folders, *self._ordering()]
+        sheet = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        writer = sheet.selectExpr(*cells, *folders).write.options(**_CSV_OPTIONS)
+        books.publish(self.name, writer.partitionBy(*folders).csv)
+
+    def publish_numbered(self, books: Warehouse, rows: DataFrame) -> DataFrame:
+        """Write the tabs, and return what they show with each row's ``row_no`` in its tab."""
+        numbered, _ = concurrently(
+            books.spark,
+            lambda: number_rows(rows, [self.tab], self._ordering(), "row_no"),
+            lambda: self.publish(books, rows),
+        )
+        return numbered.select(self.tab, "row_no", *self.headings.values())
+
+    def _ordering(self) -> list[Column]:
+        return [direction(column) for column, direction in self.order.items()]
 
 
 def tab_folder(name: Column | str) -> Column:
     """A tab's name in a form that any file system takes: URL-encoded, and hashed if too long."""
     encoded = F.url_encode(name)
-    shortened = F.concat(F.substring(encoded, 1, 60), F.lit("~"), F.sha2(encoded, 256))
+    shortened = F.concat(F.substring(encoded, 1, 48), F.lit("~"), F.sha2(encoded, 256))
     return F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(shortened)
-
-
-def publish_sheet(
-    books: Warehouse,
-    name: str,
-    rows: DataFrame,
-    headings: Mapping[str, str],
-    order: Sequence[str],
-    tab: str | None = None,
-) -> None:
-    """Write ``rows`` under ``headings`` (heading: column), in place of the last sheet of that name.
-
-    With ``tab``, each of that column's values gets a folder ``tab=<name>``. A large tab is written
-    by many tasks; its files, taken in the order of their names, hold the rows in ``order``.
-    """
-    folders = ["tab"] if tab else []
-    if tab:
-        rows = rows.withColumn("tab", tab_folder(tab))
-    types = dict(rows.dtypes)
-    cells = [
-        f"initcap(string({column})) AS `{heading}`"
-        if types[column] == "boolean"
-        else f"{column} AS `{heading}`"
-        for heading, column in headings.items()
-    ]
-    sheet = (
-        rows.repartitionByRange(task_count(books.spark), *folders, *order)
-        .sortWithinPartitions(*folders, *order)
-        .selectExpr(*cells, *folders)
-    )
-    books.publish(name, sheet.write.options(**CSV_OPTIONS).partitionBy(*folders).csv)

@@ -38,17 +38,16 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+        file_system, folder = locate(spark, str(data_dir))
+        if not file_system.exists(folder):
+            raise FileNotFoundError(f"The data folder {data_dir} does not exist")
         self.spark = spark
         self.data_dir = str(data_dir)
         self.work_dir = str(work_dir or f"{shared_folder(spark)}/hearthbook-{uuid.uuid4().hex}")
 
     def folders(self, name: str, backup: str | None = None) -> list[str]:
         """Where a table or report, or one of its backups, lies."""
-        state = self._state(name)
-        if backup is not None and backup not in state["backups"]:
-            raise KeyError(f"{name} has no backup {backup!r}, only {sorted(state['backups'])}")
-        parts = state["parts"] if backup is None else state["backups"][backup]
-        return [self._path(name, part) for part in parts]
+        return [self._path(name, part) for part in self._parts(name, backup)]
 
     def backups(self, table: Table) -> list[str]:
         """The labels under which earlier states of a table can be read."""
@@ -97,10 +96,12 @@ class Warehouse:
 
     def insert_new(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Append those of ``rows``, one per key, whose key is not stored, and return them."""
-        return self.append(table, keyed.unseen(rows, self.read(table), table.key), backup)
+        if self.folders(table.name):
+            rows = keyed.unseen(rows, self.read(table), table.key)
+        return self.append(table, rows, backup)
 
     def quarantine(self, name: str, rejects: DataFrame, key: Sequence[str]) -> None:
-        """Keep rejected input in ``quarantine/<name>``, each ``key`` once however often it comes."""
+        """Keep rejected input in ``quarantine/<name>``, once per ``key``."""
         table = Table(f"quarantine/{name}", dict(rejects.dtypes), tuple(key))
         self.insert_new(table, rejects.distinct())
 
@@ -119,8 +120,11 @@ class Warehouse:
 
     def restore(self, table: Table, label: str) -> None:
         """Bring back a backup. What it displaces becomes the backup ``previous``."""
-        state = self._state(table.name)
-        self._record(table.name, state, state["backups"][label], PREVIOUS)
+        self._record(table.name, self._state(table.name), self._parts(table.name, label), PREVIOUS)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have scattered into one folder."""
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def journal(self, name: str) -> Journal:
         """The notes kept about a table or a cycle."""
@@ -141,6 +145,14 @@ class Warehouse:
         backups = {**before["backups"], backup: before["parts"]}
         self.journal(name).add({"parts": parts, "backups": backups})
 
+    def _parts(self, name: str, backup: str | None) -> list[str]:
+        state = self._state(name)
+        if backup is None:
+            return state["parts"]
+        if backup not in state["backups"]:
+            raise KeyError(f"{name} has no backup {backup!r}, only {sorted(state['backups'])}")
+        return state["backups"][backup]
+
     def _state(self, name: str) -> dict:
         state = self.journal(name).latest()
         if state is None:

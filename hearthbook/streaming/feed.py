@@ -10,7 +10,7 @@ from hearthbook.plans.ingest import feed as ingest
 from hearthbook.session import materialise
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.runner import Pace, follow
+from hearthbook.streaming.runner import follow
 from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, RAW_BALANCES, Table
 
 SOURCE_HEALTH = Table(
@@ -29,7 +29,11 @@ SOURCE_HEALTH = Table(
 
 
 def stream_ingest_txns(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Store each posted transaction once as its fetch lands; return all that the feed has added."""
     books = Warehouse(spark, data_dir, work_dir)
@@ -38,7 +42,8 @@ def stream_ingest_txns(
         enabled = feed.from_enabled(responses, books.read(FEED_SOURCES))
         ingest.store_transactions(books, materialise(feed.transaction_items(enabled)))
 
-    follow(books, "feed_txns", _responses(books, feed.TRANSACTIONS, pace), merge, pace)
+    responses = _responses(books, feed.TRANSACTIONS, files_per_batch)
+    follow(books, "feed_txns", responses, merge, poll_every)
     added = books.read(ingest.FETCHED_TXNS).where("fetch_id IS NOT NULL")
     return added.select(
         "txn_id", "account_id", "txn_date", "txn_name", "txn_amount", "create_dt", "fetch_id"
@@ -46,7 +51,11 @@ def stream_ingest_txns(
 
 
 def stream_balance_snapshots(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Store the first snapshot per account and day as responses land; return the whole table."""
     books = Warehouse(spark, data_dir, work_dir)
@@ -55,13 +64,18 @@ def stream_balance_snapshots(
         enabled = feed.from_enabled(responses, books.read(FEED_SOURCES))
         ingest.store_balances(books, feed.account_entries(enabled))
 
-    follow(books, "feed_balances", _responses(books, feed.ACCOUNTS, pace), merge, pace)
+    responses = _responses(books, feed.ACCOUNTS, files_per_batch)
+    follow(books, "feed_balances", responses, merge, poll_every)
     balances = ["bal_current", "bal_available", "bal_limit", "bal_currency_code"]
     return books.read(ingest.FETCHED_BALANCES).select(*RAW_BALANCES.key, *balances, "fetch_id")
 
 
 def stream_source_health(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep each source's failures, present streak and need for a login current, and return them."""
     books = Warehouse(spark, data_dir, work_dir)
@@ -69,8 +83,8 @@ def stream_source_health(
     def merge(responses: DataFrame) -> None:
         books.replace(SOURCE_HEALTH, updated_health(books.read(SOURCE_HEALTH), responses))
 
-    responses = books.read_stream(FEED_RESPONSES, pace.files_per_batch)
-    follow(books, "source_health", responses, merge, pace)
+    responses = books.read_stream(FEED_RESPONSES, files_per_batch)
+    follow(books, "source_health", responses, merge, poll_every)
     return books.read(SOURCE_HEALTH).drop("fetch_id")
 
 
@@ -124,5 +138,5 @@ def updated_health(health: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _responses(books: Warehouse, kind: str, pace: Pace) -> DataFrame:
-    return books.read_stream(FEED_RESPONSES, pace.files_per_batch).where(F.col("feed_kind") == kind)
+def _responses(books: Warehouse, kind: str, files_per_batch: int | None) -> DataFrame:
+    return books.read_stream(FEED_RESPONSES, files_per_batch).where(F.col("feed_kind") == kind)

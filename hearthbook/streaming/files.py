@@ -7,27 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.plans.ledger.corrections import newest_edits
 from hearthbook.plans.review.pull import PULLED_EDITS, store_edits
 from hearthbook.plans.statements.layouts import statement_records
-from hearthbook.plans.statements.lines import store_records
+from hearthbook.plans.statements.lines import LINE, store_records
 from hearthbook.session import materialise
-from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.runner import Pace, follow
+from hearthbook.streaming.runner import follow
 from hearthbook.tables import DROP_FILES, REVIEW_ROWS, STATEMENT_TXNS
 
 
 def stream_edits(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep the newest correction per id as pulls land, and return all corrections."""
     books = Warehouse(spark, data_dir, work_dir)
-    rows = books.read_stream(REVIEW_ROWS, pace.files_per_batch)
-    follow(books, "edits", rows, lambda batch: store_edits(books, batch), pace)
+    rows = books.read_stream(REVIEW_ROWS, files_per_batch)
+    follow(books, "edits", rows, lambda batch: store_edits(books, batch), poll_every)
     edits = books.read(PULLED_EDITS)
     return (edits if books.has_written(PULLED_EDITS) else newest_edits(edits)).drop("seq")
 
 
 def stream_statement_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Import statement files as they are dropped, each line once, and return the table."""
     books = Warehouse(spark, data_dir, work_dir)
@@ -35,8 +42,6 @@ def stream_statement_files(
     def merge(records: DataFrame) -> None:
         store_records(books, materialise(records), run_date=None)
 
-    files = books.read_stream(DROP_FILES, pace.files_per_batch)
-    follow(books, "statements", statement_records(files), merge, pace)
-    return books.read(STATEMENT_TXNS).select(
-        "txn_id", PARENT, "txn_date", "txn_name", "txn_amount", "file_id"
-    )
+    files = books.read_stream(DROP_FILES, files_per_batch)
+    follow(books, "statements", statement_records(files), merge, poll_every)
+    return books.read(STATEMENT_TXNS).select(*LINE, "file_id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,20 +10,12 @@ from hearthbook.session import own_scratch
 from hearthbook.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
-
-    By default it takes what has landed, in one batch, and ends. With ``poll_every``, such as
-    ``"5 minutes"``, it goes on until it is stopped.
-    """
-
-    files_per_batch: int | None = None
-    poll_every: str | None = None
-
-
 def follow(
-    books: Warehouse, name: str, stream: DataFrame, merge: Callable[[DataFrame], object], pace: Pace
+    books: Warehouse,
+    name: str,
+    stream: DataFrame,
+    merge: Callable[[DataFrame], object],
+    poll_every: str | None = None,
 ) -> None:
     """Pass each batch to ``merge``, starting where the stream of that name last stopped."""
 
@@ -32,7 +23,7 @@ def follow(
         with own_scratch(books.spark):
             merge(batch)
 
-    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
+    trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{books.work_dir}/streams/{name}")

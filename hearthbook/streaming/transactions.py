@@ -6,33 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
+from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_id, last_seq, union_all
 from hearthbook.plans.categories.predict import with_predictions
-from hearthbook.plans.ledger.build import FROM_TRANSACTION, new_ledger_rows
+from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows, not_in_ledger
 from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.runner import Pace, follow
-from hearthbook.tables import (
-    ACCOUNT_INFO,
-    LEDGER,
-    MONEY,
-    RAW_TXNS,
-    TOTAL,
-    TRAINING_LABELS,
-    Table,
-)
+from hearthbook.streaming.runner import follow
+from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS, TOTAL, TRAINING_LABELS, Table
 
-FIRST_ARRIVALS = Table(
-    "first_arrivals",
-    {
-        "seq": "BIGINT",
-        "txn_id": "STRING",
-        "account_id": "STRING",
-        "txn_date": "DATE",
-        "txn_amount": MONEY,
-    },
-    key=("txn_id",),
+_BEFORE_STREAM = "before_stream"
+
+WAITING_TXNS = RAW_TXNS.only("seq", *FROM_TRANSACTION).named("waiting_txns")
+
+FIRST_ARRIVALS = RAW_TXNS.only("seq", "txn_id", "account_id", "txn_date", "txn_amount").named(
+    "first_arrivals"
 )
 
 # A total's seq is that of the last arrival which it includes.
@@ -50,23 +39,40 @@ DAILY_NET = Table(
 
 
 def stream_categorise_txns(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
-    """Add arriving transactions to the ledger with a guess; return those that this call added."""
+    """Add arriving transactions to the ledger with a guess; return the rows added since it began.
+
+    A transaction whose account is unknown waits, and enters with a later batch once it is known.
+    """
     books = Warehouse(spark, data_dir, work_dir)
-    before = books.read(LEDGER)
+    if _BEFORE_STREAM not in books.backups(LEDGER):
+        books.back_up(LEDGER, _BEFORE_STREAM)
 
     def merge(txns: DataFrame) -> None:
-        new = materialise(new_ledger_rows(txns, books.read(ACCOUNT_INFO), books.read(LEDGER)))
-        books.append(LEDGER, with_predictions(new, books.read(TRAINING_LABELS)).drop("predicted"))
+        accounts = books.read(ACCOUNT_INFO)
+        candidates = txns.unionByName(books.read(WAITING_TXNS))
+        missing = materialise(not_in_ledger(candidates, books.read(LEDGER)))
+        guessed = with_predictions(as_ledger_rows(missing, accounts), books.read(TRAINING_LABELS))
+        books.append(LEDGER, guessed.drop("predicted"))
+        books.replace(WAITING_TXNS, lookup(missing, accounts, "account_id", "left_anti"))
 
-    txns = books.read_stream(RAW_TXNS, pace.files_per_batch).select("seq", *FROM_TRANSACTION)
-    follow(books, "ledger", txns, merge, pace)
-    return books.read(LEDGER).where(F.col("seq") > last_seq(before)).drop("seq")
+    txns = books.read_stream(RAW_TXNS, files_per_batch).select(*WAITING_TXNS.columns)
+    follow(books, "ledger", txns, merge, poll_every)
+    added = F.col("seq") > last_seq(books.read(LEDGER, _BEFORE_STREAM))
+    return books.read(LEDGER).where(added).drop("seq")
 
 
 def stream_daily_net(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep each parent's count and net amount per day current, however late a row is."""
     books = Warehouse(spark, data_dir, work_dir)
@@ -78,8 +84,8 @@ def stream_daily_net(
         )
         books.replace(DAILY_NET, totals)
 
-    txns = books.read_stream(RAW_TXNS, pace.files_per_batch).select(*FIRST_ARRIVALS.columns)
-    follow(books, "daily_net", txns, merge, pace)
+    txns = books.read_stream(RAW_TXNS, files_per_batch).select(*FIRST_ARRIVALS.columns)
+    follow(books, "daily_net", txns, merge, poll_every)
     return books.read(DAILY_NET).drop("seq")
 
 

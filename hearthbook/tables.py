@@ -33,6 +33,10 @@ class Table:
         """The same layout under another name."""
         return replace(self, name=name)
 
+    def only(self, *columns: str) -> Table:
+        """The same table with fewer columns."""
+        return replace(self, types={column: self.types[column] for column in columns})
+
     def plus(self, **types: str) -> Table:
         """The same table with more columns, which are null in rows stored without them."""
         return replace(self, types={**self.types, **types})

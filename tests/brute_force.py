@@ -34,6 +34,6 @@ def misspelt(rng: random.Random, text: str, edits: int, alphabet: str = "AB 1é
 
 
 def descriptions(rng: random.Random, count: int, most_edits: int = 4) -> list[str]:
-    """Made-up descriptions: repeats, near misses, empty text, and texts of several machine words."""
+    """Made-up descriptions: repeats, near misses, empty text, and very long ones."""
     stems = ["", "AB", "CAFE 12", "cafe 12", "FUEL STOP #0042", "茶屋 🍜", "PAY " * 16, "REF AB " * 21]
     return [misspelt(rng, rng.choice(stems), rng.randint(0, most_edits)) for _ in range(count)]

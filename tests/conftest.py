@@ -7,17 +7,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hearthbook.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on its time zone shows."""
+    """A session that refuses cartesian products and is far from UTC, so that reliance shows."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -60,8 +60,6 @@ def as_on_a_cluster(configure) -> None:
 @pytest.fixture
 def data(tmp_path) -> Callable[..., str]:
     """Make a data folder from rows by table name."""
-    from tests.support import write_tables
-
     numbers = count()
     return lambda **rows: write_tables(tmp_path / f"data-{next(numbers)}", **rows)
 

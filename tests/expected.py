@@ -43,6 +43,7 @@ EXPECTED = {
     jobs.evaluate_predictions: categories_sql.CONFUSION_TABLE,
     jobs.tune_neighbour_count: categories_sql.ACCURACY_BY_K,
     jobs.suspect_labels: categories_sql.SUSPECT_LABELS,
+    jobs.suggest_statement_categories: categories_sql.STATEMENT_SUGGESTIONS,
     jobs.balance_history: balances_sql.BALANCE_HISTORY,
     jobs.balance_history_merge: balances_sql.FROZEN_AND_RESTATED,
     jobs.balance_history_two_sided: balances_sql.OPENING_BALANCES,
@@ -53,6 +54,10 @@ EXPECTED = {
     jobs.txn_balance_asof: balances_sql.REGISTER,
     jobs.credit_utilisation: balances_sql.CREDIT_UTILISATION,
     jobs.overdraft_spells: balances_sql.OVERDRAFT_SPELLS,
+    jobs.balance_history_from_earliest: balances_sql.HISTORY_FROM_EARLIEST,
+    jobs.parent_balances: balances_sql.PARENT_BALANCES,
+    jobs.daily_net: balances_sql.LEDGER_DAILY_NET,
+    jobs.anchor_gaps: balances_sql.ANCHOR_GAPS,
     jobs.import_statements: statements_sql.STATEMENT_LINES,
     jobs.sync_statement_categories: statements_sql.CATEGORISED_LINES,
     jobs.export_owner_tabs: statements_sql.OWNER_TABS,
@@ -78,6 +83,7 @@ EXPECTED = {
     jobs.orphan_references: audit_sql.ORPHANS,
     jobs.late_arrivals: audit_sql.LOAD_DELAYS,
     jobs.drop_file_audit: audit_sql.FILE_AUDIT,
+    jobs.rejected_records: audit_sql.REJECTED_RECORDS,
     jobs.category_frequency: reports_sql.CATEGORY_FREQUENCY,
     jobs.category_spend: reports_sql.CATEGORY_SPEND,
     jobs.spend_subtotals: reports_sql.SPEND_SUBTOTALS,

@@ -20,14 +20,16 @@ def test_components_of_chains_stars_and_loops(spark, in_memory_edges):
     star = [("hub", f"s{n}") for n in range(150)]
     scattered = [(f"r{rng.randrange(120)}", f"r{rng.randrange(120)}") for _ in range(70)]
     edges = [*chain, *star, *scattered, *star[:3], ("alone", "alone"), ("", "🍜")]
-    found = pairs(connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), in_memory_edges))
+    graph = spark.createDataFrame(edges, "a STRING, b STRING")
+    found = pairs(connected_components(graph, in_memory_edges))
     groups = {frozenset(n for n, c in found if c == label) for label in {c for _, c in found}}
     assert groups == components(edges)
     assert len(found) == sum(map(len, groups))
 
 
 def spelling_links(spark, texts):
-    return pairs(links_within_two_edits(spark.createDataFrame([(t,) for t in texts], "text STRING")))
+    frame = spark.createDataFrame([(text,) for text in texts], "text STRING")
+    return pairs(links_within_two_edits(frame))
 
 
 @pytest.mark.parametrize("seed", range(3))

@@ -26,9 +26,8 @@ def sample(scopes=("",), origins=(None,)):
 
 
 def searched(spark, queries, examples, k, **options):
-    found = nearest_examples(
-        spark.createDataFrame(queries, QUERY), spark.createDataFrame(examples, EXAMPLE), k, **options
-    )
+    frames = spark.createDataFrame(queries, QUERY), spark.createDataFrame(examples, EXAMPLE)
+    found = nearest_examples(*frames, k, **options)
     return {tuple(row[:3]): [tuple(n) for n in row.neighbours] for row in found.collect()}
 
 
@@ -64,17 +63,17 @@ def test_keeps_to_the_scope_and_leaves_out_the_own_origin(spark, shape):
     assert found == compared_with_all(queries, examples, 4)
 
 
-def test_a_wide_detour_gives_up_only_the_order_of_ties(spark):
-    def distances(neighbours):
-        return {query: [entry[0] for entry in nearest] for query, nearest in neighbours.items()}
-
+def test_an_approximate_search_gives_true_distances_and_finds_exact_copies(spark):
     queries, examples = sample()
-    found = searched(spark, queries, examples, 4, max_distance=5, detour=5, shape=DEEP_TREE)
-    assert distances(found) == distances(compared_with_all(queries, examples, 4, 5))
+    found = searched(spark, queries, examples, 4, max_distance=5, approximate=True, shape=DEEP_TREE)
+    in_reach = compared_with_all(queries, examples, len(examples), 5)
+    assert all(set(nearest) <= set(in_reach[query]) for query, nearest in found.items())
+    assert all(found[query][0][0] == 0 for query, near in in_reach.items() if near[0][0] == 0)
 
 
 def test_takes_all_examples_if_there_are_fewer_than_k(spark):
     queries, examples = sample()
-    assert searched(spark, queries, examples[:2], 10) == compared_with_all(queries, examples[:2], 10)
+    few = examples[:2]
+    assert searched(spark, queries, few, 10) == compared_with_all(queries, few, 10)
     assert searched(spark, queries, [], 10) == {}
     assert searched(spark, [], examples, 10) == {}

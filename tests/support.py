@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 from collections import Counter
@@ -9,6 +10,7 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, unquote_plus
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from hearthbook import tables
+from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import Table
 
 GIVEN_TABLES = (
@@ -83,6 +86,61 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def response(fetch_id: int, kind: str, body, page_no: int = 0, **envelope) -> dict:
+    """A feed response in January 2024. A list as ``body`` stands for a page with those entries."""
+    return {
+        "fetch_id": fetch_id,
+        "source_name": "P",
+        "feed_kind": kind,
+        "page_no": page_no,
+        "fetched_at": "2024-01-05T23:30:00",
+        "window_start": "2024-01-01",
+        "window_end": "2024-01-31",
+        "response_body": json.dumps({kind: body}) if isinstance(body, list) else body,
+        **envelope,
+    }
+
+
+def item(txn_id: str | None, amount: float, **fields) -> dict:
+    """A transaction as the feed sends it."""
+    usual = {"account_id": "a1", "date": "2024-01-02", "name": "CAFE 9"}
+    return {"transaction_id": txn_id, "amount": amount, **usual, **fields}
+
+
+def dropped(texts: Mapping[str, str]) -> list[dict]:
+    """Rows of ``drop_files`` for texts by path, landed in that order."""
+    return [
+        {"file_id": n, "landed_at": "2024-01-05T12:00:00", "file_path": path, "file_text": text}
+        for n, (path, text) in enumerate(texts.items(), start=1)
+    ]
+
+
+def pulled(pull_id: int, grid: Iterable[list[str]]) -> list[dict]:
+    """Rows of ``review_rows`` for one pull of a tab."""
+    return [{"pull_id": pull_id, "row_no": n, "cells": cells} for n, cells in enumerate(grid)]
+
+
+def read_sheet(folder: Path | str) -> list[list[str]]:
+    """The header and the rows of a folder's CSV files, taken in the order of their names."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            header, *body = csv.reader(text)
+        rows = (rows or [header]) + body
+        assert header == rows[0]
+    return rows
+
+
+def read_tabs(books: Warehouse, sheet: str) -> dict[str, list[list[str]]]:
+    """Each tab of a published sheet by its name."""
+    [root] = books.folders(sheet)
+    tabs = {}
+    for folder in Path(root).glob("tab=*"):
+        encoded = folder.name.removeprefix("tab=").replace("__HIVE_DEFAULT_PARTITION__", "")
+        tabs[unquote_plus(unquote(encoded))] = read_sheet(folder)
+    return tabs
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -109,18 +167,19 @@ def bag(frame: DataFrame) -> Counter:
     return _bag(frame.columns, zip(*frame.toArrow().to_pydict().values()))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows of a query over the data folder."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The frame has the columns, types and rows of a query; returns how many rows those are."""
     connection = connect(data_dir)
     result = connection.sql(sql)
     types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
-    assert frame.dtypes == list(zip(result.columns, types))
+    assert frame.dtypes == list(zip(result.columns, types)), (frame.dtypes, types)
     actual, expected = bag(frame), _bag(result.columns, result.fetchall())
     extra, missing = list((actual - expected).elements()), list((expected - actual).elements())
     assert not extra and not missing, (
         f"{len(extra)} extra rows, such as {sorted(extra, key=_nulls_first)[:3]}; "
         f"{len(missing)} missing, such as {sorted(missing, key=_nulls_first)[:3]}"
     )
+    return actual.total()
 
 
 def _nulls_first(row: tuple) -> list:
