@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NESTED_TYPES = ("ARRAY", "MAP", "STRUCT", "VARIANT")
+_READ_DIRECTLY = ("STRING", "ARRAY", "MAP", "STRUCT", "VARIANT")
 
 
 def json_document(text: Column | str) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
+    """The parsed text for :func:`document_field`, or null unless all of it is one JSON value.
 
     Spark's parser stops after the first value. Parsing the text inside an envelope makes whatever
     trails that value an error too.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].document", "VARIANT")
+    return F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+
+
+def document_field(document: Column | str, path: str, kind: str = "STRING") -> Column:
+    """As :func:`json_field`, for a :func:`json_document`, which is thus never copied."""
+    return json_field(document, f"$[0].document{path.removeprefix('$')}", kind)
 
 
 def is_json_object(document: Column | str) -> Column:
-    """Whether a variant is an object; false for null."""
-    return F.try_variant_get(document, "$", "STRUCT<any_field: VARIANT>").isNotNull()
+    """Whether a document is valid and an object."""
+    return document_field(document, "$", "STRUCT<any_field: VARIANT>").isNotNull()
 
 
-def json_field(document: Column | str, path: str, kind: str = "STRING") -> Column:
-    """The value at a path such as ``$.location.city``; null if it is absent or not a ``kind``."""
-    if kind.upper().startswith(_NESTED_TYPES):
-        return F.try_variant_get(document, path, kind)
+def json_field(value: Column | str, path: str, kind: str = "STRING") -> Column:
+    """What a variant has at a path such as ``$.location.city``; null if absent or no ``kind``."""
+    if kind.upper().startswith(_READ_DIRECTLY):
+        return F.try_variant_get(value, path, kind)
     # Going by the value's text keeps true from becoming 1, and 7.5 from becoming 7.
-    text = F.try_variant_get(document, path, "STRING")
-    return text if kind.upper() == "STRING" else text.try_cast(kind)
+    return F.try_variant_get(value, path, "STRING").try_cast(kind)

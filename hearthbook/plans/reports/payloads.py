@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.json_text import is_json_object, json_document, json_field
+from hearthbook.functions.json_text import document_field, is_json_object, json_document
 from hearthbook.functions.parsing import iso_instant, utc_date
 from hearthbook.session import spread
 from hearthbook.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def payload_fields(
     fields: Mapping[str, tuple[str, str]] = USUAL_FIELDS,
 ) -> DataFrame:
     """Each stored transaction with ``fields`` of its payload; what is absent or unfit is null."""
-    values = [json_field("payload", *field).alias(name) for name, field in fields.items()]
+    values = [document_field("payload", *field).alias(name) for name, field in fields.items()]
     return _payloads(Warehouse(spark, data_dir, work_dir)).select(
         "seq", "txn_id", is_json_object("payload").alias("has_payload"), *values
     )
@@ -41,7 +41,7 @@ def payload_timestamps(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each authorisation time that a payload has, and its days from the booked date."""
-    text = json_field("payload", "$.authorized_datetime")
+    text = document_field("payload", "$.authorized_datetime")
     return (
         _payloads(Warehouse(spark, data_dir, work_dir))
         # A plain column would be parsed once for the filter and once more for the result.

@@ -15,8 +15,15 @@ from hearthbook.sources.warehouse import Warehouse
 # Records in the order they were dropped.
 ARRIVAL = ("file_id", "record_no")
 
+# For each record after the header: whether it is as wide, and its ``texts`` at the given positions.
+_LINES = """transform(slice(arrays_zip(records, fields), 2, size(records)), line -> struct(
+    size(line.fields) = size(header) AS fits,
+    transform(positions, at -> nullif(get(line.fields, at), '')) AS texts,
+    struct(line.records AS record {more}) AS kept
+))"""
+
 _OTHER_FIELDS = """map_from_entries(filter(
-    transform(header, (heading, at) -> (heading, get(fields, at))),
+    transform(header, (heading, at) -> (heading, get(line.fields, at))),
     (entry, at) -> NOT array_contains(positions, at) AND array_position(header, header[at]) = at + 1
 ))"""
 
@@ -60,33 +67,25 @@ def read_records(
     ``reason`` tells why a record is rejected, and is null for a good one. ``others_into`` names
     a map column for the fields under all other headings.
     """
-    positions, values = [], {}
-    checks = ["WHEN size(fields) != size(header) THEN 'field_count'"]
-    for number, (name, field) in enumerate(fields.items()):
-        text = f"nullif(get(fields, positions[{number}]), '')"
-        positions.append(position_of("header", name if field.heading is None else field.heading))
-        values[name] = field.parse(F.expr(text)) if field.parse else F.expr(text)
-        if field.required:
-            checks.append(f"WHEN {text} IS NULL THEN 'missing_{name}'")
-        if field.parse:
-            checks.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'")
-    if others_into:
-        values[others_into] = F.expr(_OTHER_FIELDS)
-
-    # Splitting before the explode keeps later filters from splitting each record all over again.
-    split = F.transform(
-        csv_records("file_text"),
-        lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields")),
-    )
+
+    def typed(line: Column) -> Column:
+        values = [
+            (field.parse(line.texts[number]) if field.parse else line.texts[number]).alias(name)
+            for number, (name, field) in enumerate(fields.items())
+        ]
+        return line.withField("typed", F.struct(*values))
+
+    of_file = [column for column in files.columns if column != "file_text"]
+    headings = [name if field.heading is None else field.heading for name, field in fields.items()]
+    lines = _LINES.format(more=f", {_OTHER_FIELDS} AS {others_into}" if others_into else "")
+    # All parsing comes before the explode, or each later filter would do it all over again.
     return (
-        files.withColumn("records", split)
-        .withColumn("header", F.expr("get(records, 0).fields"))
-        .withColumn("positions", F.array(*positions))
-        .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (record_no, line)")
-        .selectExpr("* EXCEPT (file_text, records, line)", "line.*")
-        .withColumns(values)
-        .selectExpr("*", f"CASE {' '.join(checks)} END AS reason")
-        .drop("header", "positions", "fields")
+        files.withColumn("records", csv_records("file_text"))
+        .withColumn("fields", F.transform("records", csv_fields))
+        .withColumn("header", F.get("fields", 0))
+        .withColumn("positions", F.array(*(position_of("header", name) for name in headings)))
+        .select(*of_file, F.posexplode(F.transform(F.expr(lines), typed)))
+        .selectExpr(*of_file, "pos AS record_no", "col.kept.*", "col.typed.*", _reason(fields))
     )
 
 
@@ -99,3 +98,15 @@ def quarantine_rejected(books: Warehouse, name: str, records: DataFrame) -> None
     """Keep the rejected records as written, with their file and the reason."""
     rejected = records.where("reason IS NOT NULL").select(*ARRIVAL, "file_path", "reason", "record")
     books.quarantine(name, rejected, ARRIVAL)
+
+
+def _reason(fields: Mapping[str, Field]) -> str:
+    """The first check that the exploded line ``col`` fails."""
+    checks = ["WHEN NOT col.fits THEN 'field_count'"]
+    for number, (name, field) in enumerate(fields.items()):
+        text = f"col.texts[{number}]"
+        if field.required:
+            checks.append(f"WHEN {text} IS NULL THEN 'missing_{name}'")
+        if field.parse:
+            checks.append(f"WHEN {text} IS NOT NULL AND col.typed.{name} IS NULL THEN 'bad_{name}'")
+    return f"CASE {' '.join(checks)} END AS reason"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.json_text import json_document, json_field
+from hearthbook.functions.json_text import document_field, json_document
 from hearthbook.functions.parsing import iso_date, utc_date
 from hearthbook.operators.joins import lookup
 from hearthbook.tables import FEED_RESPONSES, MONEY
@@ -24,29 +24,16 @@ LOGIN_REQUIRED = "ITEM_LOGIN_REQUIRED"
 # A rejected entry is known by its position; a rejected response has position -1.
 REJECT_KEY = (*FEED_RESPONSES.key, "position")
 
-# Column name: the path within an entry and the type.
-_TRANSACTION_FIELDS = {
-    "txn_id": ("$.transaction_id", "STRING"),
-    "account_id": ("$.account_id", "STRING"),
-    "txn_name": ("$.name", "STRING"),
-    "merchant_name": ("$.merchant_name", "STRING"),
-    "txn_amount": ("$.amount", MONEY),
-    "feed_cat": ("$.personal_finance_category.primary", "STRING"),
-    "feed_cat_detail": ("$.personal_finance_category.detailed", "STRING"),
-    "pending_id": ("$.pending_transaction_id", "STRING"),
-}
-_ACCOUNT_FIELDS = {
-    "account_id": ("$.account_id", "STRING"),
-    "account_name": ("$.name", "STRING"),
-    "account_name_ofcl": ("$.official_name", "STRING"),
-    "account_type": ("$.type", "STRING"),
-    "account_subtype": ("$.subtype", "STRING"),
-    "account_number": ("$.mask", "STRING"),
-    "bal_current": ("$.balances.current", MONEY),
-    "bal_available": ("$.balances.available", MONEY),
-    "bal_limit": ("$.balances.limit", MONEY),
-    "bal_currency_code": ("$.balances.iso_currency_code", "STRING"),
-}
+# What is read of an entry. Leaves are taken as text, so that one unreadable field costs no other.
+_TRANSACTION = """STRUCT<
+    transaction_id: STRING, account_id: STRING, date: STRING, name: STRING, merchant_name: STRING,
+    amount: STRING, pending: STRING, pending_transaction_id: STRING,
+    personal_finance_category: STRUCT<primary: STRING, detailed: STRING>>"""
+_ACCOUNT = """STRUCT<
+    account_id: STRING, name: STRING, official_name: STRING, type: STRING, subtype: STRING,
+    mask: STRING,
+    balances: STRUCT<current: STRING, available: STRING, limit: STRING, iso_currency_code: STRING>>
+"""
 
 
 def enabled_sources(sources: DataFrame) -> DataFrame:
@@ -61,16 +48,16 @@ def from_enabled(responses: DataFrame, sources: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``entries``, ``failed``, ``announced`` total and ``error_code``."""
+    entries = F.when(
+        F.col("feed_kind") == ACCOUNTS, document_field("body", f"$.{ACCOUNTS}", "ARRAY<VARIANT>")
+    ).otherwise(document_field("body", f"$.{TRANSACTIONS}", "ARRAY<VARIANT>"))
     return (
         responses.withColumn("body", json_document("response_body"))
         .withColumns(
             {
-                "entries": F.expr(
-                    "try_cast(try_element_at(try_cast(body AS MAP<STRING, VARIANT>), feed_kind) "
-                    "AS ARRAY<VARIANT>)"
-                ),
-                "announced": json_field("body", "$.total_transactions", "BIGINT"),
-                "error_code": json_field("body", "$.error_code"),
+                "entries": entries,
+                "announced": document_field("body", "$.total_transactions", "BIGINT"),
+                "error_code": document_field("body", "$.error_code"),
                 "fetched_on": utc_date("fetched_at"),
             }
         )
@@ -84,12 +71,20 @@ def transaction_items(responses: DataFrame) -> DataFrame:
 
     A page that failed or is empty gives one row whose ``position`` is null.
     """
-    return _entries(responses, TRANSACTIONS, _TRANSACTION_FIELDS).withColumns(
-        {
-            "txn_date": iso_date(json_field("entry", "$.date")),
-            "pending": json_field("entry", "$.pending").eqNullSafe("true"),
-        }
+    items = _entries(responses, TRANSACTIONS, _TRANSACTION).selectExpr(
+        "* EXCEPT (field)",
+        "field.transaction_id AS txn_id",
+        "field.account_id",
+        "field.date AS txn_date",
+        "field.name AS txn_name",
+        "field.merchant_name",
+        f"try_cast(field.amount AS {MONEY}) AS txn_amount",
+        "field.pending <=> 'true' AS pending",
+        "field.pending_transaction_id AS pending_id",
+        "field.personal_finance_category.primary AS feed_cat",
+        "field.personal_finance_category.detailed AS feed_cat_detail",
     )
+    return items.withColumn("txn_date", iso_date(F.col("txn_date")))
 
 
 def account_entries(responses: DataFrame) -> DataFrame:
@@ -97,7 +92,19 @@ def account_entries(responses: DataFrame) -> DataFrame:
 
     A response that failed or is empty gives one row whose ``position`` is null.
     """
-    return _entries(responses, ACCOUNTS, _ACCOUNT_FIELDS)
+    return _entries(responses, ACCOUNTS, _ACCOUNT).selectExpr(
+        "* EXCEPT (field)",
+        "field.account_id",
+        "field.name AS account_name",
+        "field.official_name AS account_name_ofcl",
+        "field.type AS account_type",
+        "field.subtype AS account_subtype",
+        "field.mask AS account_number",
+        f"try_cast(field.balances.current AS {MONEY}) AS bal_current",
+        f"try_cast(field.balances.available AS {MONEY}) AS bal_available",
+        f"try_cast(field.balances.limit AS {MONEY}) AS bal_limit",
+        "field.balances.iso_currency_code AS bal_currency_code",
+    )
 
 
 def rejects(entries: DataFrame, id_column: str) -> DataFrame:
@@ -116,11 +123,12 @@ def last_in_fetch() -> list[Column]:
     return [F.desc("page_no"), F.desc("position")]
 
 
-def _entries(responses: DataFrame, kind: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def _entries(responses: DataFrame, kind: str, schema: str) -> DataFrame:
+    # Reading before the explode keeps later filters from reading each entry all over again.
+    read = f"transform(entries, entry -> (entry AS entry, try_cast(entry AS {schema}) AS field))"
     return (
         parse_responses(responses.where(F.col("feed_kind") == kind))
-        .withColumn("failed_body", F.expr("if(failed, response_body, NULL)"))
-        .selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
-        .withColumns({name: json_field("entry", *field) for name, field in fields.items()})
-        .drop("response_body", "entries")
+        .selectExpr("* EXCEPT (response_body)", "if(failed, response_body, NULL) AS failed_body")
+        .selectExpr("* EXCEPT (entries)", f"posexplode_outer({read}) AS (position, element)")
+        .selectExpr("* EXCEPT (element)", "element.*")
     )

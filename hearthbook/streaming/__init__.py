@@ -1,9 +1,9 @@
 """Jobs that follow a table's folder and merge each new file into the stored tables.
 
 A bank may deliver a transaction months late or again at any time, so there is no watermark after
-which an id could be forgotten. The stored tables are the state instead, and each batch's merge is
-safe to repeat: after a stop, Spark replays the last batch and nothing is lost or doubled. Files
-must land in order, with the rows of one fetch or one pull in the same file.
+which an id could be forgotten. Each batch's merge is safe to repeat: after a stop, Spark replays
+the last batch and nothing is lost or doubled. Files must land in order, with the rows of one fetch
+or one pull in the same file.
 
 By default a job takes all that has landed as one batch and ends. ``files_per_batch`` makes batches
 smaller, and with ``poll_every``, such as ``"5 minutes"``, the job goes on until it is stopped.

@@ -26,6 +26,7 @@ def follow(
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode("update")
         .option("checkpointLocation", f"{books.work_dir}/streams/{name}")
         .trigger(**trigger)
         .start()

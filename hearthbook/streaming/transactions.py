@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import first_per_id, last_seq, union_all
+from hearthbook.operators.keyed import last_seq, union_all
 from hearthbook.plans.categories.predict import with_predictions
 from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows, not_in_ledger
 from hearthbook.session import materialise
@@ -20,10 +20,6 @@ _BEFORE_STREAM = "before_stream"
 
 WAITING_TXNS = RAW_TXNS.only("seq", *FROM_TRANSACTION).named("waiting_txns")
 
-FIRST_ARRIVALS = RAW_TXNS.only("seq", "txn_id", "account_id", "txn_date", "txn_amount").named(
-    "first_arrivals"
-)
-
 # A total's seq is that of the last arrival which it includes.
 DAILY_NET = Table(
     "daily_net",
@@ -74,25 +70,30 @@ def stream_daily_net(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Keep each parent's count and net amount per day current, however late a row is."""
+    """Keep each parent's count and net amount per day current, however late a row is.
+
+    Spark's state store remembers each id's first row, so a batch never looks at earlier ones.
+    """
     books = Warehouse(spark, data_dir, work_dir)
+    first_rows = (
+        books.read_stream(RAW_TXNS, files_per_batch)
+        .groupBy("txn_id")
+        .agg(F.expr("min((seq, account_id, txn_date, txn_amount)) AS first"))
+        .select("first.*")
+    )
 
-    def merge(txns: DataFrame) -> None:
-        books.insert_new(FIRST_ARRIVALS, first_per_id(txns))
-        totals = caught_up(
-            books.read(DAILY_NET), books.read(FIRST_ARRIVALS), books.read(ACCOUNT_INFO)
-        )
+    def merge(arrivals: DataFrame) -> None:
+        totals = caught_up(books.read(DAILY_NET), materialise(arrivals), books.read(ACCOUNT_INFO))
         books.replace(DAILY_NET, totals)
 
-    txns = books.read_stream(RAW_TXNS, files_per_batch).select(*FIRST_ARRIVALS.columns)
-    follow(books, "daily_net", txns, merge, poll_every)
+    follow(books, "daily_net", first_rows, merge, poll_every)
     return books.read(DAILY_NET).drop("seq")
 
 
 def caught_up(totals: DataFrame, arrivals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add to the totals the arrivals that came after the last one that they include.
 
-    The mark is part of the totals, so a stop between the two writes neither skips nor repeats rows.
+    Arrivals at or below that mark are repeats of an id, or belong to a batch that is replayed.
     """
     mark = totals.agg(F.max("seq")).first()[0]
     uncounted = arrivals if mark is None else arrivals.where(F.col("seq") > mark)

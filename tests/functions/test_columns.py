@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import parsing
 from hearthbook.functions.csv_text import csv_fields, csv_records
-from hearthbook.functions.json_text import is_json_object, json_document, json_field
+from hearthbook.functions.json_text import document_field, is_json_object, json_document
 from hearthbook.functions.text import description_words, fold_ascii_case, is_blank
 from hearthbook.functions.votes import majority
 
@@ -62,11 +62,13 @@ def test_only_whole_strict_json_objects_count(check):
 
 
 def test_json_numbers_stay_exact(check):
+    def number(kind):
+        return lambda text: document_field(json_document(text), "$.n", kind)
+
     whole = {'{"n": 7}': 7, '{"n": 7.0}': 7, '{"n": 7.5}': None, '{"n": 1e30}': None}
-    whole |= {'{"N": 7}': None, '{"n": true}': None, '{"n": [7]}': None}
-    check(lambda text: json_field(json_document(text), "$.n", "BIGINT"), whole)
-    cents = {'{"n": 1234567890123456.78}': "1234567890123456.78", '{"n": false}': None}
-    check(lambda text: json_field(json_document(text), "$.n", "DECIMAL(18,2)"), cents, as_text=True)
+    check(number("BIGINT"), whole | {'{"N": 7}': None, '{"n": true}': None, '{"n": [7]}': None})
+    cents = {'{"n": 1234567890123456.78}': "1234567890123456.78", '{"n": 1.5e2}': "150.00"}
+    check(number("DECIMAL(18,2)"), cents | {'{"n": false}': None}, as_text=True)
 
 
 def split_file(text):
