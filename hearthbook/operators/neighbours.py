@@ -43,8 +43,8 @@ _CHILD_SCHEMA = (
     "outline ARRAY<BIGINT>"
 )
 _FOUND_SCHEMA = (
-    "scope STRING, text STRING, origin STRING, "
-    "neighbour STRUCT<distance: INT, seq: BIGINT, text: STRING, label: STRING>"
+    f"{_VISIT_SCHEMA}, "
+    "neighbours ARRAY<STRUCT<distance: INT, seq: BIGINT, text: STRING, label: STRING>>"
 )
 
 
@@ -82,9 +82,7 @@ def nearest_examples(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    asked_by = queries.columns
-    limit = tiles.NO_LIMIT if max_distance is None else max_distance
-    queries, entries = concurrently(
+    distinct, entries = concurrently(
         queries.sparkSession,
         lambda: materialise(_with_optional_columns(queries).select(*_QUERY).distinct()),
         lambda: materialise(_entries(examples, k)),
@@ -102,23 +100,19 @@ def nearest_examples(
 
         return _visit(visits, leaves, task, _FOUND_SCHEMA, shape)
 
-    at_root = queries.selectExpr("*", f"{limit} AS radius", "0L AS home", "0L AS node")
-    at_home = descend(at_root, tiles.to_own_child)
-    found = search(at_home, first_visit=True)
+    def to_children_in_reach(block: pa.Table, children: pa.Table) -> pa.Table:
+        return tiles.to_children_in_reach(block, children, approximate)
+
+    limit = tiles.NO_LIMIT if max_distance is None else max_distance
+    at_root = distinct.selectExpr("*", f"{limit} AS radius", "0L AS home", "0L AS node")
+    found = search(descend(at_root, tiles.to_own_child), first_visit=True)
     if levels:
         found = materialise(found)
-        in_reach = descend(
-            _narrowed(at_home, found, k, slack=1 if approximate else 0),
-            lambda block, children: tiles.to_children_in_reach(block, children, approximate),
-        ).where("node != home")
-        found = found.unionByName(search(in_reach, first_visit=False))
-
-    return (
-        top_per_key(found, _QUERY, ["neighbour.distance", "neighbour.seq"], k)
-        .groupBy(*_QUERY)
-        .agg(F.expr("sort_array(collect_list(neighbour)) AS neighbours"))
-        .select(*asked_by, "neighbours")
-    )
+        radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(approximate)}, radius)"
+        again = found.selectExpr(*_QUERY, f"{radius} AS radius", "node AS home", "0L AS node")
+        elsewhere = descend(again.where("radius >= 0"), to_children_in_reach).where("node != home")
+        found = _nearest_of(found.unionByName(search(elsewhere, first_visit=False)), k)
+    return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
 
 
 def _with_optional_columns(rows: DataFrame) -> DataFrame:
@@ -162,18 +156,13 @@ def _build_index(entries: DataFrame, shape: IndexShape) -> tuple[DataFrame, list
     return leaves, levels
 
 
-def _narrowed(at_home: DataFrame, found: DataFrame, k: int, slack: int) -> DataFrame:
-    """The queries back at the root, each with the radius that its home leaf has proved."""
-    proved = (
-        found.groupBy(*_QUERY)
-        .agg(F.expr(f"max(neighbour.distance) - {slack} AS radius"), F.expr("count(*) AS size"))
-        .where(f"size = {k}")
-    )
+def _nearest_of(found: DataFrame, k: int) -> DataFrame:
+    """Each query's k nearest among what all the leaves that it visited had."""
+    candidates = found.select(*_QUERY, F.explode("neighbours").alias("neighbour"))
     return (
-        at_home.unionByName(proved, allowMissingColumns=True)
+        top_per_key(candidates, _QUERY, ["neighbour.distance", "neighbour.seq"], k)
         .groupBy(*_QUERY)
-        .agg(F.expr("min(radius) AS radius"), F.expr("max(node) AS home"), F.expr("0L AS node"))
-        .where("radius >= 0")
+        .agg(F.expr("sort_array(collect_list(neighbour)) AS neighbours"))
     )
 
 

@@ -64,7 +64,7 @@ def to_children_in_reach(queries: pa.Table, children: pa.Table, approximate: boo
 
 
 def nearest_in_leaf(queries: pa.Table, entries: pa.Table, k: int, first_visit: bool) -> pa.Table:
-    """Each query's ``k`` nearest examples of the leaf within its radius, ties to the lower seq.
+    """Add each query's ``k`` nearest ``neighbours`` within its radius, ties to the lower seq.
 
     On a first visit the radius is still wide, so the most promising entries are measured ahead.
     """
@@ -82,8 +82,9 @@ def nearest_in_leaf(queries: pa.Table, entries: pa.Table, k: int, first_visit: b
         query, example, distance = leaf.measure(texts, bounds, radius, radius)
         kept = _places(query) < k
         nearest = leaf.examples.take(example[kept]).add_column(0, "distance", [distance[kept]])
-        asked = batch.select(["scope", "text", "origin"]).take(query[kept])
-        found.append(asked.append_column("neighbour", nearest.to_struct_array()))
+        offsets = np.searchsorted(query[kept], np.arange(len(batch) + 1))
+        neighbours = pa.ListArray.from_arrays(offsets, nearest.to_struct_array().combine_chunks())
+        found.append(batch.drop_columns("block").append_column("neighbours", neighbours))
     return pa.concat_tables(found)
 
 

@@ -24,16 +24,12 @@ def evaluate_predictions(
     """The confusion table of the vote, on confirmed rows that have not been learned yet."""
     books = Warehouse(spark, data_dir, work_dir)
     training = books.read(TRAINING_LABELS)
-    confusion = materialise(
+    tested = "sum(row_count) OVER (PARTITION BY actual_cat)"
+    return (
         with_vote(_test_cases(books.read(LEDGER), training), training, k)
         .groupBy("actual_cat", F.expr("coalesce(vote.label, '') AS predicted_cat"))
         .agg(F.expr("sum(count) AS row_count"))
-    )
-    totals = confusion.groupBy("actual_cat").agg(F.expr("sum(row_count) AS tested"))
-    return (
-        confusion.join(totals, "actual_cat")
-        .withColumn("share_of_actual", ratio("row_count", "tested"))
-        .drop("tested")
+        .withColumn("share_of_actual", ratio("row_count", tested))
     )
 
 

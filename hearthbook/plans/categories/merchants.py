@@ -48,7 +48,9 @@ def merchant_phrases(txns: DataFrame) -> DataFrame:
     that breaks off, and must end it. A ``description`` was seen with the merchant, and must be all
     of it, which catches codes that do not resemble the name.
     """
-    named = txns.where("merchant_name IS NOT NULL").groupBy("merchant_name", "txn_name").count()
+    named = materialise(
+        txns.where("merchant_name IS NOT NULL").groupBy("merchant_name", "txn_name").count()
+    )
     descriptions = named.select("merchant_name", "count", _phrase("txn_name"))
     names = (
         named.groupBy("merchant_name")
