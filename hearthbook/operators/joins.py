@@ -20,6 +20,9 @@ def lookup(
     join a partitioning that nothing else shares.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if unequal := [key for key in keys if ours[key] != theirs[key]]:
+        raise TypeError(f"The keys {unequal} must have one type on both sides to hash alike")
     key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)

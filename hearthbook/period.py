@@ -1,4 +1,4 @@
-"""The reporting period that jobs use unless the caller names another."""
+"""The reporting period and the spans of days that jobs use unless the caller names others."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from hearthbook.operators.keyed import first_per_key
 from hearthbook.session import materialise, spread
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import FEED_RESPONSES, RAW_TXNS
+from hearthbook.tables import FEED_RESPONSES, FETCHED_TXNS
 
 _FETCH_DAYS = ["window_start", "window_end", "fetched_on"]
 _PAGE_FACTS = ["page_no", "failed", "announced", *_FETCH_DAYS]
@@ -37,16 +37,16 @@ def archive_removed_txns(
 ) -> DataFrame:
     """Mark the stored transactions that the bank has withdrawn, deleting none, and return them."""
     books = Warehouse(spark, data_dir, work_dir)
-    txns = books.read(RAW_TXNS)
+    txns = books.read(FETCHED_TXNS)
     items = feed.transaction_items(spread(books.read(FEED_RESPONSES)))
-    removed = materialise(withdrawn_transactions(txns, items))
+    removed = materialise(withdrawn_transactions(txns.drop("fetch_id"), items))
     marks = {
         "archive_dt": F.expr("coalesce(removed_on, archive_dt)"),
         "is_current": F.expr("is_current AND removed_on IS NULL"),
     }
     dates = removed.selectExpr("seq", "archive_dt AS removed_on")
     marked = txns.join(dates, "seq", "left").withColumns(marks).drop("removed_on")
-    books.replace(RAW_TXNS, marked, "before_archive")
+    books.replace(FETCHED_TXNS, marked, "before_archive")
     return removed
 
 

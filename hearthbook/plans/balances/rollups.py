@@ -47,7 +47,7 @@ def balance_report(
     start: date = period.BALANCE_FILES_START,
     as_of: date = period.AS_OF,
 ) -> DataFrame:
-    """Fill the balances, write the detail and summary sheets, and return the roll-up totals."""
+    """Write filled balances and their liquid, spendable, HSA and retirement totals as sheets."""
     books = Warehouse(spark, data_dir, work_dir)
     filled = filled_balances(spark, data_dir, books.work_dir, start, as_of)
     return publish_balance_report(books, filled)

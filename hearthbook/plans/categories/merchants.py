@@ -23,7 +23,7 @@ _SHORTEST_CUT = 14
 
 
 def infer_merchants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One row per stored transaction without a merchant and per statement line, with a guess.
+    """Guess the merchant of each statement line and of each stored transaction that lacks one.
 
     ``origin`` is ``feed``, ``manual`` or ``statement``. ``merchant_name`` stays null where nothing
     learned fits, as for transfers and fees. The result is saved as ``inferred_merchants``.

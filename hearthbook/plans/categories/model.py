@@ -36,7 +36,7 @@ _PRIOR_STRENGTH = 0.001
 def train_category_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the model, then score with it as :func:`score_categories` does."""
+    """Learn categories from the words of descriptions, save the model, and score with it."""
     books = Warehouse(spark, data_dir, work_dir)
     books.replace(CATEGORY_MODEL, fit(books.read(TRAINING_LABELS)))
     return score_categories(spark, data_dir, books.work_dir)
@@ -48,6 +48,8 @@ def score_categories(spark: SparkSession, data_dir: str, work_dir: str) -> DataF
     The accuracy on the confirmed ones among them is saved as ``category_model_accuracy``.
     """
     books = Warehouse(spark, data_dir, work_dir)
+    if not books.folders(CATEGORY_MODEL.name):
+        raise FileNotFoundError(f"No category model has been trained in {work_dir}")
     rows = not_learned(books.read(LEDGER), books.read(TRAINING_LABELS))
     result = ["seq", "txn_id", "txn_name", "predicted_cat", "confidence"]
     scores = books.save(

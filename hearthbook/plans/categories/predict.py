@@ -30,7 +30,10 @@ _TO_PREDICT = f"{UNLABELLED} AND txn_name IS NOT NULL"
 def predict_categories(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
-    """Store the ledger with a guess on its unlabelled rows, and return every row's label."""
+    """Label the unlabelled ledger rows by the vote of the ``k`` nearest training descriptions.
+
+    Stores the ledger, and returns every row's label with ``predicted`` on the new guesses.
+    """
     books = Warehouse(spark, data_dir, work_dir)
     labelled = with_predictions(books.read(LEDGER), books.read(TRAINING_LABELS), k)
     return books.replace(LEDGER, labelled, "before_predict").select(

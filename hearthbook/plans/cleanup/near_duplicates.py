@@ -31,7 +31,7 @@ _COPIES_PER_LANE = 256
 def near_duplicate_pairs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_days: int = POSTING_DAYS
 ) -> DataFrame:
-    """Every two ledger ids that look alike. For heaps of copies, prefer the clusters."""
+    """Every two ledger ids that look like one purchase recorded twice."""
     return lookalike_pairs(Warehouse(spark, data_dir, work_dir).read(LEDGER), max_days)
 
 

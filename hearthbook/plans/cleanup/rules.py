@@ -18,7 +18,7 @@ from hearthbook.operators.keyed import first_per_key, union_all, unseen
 from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import MANUAL_MARK, PARENT
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import BLOCKLIST, LEDGER, RAW_TXNS, SHEET_EDITS, Table
+from hearthbook.tables import BLOCKLIST, FETCHED_TXNS, LEDGER, RAW_TXNS, SHEET_EDITS, Table
 
 RAW_GROUPING = ("account_id", "txn_name", "txn_amount")
 LEDGER_GROUPING = ("account_id", PARENT, "account_name", "txn_name", "txn_amount")
@@ -33,7 +33,7 @@ def clean_raw_duplicates(
     work_dir: str | None = None,
     grouping: Sequence[str] = RAW_GROUPING,
 ) -> DataFrame:
-    """Save the cleaned transactions as ``raw_txns_cleaned`` and return their main columns."""
+    """Save ``raw_txns_cleaned``: the transactions less blocked, repeated and ambiguous rows."""
     cleaned = clean_table(Warehouse(spark, data_dir, work_dir), RAW_TXNS, grouping)
     return cleaned.select("txn_id", "seq", *_RAW_SUMMARY)
 
@@ -44,7 +44,7 @@ def clean_ledger_duplicates(
     work_dir: str | None = None,
     grouping: Sequence[str] = LEDGER_GROUPING,
 ) -> DataFrame:
-    """Save the cleaned ledger as ``ledger_txns_cleaned`` and return it."""
+    """Save ``ledger_txns_cleaned``: the ledger less blocked, repeated and ambiguous rows."""
     return clean_table(Warehouse(spark, data_dir, work_dir), LEDGER, grouping)
 
 
@@ -54,7 +54,7 @@ def clean_edit_duplicates(
     work_dir: str | None = None,
     grouping: Sequence[str] = EDIT_GROUPING,
 ) -> DataFrame:
-    """Save the cleaned corrections as ``sheet_edits_cleaned`` and return them."""
+    """Save ``sheet_edits_cleaned``: the corrections less blocked, repeated and ambiguous rows."""
     cleaned = clean_table(Warehouse(spark, data_dir, work_dir), SHEET_EDITS, grouping)
     return cleaned.selectExpr("txn_id", "* EXCEPT (txn_id)")
 
@@ -80,8 +80,9 @@ def purge_accounts_like(
     """Remove the rows of accounts whose id matches a regular expression; return the rest."""
     books = Warehouse(spark, data_dir, work_dir)
     account = F.col("account_id")
-    remaining = books.read(RAW_TXNS).where(account.isNull() | ~account.rlike(pattern))
-    return books.replace(RAW_TXNS, remaining, "before_purge").select("seq", "txn_id", *_RAW_SUMMARY)
+    remaining = books.read(FETCHED_TXNS).where(account.isNull() | ~account.rlike(pattern))
+    stored = books.replace(FETCHED_TXNS, remaining, "before_purge")
+    return stored.select("seq", "txn_id", *_RAW_SUMMARY)
 
 
 def clean_table(books: Warehouse, table: Table, grouping: Sequence[str]) -> DataFrame:

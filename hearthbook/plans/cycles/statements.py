@@ -29,8 +29,9 @@ def run_statement_cycle(
     landed_before: datetime | None = None,
     pull_categories: bool = True,
 ) -> DataFrame:
-    """Run the cycle once and return the statement table; ``added_in`` is the run that added a line.
+    """Pull categories, import statement, income and balance files, and write tabs and reports.
 
+    Returns the statement table, in which ``added_in`` is the number of the run that added a line.
     Categories are pulled first, so they reach only lines that an earlier run has sent out. Backups
     are dated by ``landed_before`` if the files are cut off there, else by ``as_of``. Called again
     with the same ``work_dir`` after a stop, the run goes on from the stage that it was in.

@@ -24,7 +24,7 @@ SHEET_FILES = DROP_FILES.named("sheet_files")
 
 
 def land_inbox(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """Land what is new in ``data_dir``, and return the number of rows that each table got.
+    """Add the new plain files in ``data_dir`` to the input tables, and count the rows added.
 
     All parts are optional: ``feed/`` with responses as JSON lines, ``drop/`` with the dropped
     files, ``sheets/<tab>/`` with edited tabs as CSV, and the lists ``feed_sources.csv``,

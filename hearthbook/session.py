@@ -100,7 +100,9 @@ def task_count(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core parse a table that lies in few files. A large table is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    # Splits alone mislead: of a file with one row group, all but one come out empty.
+    small = scan.rdd.getNumPartitions() <= 2 * cores
+    return scan.repartition(cores) if small and 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,6 +10,7 @@ from hearthbook.functions.parsing import SHEET_EPOCH, calendar_date
 from hearthbook.session import locate
 from hearthbook.sources.drop_files import Field, read_records
 from hearthbook.sources.review_grid import REVIEW_HEADINGS
+from hearthbook.sources.sheets import tab_name
 from hearthbook.sources.warehouse import conform
 from hearthbook.tables import FEED_RESPONSES, Table
 
@@ -68,7 +69,7 @@ def as_review_rows(files: DataFrame) -> DataFrame:
         .select(
             F.col("file_id").alias("pull_id"),
             F.expr("place + 1 AS row_no"),
-            F.coalesce(F.try_url_decode(folder), folder).alias("tab_name"),
+            tab_name(folder).alias("tab_name"),
             F.col("landed_at").alias("pulled_at"),
             F.transform("cells", unformatted).alias("cells"),
         )

@@ -20,8 +20,14 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark escapes each '%' and '*' once more, and the result must fit a file name of 255 bytes.
-_LONGEST_FOLDER_NAME = 80
+# On a local disk Hadoop puts a checksum beside each file, and then refuses the file once edited.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+# Most file systems allow a name 255 bytes.
+_LONGEST_FOLDER_NAME = 200
 
 
 @dataclass(frozen=True)
@@ -51,8 +57,8 @@ class Sheet:
         ]
         tasks, order = task_count(books.spark), [*folders, *self._ordering()]
         sheet = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = sheet.selectExpr(*cells, *folders).write.options(**_CSV_OPTIONS)
-        books.publish(self.name, writer.partitionBy(*folders).csv)
+        writer = sheet.selectExpr(*cells, *folders).write.partitionBy(*folders)
+        books.publish(self.name, writer.options(**_CSV_OPTIONS, **_WITHOUT_CHECKSUM_FILES).csv)
 
     def publish_numbered(self, books: Warehouse, rows: DataFrame) -> DataFrame:
         """Write the tabs, and return what they show with each row's ``row_no`` in its tab."""
@@ -68,7 +74,12 @@ class Sheet:
 
 
 def tab_folder(name: Column | str) -> Column:
-    """A tab's name in a form that any file system takes: URL-encoded, and hashed if too long."""
-    encoded = F.url_encode(name)
-    shortened = F.concat(F.substring(encoded, 1, 48), F.lit("~"), F.sha2(encoded, 256))
+    """A tab's name for any file system: URL-encoded with ``~`` for ``%``, hashed if long."""
+    encoded = F.translate(F.regexp_replace(F.url_encode(name), r"\*", "%2A"), "%", "~")
+    shortened = F.concat(F.substring(encoded, 1, 100), F.lit("~~"), F.sha2(encoded, 256))
     return F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(shortened)
+
+
+def tab_name(folder: Column) -> Column:
+    """The name behind a :func:`tab_folder`; any other folder name stands for itself."""
+    return F.coalesce(F.try_url_decode(F.translate(folder, "~", "%")), folder)

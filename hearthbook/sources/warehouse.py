@@ -122,6 +122,20 @@ class Warehouse:
         """Bring back a backup. What it displaces becomes the backup ``previous``."""
         self._record(table.name, self._state(table.name), self._parts(table.name, label), PREVIOUS)
 
+    def forget_backup(self, table: Table, label: str) -> None:
+        """Give up a backup, so that folders which only it needs show up as unused."""
+        state = self._state(table.name)
+        del state["backups"][label]
+        self.journal(table.name).add(state)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders that neither a table nor its backups need. Ask while no job is running."""
+        state = self._state(name)
+        needed = {"_journal"}.union(state["parts"], *state["backups"].values())
+        file_system, children = locate(self.spark, f"{self.work_dir}/{name}/*")
+        parts = {status.getPath().getName() for status in file_system.globStatus(children)}
+        return [self._path(name, part) for part in sorted(parts - needed)]
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have scattered into one folder."""
         self.replace(table, self.read(table).hint("rebalance"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.ingest import feed as ingest
-from hearthbook.session import materialise
+from hearthbook.session import materialise, spread
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import follow
-from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, RAW_BALANCES, Table
+from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, FETCHED_BALANCES, FETCHED_TXNS, Table
 
 SOURCE_HEALTH = Table(
     "source_health",
@@ -39,12 +39,12 @@ def stream_ingest_txns(
     books = Warehouse(spark, data_dir, work_dir)
 
     def merge(responses: DataFrame) -> None:
-        enabled = feed.from_enabled(responses, books.read(FEED_SOURCES))
+        enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
         ingest.store_transactions(books, materialise(feed.transaction_items(enabled)))
 
     responses = _responses(books, feed.TRANSACTIONS, files_per_batch)
     follow(books, "feed_txns", responses, merge, poll_every)
-    added = books.read(ingest.FETCHED_TXNS).where("fetch_id IS NOT NULL")
+    added = books.read(FETCHED_TXNS).where("fetch_id IS NOT NULL")
     return added.select(
         "txn_id", "account_id", "txn_date", "txn_name", "txn_amount", "create_dt", "fetch_id"
     )
@@ -61,13 +61,13 @@ def stream_balance_snapshots(
     books = Warehouse(spark, data_dir, work_dir)
 
     def merge(responses: DataFrame) -> None:
-        enabled = feed.from_enabled(responses, books.read(FEED_SOURCES))
+        enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
         ingest.store_balances(books, feed.account_entries(enabled))
 
     responses = _responses(books, feed.ACCOUNTS, files_per_batch)
     follow(books, "feed_balances", responses, merge, poll_every)
     balances = ["bal_current", "bal_available", "bal_limit", "bal_currency_code"]
-    return books.read(ingest.FETCHED_BALANCES).select(*RAW_BALANCES.key, *balances, "fetch_id")
+    return books.read(FETCHED_BALANCES).select(*FETCHED_BALANCES.key, *balances, "fetch_id")
 
 
 def stream_source_health(
@@ -81,7 +81,7 @@ def stream_source_health(
     books = Warehouse(spark, data_dir, work_dir)
 
     def merge(responses: DataFrame) -> None:
-        books.replace(SOURCE_HEALTH, updated_health(books.read(SOURCE_HEALTH), responses))
+        books.replace(SOURCE_HEALTH, updated_health(books.read(SOURCE_HEALTH), spread(responses)))
 
     responses = books.read_stream(FEED_RESPONSES, files_per_batch)
     follow(books, "source_health", responses, merge, poll_every)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.plans.ledger.corrections import newest_edits
-from hearthbook.plans.review.pull import PULLED_EDITS, store_edits
+from hearthbook.plans.review.pull import store_edits
 from hearthbook.plans.statements.layouts import statement_records
 from hearthbook.plans.statements.lines import LINE, store_records
-from hearthbook.session import materialise
+from hearthbook.session import materialise, spread
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import follow
-from hearthbook.tables import DROP_FILES, REVIEW_ROWS, STATEMENT_TXNS
+from hearthbook.tables import DROP_FILES, PULLED_EDITS, REVIEW_ROWS, STATEMENT_TXNS
 
 
 def stream_edits(
@@ -39,9 +39,9 @@ def stream_statement_files(
     """Import statement files as they are dropped, each line once, and return the table."""
     books = Warehouse(spark, data_dir, work_dir)
 
-    def merge(records: DataFrame) -> None:
-        store_records(books, materialise(records), run_date=None)
+    def merge(batch: DataFrame) -> None:
+        store_records(books, materialise(statement_records(spread(batch))), run_date=None)
 
     files = books.read_stream(DROP_FILES, files_per_batch)
-    follow(books, "statements", statement_records(files), merge, poll_every)
+    follow(books, "statements", files, merge, poll_every)
     return books.read(STATEMENT_TXNS).select(*LINE, "file_id")

@@ -189,6 +189,11 @@ TRAINING_LABELS = Table(
 
 STORED_TABLES = (RAW_TXNS, ACCOUNT_INFO, RAW_BALANCES, LEDGER, SHEET_EDITS, TRAINING_LABELS)
 
+# The same tables with the fetch or the pull that brought each row, where one did.
+FETCHED_TXNS = RAW_TXNS.plus(fetch_id="BIGINT")
+FETCHED_BALANCES = RAW_BALANCES.plus(fetch_id="BIGINT")
+PULLED_EDITS = SHEET_EDITS.plus(pull_id="BIGINT")
+
 BALANCE_HISTORY = Table(
     "balance_history",
     {

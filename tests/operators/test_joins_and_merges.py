@@ -36,6 +36,11 @@ def test_lookup_splits_a_hot_key_even_between_groupings_on_it(skewed):
     assert "skew=true" in regrouped(lookup(skewed, sizes, "key"))
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="one type"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_hot_key_is_reduced_before_its_first_shuffle(spark, skewed):
     first = first_per_key(skewed, ["key"], ["id"])
     plan = final_plan(unseen(first, spark.range(5, 900).toDF("key"), ["key"]))

@@ -8,7 +8,7 @@ from hearthbook import cli, jobs
 from hearthbook.plans.cycles import sql
 from hearthbook.plans.ingest.sql import SYNC_REPORT
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import BALANCE_HISTORY, LEDGER, STORED_TABLES, TRAINING_LABELS
+from hearthbook.tables import BALANCE_HISTORY, LEDGER, REVIEW_ROWS, STORED_TABLES, TRAINING_LABELS
 from tests.odd_rows import OddRows
 from tests.stops import run_through_stops
 from tests.support import assert_matches_sql, bag, item, response, values
@@ -48,7 +48,7 @@ def test_from_plain_files_through_a_review_and_back(spark, tmp_path, work_dir):
         put(f"feed/{fetch_id}.json", "\n".join(map(json.dumps, pages)))
 
     put("feed_sources.csv", "source_name,is_linked\nP,true\n")
-    put("account_ref.csv", "account_name_parent,account_sheet,account_txns_include\nP,Home,True\n")
+    put("account_ref.csv", "account_name_parent,account_sheet,account_txns_include\nP,é/1,True\n")
     put("drop/history/old 50% é.csv", "txn_desc,txn_cat\nCAFE 1,Dining\n")
     fetched(1, item("t1", 4), item("t2", 6))
     folders, period = (str(inbox), work_dir), (date(2024, 1, 1), date(2024, 1, 5))
@@ -57,8 +57,7 @@ def test_from_plain_files_through_a_review_and_back(spark, tmp_path, work_dir):
     assert values(first, "txn_id", "txn_cat") == [("t1", "Dining"), ("t2", "Dining")]
 
     books = Warehouse(spark, *folders)
-    checksums = shutil.ignore_patterns("*.crc")
-    shutil.copytree(*books.folders("review_tabs"), inbox / "sheets", ignore=checksums)
+    shutil.copytree(*books.folders("review_tabs"), inbox / "sheets")
     for tab in inbox.glob("sheets/*/*.csv"):
         confirmed = tab.read_text().replace("Dining,False", "Coffee,True")
         tab.write_text(confirmed.replace("2024-01-02", "2024-01-03"))
@@ -73,6 +72,7 @@ def test_from_plain_files_through_a_review_and_back(spark, tmp_path, work_dir):
         ("t2", "2024-01-03", "6.00", "Coffee", True, False),
         ("t3", "2024-01-02", "5.00", "Coffee", False, True),
     ]
+    assert set(values(books.read(REVIEW_ROWS), "tab_name")) == {("é/1",)}
     learned = values(books.read(TRAINING_LABELS), "seq", "txn_id")
     assert learned == [(1, "old 50% é.csv:0"), (2, "t1"), (3, "t2")]
     assert {"before_build", "before_edits", "before_predict"} <= set(books.backups(LEDGER))

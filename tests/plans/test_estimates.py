@@ -92,6 +92,28 @@ def test_the_approximate_search_misses_few_even_in_a_deep_index(spark):
         assert sum(distance <= farthest[name] for name, _, distance in found) >= 0.9 * len(exact)
 
 
+def test_the_approximate_search_on_odd_rows(spark, data):
+    data_dir = data(**OddRows(4).tables())
+    exact = fetch(data_dir, f"SELECT txn_name, edit_distance FROM ({CLOSE_LABELS})")
+    found = jobs.approx_nearest_labels(spark, data_dir)
+    assert values(found, "txn_name", "edit_distance") == sorted(exact)
+
+
+def test_the_model_goes_by_words_and_else_by_the_commonest_label(spark, data, work_dir):
+    learned = [("LUNE CAFÉ #12", "Dining"), ("HERON CAFÉ", "Dining"), ("ACE FUEL", "Gas")]
+    learned += [("ACE FUEL", ""), ("ACE FUEL", None), (None, "Gas"), (None, "Gas")]
+    expected = {"pos 01/02 fuel 77": "Gas", "New Cafe": "Dining", "🍜": "Dining", "": "Dining"}
+    data_dir = data(
+        training_labels=[{"txn_id": "old", "txn_name": n, "txn_cat": c} for n, c in learned],
+        ledger_txns=[{"txn_id": "new", "txn_name": name} for name in (*expected, None)]
+        + [{"txn_id": "old", "txn_name": "ACE FUEL"}],
+    )
+    with pytest.raises(FileNotFoundError, match="No category model"):
+        jobs.score_categories(spark, data_dir, work_dir)
+    scores = jobs.train_category_model(spark, data_dir, work_dir)
+    assert values(scores, "txn_name", "predicted_cat") == sorted(expected.items())
+
+
 def test_the_saved_model_keeps_up_with_the_neighbour_vote(spark, work_dir):
     data_dir = sample_dir("sf0.01")
     scores = jobs.train_category_model(spark, data_dir, work_dir)

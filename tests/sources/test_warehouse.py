@@ -49,6 +49,15 @@ def test_a_label_can_be_written_again_and_restored(books):
         books.restore(TABLE, "third")
 
 
+def test_a_folder_is_unused_only_once_no_backup_needs_it(books):
+    books.replace(TABLE, rows(books, "one", "b"))
+    first = books.folders(TABLE.name)
+    books.replace(TABLE, rows(books, "two", "b"), "monday")
+    assert books.unused_folders(TABLE.name) == []
+    books.forget_backup(TABLE, "monday")
+    assert books.unused_folders(TABLE.name) == first
+
+
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, books):
     failing = spark.range(800).selectExpr("if(id = 799, raise_error('lost'), string(id)) AS txn_id")
     with pytest.raises(Exception, match="lost"):

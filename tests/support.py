@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import unquote_plus
 
 import duckdb
 import pyarrow as pa
@@ -137,7 +137,7 @@ def read_tabs(books: Warehouse, sheet: str) -> dict[str, list[list[str]]]:
     tabs = {}
     for folder in Path(root).glob("tab=*"):
         encoded = folder.name.removeprefix("tab=").replace("__HIVE_DEFAULT_PARTITION__", "")
-        tabs[unquote_plus(unquote(encoded))] = read_sheet(folder)
+        tabs[unquote_plus(encoded.replace("~", "%"))] = read_sheet(folder)
     return tabs
 
 
