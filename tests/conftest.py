@@ -17,8 +17,6 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of short queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "8",
