@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import wraps
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import Any, TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these; they keep large runs balanced and fast.
@@ -30,6 +36,12 @@ RECOMMENDED_SETTINGS = {
 # A local property, so that it follows a job into the threads that it starts.
 _SCRATCH = "hearthbook.scratch"
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,25 +83,73 @@ def materialise(rows: DataFrame) -> DataFrame:
     the planner the true size.
     """
     spark = rows.sparkSession
-    scratch = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
-    folder = f"{scratch}/scratch-{uuid.uuid4().hex}"
+    folder = _new_scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def own_scratch(spark: SparkSession) -> Iterator[None]:
-    """Make a new folder for the block's scratch tables, and remove it when the block ends."""
+def own_scratch(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Make a new folder for the block's scratch tables, and remove them when the block ends.
+
+    Tables that are read by a frame which the block adds to the yielded list are spared.
+    """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCRATCH)
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    folder = _new_scratch_path(spark)
     context.setLocalProperty(_SCRATCH, folder)
+    results: list[DataFrame] = []
     try:
-        yield
+        yield results
     finally:
         context.setLocalProperty(_SCRATCH, outer)
         file_system, made_here = locate(spark, folder)
-        file_system.delete(made_here, True)
+        if file_system.exists(made_here):
+            files = (path for result in results for path in result.inputFiles())
+            in_use = {name for path in files for name in path.split("/")[:-1]}
+            tables = [table.getPath() for table in file_system.listStatus(made_here)]
+            for path in (*tables, made_here):
+                if path.getName() not in in_use:
+                    file_system.delete(path, True)
+
+
+def tidy(job: Job) -> Job:
+    """Make a job leave nothing on disk but the scratch tables that its result reads.
+
+    The shuffle files of each step go as soon as the step's table is written, instead of at some
+    later garbage collection. The job's first argument is a session or a frame.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *args: Any, **options: Any) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        before = spark.conf.get(_DROP_SHUFFLE_FILES)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            with own_scratch(spark) as results:
+                results.append(job(first, *args, **options))
+            return results[0]
+        finally:
+            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+    return run
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the Python workers import this package even where it is not installed."""
+    context = spark.sparkContext
+    if context in _SHIPPED_TO:
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, source in _sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    file_system, path = locate(spark, f"{shared_folder(spark)}/library-{uuid.uuid4().hex}.zip")
+    stream = file_system.create(path)
+    stream.write(bytearray(packed.getvalue()))
+    stream.close()
+    context.addPyFile(file_system.makeQualified(path).toString())
+    _SHIPPED_TO.add(context)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -113,3 +173,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
+    return f"{parent}/scratch-{uuid.uuid4().hex}"
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
