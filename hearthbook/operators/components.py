@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.session import materialise
 
-# A graph that has been counted and has shrunk to this many edges is finished in memory.
-IN_MEMORY_EDGES = 500_000
+# A new random order shrinks any graph by a constant factor. Keeping it for a few steps also
+# finishes stars and other shallow graphs, whatever their size.
+_STEPS_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, in_memory_edges: int = IN_MEMORY_EDGES) -> DataFrame:
-    """``(node, component)`` for each node that an edge ``(a, b)`` of strings joins to another.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node that an edge ``(a, b)`` joins to another.
 
     A component is named after one of its nodes. Every step merges each node into its neighbour
-    with the lowest hash, which shrinks chains and stars alike by a constant factor, so the number
-    of steps grows only with the logarithm of the graph's size.
+    with the lowest hash, until no edge is left. The number of steps grows only with the logarithm
+    of the graph's size, and a hub is aggregated in each task before it is shuffled.
     """
     merges = []
-    for step in count():
-        edges = materialise(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        if edges.count() <= in_memory_edges:
-            break
-        merged = materialise(_lowest_neighbours(edges, step))
+    edges = _simple_graph(edges)
+    while not edges.isEmpty():
+        merged = materialise(_lowest_neighbours(edges, len(merges) // _STEPS_PER_ORDER))
         merges.append(merged)
         for end in ("a", "b"):
             renamed = lookup(edges.withColumnRenamed(end, "node"), merged, "node")
             edges = renamed.drop("node").withColumnRenamed("component", end)
+        edges = _simple_graph(edges)
 
-    components = _union_find(edges)
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
         components = lookup(merged, later, "component", "left").selectExpr(
@@ -52,6 +47,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
 
 
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    return materialise(
+        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    )
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS candidate"
     return (
@@ -59,23 +60,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"min_by(candidate, (xxhash64({seed}, candidate), candidate)) AS component"))
     )
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
-
-    return edges.coalesce(1).mapInPandas(label, "node STRING, component STRING")

@@ -13,20 +13,26 @@ def pairs(frame):
     return [tuple(row) for row in frame.collect()]
 
 
-@pytest.mark.parametrize("in_memory_edges", [0, 40, 10**6])
-def test_components_of_chains_stars_and_loops(spark, in_memory_edges):
+def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(3)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(200)]
     star = [("hub", f"s{n}") for n in range(150)]
     scattered = [(f"r{rng.randrange(120)}", f"r{rng.randrange(120)}") for _ in range(70)]
     edges = [*chain, *star, *scattered, *star[:3], ("alone", "alone"), ("", "🍜")]
     graph = spark.createDataFrame(edges, "a STRING, b STRING")
-    found = pairs(connected_components(graph, in_memory_edges))
+    found = pairs(connected_components(graph))
     groups = {frozenset(n for n, c in found if c == label) for label in {c for _, c in found}}
     assert groups == components(edges)
     assert len(found) == sum(map(len, groups))
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 1)], [(3, 2), (2, 1), (-7, 9)]])
+def test_components_of_numbers_and_of_no_edges(spark, edges):
+    found = pairs(connected_components(spark.createDataFrame(edges, "a LONG, b LONG")))
+    groups = {frozenset(n for n, c in found if c == label) for _, label in found}
+    assert groups == components(edges)
+
+
 def spelling_links(spark, texts):
     frame = spark.createDataFrame([(text,) for text in texts], "text STRING")
     return pairs(links_within_two_edits(frame))
