@@ -1,20 +1,17 @@
 """Judging URLs by host and path rules and by a blocklist, with built-in functions only.
 
-The blocklist may be far too large to broadcast. A blocked Bloom filter of it (Putze, Sanders and
-Singler, WEA 2007) is not, and clears most URLs where they are read. Only its possible hits are
-shuffled to the exact join.
+The blocklist may be far too large to broadcast. A blocked Bloom filter of its canonical URLs is
+not, and clears most URLs where they are read. Only its possible hits are shuffled to the exact join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.llm.bloom import BITS_PER_KEY, MAX_FILTER_BYTES, split_by_filter
 from hearthbook.llm.frames import ascii_lower, free_name
 from hearthbook.operators.joins import lookup
 from hearthbook.session import materialise, tidy
@@ -24,9 +21,6 @@ ALLOW, BLOCK = "allow", "block"
 # Query parameters that track a visit and do not select a page.
 TRACKING_PARAMETERS = r"^(utm_[^=]*|ref|fbclid|gclid|msclkid)(=|$)"
 
-# A block is four 64-bit words, and a URL sets two bits in each word of one block.
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
-
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
@@ -58,8 +52,8 @@ def filter_urls(
     pages: DataFrame,
     blocklist: DataFrame,
     rules: Mapping[str, str] | None = None,
-    bits_per_url: int = 16,
-    max_filter_bytes: int = 32 << 20,
+    bits_per_url: int = BITS_PER_KEY,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` to rows that have a ``url``.
 
@@ -78,20 +72,14 @@ def filter_urls(
         raise ValueError(f"A rule maps 'host/path' to '{ALLOW}' or '{BLOCK}'")
     url = F.col("url")
     listed = materialise(blocklist.select(canonical_url(url).alias("key")).dropna().distinct())
-    filter_bytes = min(listed.count() * bits_per_url / 8, max_filter_bytes)
-    n_blocks = max(math.floor(filter_bytes / (8 * len(_WORDS))), 1)
-
     keyed = pages.select(F.struct("*").alias("page"), canonical_url(url).alias("key"))
-    bloom_filter = F.broadcast(_bloom_filter(listed, n_blocks))
-    probed = _with_bits(keyed, n_blocks).join(bloom_filter, "block", "left")
-    all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks()))
-    possible = F.col("key").isNotNull() & F.coalesce(all_set, F.lit(False))
+    possible, cleared = split_by_filter(keyed, listed, "key", bits_per_url, max_filter_bytes)
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = lookup(probed.where(possible).select("page", "key"), exact, "key", "left")
+    checked = lookup(possible, exact, "key", "left")
 
     name = free_name(pages, "on_list")
     flagged = checked.select("page.*", F.col("listed").isNotNull().alias(name)).union(
-        probed.where(~possible).select("page.*", F.lit(False))
+        cleared.select("page.*", F.lit(False))
     )
     parsed = flagged.withColumns({"host": url_host(url), "path": url_path(url)})
     ruled = parsed.withColumn("rule", _longest_rule(rules))
@@ -105,26 +93,6 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)\??([^#]*)", group)
 
 
-def _with_bits(rows: DataFrame, n_blocks: int) -> DataFrame:
-    """Add the ``block`` of each ``key``, and the hash that chooses its ``bits`` there."""
-    block = F.pmod(F.xxhash64("key"), F.lit(n_blocks))
-    return rows.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), "key")})
-
-
-def _masks() -> list[tuple[str, Column]]:
-    """Each word of a block with the bits that a URL has in it; six hash bits choose one bit."""
-
-    def bit(number: int) -> str:
-        return f"shiftleft(1L, int(shiftright(bits, {6 * number}) & 63))"
-
-    return [(word, F.expr(f"{bit(2 * n)} | {bit(2 * n + 1)}")) for n, word in enumerate(_WORDS)]
-
-
-def _bloom_filter(listed: DataFrame, n_blocks: int) -> DataFrame:
-    words = (F.bit_or(mask).alias(word) for word, mask in _masks())
-    return materialise(_with_bits(listed, n_blocks).groupBy("block").agg(*words))
-
-
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     host, path = F.col("host"), F.col("path")
     fitting = []
