@@ -13,6 +13,7 @@ from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any, TypeVar
+from urllib.parse import unquote
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -38,6 +39,8 @@ _SCRATCH = "hearthbook.scratch"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 _SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
@@ -159,10 +162,14 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core parse a table that lies in few files. A large table is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    # Splits alone mislead: of a file with one row group, all but one come out empty.
-    small = scan.rdd.getNumPartitions() <= 2 * cores
-    return scan.repartition(cores) if small and 2 * len(scan.inputFiles()) <= cores else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    # Splits would mislead: of a file with one row group, all but one come out empty.
+    if 2 * len(files) > cores:
+        return scan
+    located = (locate(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return scan.repartition(cores) if size <= cores * _ROW_GROUP_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.ingest import feed as ingest
-from hearthbook.session import materialise, spread
+from hearthbook.session import materialise
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.runner import follow
+from hearthbook.streaming.runner import follow, spread
 from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, FETCHED_BALANCES, FETCHED_TXNS, Table
 
 SOURCE_HEALTH = Table(

@@ -8,9 +8,9 @@ from hearthbook.plans.ledger.corrections import newest_edits
 from hearthbook.plans.review.pull import store_edits
 from hearthbook.plans.statements.layouts import statement_records
 from hearthbook.plans.statements.lines import LINE, store_records
-from hearthbook.session import materialise, spread
+from hearthbook.session import materialise
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.streaming.runner import follow
+from hearthbook.streaming.runner import follow, spread
 from hearthbook.tables import DROP_FILES, PULLED_EDITS, REVIEW_ROWS, STATEMENT_TXNS
 
 

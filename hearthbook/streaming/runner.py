@@ -35,3 +35,9 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """Let every core parse a small batch. A large one is not shuffled."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() <= 2 * cores else batch
