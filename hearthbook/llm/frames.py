@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.llm.bloom import sparse_join
 from hearthbook.session import spread
 
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -45,6 +46,11 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark needs it if the name may hold dots or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any columns of the same names."""
     name = free_name(rows, "fields")
@@ -54,11 +60,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, column: str) -> tuple[DataFrame, str]:
-    """Left-join ``column`` of per-document ``findings`` to ``docs``; also say what it is called."""
-    doc_id, text_key, name = (free_name(docs, stem) for stem in ("found_id", "found_key", column))
-    renamed = findings.select(*DOCUMENT, column).toDF(doc_id, text_key, name)
-    same = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_key))
-    return docs.join(renamed, same, "left").drop(doc_id, text_key), name
+    """Left-join ``column`` of stored per-document ``findings``; also say what it is called.
+
+    Documents without a finding are not shuffled.
+    """
+    text_key, name = free_name(docs, "text_key"), free_name(docs, column)
+    renamed = findings.select(*DOCUMENT, column).toDF("doc_id", text_key, name)
+    keyed = docs.withColumn(text_key, F.xxhash64("text"))
+    joined = sparse_join(keyed, renamed, ["doc_id", text_key], "left")
+    return joined.select(*map(quoted, docs.columns), name), name
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:

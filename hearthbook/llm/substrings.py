@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 
 from hearthbook.llm import arrays
 from hearthbook.llm.batches import flat_map, with_computed
+from hearthbook.llm.bloom import sparse_join
 from hearthbook.llm.frames import DOCUMENT, attach, keyed_texts
 from hearthbook.llm.words import Words
 from hearthbook.operators.joins import lookup
@@ -108,7 +109,7 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     )
     return flat_map(
-        texts.join(materialise(suspects), "doc_id").select("text", "runs", *DOCUMENT),
+        sparse_join(texts, materialise(suspects), ["doc_id"]).select("text", "runs", *DOCUMENT),
         partial(_passages, window),
         f"{_SPAN}, passage BINARY",
     )
@@ -143,7 +144,7 @@ def _path_ends(occurrences: DataFrame) -> DataFrame:
 def _walks(passages: DataFrame, occurrences: DataFrame, ends: DataFrame, window: int) -> DataFrame:
     """The span and the digest of each walk along a path."""
     marks = (
-        occurrences.join(ends, "edge")
+        sparse_join(occurrences, ends, ["edge"])
         .groupBy("passage_id")
         .agg(
             F.expr("sort_array(collect_list(position) FILTER (WHERE is_head)) AS heads"),

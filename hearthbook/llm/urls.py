@@ -1,7 +1,7 @@
 """Judging URLs by host and path rules and by a blocklist, with built-in functions only.
 
 The blocklist may be far too large to broadcast. A blocked Bloom filter of its canonical URLs is
-not, and clears most URLs where they are read. Only its possible hits are shuffled to the exact join.
+not, and clears most URLs where they are read. Only its possible hits go on to the exact join.
 """
 
 from __future__ import annotations
