@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from hearthbook.llm import arrays
 from hearthbook.llm.batches import flat_map, with_computed
+from hearthbook.llm.bloom import sparse_join, split_by_filter
 from hearthbook.llm.frames import DOCUMENT, free_name, keyed_texts
 from hearthbook.llm.set_relations import Threshold, Tile, spanning_links
 from hearthbook.llm.words import Words
@@ -40,6 +41,11 @@ _WITNESS_SHARE = 16
 # One set in this many also visits the tile above its own, which has this many tiles below it.
 _VISITORS = 16
 
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
+
+# A number for each shared token that no other has, and whose top bits put the rare ones first.
+_RANK = "shiftleft(least(floor(2 * log2(holders)), 63), 57) + monotonically_increasing_id() AS rank"
+
 
 @tidy
 def jaccard_components(
@@ -60,63 +66,85 @@ def jaccard_components(
         raise ValueError("A shingle needs at least one word")
     threshold = Threshold.of(similarity)
     texts = keyed_texts(docs)
-    profiles = with_computed(
-        texts,
-        ["text"],
-        partial(_profiles, shingle, threshold),
-        "n_shingles LONG, signature BINARY, lowest ARRAY<LONG>, spare LONG",
-    )
-    profiles = materialise(profiles.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct = materialise(
-        profiles.where(linkable)
-        .groupBy("signature")
-        .agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"))
-    )
-    sets = _ordered_sets(texts, _suspects(profiles, distinct), shingle, threshold)
-    placed = materialise(_components(sets, threshold, tile_sets).join(distinct, "set_id"))
+    profiles = _screened(texts, shingle, threshold)
+    suspects = profiles.where("suspect")
+    sets = _ordered_sets(texts, suspects, shingle, threshold)
+    first_ids = suspects.select("set_id", "first_id")
+    placed = materialise(_components(sets, threshold, tile_sets).join(first_ids, "set_id"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     linked = lookup(placed, smallest, "component").select("set_id", "linked_id")
-    labels = distinct.join(linked, "set_id", "left").selectExpr(
-        "signature", "coalesce(linked_id, first_id) AS component_id"
-    )
-    component_id = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
     return materialise(
-        lookup(profiles, labels, "signature", "left").select(
-            *DOCUMENT, "n_shingles", component_id.alias("component_id")
+        lookup(profiles, linked, "set_id", "left").selectExpr(
+            *DOCUMENT, "n_shingles", "coalesce(linked_id, first_id) AS component_id"
         )
     )
 
 
+@tidy
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each group that ``jaccard_components`` finds.
 
     All columns pass through. Rows without words or without an id stay, and of rows that are equal
     in id and text, one stays.
     """
+    surplus = materialise(
+        jaccard_components(docs, shingle, similarity)
+        .groupBy(*DOCUMENT, "component_id")
+        .count()
+        .where("count > 1 OR doc_id != component_id")
+    )
     key = free_name(docs, "text_key")
-    later = jaccard_components(docs, shingle, similarity).where("doc_id != component_id")
-    return (
-        docs.withColumn(key, F.xxhash64("text"))
-        .join(later.select(DOCUMENT).toDF("doc_id", key), ["doc_id", key], "left_anti")
+    later = surplus.where("doc_id != component_id").select(DOCUMENT).toDF("doc_id", key)
+    doubtful, others = split_by_filter(docs, surplus, "doc_id")
+    return others.unionByName(
+        doubtful.withColumn(key, F.xxhash64("text"))
         .dropDuplicates(["doc_id", key])
+        .join(later.hint("merge"), ["doc_id", key], "left_anti")
         .drop(key)
     )
 
 
-def _suspects(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
-    """One document of each set that shares enough of its lowest hashes to have a partner."""
-    sets = profiles.withColumnRenamed("row", "set_id").join(distinct, "set_id", "left_semi")
+@tidy
+def _screened(texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
+    """Each row's ``n_shingles`` and ``set_id``, and the ``first_id`` that has the same set.
+
+    ``suspect`` marks one row of each set that shares enough of its lowest hashes to have a partner.
+    """
+    profiles = with_computed(
+        texts,
+        ["text"],
+        partial(_profiles, shingle, threshold),
+        "n_shingles LONG, signature BINARY, lowest ARRAY<LONG>, spare LONG",
+    )
+    profiles = materialise(profiles.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    linkable = profiles.where(_LINKABLE)
+    repeated = (
+        linkable.groupBy("signature")
+        .agg(*map(F.expr, ("min(row) AS original", "min(doc_id) AS least_id", "count(*) AS times")))
+        .where("times > 1")
+    )
+    copies = lookup(linkable, repeated, "signature").select("row", "original", "least_id")
+    copies = materialise(copies)
     unshared = (
-        sets.selectExpr("set_id", "explode(lowest) AS token")
+        sparse_join(linkable, copies.where("row != original"), ["row"], "left_anti")
+        .selectExpr("row", "explode(lowest) AS token")
         .groupBy("token")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("holders"))
         .where("holders = 1")
-        .groupBy("set_id")
+        .groupBy("row")
         .agg(F.count("*").alias("unshared"))
     )
-    suspects = sets.join(unshared, "set_id", "left").where("coalesce(unshared, 0) <= spare")
-    return materialise(suspects.select("set_id", *DOCUMENT))
+    return materialise(
+        profiles.join(unshared, "row", "left")
+        .join(copies, "row", "left")
+        .selectExpr(
+            *DOCUMENT,
+            "n_shingles",
+            "coalesce(original, row) AS set_id",
+            "coalesce(least_id, doc_id) AS first_id",
+            f"{_LINKABLE} AND set_id = row AND coalesce(unshared, 0) <= spare AS suspect",
+        )
+    )
 
 
 @tidy
@@ -124,19 +152,21 @@ def _ordered_sets(
     texts: DataFrame, suspects: DataFrame, shingle: int, threshold: Threshold
 ) -> DataFrame:
     """Each set's ``size``, its shared ``tokens`` rarest first, and how many are its ``prefix``."""
+    possible, _ = split_by_filter(texts, suspects, "doc_id")
     members = materialise(
         flat_map(
-            texts.join(suspects, DOCUMENT).dropDuplicates(["set_id"]).select("text", "set_id"),
+            possible.dropDuplicates(DOCUMENT).join(suspects, DOCUMENT).select("text", "set_id"),
             partial(_set_members, shingle),
-            "set_id LONG, size LONG, token LONG",
+            "set_id LONG, token LONG",
         )
     )
     shared = members.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     least_overlap = f"(size * {threshold.above} + {threshold.below - 1}) DIV {threshold.below}"
     return materialise(
-        lookup(members, shared, "token")
-        .groupBy("set_id", "size")
-        .agg(F.expr("sort_array(collect_list((holders, token))).token AS tokens"))
+        members.join(materialise(shared.selectExpr("token", _RANK)), "token")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("rank")).alias("tokens"))
+        .join(suspects.selectExpr("set_id", "n_shingles AS size"), "set_id")
         .withColumn("prefix", F.expr(f"size(tokens) - {least_overlap} + 1"))
         .where("prefix > 0")
     )
@@ -261,7 +291,7 @@ def _shingle_sets(shingle: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 def _set_members(shingle: int, texts: pa.Array, set_ids: pa.Array) -> tuple:
     sizes, hashes = _shingle_sets(shingle, texts)
-    return np.repeat(set_ids.to_numpy(), sizes), np.repeat(sizes, sizes), hashes
+    return np.repeat(set_ids.to_numpy(), sizes), hashes
 
 
 def _profiles(shingle: int, threshold: Threshold, texts: pa.Array) -> tuple:
