@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from hearthbook.llm.substrings import remove_repeated_spans, repeated_spans
-from tests.llm.corpus import documents, edited, prose, rows_of, with_odd_rows, words_of
+from tests.llm.corpus import documents, edited, prose, with_odd_rows, words_of
 
 
 def brute_force(rows, size):
