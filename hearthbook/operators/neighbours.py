@@ -52,10 +52,9 @@ _FOUND_SCHEMA = (
 class IndexShape:
     """The sizes that bound one task. They change the work of an exact search, never its answer.
 
-    Sizes count distinct texts. While no scope has more than ``unsplit_size``, each is one leaf.
+    Sizes count distinct texts.
     """
 
-    unsplit_size: int = 8192
     leaf_size: int = 4096
     fan_out: int = 128
     queries_per_task: int = 2048
@@ -66,7 +65,7 @@ def nearest_examples(
     examples: DataFrame,
     k: int,
     max_distance: int | None = None,
-    approximate: bool = False,
+    any_tie: bool = False,
     shape: IndexShape = IndexShape(),
 ) -> DataFrame:
     """One row per distinct query that has neighbours, with its ``k`` nearest in ``neighbours``.
@@ -77,8 +76,8 @@ def nearest_examples(
 
     ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order.
 
-    An ``approximate`` search skips the nodes that are unlikely to help and those that could only
-    bring a tie. The distances that it gives are still true ones.
+    With ``any_tie`` the search skips the nodes that could only bring a tie for the last place. It
+    finds the same distances, but not always the earliest examples at the greatest of them.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -100,17 +99,15 @@ def nearest_examples(
 
         return _visit(visits, leaves, task, _FOUND_SCHEMA, shape)
 
-    def to_children_in_reach(block: pa.Table, children: pa.Table) -> pa.Table:
-        return tiles.to_children_in_reach(block, children, approximate)
-
     limit = tiles.NO_LIMIT if max_distance is None else max_distance
     at_root = distinct.selectExpr("*", f"{limit} AS radius", "0L AS home", "0L AS node")
     found = search(descend(at_root, tiles.to_own_child), first_visit=True)
     if levels:
         found = materialise(found)
-        radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(approximate)}, radius)"
+        radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(any_tie)}, radius)"
         again = found.selectExpr(*_QUERY, f"{radius} AS radius", "node AS home", "0L AS node")
-        elsewhere = descend(again.where("radius >= 0"), to_children_in_reach).where("node != home")
+        in_reach = descend(again.where("radius >= 0"), tiles.to_children_in_reach)
+        elsewhere = in_reach.where("node != home")
         found = _nearest_of(found.unionByName(search(elsewhere, first_visit=False)), k)
     return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
 

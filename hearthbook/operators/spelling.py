@@ -63,8 +63,11 @@ def _forks(texts: DataFrame) -> DataFrame:
         .agg(F.expr("min(next_character) != max(next_character) AS parts"))
         .where("parts")
     )
+    # The empty path would be one key for all texts, so it counts as a fork without being joined.
     return (
-        lookup(steps, forks, "path", "left_semi")
+        lookup(steps.where("taken > 0"), forks, "path", "left_semi")
+        .select("text", "backwards", "taken")
+        .union(texts.selectExpr("text", "explode(array(0, 1))", "0"))
         .repartition(tasks, "text")
         .groupBy("text")
         .agg(

@@ -16,9 +16,6 @@ NO_LIMIT = 2**31 - 2
 
 _QUERIES_AT_ONCE = 128
 
-# How much more than their even share of the edits an approximate search allows in an outline.
-_LEEWAY = 1.5
-
 
 def describe_leaf(entries: pa.Table) -> pa.Table:
     """What a leaf's parent knows about it: its first text, range of lengths and outline."""
@@ -43,23 +40,13 @@ def to_own_child(queries: pa.Table, children: pa.Table) -> pa.Table:
     return _moved(queries, children["child"].take(chosen))
 
 
-def to_children_in_reach(queries: pa.Table, children: pa.Table, approximate: bool) -> pa.Table:
-    """Send each query to every child whose outline lies within its radius.
-
-    An outline pins down only the positions at which its texts agree. An approximate search assumes
-    that a neighbour's edits do not crowd there, and allows them only that share of the radius.
-    """
+def to_children_in_reach(queries: pa.Table, children: pa.Table) -> pa.Table:
+    """Send each query to every child whose outline lies within its radius."""
     strings, outlines = queries["text"].to_pylist(), np.array(children["outline"].to_pylist())
     bounds = edit_distance.outline_bounds(
         strings, outlines, children["shortest"].to_numpy(), children["longest"].to_numpy()
     )
-    reach = queries["radius"].to_numpy()[:, None]
-    if approximate:
-        lengths = np.clip(list(map(len, strings)), 1, edit_distance.OUTLINE_WIDTH)
-        choices = np.maximum(np.bitwise_count(outlines.view(np.uint64)), 1)
-        pinned_share = (np.cumsum(1 / choices, axis=1)[:, lengths - 1] / lengths).T
-        reach = np.minimum(reach, np.ceil(_LEEWAY * pinned_share * reach))
-    query, child = np.nonzero(bounds <= reach)
+    query, child = np.nonzero(bounds <= queries["radius"].to_numpy()[:, None])
     return _moved(queries.take(query), children["child"].take(child))
 
 

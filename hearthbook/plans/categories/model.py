@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import ratio
 from hearthbook.functions.text import description_words
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import top_per_key
 from hearthbook.plans.categories.evaluate import HAS_TRUE_LABEL, not_learned
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, TRAINING_LABELS, Table
@@ -23,14 +22,11 @@ CATEGORY_MODEL = Table(
     "category_model", {"feature": "STRING", "txn_cat": "STRING", "weight": "BIGINT"}
 )
 
-# The model is sparse: a feature votes for its most frequent labels only.
-_LABELS_PER_FEATURE = 8
-
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 1_000_000
 
-# Every description has the empty feature. It is faint, and decides only if nothing else is known.
-_PRIOR_STRENGTH = 0.001
+# The empty feature holds how common each label is, and decides only if nothing else is known.
+_PRIOR = ""
 
 
 def train_category_model(
@@ -66,39 +62,44 @@ def score_categories(spark: SparkSession, data_dir: str, work_dir: str) -> DataF
 def fit(training: DataFrame) -> DataFrame:
     """The weight of each feature's vote for a label, from the rows with a name and a label."""
     labelled = training.where("txn_name IS NOT NULL AND txn_cat != ''")
+    counts = labelled.groupBy("txn_name", "txn_cat").count()
     seen = (
-        _features(labelled.groupBy("txn_name", "txn_cat").count())
+        _features(counts)
+        .unionByName(counts.withColumn("feature", F.lit(_PRIOR)))
         .groupBy("feature", "txn_cat")
         .agg(F.expr("sum(count) AS seen"))
     )
     features = seen.groupBy("feature").agg(
         F.expr("sum(seen) AS support"), F.expr("max(seen) / sum(seen) AS purity")
     )
-    frequent = top_per_key(seen, ["feature"], [F.desc("seen"), "txn_cat"], _LABELS_PER_FEATURE)
-    strength = f"if(feature = '', {_PRIOR_STRENGTH}, purity * purity * support / (support + 2))"
-    return frequent.join(features, "feature").selectExpr(
+    strength = "purity * purity * support / (support + 2)"
+    return seen.join(features, "feature").selectExpr(
         "feature", "txn_cat", f"ceil({_WEIGHT_UNIT} * {strength} * seen / support) AS weight"
     )
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the label with the heaviest vote, and its share of all votes as ``confidence``."""
+    verdict = F.struct(
+        F.expr("min_by(txn_cat, (-weight, txn_cat)) AS predicted_cat"),
+        ratio("max(weight)", "sum(weight)").alias("confidence"),
+    )
     verdicts = (
         lookup(_features(rows.select("txn_name").distinct()), model, "feature")
         .groupBy("txn_name", "txn_cat")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy("txn_name")
-        .agg(
-            F.expr("min_by(txn_cat, (-weight, txn_cat)) AS predicted_cat"),
-            ratio("max(weight)", "sum(weight)").alias("confidence"),
-        )
+        .agg(verdict.alias("verdict"))
     )
-    return lookup(rows, verdicts, "txn_name", "left")
+    prior = model.where(F.col("feature") == _PRIOR).agg(verdict).scalar()
+    decided = F.coalesce("verdict", F.when(F.col("txn_name").isNotNull(), prior))
+    scored = lookup(rows, verdicts, "txn_name", "left").withColumn("verdict", decided)
+    return scored.selectExpr("* EXCEPT (verdict)", "verdict.*")
 
 
 def _features(names: DataFrame) -> DataFrame:
     pairs = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
-    features = f"array_union(array_compact(concat(words, {pairs})), array(''))"
+    features = f"array_except(array_compact(concat(words, {pairs})), array('{_PRIOR}'))"
     return names.withColumn("words", description_words("txn_name")).selectExpr(
         "* EXCEPT (words)", f"explode({features}) AS feature"
     )

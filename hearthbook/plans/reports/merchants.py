@@ -12,8 +12,11 @@ from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS
 
-# The sketch tracks this many descriptions, which keeps a count within 0.03 percent of all rows.
-_TRACKED_DESCRIPTIONS = 12000
+# A sketch of this many items divided by a share keeps each count within 6 percent of that share.
+_ITEMS_TIMES_SHARE = 60
+
+# Spark's sketch tracks no more than a million items.
+_LEAST_SHARE = _ITEMS_TIMES_SHARE / 1_000_000
 
 
 def last_purchase(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -69,8 +72,10 @@ def approx_frequent_descriptions(
     One pass through a frequent-items sketch finds them without shuffling any description. The bar
     is a tenth lower than ``share``, so that the sketch's error never costs one its place.
     """
+    if not _LEAST_SHARE <= share <= 1:
+        raise ValueError(f"The share must be from {_LEAST_SHARE} to 1, not {share}")
     bar = 0.9 * share
-    sketch = f"approx_top_k(txn_name, {int(2 / bar)}, {_TRACKED_DESCRIPTIONS})"
+    sketch = f"approx_top_k(txn_name, {int(2 / bar)}, {round(_ITEMS_TIMES_SHARE / share)})"
     return (
         Warehouse(spark, data_dir, work_dir)
         .read(LEDGER)

@@ -6,7 +6,7 @@ from hearthbook.operators.neighbours import IndexShape, nearest_examples
 from tests.brute_force import descriptions, edit_distance
 
 ONE_LEAF = IndexShape()
-DEEP_TREE = IndexShape(unsplit_size=8, leaf_size=8, fan_out=6, queries_per_task=16)
+DEEP_TREE = IndexShape(leaf_size=8, fan_out=6, queries_per_task=16)
 SHAPES = pytest.mark.parametrize("shape", [ONE_LEAF, DEEP_TREE], ids=["one leaf", "deep tree"])
 
 QUERY = "text STRING, scope STRING, origin STRING"
@@ -65,12 +65,21 @@ def test_keeps_to_the_scope_and_leaves_out_the_own_origin(spark, shape):
 
 def test_an_approximate_search_gives_true_distances_and_finds_exact_copies(spark):
     queries, examples = sample()
-    found = searched(spark, queries, examples, 4, max_distance=5, approximate=True, shape=DEEP_TREE)
+    found = searched(spark, queries, examples, 4, max_distance=5, any_tie=True, shape=DEEP_TREE)
     in_reach = compared_with_all(queries, examples, len(examples), 5)
     assert all(set(nearest) <= set(in_reach[query]) for query, nearest in found.items())
     assert all(found[query][0][0] == 0 for query, near in in_reach.items() if near[0][0] == 0)
 
 
+def test_leaving_ties_open_misses_nothing_when_names_differ_at_the_front(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("ABCDEFGHIJKL", k=14)) for _ in range(120)]
+    examples = [(name, "", None, seq, "a") for seq, name in enumerate(names)]
+    queries = [("".join(rng.choices("ABCXYZ", k=4)) + name[4:], "", None) for name in names]
+    found = searched(spark, queries, examples, 1, max_distance=5, any_tie=True, shape=DEEP_TREE)
+    assert found == compared_with_all(queries, examples, 1, 5) and len(found) == len(names)
+
+
 def test_takes_all_examples_if_there_are_fewer_than_k(spark):
     queries, examples = sample()
     few = examples[:2]

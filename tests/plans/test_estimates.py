@@ -82,8 +82,8 @@ def test_the_approximate_search_misses_few_even_in_a_deep_index(spark):
         books.read(LEDGER),
         books.read(TRAINING_LABELS),
         max_distance=5,
-        approximate=True,
-        shape=IndexShape(unsplit_size=16, leaf_size=16),
+        any_tie=True,
+        shape=IndexShape(leaf_size=16),
     ).selectExpr("txn_name", "inline(neighbours) AS (edit_distance, train_seq, text, label)")
     for frame in (jobs.approx_nearest_labels(spark, data_dir), in_small_leaves):
         found = values(frame, "txn_name", "train_seq", "edit_distance")
