@@ -1,4 +1,7 @@
-"""Run one job from a shell or a scheduler. Its options are the arguments of its function."""
+"""Run one job from a shell or a scheduler. Its options are the arguments of its function.
+
+The default period follows the calendar here, so a scheduled run needs no dates.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,10 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from types import UnionType
 
-from hearthbook import jobs
+from hearthbook import jobs, period
 from hearthbook.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -43,13 +46,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    hints = typing.get_type_hints(job)
+    hints, current = typing.get_type_hints(job), period.moved_to(datetime.now(UTC).date())
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        required = parameter.default is parameter.empty
+        required, default = parameter.default is parameter.empty, parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,
-            default=parameter.default,
+            default=current.get(default, default) if isinstance(default, date | tuple) else default,
             help=None if required else "default: %(default)s",
             **_reading(hints[parameter.name]),
         )

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _READ_DIRECTLY = ("STRING", "ARRAY", "MAP", "STRUCT", "VARIANT")
+_WRITTEN_AS_TEXT = ("DATE", "TIME", "INTERVAL", "BINARY", "CHAR", "VARCHAR")
+
+# No text can foresee this mark, and so none can close the envelope in its place.
+_END_MARK = secrets.token_hex(16)
+
+
+def with_document(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add a column's :func:`json_document`. Of a repeated key, the last value counts."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(into, json_document(text))
 
 
 def json_document(text: Column | str) -> Column:
-    """The parsed text for :func:`document_field`, or null unless all of it is one JSON value.
+    """The parsed text for :func:`document_field`, which finds nothing unless it is one JSON value.
 
-    Spark's parser stops after the first value. Parsing the text inside an envelope makes whatever
-    trails that value an error too.
+    Spark's parser stops after the first value. So the text is parsed as the first element of an
+    array, and is valid only if the end mark then comes out as the second.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
 def document_field(document: Column | str, path: str, kind: str = "STRING") -> Column:
     """As :func:`json_field`, for a :func:`json_document`, which is thus never copied."""
-    return json_field(document, f"$[0].document{path.removeprefix('$')}", kind)
+    is_valid = json_field(document, "$[1]") == _END_MARK
+    return F.when(is_valid, json_field(document, f"$[0]{path.removeprefix('$')}", kind))
 
 
 def is_json_object(document: Column | str) -> Column:
@@ -32,4 +45,9 @@ def json_field(value: Column | str, path: str, kind: str = "STRING") -> Column:
     if kind.upper().startswith(_READ_DIRECTLY):
         return F.try_variant_get(value, path, kind)
     # Going by the value's text keeps true from becoming 1, and 7.5 from becoming 7.
-    return F.try_variant_get(value, path, "STRING").try_cast(kind)
+    converted = F.try_variant_get(value, path, "STRING").try_cast(kind)
+    if kind.upper().startswith(_WRITTEN_AS_TEXT):
+        return converted
+    own_kind = F.schema_of_variant(F.try_variant_get(value, path, "VARIANT"))
+    fits = own_kind == "BOOLEAN" if kind.upper() == "BOOLEAN" else own_kind != "STRING"
+    return F.when(fits, converted)

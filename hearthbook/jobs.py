@@ -53,6 +53,7 @@ from hearthbook.plans.categories.training import (
     training_label_conflicts,
     update_training,
 )
+from hearthbook.plans.cleanup.adopt import adopt_cleaned_tables
 from hearthbook.plans.cleanup.groups import description_clusters, relinked_account_groups
 from hearthbook.plans.cleanup.near_duplicates import duplicate_clusters, near_duplicate_pairs
 from hearthbook.plans.cleanup.rules import (
@@ -62,7 +63,12 @@ from hearthbook.plans.cleanup.rules import (
     duplicate_histogram,
     purge_accounts_like,
 )
-from hearthbook.plans.cycles.ledger import first_load, refresh_ledger
+from hearthbook.plans.cycles.ledger import (
+    first_load,
+    refresh_ledger,
+    refresh_today,
+    scheduled_refresh,
+)
 from hearthbook.plans.cycles.statements import refresh_statements, run_statement_cycle
 from hearthbook.plans.ingest.feed import (
     ingest_balances,
@@ -74,6 +80,7 @@ from hearthbook.plans.ingest.inbox import land_inbox
 from hearthbook.plans.ingest.manual import ingest_manual_accounts, ingest_manual_txns
 from hearthbook.plans.ledger.build import build_ledger
 from hearthbook.plans.ledger.corrections import apply_edits
+from hearthbook.plans.ledger.double_entry import export_journal
 from hearthbook.plans.ledger.snapshots import ledger_snapshots, restore_ledger
 from hearthbook.plans.reports.cash_flow import monthly_cash_flow, transfer_pairs
 from hearthbook.plans.reports.categories import (
@@ -96,6 +103,7 @@ from hearthbook.plans.statements.income import income_ledger
 from hearthbook.plans.statements.lines import import_statements
 from hearthbook.plans.statements.reconcile import statement_reconciliation
 from hearthbook.plans.statements.review import export_owner_tabs, sync_statement_categories
+from hearthbook.streaming.chain import stream_feed_to_ledger
 from hearthbook.streaming.feed import (
     stream_balance_snapshots,
     stream_ingest_txns,
@@ -109,6 +117,7 @@ BY_SUBJECT = {
     "cycles": (
         refresh_ledger,
         first_load,
+        scheduled_refresh,
         refresh_statements,
     ),
     "ingest": (
@@ -127,6 +136,7 @@ BY_SUBJECT = {
     "review": (
         import_edits,
         export_review,
+        export_journal,
         review_backlog,
         review_grid_problems,
         edit_history,
@@ -176,6 +186,7 @@ BY_SUBJECT = {
         clean_raw_duplicates,
         clean_ledger_duplicates,
         clean_edit_duplicates,
+        adopt_cleaned_tables,
         duplicate_histogram,
         purge_accounts_like,
         near_duplicate_pairs,
@@ -222,10 +233,11 @@ BY_SUBJECT = {
         stream_statement_files,
         stream_categorise_txns,
         stream_daily_net,
+        stream_feed_to_ledger,
     ),
 }
 
 ALL = tuple(job for subject in BY_SUBJECT.values() for job in subject)
 
 # These make sense only with a work folder that lasts from run to run.
-OPERATIONS = (land_inbox, run_statement_cycle, score_categories, restore_ledger)
+OPERATIONS = (land_inbox, run_statement_cycle, refresh_today, score_categories, restore_ledger)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.operators.joins import lookup
+
 # New rows are numbered in this many independent lanes, so no task numbers them all.
 _SEQ_LANES = 65536
 
@@ -39,6 +41,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key comes in.
+
+    Spark broadcasts the keys of a batch that it finds small, and then shuffles no stored row.
+    """
+    same_types = [F.col(key).cast(stored.schema[key].dataType) for key in keys]
+    return lookup(stored, incoming.select(same_types), keys, "left_semi")
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``incoming``, which has one row per key, whose key is not stored.
 

@@ -19,6 +19,18 @@ Order = Sequence[Column | str]
 _HELPERS = ("_group", "_slice", "_carried")
 
 
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None
+) -> DataFrame:
+    """Store the rows with the number of their ``_slice``, for use here and for ordered writes."""
+    # Slice bounds come from a sample, so the rows are written down before they are read twice.
+    return materialise(
+        rows.repartitionByRange(*([slices] if slices else []), *keys, *order).withColumns(
+            {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
+        )
+    )
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, into: str) -> DataFrame:
     """Number each group's rows from 1, without gaps. Without keys the table is one group."""
     sliced, within = _slice(rows, keys, order, F.count("*"), F.sum)
@@ -68,12 +80,7 @@ def _slice(
     combine: Callable[[str], Column],
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with ``_carried``, the combined summaries of their group's earlier slices."""
-    # Slice bounds come from a sample, so the rows are written down before they are read twice.
-    sliced = materialise(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
-        )
-    )
+    sliced = rows if "_slice" in rows.columns else in_slices(rows, keys, order)
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -10,6 +10,9 @@ AS_OF = date(2024, 6, 30)
 # Balance files begin shortly before the period, so that its first day has a balance.
 BALANCE_FILES_START = date(2022, 12, 20)
 
+# The days of the last three weekly runs.
+WEEKLY_RUNS = (date(2024, 6, 16), date(2024, 6, 23), AS_OF)
+
 # Days that a routine run looks back.
 LOOK_BACK_DAYS = 30
 
@@ -17,6 +20,17 @@ LOOK_BACK_DAYS = 30
 POSTING_DAYS = 3
 
 
+def moved_to(today: date) -> dict:
+    """What stands for the default period in a run on ``today``: last year and this one so far."""
+    start = date(today.year - 1, 1, 1)
+    return {
+        START: start,
+        AS_OF: today,
+        BALANCE_FILES_START: start - (START - BALANCE_FILES_START),
+        WEEKLY_RUNS: (today,),
+    }
+
+
 def check_period(start: date, end: date) -> None:
     """Refuse a period that ends before it starts."""
     if end < start:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import first_per_key
 from hearthbook.operators.ordered import number_rows, with_previous
-from hearthbook.session import spread
+from hearthbook.session import spread, tidy
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import FEED_RESPONSES, TOTAL
@@ -15,6 +15,7 @@ from hearthbook.tables import FEED_RESPONSES, TOTAL
 _VERSIONED = ["txn_date", "txn_name", "txn_amount"]
 
 
+@tidy
 def txn_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save and return each version that the bank reported of each posted transaction."""
     books = Warehouse(spark, data_dir, work_dir)

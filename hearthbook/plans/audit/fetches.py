@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key
-from hearthbook.session import materialise, spread
+from hearthbook.session import materialise, spread, tidy
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import FEED_RESPONSES, FETCHED_TXNS
@@ -16,6 +16,7 @@ _FETCH_DAYS = ["window_start", "window_end", "fetched_on"]
 _PAGE_FACTS = ["page_no", "failed", "announced", *_FETCH_DAYS]
 
 
+@tidy
 def classify_feed_errors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +33,7 @@ def fetch_completeness(
     return fetch_summaries(feed.transaction_items(responses)).drop(*_FETCH_DAYS)
 
 
+@tidy
 def archive_removed_txns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -40,13 +42,9 @@ def archive_removed_txns(
     txns = books.read(FETCHED_TXNS)
     items = feed.transaction_items(spread(books.read(FEED_RESPONSES)))
     removed = materialise(withdrawn_transactions(txns.drop("fetch_id"), items))
-    marks = {
-        "archive_dt": F.expr("coalesce(removed_on, archive_dt)"),
-        "is_current": F.expr("is_current AND removed_on IS NULL"),
-    }
-    dates = removed.selectExpr("seq", "archive_dt AS removed_on")
-    marked = txns.join(dates, "seq", "left").withColumns(marks).drop("removed_on")
-    books.replace(FETCHED_TXNS, marked, "before_archive")
+    marks = removed.selectExpr("seq", "archive_dt", "false AS is_current")
+    marked = txns.drop("archive_dt", "is_current").join(marks, "seq")
+    books.update(FETCHED_TXNS, materialise(marked), "before_archive", on=["seq"])
     return removed
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import union_all
 from hearthbook.plans.balances.filled import balance_records
+from hearthbook.plans.categories.training import history_records
 from hearthbook.plans.ingest.manual import manual_account_records, manual_txn_records
 from hearthbook.plans.statements.income import income_records
 from hearthbook.plans.statements.layouts import statement_records
@@ -19,6 +20,7 @@ _READERS = (
     balance_records,
     manual_txn_records,
     manual_account_records,
+    history_records,
 )
 
 

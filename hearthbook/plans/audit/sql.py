@@ -164,6 +164,7 @@ REJECTED_RECORDS = rf"""
 WITH checked AS (
     SELECT *, split_part(file_path, '/', 2) AS folder, CASE
         WHEN NOT full_width THEN 'field_count'
+        WHEN file_path LIKE 'history/%' THEN NULL
         WHEN file_path LIKE 'income/%' THEN CASE
             {_checks("txn_id", "txn_id", required=True)}
             {_checks("txn_date", "txn_date", calendar_date, required=True)}
@@ -188,6 +189,8 @@ WITH checked AS (
     FROM ({CSV_RECORDS})
     WHERE regexp_full_match(file_path, '{STATEMENT_PATH}|balances/[^/]+/balance\.csv')
        OR regexp_full_match(file_path, '(income/[^/]+|manual/(txns|accounts))/[^/]+\.csv')
+       OR regexp_full_match(file_path, 'history/[^/]+\.csv')
+          AND file_id IN (SELECT max(file_id) FROM drop_files GROUP BY file_path)
 )
 SELECT file_id, file_path, reason, count(*) AS record_count, min(record_no)::INT AS first_record_no
 FROM checked WHERE reason IS NOT NULL GROUP BY ALL

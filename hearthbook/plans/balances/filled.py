@@ -12,7 +12,7 @@ from hearthbook.functions.money import signed_balance
 from hearthbook.functions.parsing import calendar_date, plain_decimal
 from hearthbook.operators.calendar import carry_forward
 from hearthbook.operators.keyed import first_per_key, union_all
-from hearthbook.session import concurrently, materialise, spread
+from hearthbook.session import concurrently, materialise, spread, tidy
 from hearthbook.sources import drop_files
 from hearthbook.sources.accounts import PARENT, listed_parents
 from hearthbook.sources.drop_files import Field
@@ -26,6 +26,7 @@ _FIELDS = {
 }
 
 
+@tidy
 def filled_balances(
     spark: SparkSession,
     data_dir: str,
@@ -43,20 +44,20 @@ def store_filled_balances(
 ) -> DataFrame:
     """Store the new observations of ``files``, then fill the days from all stored ones.
 
-    Observations are kept apart from filled days, so a late file can still close a gap.
+    Observations of any date are kept, apart from filled days, so a late file can still close a gap
+    and a later run can fill another period.
     """
     period.check_period(start, as_of)
     accounts = listed_parents(books.read(ACCOUNT_REF))
     records = materialise(balance_records(files))
-    in_period = F.col("bal_date").between(start, as_of)
-    observations = signed_observations(drop_files.accepted(records).where(in_period), accounts)
+    observations = signed_observations(drop_files.accepted(records), accounts)
     backup = dated("import", run_date)
     concurrently(
         books.spark,
         lambda: books.insert_new(BALANCE_OBSERVATIONS, observations, backup),
         lambda: drop_files.quarantine_rejected(books, "balance_files", records),
     )
-    stored = books.read(BALANCE_OBSERVATIONS).where(in_period)
+    stored = books.read(BALANCE_OBSERVATIONS).where(F.col("bal_date").between(start, as_of))
     return books.save("filled_balances", forward_filled(stored, accounts, start), backup)
 
 

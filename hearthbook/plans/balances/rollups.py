@@ -12,7 +12,7 @@ from hearthbook.functions.money import total
 from hearthbook.operators.calendar import total_from_each_day
 from hearthbook.plans.balances.filled import filled_balances
 from hearthbook.plans.balances.history import opening_amounts
-from hearthbook.session import concurrently, materialise
+from hearthbook.session import concurrently, materialise, tidy
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse
@@ -40,6 +40,7 @@ BALANCE_SUMMARIES = Sheet(
 )
 
 
+@tidy
 def balance_report(
     spark: SparkSession,
     data_dir: str,

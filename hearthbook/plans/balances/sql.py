@@ -41,9 +41,19 @@ def _history(start: str, as_of: str, anchors: str) -> str:
         FROM wanted LEFT JOIN anchors USING (account_name_parent)"""
 
 
-BALANCE_HISTORY = _history("2023-01-01", "2024-06-30", _anchors())
+def _opening_balances(pick: str) -> str:
+    signed = "if(account_type = 'credit', -bal_current, bal_current)"
+    return f"""
+        SELECT account_name_parent, bal_date,
+               (anchor + coalesce(sum(txn_amount) FILTER (txn_date >= bal_date), 0)
+                       - coalesce(sum(txn_amount) FILTER (txn_date > anchor_date), 0)
+               )::DECIMAL(28,2) AS opening_balance
+        FROM ({_anchors(signed, pick=pick)})
+        LEFT JOIN ledger_txns USING (account_name_parent), {days("2023-01-01", "2024-06-30")}
+        GROUP BY account_name_parent, bal_date, anchor"""
 
-HISTORY_FROM_EARLIEST = _history("2023-01-01", "2024-06-30", _anchors(pick="min"))
+
+BALANCE_HISTORY = _history("2023-01-01", "2024-06-30", _anchors())
 
 FROZEN_AND_RESTATED = f"""
 SELECT account_name_parent, bal_date, coalesce(a.bal_processed, b.bal_processed) AS bal_processed,
@@ -54,14 +64,13 @@ FULL JOIN ({_history("2024-05-10", "2024-06-09", _anchors(known_by="2024-06-09")
 USING (account_name_parent, bal_date)
 """
 
-OPENING_BALANCES = f"""
-SELECT account_name_parent, bal_date,
-       (anchor + coalesce(sum(txn_amount) FILTER (txn_date >= bal_date), 0)
-               - coalesce(sum(txn_amount) FILTER (txn_date > anchor_date), 0)
-       )::DECIMAL(28,2) AS opening_balance
-FROM ({_anchors("if(account_type = 'credit', -bal_current, bal_current)")})
-LEFT JOIN ledger_txns USING (account_name_parent), {days("2023-01-01", "2024-06-30")}
-GROUP BY account_name_parent, bal_date, anchor
+OPENING_BALANCES = _opening_balances("max")
+
+HISTORY_FROM_EARLIEST = f"""
+SELECT account_name_parent, bal_date, earliest.opening_balance AS bal_processed,
+       (latest.opening_balance - earliest.opening_balance)::DECIMAL(28,2) AS unexplained
+FROM ({_opening_balances("min")}) earliest
+JOIN ({OPENING_BALANCES}) latest USING (account_name_parent, bal_date)
 """
 
 OWNER_BALANCES = f"""

@@ -10,7 +10,7 @@ from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import nearest_examples
 from hearthbook.plans.categories.predict import NEIGHBOUR_COUNT, training_neighbours, with_vote
-from hearthbook.session import materialise
+from hearthbook.session import materialise, tidy
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, TRAINING_LABELS
 
@@ -18,6 +18,7 @@ from hearthbook.tables import LEDGER, TRAINING_LABELS
 HAS_TRUE_LABEL = "txn_cat_flag AND txn_cat != ''"
 
 
+@tidy
 def evaluate_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
@@ -60,6 +61,7 @@ def tune_neighbour_count(
     )
 
 
+@tidy
 def suspect_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The training rows for which most of their ten neighbours agree on another label."""
     return contradicted_labels(Warehouse(spark, data_dir, work_dir).read(TRAINING_LABELS))

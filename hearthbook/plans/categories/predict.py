@@ -13,8 +13,9 @@ from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import IndexShape, nearest_examples
 from hearthbook.plans.ledger import UNLABELLED
+from hearthbook.plans.ledger.corrections import store_changes
 from hearthbook.plans.statements.lines import read_statement_lines
-from hearthbook.session import materialise
+from hearthbook.session import materialise, tidy
 from hearthbook.sources.accounts import with_owner
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_REF, LEDGER, TRAINING_LABELS
@@ -27,6 +28,7 @@ CLOSE_DISTANCE = 5
 _TO_PREDICT = f"{UNLABELLED} AND txn_name IS NOT NULL"
 
 
+@tidy
 def predict_categories(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
@@ -36,11 +38,12 @@ def predict_categories(
     """
     books = Warehouse(spark, data_dir, work_dir)
     labelled = with_predictions(books.read(LEDGER), books.read(TRAINING_LABELS), k)
-    return books.replace(LEDGER, labelled, "before_predict").select(
+    return store_changes(books, labelled.where("predicted"), "before_predict", "predicted").select(
         "seq", "txn_id", "txn_name", "txn_cat", "txn_cat_flag", "predicted"
     )
 
 
+@tidy
 def nearest_labels(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
@@ -50,28 +53,30 @@ def nearest_labels(
     return _listed(training_neighbours(unlabelled, books.read(TRAINING_LABELS), k))
 
 
+@tidy
 def approx_nearest_labels(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     max_distance: int = CLOSE_DISTANCE,
 ) -> DataFrame:
-    """Close training rows for every ledger description, from a search that may miss a few.
+    """Close training rows for every ledger description, leaving open which of several ties.
 
-    Spellings of a merchant differ mostly towards their end, so the search keeps to the parts of the
-    index whose descriptions begin much like the one asked for.
+    The cut-off and the freedom among ties narrow the search. It misses no closer row, wherever in
+    a description the edits fall.
     """
     books = Warehouse(spark, data_dir, work_dir)
     found = training_neighbours(
         books.read(LEDGER),
         books.read(TRAINING_LABELS),
         max_distance=max_distance,
-        approximate=True,
+        any_tie=True,
         shape=IndexShape(leaf_size=1024),
     )
     return _listed(found).drop("rank_no", "train_name")
 
 
+@tidy
 def predict_categories_cutoff(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +103,7 @@ def predict_categories_cutoff(
     )
 
 
+@tidy
 def predict_categories_by_owner(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
@@ -120,6 +126,7 @@ def predict_categories_by_owner(
     )
 
 
+@tidy
 def suggest_statement_categories(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = NEIGHBOUR_COUNT
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from hearthbook.operators.components import with_component
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.overlap import links_by_three_items
 from hearthbook.operators.spelling import links_within_two_edits
-from hearthbook.session import materialise
+from hearthbook.session import materialise, tidy
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS
 
 
+@tidy
 def description_clusters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -22,6 +23,7 @@ def description_clusters(
     return spelling_clusters(Warehouse(spark, data_dir, work_dir).read(LEDGER))
 
 
+@tidy
 def relinked_account_groups(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from hearthbook.operators.components import with_component
 from hearthbook.operators.joins import join_nearby_days, lookup
 from hearthbook.operators.keyed import first_per_id
 from hearthbook.period import POSTING_DAYS
-from hearthbook.session import materialise, task_count
+from hearthbook.session import materialise, task_count, tidy
 from hearthbook.sources.accounts import PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER
@@ -35,6 +35,7 @@ def near_duplicate_pairs(
     return lookalike_pairs(Warehouse(spark, data_dir, work_dir).read(LEDGER), max_days)
 
 
+@tidy
 def duplicate_clusters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_days: int = POSTING_DAYS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key, union_all, unseen
-from hearthbook.session import concurrently, materialise
+from hearthbook.session import concurrently, materialise, tidy
 from hearthbook.sources.accounts import MANUAL_MARK, PARENT
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import BLOCKLIST, FETCHED_TXNS, LEDGER, RAW_TXNS, SHEET_EDITS, Table
@@ -27,6 +27,7 @@ EDIT_GROUPING = (PARENT, "txn_name", "txn_amount")
 _RAW_SUMMARY = ["account_id", "txn_date", "txn_name", "txn_amount"]
 
 
+@tidy
 def clean_raw_duplicates(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +39,7 @@ def clean_raw_duplicates(
     return cleaned.select("txn_id", "seq", *_RAW_SUMMARY)
 
 
+@tidy
 def clean_ledger_duplicates(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +50,7 @@ def clean_ledger_duplicates(
     return clean_table(Warehouse(spark, data_dir, work_dir), LEDGER, grouping)
 
 
+@tidy
 def clean_edit_duplicates(
     spark: SparkSession,
     data_dir: str,
@@ -79,9 +82,10 @@ def purge_accounts_like(
 ) -> DataFrame:
     """Remove the rows of accounts whose id matches a regular expression; return the rest."""
     books = Warehouse(spark, data_dir, work_dir)
-    account = F.col("account_id")
-    remaining = books.read(FETCHED_TXNS).where(account.isNull() | ~account.rlike(pattern))
-    stored = books.replace(FETCHED_TXNS, remaining, "before_purge")
+    stored = books.read(FETCHED_TXNS)
+    matches = F.coalesce(F.col("account_id").rlike(pattern), F.lit(False))
+    if not stored.where(matches).isEmpty():
+        stored = books.replace(FETCHED_TXNS, stored.where(~matches), "before_purge")
     return stored.select("seq", "txn_id", *_RAW_SUMMARY)
 
 
@@ -90,7 +94,7 @@ def clean_table(books: Warehouse, table: Table, grouping: Sequence[str]) -> Data
     rows, blocklist = books.read(table), books.read(BLOCKLIST)
     groups = materialise(duplicate_groups(rows, blocklist, grouping))
     alone = groups.where("group_size = 1")
-    allowed = lookup(alone, _blocked(blocklist, "txn_name"), "txn_name", "left_anti")
+    allowed = lookup(alone, blocked(blocklist, "txn_name"), "txn_name", "left_anti")
     survivors = rows.join(allowed.select("seq"), "seq", "left_semi")
     cleaned, _ = concurrently(
         books.spark,
@@ -105,10 +109,8 @@ def duplicate_groups(rows: DataFrame, blocklist: DataFrame, grouping: Sequence[s
 
     Rows with a null in a grouping column belong to no group.
     """
-    confirmed_first = [F.desc_nulls_last("txn_cat_flag")] if "txn_cat_flag" in rows.columns else []
-    one_per_id = first_per_key(rows, ["txn_id"], [*confirmed_first, "seq"])
     return (
-        unseen(one_per_id, _blocked(blocklist, "txn_id"), ["txn_id"])
+        unseen(one_per_id(rows), blocked(blocklist, "txn_id"), ["txn_id"])
         .dropna(subset=list(grouping))
         .groupBy(*grouping)
         .agg(
@@ -125,6 +127,13 @@ def size_histogram(groups: DataFrame) -> DataFrame:
     return groups.groupBy("group_size").agg(F.expr("sum(group_size) AS row_count"))
 
 
-def _blocked(blocklist: DataFrame, column: str) -> DataFrame:
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Each id's first confirmed row, or else its first."""
+    confirmed_first = [F.desc_nulls_last("txn_cat_flag")] if "txn_cat_flag" in rows.columns else []
+    return first_per_key(rows, ["txn_id"], [*confirmed_first, "seq"])
+
+
+def blocked(blocklist: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``txn_id`` or ``txn_name`` that the list names."""
     listed = blocklist.where(f"entry_kind = '{column}' AND entry_value IS NOT NULL")
     return listed.selectExpr(f"entry_value AS {column}").distinct()

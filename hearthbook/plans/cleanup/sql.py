@@ -36,6 +36,23 @@ _SIZED_LEDGER = _sized(
 _SIZED_EDITS = _sized("sheet_edits", _CONFIRMED_FIRST, "account_name_parent")
 _SURVIVES = f"group_size = 1 AND {_not_blocked('txn_name')}"
 
+
+def _outcomes(table: str, order: str, sized: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, seq, txn_id, CASE
+            WHEN NOT {_not_blocked("txn_id")} THEN 'blocked_id'
+            WHEN row_number() OVER (PARTITION BY txn_id ORDER BY {order}) > 1 THEN 'repeated_id'
+            WHEN seq NOT IN (SELECT seq FROM {sized} WHERE group_size = 1) THEN 'ambiguous'
+            WHEN {_not_blocked("txn_name")} THEN 'kept' ELSE 'blocked_name' END AS outcome
+        FROM {table}"""
+
+
+CLEANUP_OUTCOMES = f"""
+{_outcomes("raw_txns", "seq", _SIZED_RAW)}
+UNION ALL {_outcomes("ledger_txns", _CONFIRMED_FIRST, _SIZED_LEDGER)}
+UNION ALL {_outcomes("sheet_edits", _CONFIRMED_FIRST, _SIZED_EDITS)}
+"""
+
 CLEANED_RAW = f"""
 SELECT txn_id, seq, account_id, txn_date, txn_name, txn_amount FROM {_SIZED_RAW} WHERE {_SURVIVES}
 """

@@ -12,30 +12,68 @@ from hearthbook.plans.review.sql import MERGED_EDITS
 from hearthbook.plans.statements.sql import CATEGORISED_LINES, STATEMENT_LINES
 from hearthbook.sources.sql import reading
 
+_STORED = ("account_info", "raw_txns", "ledger_txns", "sheet_edits", "training_labels")
+_AS_GIVEN = ", ".join(f"{table}_0 AS (FROM {table})" for table in _STORED)
+_LEDGER_COLUMNS = """txn_id, account_id, txn_name, txn_date, txn_amount, account_name_parent,
+    account_name, txn_cat, txn_cat_flag"""
+
+
+def _run(n: int, start: str, end: str, fetches="true", pulls="true", files="true") -> str:
+    """The stored tables after run ``n``, which takes the inputs that meet the three conditions."""
+    tables = {table: f"{table}_{n - 1}" for table in _STORED}
+    steps = []
+
+    def step(table: str, query: str, name: str | None = None) -> None:
+        steps.append(f"{name or table}_{n} AS MATERIALIZED (FROM {reading(query, **tables)})")
+        tables[table] = f"{name or table}_{n}"
+
+    def add(table: str, query: str, name: str | None = None) -> None:
+        step(table, f"FROM {table} UNION ALL BY NAME FROM ({query})", name)
+
+    narrowed = f"""SELECT * REPLACE (
+        greatest(window_start, DATE '{start}') AS window_start,
+        least(window_end, DATE '{end}') AS window_end) FROM feed_responses WHERE {fetches}"""
+    step("feed_responses", narrowed)
+    step("review_rows", f"FROM review_rows WHERE {pulls}")
+    step("drop_files", f"FROM drop_files WHERE {files}")
+    add("account_info", NEW_FEED_ACCOUNTS, "fed_accounts")
+    add("raw_txns", NEW_FEED_TXNS, "fed_txns")
+    add("account_info", NEW_MANUAL_ACCOUNTS)
+    add("raw_txns", NEW_MANUAL_TXNS)
+    add("ledger_txns", NEW_LEDGER_ROWS, "built")
+    step("sheet_edits", f"SELECT 0 AS seq, * EXCLUDE (pulled) FROM ({MERGED_EDITS})")
+    step("ledger_txns", CORRECTED_LEDGER, "corrected")
+    add("training_labels", NEW_TRAINING_ROWS)
+    step("ledger_txns", f"SELECT seq, {_LEDGER_COLUMNS} FROM ({PREDICTED_LEDGER})")
+    return ", ".join(steps)
+
+
+def _weekly_run(n: int, start: str, last_run: str, today: str, files: str = "false") -> str:
+    def due(table: str, delivery: str, instant: str) -> str:
+        day = f"coalesce(max({instant} AT TIME ZONE 'UTC')::DATE, DATE '0001-01-02')"
+        return f"""{delivery} IN (SELECT {delivery} FROM {table} GROUP BY 1
+                                  HAVING {day} > DATE '{last_run}' AND {day} <= DATE '{today}')"""
+
+    fetches = due("feed_responses", "fetch_id", "fetched_at")
+    return _run(n, start, today, fetches, due("review_rows", "pull_id", "pulled_at"), files)
+
+
 REFRESHED_LEDGER = f"""
-WITH fed_accounts AS MATERIALIZED (
-    FROM account_info UNION ALL BY NAME FROM ({NEW_FEED_ACCOUNTS})
-), fed_txns AS MATERIALIZED (
-    FROM raw_txns UNION ALL BY NAME FROM ({NEW_FEED_TXNS})
-), all_accounts AS MATERIALIZED (
-    FROM fed_accounts UNION ALL BY NAME
-    FROM {reading(NEW_MANUAL_ACCOUNTS, account_info="fed_accounts")}
-), all_txns AS MATERIALIZED (
-    FROM fed_txns UNION ALL BY NAME FROM {reading(NEW_MANUAL_TXNS, raw_txns="fed_txns")}
-), built AS MATERIALIZED (
-    FROM ledger_txns UNION ALL BY NAME
-    FROM {reading(NEW_LEDGER_ROWS, raw_txns="all_txns", account_info="all_accounts")}
-), merged_edits AS MATERIALIZED (
-    SELECT 0 AS seq, * FROM ({MERGED_EDITS})
-), corrected AS MATERIALIZED (
-    FROM {reading(CORRECTED_LEDGER, ledger_txns="built", sheet_edits="merged_edits")}
-), learned AS MATERIALIZED (
-    FROM training_labels UNION ALL BY NAME
-    FROM {reading(NEW_TRAINING_ROWS, ledger_txns="corrected")}
-)
-SELECT txn_id, account_id, txn_name, txn_date, txn_amount, account_name_parent, account_name,
-       txn_cat, txn_cat_flag, seq IS NULL AS is_new
-FROM {reading(PREDICTED_LEDGER, ledger_txns="corrected", training_labels="learned")}
+WITH {_AS_GIVEN}, {_run(1, "2023-01-01", "2024-06-30")}
+SELECT {_LEDGER_COLUMNS}, seq IS NULL AS is_new FROM ledger_txns_1
+"""
+
+WEEKLY_LEDGER = f"""
+WITH {_AS_GIVEN},
+     {_weekly_run(1, "2024-05-17", "0001-01-01", "2024-06-16")},
+     {_weekly_run(2, "2024-05-24", "2024-06-16", "2024-06-23")},
+     {_weekly_run(3, "2024-05-31", "2024-06-23", "2024-06-30", files="true")}
+SELECT {_LEDGER_COLUMNS},
+       CASE WHEN seq IS NOT NULL THEN NULL
+            WHEN txn_id IN (SELECT txn_id FROM ledger_txns_1) THEN DATE '2024-06-16'
+            WHEN txn_id IN (SELECT txn_id FROM ledger_txns_2) THEN DATE '2024-06-23'
+            ELSE DATE '2024-06-30' END AS added_on
+FROM ledger_txns_3
 """
 
 _FROM_NOTHING = reading(

@@ -28,6 +28,7 @@ def run_statement_cycle(
     as_of: date = period.AS_OF,
     landed_before: datetime | None = None,
     pull_categories: bool = True,
+    start: date = period.BALANCE_FILES_START,
 ) -> DataFrame:
     """Pull categories, import statement, income and balance files, and write tabs and reports.
 
@@ -35,6 +36,7 @@ def run_statement_cycle(
     Categories are pulled first, so they reach only lines that an earlier run has sent out. Backups
     are dated by ``landed_before`` if the files are cut off there, else by ``as_of``. Called again
     with the same ``work_dir`` after a stop, the run goes on from the stage that it was in.
+    Balances are filled from ``start`` to ``as_of``.
     """
     books = Warehouse(spark, data_dir, work_dir)
     files, run_date = books.read(DROP_FILES), as_of
@@ -54,7 +56,7 @@ def run_statement_cycle(
         income.INCOME_REPORT.publish(books, books.read(INCOME))
 
     def balances() -> None:
-        filled = store_filled_balances(books, files, period.BALANCE_FILES_START, as_of, run_date)
+        filled = store_filled_balances(books, files, start, as_of, run_date)
         publish_balance_report(books, filled)
 
     if pull_categories:
@@ -70,11 +72,12 @@ def refresh_statements(
     work_dir: str | None = None,
     as_of: date = period.AS_OF,
     backlog_end: datetime = BACKLOG_END,
+    start: date = period.BALANCE_FILES_START,
 ) -> DataFrame:
     """Bring the statement tables up to date, loading the backlog first if no run has yet."""
     books = Warehouse(spark, data_dir, work_dir)
     if Run(books, _CYCLE).number == 1:
         run_statement_cycle(
-            spark, data_dir, books.work_dir, as_of, backlog_end, pull_categories=False
+            spark, data_dir, books.work_dir, as_of, backlog_end, pull_categories=False, start=start
         )
-    return run_statement_cycle(spark, data_dir, books.work_dir, as_of)
+    return run_statement_cycle(spark, data_dir, books.work_dir, as_of, start=start)

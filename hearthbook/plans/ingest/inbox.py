@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import union_all, unseen
 from hearthbook.operators.ordered import number_rows
-from hearthbook.session import locate
+from hearthbook.session import locate, tidy
 from hearthbook.sources import inbox
+from hearthbook.sources.sheets import with_full_tab_names
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import (
     ACCOUNT_REF,
@@ -23,6 +24,7 @@ from hearthbook.tables import (
 SHEET_FILES = DROP_FILES.named("sheet_files")
 
 
+@tidy
 def land_inbox(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """Add the new plain files in ``data_dir`` to the input tables, and count the rows added.
 
@@ -50,7 +52,9 @@ def land_inbox(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
         _land_files(books, SHEET_FILES, path)
         pulled = books.read(REVIEW_ROWS).selectExpr("pull_id AS file_id")
         new = unseen(books.read(SHEET_FILES), pulled, ["file_id"])
-        landed[REVIEW_ROWS.name] = books.append(REVIEW_ROWS, inbox.as_review_rows(new))
+        tabs = books.read(ACCOUNT_REF).selectExpr("explode(array(account_sheet, owner_name))")
+        rows = with_full_tab_names(inbox.as_review_rows(new), tabs)
+        landed[REVIEW_ROWS.name] = books.append(REVIEW_ROWS, rows)
     if not landed:
         raise FileNotFoundError(f"There is nothing to land in {data_dir}")
     return union_all(

@@ -21,7 +21,9 @@ STAGE_SNAPSHOTS = ("before_build", "before_edits", "before_predict")
 def ledger_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build and correct the ledger, keep its state before each stage, and summarise the three."""
     books = Warehouse(spark, data_dir, work_dir)
+    books.back_up(LEDGER, "before_build")
     build_ledger(spark, data_dir, books.work_dir)
+    books.back_up(LEDGER, "before_edits")
     apply_edits(spark, data_dir, books.work_dir)
     books.back_up(LEDGER, "before_predict")
     return summarise_snapshots(books, STAGE_SNAPSHOTS)

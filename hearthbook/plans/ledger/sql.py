@@ -1,6 +1,6 @@
 """What the ledger jobs return, as DuckDB SQL."""
 
-from hearthbook.sources.sql import first_per_id, reading
+from hearthbook.sources.sql import OWNED_PARENTS, first_per_id, reading
 
 NEW_LEDGER_ROWS = f"""
 SELECT txn_id, account_id, txn_name, txn_date, txn_amount, account_name_parent, account_name,
@@ -37,3 +37,21 @@ FROM (SELECT 'before_build' AS snapshot_label, * FROM ledger_txns
                         FROM {reading(CORRECTED_LEDGER, ledger_txns="built")})
 WHERE account_name_parent IS NOT NULL GROUP BY ALL
 """
+
+JOURNAL_POSTINGS = f"""
+WITH entries AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_name ORDER BY txn_date, seq) AS entry_no
+    FROM {first_per_id("ledger_txns")} JOIN ({OWNED_PARENTS}) USING (account_name_parent)
+    LEFT JOIN (SELECT account_id, account_type FROM account_info) USING (account_id)
+    WHERE txn_date IS NOT NULL AND txn_amount IS NOT NULL
+)
+SELECT txn_id, 'account' AS side, owner_name, entry_no, txn_date, txn_name,
+       if(account_type = 'credit', 'Liabilities', 'Assets') AS book_type,
+       account_id AS book_account, -txn_amount AS amount
+FROM entries
+UNION ALL
+SELECT txn_id, 'category', owner_name, entry_no, txn_date, txn_name,
+       CASE txn_cat WHEN 'Income' THEN 'Income' WHEN 'Transfer' THEN 'Equity' ELSE 'Expenses' END,
+       coalesce(nullif(txn_cat, ''), 'No Category'), txn_amount
+FROM entries
+"""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.json_text import document_field, is_json_object, json_document
+from hearthbook.functions.json_text import document_field, is_json_object, with_document
 from hearthbook.functions.parsing import iso_instant, utc_date
 from hearthbook.session import spread
 from hearthbook.sources.warehouse import Warehouse
@@ -54,4 +54,4 @@ def payload_timestamps(
 
 
 def _payloads(books: Warehouse) -> DataFrame:
-    return spread(books.read(RAW_TXNS)).withColumn("payload", json_document("raw_data"))
+    return with_document(spread(books.read(RAW_TXNS)), "raw_data", "payload")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.parsing import calendar_date, plain_decimal
 from hearthbook.operators.keyed import first_per_key
-from hearthbook.session import concurrently, materialise, spread
+from hearthbook.session import concurrently, materialise, spread, tidy
 from hearthbook.sources import drop_files
 from hearthbook.sources.drop_files import Field
 from hearthbook.sources.sheets import Sheet
@@ -32,6 +32,7 @@ INCOME_REPORT = Sheet(
 )
 
 
+@tidy
 def income_ledger(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:

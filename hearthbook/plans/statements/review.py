@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.plans.statements.lines import LINE, read_statement_lines, store_lines
-from hearthbook.session import concurrently
+from hearthbook.session import concurrently, materialise, tidy
 from hearthbook.sources import review_grid
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.sheets import Sheet
@@ -37,6 +37,7 @@ OWNER_TABS = Sheet(
 CATEGORISED_LINE = [*LINE, "txn_cat", "txn_cond_fmt"]
 
 
+@tidy
 def sync_statement_categories(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -50,6 +51,7 @@ def sync_statement_categories(
     return store_categories(books, pulled, run_date).select(*CATEGORISED_LINE)
 
 
+@tidy
 def export_owner_tabs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -67,18 +69,16 @@ def save_pulled_rows(books: Warehouse) -> DataFrame:
 
 def store_categories(books: Warehouse, pulled: DataFrame, run_date: date | None) -> DataFrame:
     """Apply the ``pulled`` categories to the stored lines, and return the table."""
-    updated = with_sheet_categories(books.read(STATEMENT_TXNS), pulled)
-    return books.replace(STATEMENT_TXNS, updated, dated("categories", run_date))
+    changes = materialise(recategorised(books.read(STATEMENT_TXNS), pulled))
+    books.update(STATEMENT_TXNS, changes, dated("categories", run_date))
+    return books.read(STATEMENT_TXNS)
 
 
-def with_sheet_categories(lines: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Take over each category that is present and different, and mark its line complete."""
+def recategorised(lines: DataFrame, pulled: DataFrame) -> DataFrame:
+    """The lines whose pulled category is present and different, with it and marked complete."""
     typed = pulled.selectExpr("txn_id", "txn_cat AS typed")
-    changes = {
-        "txn_cat": F.expr("coalesce(typed, txn_cat)"),
-        "txn_cond_fmt": F.expr(f"if(typed != txn_cat, '{COMPLETE}', txn_cond_fmt)"),
-    }
-    return lines.join(typed, "txn_id", "left").withColumns(changes).drop("typed")
+    changes = {"txn_cat": F.col("typed"), "txn_cond_fmt": F.lit(COMPLETE)}
+    return lines.join(typed, "txn_id").where("typed != txn_cat").withColumns(changes).drop("typed")
 
 
 def owned_lines(books: Warehouse) -> DataFrame:

@@ -28,9 +28,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM never compiles a method beyond this size, and wide rows can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # A table has a folder per month, and listing a few hundred of them is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
@@ -133,7 +132,8 @@ def tidy(job: Job) -> Job:
                 results.append(job(first, *args, **options))
             return results[0]
         finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+            if before != "true":
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
     return run
 

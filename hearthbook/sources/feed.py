@@ -6,12 +6,15 @@ has failed unless its body is a JSON object with an array under the name of its
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.json_text import document_field, json_document
+from hearthbook.functions.json_text import document_field, with_document
 from hearthbook.functions.parsing import iso_date, utc_date
 from hearthbook.operators.joins import lookup
+from hearthbook.period import check_period
 from hearthbook.tables import FEED_RESPONSES, MONEY
 
 ACCOUNTS = "accounts"
@@ -46,13 +49,25 @@ def from_enabled(responses: DataFrame, sources: DataFrame) -> DataFrame:
     return lookup(responses, enabled_sources(sources), "source_name", "left_semi")
 
 
+def within(responses: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The responses with their windows of days narrowed to the bounds that are given."""
+    check_period(start or date.min, end or date.max)
+    first, last = F.col("window_start"), F.col("window_end")
+    return responses.withColumns(
+        {
+            "window_start": F.when(first < F.lit(start), F.lit(start)).otherwise(first),
+            "window_end": F.when(last > F.lit(end), F.lit(end)).otherwise(last),
+        }
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``entries``, ``failed``, ``announced`` total and ``error_code``."""
     entries = F.when(
         F.col("feed_kind") == ACCOUNTS, document_field("body", f"$.{ACCOUNTS}", "ARRAY<VARIANT>")
     ).otherwise(document_field("body", f"$.{TRANSACTIONS}", "ARRAY<VARIANT>"))
     return (
-        responses.withColumn("body", json_document("response_body"))
+        with_document(responses, "response_body", "body")
         .withColumns(
             {
                 "entries": entries,

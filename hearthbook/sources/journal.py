@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,15 @@ class Journal:
             raise OSError(f"Could not add a note to {self._folder}; is another run writing there?")
 
     def _count(self) -> int:
-        return len(self._file_system.globStatus(self._folder.suffix("/*.json")))
+        """Notes are numbered without gaps, so the last is found by halving, without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._file_system.exists(self._note(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _note(self, number: int):
         return self._folder.suffix(f"/{number:08d}.json")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.ordered import number_rows
-from hearthbook.session import concurrently, task_count
+from hearthbook.operators.joins import lookup
+from hearthbook.operators.ordered import in_slices, number_rows
+from hearthbook.session import task_count
 from hearthbook.sources.warehouse import Warehouse
 
 # Doubled quotes, and text exactly as it is stored.
@@ -45,30 +46,31 @@ class Sheet:
 
     def publish(self, books: Warehouse, rows: DataFrame) -> None:
         """Write ``rows`` in place of the sheet's last contents."""
+        order = [*([self.tab] if self.tab else []), *self._ordering()]
+        self._write(books, rows.repartitionByRange(task_count(books.spark), *order))
+
+    def publish_numbered(self, books: Warehouse, rows: DataFrame) -> DataFrame:
+        """Write the tabs, and return what they show with each row's ``row_no`` in its tab."""
+        sliced = in_slices(rows, [self.tab], self._ordering(), task_count(books.spark))
+        self._write(books, sliced.repartitionById(task_count(books.spark), "_slice"))
+        numbered = number_rows(sliced, [self.tab], self._ordering(), "row_no")
+        return numbered.select(self.tab, "row_no", *self.headings.values())
+
+    def _write(self, books: Warehouse, ranged: DataFrame) -> None:
         folders = ["tab"] if self.tab else []
         if self.tab:
-            rows = rows.withColumn("tab", tab_folder(self.tab))
-        types = dict(rows.dtypes)
+            ranged = ranged.withColumn("tab", tab_folder(self.tab))
+        types = dict(ranged.dtypes)
         cells = [
             f"initcap(string({column})) AS `{heading}`"
             if types[column] == "boolean"
             else f"{column} AS `{heading}`"
             for heading, column in self.headings.items()
         ]
-        tasks, order = task_count(books.spark), [*folders, *self._ordering()]
-        sheet = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        sheet = ranged.sortWithinPartitions(*folders, *self._ordering())
         writer = sheet.selectExpr(*cells, *folders).write.partitionBy(*folders)
         books.publish(self.name, writer.options(**_CSV_OPTIONS, **_WITHOUT_CHECKSUM_FILES).csv)
 
-    def publish_numbered(self, books: Warehouse, rows: DataFrame) -> DataFrame:
-        """Write the tabs, and return what they show with each row's ``row_no`` in its tab."""
-        numbered, _ = concurrently(
-            books.spark,
-            lambda: number_rows(rows, [self.tab], self._ordering(), "row_no"),
-            lambda: self.publish(books, rows),
-        )
-        return numbered.select(self.tab, "row_no", *self.headings.values())
-
     def _ordering(self) -> list[Column]:
         return [direction(column) for column, direction in self.order.items()]
 
@@ -83,3 +85,11 @@ def tab_folder(name: Column | str) -> Column:
 def tab_name(folder: Column) -> Column:
     """The name behind a :func:`tab_folder`; any other folder name stands for itself."""
     return F.coalesce(F.try_url_decode(F.translate(folder, "~", "%")), folder)
+
+
+def with_full_tab_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Where a ``tab_name`` is the shortened folder of one of ``names``, put that name back."""
+    folders = names.toDF("full_name").distinct().withColumn("tab_name", tab_folder("full_name"))
+    shortened = folders.where(F.col("tab_name").contains("~~"))
+    named = lookup(rows, shortened, "tab_name", "left")
+    return named.withColumn("tab_name", F.coalesce("full_name", "tab_name")).drop("full_name")

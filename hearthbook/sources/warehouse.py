@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.operators import keyed
+from hearthbook.operators.joins import lookup
 from hearthbook.session import locate, shared_folder
 from hearthbook.sources.journal import Journal
 from hearthbook.tables import Table
@@ -31,7 +33,8 @@ class Warehouse:
     ``data_dir`` holds ``<table>.parquet`` and is only read. Each write goes to a new folder under
     ``work_dir/<table>``, and counts once the table's journal lists that folder. So a stop at any
     moment leaves the table as it was, an append costs only its new rows, and a backup is a list of
-    folders rather than a copy. A frame that was read before a change keeps its contents.
+    folders rather than a copy. A frame that was read before a change keeps its contents. A write
+    that changes nothing leaves its backup label where it is, so repeating a job loses no backup.
 
     Without ``work_dir`` the changes go to a new folder under ``spark.checkpoint.dir``: a trial run
     that no other job sees.
@@ -57,12 +60,18 @@ class Warehouse:
         """Whether the table was ever created or changed in ``work_dir``."""
         return self.journal(table.name).latest() is not None
 
+    def includes_given(self, table: Table) -> bool:
+        """Whether what ``data_dir`` holds is still part of the table, and was never rewritten."""
+        return _GIVEN in self._parts(table.name, None)
+
+    def differs_from(self, table: Table, backup: str) -> bool:
+        """Whether the table has changed since that backup was made, or there is no such backup."""
+        state = self._state(table.name)
+        return state["parts"] != state["backups"].get(backup)
+
     def read(self, table: Table, backup: str | None = None) -> DataFrame:
         """A table by its declared schema. Only a missing table is empty; a damaged one fails."""
-        folders = self.folders(table.name, backup)
-        if folders:
-            return self.spark.read.schema(table.ddl).parquet(*folders)
-        return conform(self.spark.range(0), table).limit(0)
+        return self._read(table, self._parts(table.name, backup))
 
     def read_output(self, name: str) -> DataFrame:
         """A result that a job stored with :meth:`save`."""
@@ -79,27 +88,54 @@ class Warehouse:
         # As a pattern, the name may stand for a single file as well as for a folder.
         return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
 
+    def appends(self, table: Table) -> DataFrame:
+        """A stream of each ``folder`` that a job has appended to the table in ``work_dir``."""
+        root = f"{self.work_dir}/{table.name}/"
+        notes = self.spark.readStream.schema("added ARRAY<STRING>").json(f"{root}_journal/*.json")
+        return notes.select(F.explode("added")).select(F.concat(F.lit(root), "col").alias("folder"))
+
     def create(self, table: Table) -> None:
         """Start a table empty, whatever ``data_dir`` holds, unless it was started before."""
         if not self.has_written(table):
             self.replace(table, conform(self.spark.range(0), table))
 
-    def replace(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
-        """Make ``rows`` the table's contents and return them as written."""
-        return self._write(table.name, conform(rows, table, keep_others=True), backup, append=False)
+    def replace(
+        self, table: Table, rows: DataFrame, backup: str = PREVIOUS, changed: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the table's contents and return them as written.
+
+        If no row meets the condition ``changed``, the write counts as one that changes nothing.
+        """
+        return self._write(table, conform(rows, table, keep_others=True), backup, None, changed)
 
     def append(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Add ``rows`` after the stored ones and return them as written."""
         if "seq" in table.types and "seq" not in rows.columns:
             rows = keyed.sequence_after(rows, self.read(table), table.key)
-        return self._write(table.name, conform(rows, table, keep_others=True), backup, append=True)
+        return self._write(table, conform(rows, table, keep_others=True), backup, [], "true")
 
     def insert_new(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Append those of ``rows``, one per key, whose key is not stored, and return them."""
         if self.folders(table.name):
-            rows = keyed.unseen(rows, self.read(table), table.key)
+            rows = keyed.unseen(rows, keyed.matching(self.read(table), rows, table.key), table.key)
         return self.append(table, rows, backup)
 
+    def update(
+        self, table: Table, changes: DataFrame, backup: str = PREVIOUS, on: Sequence[str] = ()
+    ) -> None:
+        """Put ``changes`` in place of the stored rows that they match ``on``, or else on the key.
+
+        Changes that match nothing are added. Only the folders that hold a match are rewritten.
+        ``changes`` is read more than once, so it should be a stored table.
+        """
+        on = list(on or table.key)
+        if changes.isEmpty():
+            self.back_up_once(table, backup)
+            return
+        touched = self._parts_holding(table, changes, on) if self.folders(table.name) else []
+        staying = lookup(self._read(table, touched), changes.select(on), on, "left_anti")
+        self._write(table, conform(changes, table).unionByName(staying), backup, touched)
+
     def quarantine(self, name: str, rejects: DataFrame, key: Sequence[str]) -> None:
         """Keep rejected input in ``quarantine/<name>``, once per ``key``."""
         table = Table(f"quarantine/{name}", dict(rejects.dtypes), tuple(key))
@@ -107,17 +143,22 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Store a result in place of the last one of that name, and return it as written."""
-        return self._write(name, rows, backup, append=False)
+        return self._write(Table(name, dict(rows.dtypes)), rows, backup, None)
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder, which then replaces the last one of that name."""
-        self._commit(name, write, PREVIOUS, append=False)
+        self._commit(name, write, PREVIOUS, None)
 
     def back_up(self, table: Table, label: str) -> None:
         """Keep the table's present contents under ``label``, in place of that label's last ones."""
         state = self._state(table.name)
         self._record(table.name, state, state["parts"], label)
 
+    def back_up_once(self, table: Table, label: str) -> None:
+        """As :meth:`back_up`, unless the label exists already."""
+        if label not in self.backups(table):
+            self.back_up(table, label)
+
     def restore(self, table: Table, label: str) -> None:
         """Bring back a backup. What it displaces becomes the backup ``previous``."""
         self._record(table.name, self._state(table.name), self._parts(table.name, label), PREVIOUS)
@@ -126,34 +167,85 @@ class Warehouse:
         """Give up a backup, so that folders which only it needs show up as unused."""
         state = self._state(table.name)
         del state["backups"][label]
-        self.journal(table.name).add(state)
+        self.journal(table.name).add({**state, "added": []})
 
     def unused_folders(self, name: str) -> list[str]:
         """The folders that neither a table nor its backups need. Ask while no job is running."""
         state = self._state(name)
         needed = {"_journal"}.union(state["parts"], *state["backups"].values())
         file_system, children = locate(self.spark, f"{self.work_dir}/{name}/*")
-        parts = {status.getPath().getName() for status in file_system.globStatus(children)}
+        written = (status.getPath().getName() for status in file_system.globStatus(children))
+        parts = {part for folder in written for part in self._parts_in(name, folder)}
         return [self._path(name, part) for part in sorted(parts - needed)]
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one folder."""
+        """Rewrite a table that many appends have scattered into one folder, or one per month."""
         self.replace(table, self.read(table).hint("rebalance"))
 
     def journal(self, name: str) -> Journal:
         """The notes kept about a table or a cycle."""
         return Journal(self.spark, f"{self.work_dir}/{name}/_journal")
 
-    def _write(self, name: str, rows: DataFrame, backup: str, append: bool) -> DataFrame:
-        folder = self._commit(name, rows.write.parquet, backup, append)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _commit(self, name: str, write: Callable[[str], None], backup: str, append: bool) -> str:
-        part = uuid.uuid4().hex
-        write(self._path(name, part))
+    def _read(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return conform(self.spark.range(0), table).limit(0)
+        folders = (self._path(table.name, part) for part in parts)
+        return self.spark.read.schema(table.ddl).parquet(*folders)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        backup: str,
+        replaced: Sequence[str] | None,
+        changed: str | None = None,
+    ) -> DataFrame:
+        writer = rows.write
+        if day := table.month_of:
+            month = F.expr(f"coalesce(100 * year({day}) + month({day}), 0)")
+            monthly = rows.withColumn("month", month).hint("rebalance", "month")
+            writer = monthly.write.partitionBy("month")
+        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+
+        def write(folder: str) -> bool:
+            writer.parquet(folder)
+            return changed is None or not reader.parquet(folder).where(changed).isEmpty()
+
+        return reader.parquet(self._commit(table.name, write, backup, replaced))
+
+    def _commit(
+        self,
+        name: str,
+        write: Callable[[str], bool | None],
+        backup: str,
+        replaced: Sequence[str] | None,
+    ) -> str:
+        """List a new folder in place of the ``replaced`` ones, or of all if that is None.
+
+        ``write`` fills the folder, and returns False if its contents change nothing.
+        """
+        folder = uuid.uuid4().hex
+        idle = write(self._path(name, folder)) is False
         state = self._state(name)
-        self._record(name, state, [*state["parts"], part] if append else [part], backup)
-        return self._path(name, part)
+        kept = [] if replaced is None else [part for part in state["parts"] if part not in replaced]
+        new = [] if idle and kept else self._parts_in(name, folder)
+        label = {backup: state["parts"]}
+        backups = label | state["backups"] if idle else state["backups"] | label
+        added = new if replaced == [] else []
+        self.journal(name).add({"parts": kept + new, "backups": backups, "added": added})
+        return self._path(name, folder)
+
+    def _parts_in(self, name: str, folder: str) -> list[str]:
+        """A written folder's month partitions, or else the folder itself."""
+        file_system, months = locate(self.spark, f"{self._path(name, folder)}/month=*")
+        names = [status.getPath().getName() for status in file_system.globStatus(months)]
+        return [f"{folder}/{month}" for month in names] or [folder]
+
+    def _parts_holding(self, table: Table, rows: DataFrame, on: Sequence[str]) -> list[str]:
+        in_work_dir = f"/{table.name}/([0-9a-f]{{32}}(/month=[^/]+)?)/[^/]+$"
+        part = F.regexp_extract("_metadata.file_path", in_work_dir, 1).alias("part")
+        found = keyed.matching(self.read(table).select(*on, part), rows, on)
+        return [row.part or _GIVEN for row in found.select("part").distinct().collect()]
 
     def _record(self, name: str, before: dict, parts: list[str], backup: str) -> None:
         backups = {**before["backups"], backup: before["parts"]}

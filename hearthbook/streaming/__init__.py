@@ -1,4 +1,4 @@
-"""Jobs that follow a table's folder and merge each new file into the stored tables.
+"""Jobs that follow a table and merge what lands in it, or is appended to it, into others.
 
 A bank may deliver a transaction months late or again at any time, so there is no watermark after
 which an id could be forgotten. Each batch's merge is safe to repeat: after a stop, Spark replays

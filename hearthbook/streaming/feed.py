@@ -42,8 +42,8 @@ def stream_ingest_txns(
         enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
         ingest.store_transactions(books, materialise(feed.transaction_items(enabled)))
 
-    responses = _responses(books, feed.TRANSACTIONS, files_per_batch)
-    follow(books, "feed_txns", responses, merge, poll_every)
+    pages = f"feed_kind = '{feed.TRANSACTIONS}'"
+    follow(books, "feed_txns", FEED_RESPONSES, merge, files_per_batch, poll_every, pages)
     added = books.read(FETCHED_TXNS).where("fetch_id IS NOT NULL")
     return added.select(
         "txn_id", "account_id", "txn_date", "txn_name", "txn_amount", "create_dt", "fetch_id"
@@ -62,10 +62,10 @@ def stream_balance_snapshots(
 
     def merge(responses: DataFrame) -> None:
         enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
-        ingest.store_balances(books, feed.account_entries(enabled))
+        ingest.store_balances(books, materialise(feed.account_entries(enabled)))
 
-    responses = _responses(books, feed.ACCOUNTS, files_per_batch)
-    follow(books, "feed_balances", responses, merge, poll_every)
+    accounts = f"feed_kind = '{feed.ACCOUNTS}'"
+    follow(books, "feed_balances", FEED_RESPONSES, merge, files_per_batch, poll_every, accounts)
     balances = ["bal_current", "bal_available", "bal_limit", "bal_currency_code"]
     return books.read(FETCHED_BALANCES).select(*FETCHED_BALANCES.key, *balances, "fetch_id")
 
@@ -83,8 +83,7 @@ def stream_source_health(
     def merge(responses: DataFrame) -> None:
         books.replace(SOURCE_HEALTH, updated_health(books.read(SOURCE_HEALTH), spread(responses)))
 
-    responses = books.read_stream(FEED_RESPONSES, files_per_batch)
-    follow(books, "source_health", responses, merge, poll_every)
+    follow(books, "source_health", FEED_RESPONSES, merge, files_per_batch, poll_every)
     return books.read(SOURCE_HEALTH).drop("fetch_id")
 
 
@@ -136,7 +135,3 @@ def updated_health(health: DataFrame, responses: DataFrame) -> DataFrame:
             F.expr("max(fetch_id) AS fetch_id"),
         )
     )
-
-
-def _responses(books: Warehouse, kind: str, files_per_batch: int | None) -> DataFrame:
-    return books.read_stream(FEED_RESPONSES, files_per_batch).where(F.col("feed_kind") == kind)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.plans.ledger.corrections import newest_edits
@@ -23,10 +25,9 @@ def stream_edits(
 ) -> DataFrame:
     """Keep the newest correction per id as pulls land, and return all corrections."""
     books = Warehouse(spark, data_dir, work_dir)
-    rows = books.read_stream(REVIEW_ROWS, files_per_batch)
-    follow(books, "edits", rows, lambda batch: store_edits(books, batch), poll_every)
+    follow(books, "edits", REVIEW_ROWS, partial(store_edits, books), files_per_batch, poll_every)
     edits = books.read(PULLED_EDITS)
-    return (edits if books.has_written(PULLED_EDITS) else newest_edits(edits)).drop("seq")
+    return (newest_edits(edits) if books.includes_given(PULLED_EDITS) else edits).drop("seq")
 
 
 def stream_statement_files(
@@ -42,6 +43,5 @@ def stream_statement_files(
     def merge(batch: DataFrame) -> None:
         store_records(books, materialise(statement_records(spread(batch))), run_date=None)
 
-    files = books.read_stream(DROP_FILES, files_per_batch)
-    follow(books, "statements", files, merge, poll_every)
+    follow(books, "statements", DROP_FILES, merge, files_per_batch, poll_every)
     return books.read(STATEMENT_TXNS).select(*LINE, "file_id")

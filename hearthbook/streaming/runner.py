@@ -1,40 +1,58 @@
-"""Run a stream through a function that merges one batch."""
+"""Run what arrives in a table through a function that merges one batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from hearthbook.session import own_scratch
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.tables import Table
 
 
 def follow(
     books: Warehouse,
     name: str,
-    stream: DataFrame,
+    table: Table,
     merge: Callable[[DataFrame], object],
+    files_per_batch: int | None = None,
     poll_every: str | None = None,
+    condition: str = "true",
 ) -> None:
-    """Pass each batch to ``merge``, starting where the stream of that name last stopped."""
+    """Pass the arriving rows that meet ``condition`` to ``merge``, one batch at a time.
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with own_scratch(books.spark):
-            merge(batch)
+    Rows arrive as files in the data folder, or as another job's append in the work folder. Each
+    way is a stream that starts where the one of that ``name`` last stopped.
+    """
+    one_at_a_time = Lock()
 
+    def on_rows(rows: DataFrame, _batch_id: int) -> None:
+        with one_at_a_time, own_scratch(books.spark):
+            merge(rows)
+
+    def on_appends(appends: DataFrame, batch_id: int) -> None:
+        if folders := [append.folder for append in appends.collect()]:
+            on_rows(books.spark.read.schema(table.ddl).parquet(*folders).where(condition), batch_id)
+
+    landed = books.read_stream(table, files_per_batch).where(condition)
+    writers = {name: landed.writeStream.foreachBatch(on_rows)}
+    if poll_every or books.has_written(table):
+        writers[f"{name}_appends"] = books.appends(table).writeStream.foreachBatch(on_appends)
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
-        .option("checkpointLocation", f"{books.work_dir}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    queries = []
     try:
-        query.awaitTermination()
+        for stream, writer in writers.items():
+            progress = f"{books.work_dir}/streams/{stream}"
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+            if not poll_every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def spread(batch: DataFrame) -> DataFrame:

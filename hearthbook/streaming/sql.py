@@ -1,7 +1,7 @@
 """What the streams hold once all their input has arrived, as DuckDB SQL."""
 
 from hearthbook.plans.categories.sql import PREDICTED_LEDGER
-from hearthbook.plans.ingest.sql import UNSEEN_ITEMS, UNSEEN_SNAPSHOTS
+from hearthbook.plans.ingest.sql import NEW_FEED_ACCOUNTS, UNSEEN_ITEMS, UNSEEN_SNAPSHOTS
 from hearthbook.plans.ledger.sql import NEW_LEDGER_ROWS
 from hearthbook.plans.statements.sql import STATEMENT_LINES
 from hearthbook.sources.sql import RESPONSES, first_per_id, reading
@@ -47,3 +47,12 @@ WHERE txn_date IS NOT NULL AND account_name_parent IS NOT NULL GROUP BY ALL
 STREAMED_LINES = f"""
 SELECT txn_id, account_name_parent, txn_date, txn_name, txn_amount, file_id FROM ({STATEMENT_LINES})
 """
+
+_GROWN = {"raw_txns": "grown_txns", "account_info": "grown_accounts"}
+
+CARRIED_ARRIVALS = f"""
+WITH grown_txns AS MATERIALIZED (FROM raw_txns UNION ALL BY NAME FROM ({UNSEEN_ITEMS})),
+     grown_accounts AS MATERIALIZED (FROM account_info UNION ALL BY NAME FROM ({NEW_FEED_ACCOUNTS}))
+SELECT added.*, net_amount AS day_net FROM {reading(CATEGORISED_ARRIVALS, **_GROWN)} added
+LEFT JOIN {reading(DAILY_NET, **_GROWN)} USING (account_name_parent, txn_date)
+"""

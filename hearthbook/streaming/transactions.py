@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import last_seq, union_all
+from hearthbook.operators.keyed import first_per_id, last_seq, matching, unseen
 from hearthbook.plans.categories.predict import with_predictions
-from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows, not_in_ledger
+from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows
 from hearthbook.session import materialise
 from hearthbook.sources.accounts import PARENT, with_parent
 from hearthbook.sources.warehouse import Warehouse
@@ -18,9 +20,18 @@ from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS, TOTAL, TRAINING_LA
 
 _BEFORE_STREAM = "before_stream"
 
-WAITING_TXNS = RAW_TXNS.only("seq", *FROM_TRANSACTION).named("waiting_txns")
+_ARRIVALS = RAW_TXNS.only("seq", *FROM_TRANSACTION)
+
+# The first row of each id, with a seq that rises from batch to batch.
+COUNTED_TXNS = RAW_TXNS.named("counted_txns").only(
+    "seq", "txn_id", "account_id", "txn_date", "txn_amount"
+)
 
-# A total's seq is that of the last arrival which it includes.
+# Transactions whose account is not known yet.
+WAITING_TXNS = _ARRIVALS.named("waiting_txns")
+UNCOUNTED_TXNS = COUNTED_TXNS.named("uncounted_txns")
+
+# A total's seq is that of the last counted row which it includes.
 DAILY_NET = Table(
     "daily_net",
     {
@@ -31,6 +42,7 @@ DAILY_NET = Table(
         "seq": "BIGINT",
     },
     key=(PARENT, "txn_date"),
+    month_of="txn_date",
 )
 
 
@@ -46,21 +58,9 @@ def stream_categorise_txns(
     A transaction whose account is unknown waits, and enters with a later batch once it is known.
     """
     books = Warehouse(spark, data_dir, work_dir)
-    if _BEFORE_STREAM not in books.backups(LEDGER):
-        books.back_up(LEDGER, _BEFORE_STREAM)
-
-    def merge(txns: DataFrame) -> None:
-        accounts = books.read(ACCOUNT_INFO)
-        candidates = txns.unionByName(books.read(WAITING_TXNS))
-        missing = materialise(not_in_ledger(candidates, books.read(LEDGER)))
-        guessed = with_predictions(as_ledger_rows(missing, accounts), books.read(TRAINING_LABELS))
-        books.append(LEDGER, guessed.drop("predicted"))
-        books.replace(WAITING_TXNS, lookup(missing, accounts, "account_id", "left_anti"))
-
-    txns = books.read_stream(RAW_TXNS, files_per_batch).select(*WAITING_TXNS.columns)
-    follow(books, "ledger", txns, merge, poll_every)
-    added = F.col("seq") > last_seq(books.read(LEDGER, _BEFORE_STREAM))
-    return books.read(LEDGER).where(added).drop("seq")
+    is_added = added_by_streams(books)
+    follow(books, "ledger", _ARRIVALS, partial(categorise, books), files_per_batch, poll_every)
+    return books.read(LEDGER).where(is_added).drop("seq")
 
 
 def stream_daily_net(
@@ -72,40 +72,64 @@ def stream_daily_net(
 ) -> DataFrame:
     """Keep each parent's count and net amount per day current, however late a row is.
 
-    Spark's state store remembers each id's first row, so a batch never looks at earlier ones.
+    A batch records the ids that it is the first to bring, and rewrites only the months in which a
+    total changes.
     """
     books = Warehouse(spark, data_dir, work_dir)
-    first_rows = (
-        books.read_stream(RAW_TXNS, files_per_batch)
-        .groupBy("txn_id")
-        .agg(F.expr("min((seq, account_id, txn_date, txn_amount)) AS first"))
-        .select("first.*")
-    )
+    follow(books, "totals", _ARRIVALS, partial(add_to_totals, books), files_per_batch, poll_every)
+    return books.read(DAILY_NET).drop("seq")
 
-    def merge(arrivals: DataFrame) -> None:
-        totals = caught_up(books.read(DAILY_NET), materialise(arrivals), books.read(ACCOUNT_INFO))
-        books.replace(DAILY_NET, totals)
 
-    follow(books, "daily_net", first_rows, merge, poll_every)
-    return books.read(DAILY_NET).drop("seq")
+def added_by_streams(books: Warehouse) -> Column:
+    """A condition for the ledger rows that come after the first call with this work folder."""
+    books.back_up_once(LEDGER, _BEFORE_STREAM)
+    return F.col("seq") > last_seq(books.read(LEDGER, _BEFORE_STREAM))
+
 
+def categorise(books: Warehouse, arrivals: DataFrame) -> None:
+    """Add to the ledger, with a guess, the arriving and waiting ids whose account is known."""
+    missing = _not_yet_in(books, LEDGER, arrivals, WAITING_TXNS)
+    rows = as_ledger_rows(missing, books.read(ACCOUNT_INFO))
+    books.append(LEDGER, with_predictions(rows, books.read(TRAINING_LABELS)).drop("predicted"))
+    books.replace(WAITING_TXNS, _by_account(books, missing, "left_anti"))
 
-def caught_up(totals: DataFrame, arrivals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add to the totals the arrivals that came after the last one that they include.
 
-    Arrivals at or below that mark are repeats of an id, or belong to a batch that is replayed.
+def add_to_totals(books: Warehouse, arrivals: DataFrame) -> None:
+    """Count the arriving and waiting ids whose account is known in the daily totals."""
+    missing = _not_yet_in(books, COUNTED_TXNS, arrivals, UNCOUNTED_TXNS)
+    books.append(COUNTED_TXNS, _by_account(books, missing, "left_semi").drop("seq"))
+    books.replace(UNCOUNTED_TXNS, _by_account(books, missing, "left_anti"))
+    tables = (books.read(table) for table in (DAILY_NET, COUNTED_TXNS, ACCOUNT_INFO))
+    books.update(DAILY_NET, materialise(changed_totals(*tables)))
+
+
+def changed_totals(totals: DataFrame, counted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The totals that gain from the ``counted`` rows beyond the last one that any total includes.
+
+    So a batch that is replayed adds exactly what its first attempt did not.
     """
-    mark = totals.agg(F.max("seq")).first()[0]
-    uncounted = arrivals if mark is None else arrivals.where(F.col("seq") > mark)
-    added = with_parent(uncounted.where("txn_date IS NOT NULL"), accounts).selectExpr(
+    mark = totals.agg(F.max("seq")).first()[0] or 0
+    recent = counted.where(f"seq > {mark} AND txn_date IS NOT NULL")
+    added = with_parent(recent, accounts).selectExpr(
         *DAILY_NET.key, "1L AS txn_count", "txn_amount AS net_amount", "seq"
     )
-    return (
-        union_all([totals, added])
-        .groupBy(*DAILY_NET.key)
-        .agg(
-            F.expr("sum(txn_count) AS txn_count"),
-            total("net_amount").alias("net_amount"),
-            F.expr("max(seq) AS seq"),
-        )
+    gains = materialise(_added_up(added))
+    return _added_up(matching(totals, gains, DAILY_NET.key).unionByName(gains))
+
+
+def _not_yet_in(books: Warehouse, table: Table, arrivals: DataFrame, waiting: Table) -> DataFrame:
+    """The first row of each arriving or waiting id that ``table`` lacks."""
+    first = materialise(first_per_id(arrivals.select(waiting.columns).union(books.read(waiting))))
+    return materialise(unseen(first, matching(books.read(table), first, table.key), table.key))
+
+
+def _by_account(books: Warehouse, txns: DataFrame, how: str) -> DataFrame:
+    return lookup(txns, books.read(ACCOUNT_INFO), "account_id", how)
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*DAILY_NET.key).agg(
+        F.expr("sum(txn_count) AS txn_count"),
+        total("net_amount").alias("net_amount"),
+        F.expr("max(seq) AS seq"),
     )

@@ -15,11 +15,15 @@ TOTAL = "DECIMAL(28,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, column types and the never-null columns on which rows are merged."""
+    """A table's name, column types and the never-null columns on which rows are merged.
+
+    A table whose rows get changed is partitioned by the month of the date column ``month_of``.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    month_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -164,6 +168,7 @@ LEDGER = Table(
         "txn_cat_flag": "BOOLEAN",
     },
     key=("txn_id",),
+    month_of="txn_date",
 )
 
 SHEET_EDITS = Table(
@@ -179,6 +184,7 @@ SHEET_EDITS = Table(
         "txn_cat_flag": "BOOLEAN",
     },
     key=("txn_id",),
+    month_of="txn_date",
 )
 
 TRAINING_LABELS = Table(
@@ -224,6 +230,7 @@ STATEMENT_TXNS = Table(
         "added_in": "INT",
     },
     key=("txn_id",),
+    month_of="txn_date",
 )
 
 INCOME = Table(

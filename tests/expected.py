@@ -16,6 +16,7 @@ from hearthbook.streaming import sql as streaming_sql
 EXPECTED = {
     jobs.refresh_ledger: cycles_sql.REFRESHED_LEDGER,
     jobs.first_load: cycles_sql.FIRST_LEDGER,
+    jobs.scheduled_refresh: cycles_sql.WEEKLY_LEDGER,
     jobs.refresh_statements: cycles_sql.REFRESHED_STATEMENTS,
     jobs.sync_sources: ingest_sql.SYNC_REPORT,
     jobs.ingest_feed_txns: ingest_sql.NEW_FEED_TXNS,
@@ -28,6 +29,7 @@ EXPECTED = {
     jobs.ledger_snapshots: ledger_sql.SNAPSHOT_SUMMARIES,
     jobs.import_edits: review_sql.MERGED_EDITS,
     jobs.export_review: review_sql.REVIEW_TABS,
+    jobs.export_journal: ledger_sql.JOURNAL_POSTINGS,
     jobs.review_backlog: review_sql.REVIEW_BACKLOG,
     jobs.review_grid_problems: review_sql.GRID_PROBLEMS,
     jobs.edit_history: review_sql.CELL_CHANGES,
@@ -66,6 +68,7 @@ EXPECTED = {
     jobs.clean_raw_duplicates: cleanup_sql.CLEANED_RAW,
     jobs.clean_ledger_duplicates: cleanup_sql.CLEANED_LEDGER,
     jobs.clean_edit_duplicates: cleanup_sql.CLEANED_EDITS,
+    jobs.adopt_cleaned_tables: cleanup_sql.CLEANUP_OUTCOMES,
     jobs.duplicate_histogram: cleanup_sql.DUPLICATE_HISTOGRAM,
     jobs.purge_accounts_like: cleanup_sql.WITHOUT_MANUAL_ACCOUNTS,
     jobs.near_duplicate_pairs: cleanup_sql.LOOKALIKE_PAIRS,
@@ -103,4 +106,5 @@ EXPECTED = {
     jobs.stream_statement_files: streaming_sql.STREAMED_LINES,
     jobs.stream_categorise_txns: streaming_sql.CATEGORISED_ARRIVALS,
     jobs.stream_daily_net: streaming_sql.DAILY_NET,
+    jobs.stream_feed_to_ledger: streaming_sql.CARRIED_ARRIVALS,
 }

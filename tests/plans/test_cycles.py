@@ -8,7 +8,14 @@ from hearthbook import cli, jobs
 from hearthbook.plans.cycles import sql
 from hearthbook.plans.ingest.sql import SYNC_REPORT
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import BALANCE_HISTORY, LEDGER, REVIEW_ROWS, STORED_TABLES, TRAINING_LABELS
+from hearthbook.tables import (
+    BALANCE_HISTORY,
+    LEDGER,
+    REVIEW_ROWS,
+    STATEMENT_TXNS,
+    STORED_TABLES,
+    TRAINING_LABELS,
+)
 from tests.odd_rows import OddRows
 from tests.stops import run_through_stops
 from tests.support import assert_matches_sql, bag, item, response, values
@@ -32,6 +39,12 @@ def test_the_statement_cycle_ends_the_same_after_a_stop_at_every_write(spark, da
     lines, stops = run_through_stops(lambda: jobs.refresh_statements(spark, data_dir, work_dir))
     assert stops >= 3
     assert_matches_sql(lines, sql.REFRESHED_STATEMENTS, data_dir)
+    books = Warehouse(spark, data_dir, work_dir)
+    assert books.read(STATEMENT_TXNS, "2024-06-10_import").isEmpty()
+    sent_out = books.read(STATEMENT_TXNS, "2024-06-30_categories")
+    assert set(values(sent_out, "added_in", "txn_cond_fmt")) == {(1, "New")}
+    categorised = books.read(STATEMENT_TXNS).where("added_in = 1")
+    assert bag(books.read(STATEMENT_TXNS, "2024-06-30_import")) == bag(categorised)
 
 
 def test_from_plain_files_through_a_review_and_back(spark, tmp_path, work_dir):
@@ -96,3 +109,9 @@ def test_the_command_line_passes_typed_options_to_a_job(spark, data, tmp_path, m
     options = cli.build_parser().parse_args(arguments)
     assert options.job is jobs.refresh_ledger
     assert (options.end, options.balances) == (date(2024, 3, 31), False)
+
+
+def test_the_command_line_follows_the_calendar():
+    options = cli.build_parser().parse_args("run_statement_cycle --data-dir in".split())
+    assert abs((options.as_of - date.today()).days) <= 1
+    assert options.start == date(options.as_of.year - 2, 12, 20)

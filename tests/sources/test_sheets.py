@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.sources.sheets import Sheet
+from hearthbook.sources.sheets import Sheet, tab_folder, tab_name, with_full_tab_names
 from hearthbook.sources.warehouse import Warehouse
 from tests.support import read_tabs
 
@@ -25,6 +25,12 @@ def test_tabs_of_any_name_hold_their_rows_in_order_and_unchanged(spark, books):
     }
 
 
+def test_a_shortened_folder_gets_its_name_back(spark):
+    names = spark.createDataFrame([("茶*" * 200,), ("a/b",)], "name STRING")
+    folders = names.select("name", tab_name(tab_folder("name")).alias("tab_name"))
+    assert all(row.name == row.tab_name for row in with_full_tab_names(folders, names).collect())
+
+
 def test_long_names_stay_apart_and_a_second_run_replaces_every_tab(spark, books):
     rows = spark.range(2).selectExpr("id", "'x' AS text", "true AS done")
     SHEET.publish(books, rows.withColumn("name", F.expr("repeat('茶*', 200) || id")))
