@@ -18,6 +18,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hearthbook.llm.arrays import pack_bytes, unpack_bytes
@@ -50,6 +51,11 @@ class Memo(dict):
             self[key] = value
         return value
 
+    def each(self, keys: pa.Array) -> pa.Array:
+        """The bytes that belong to each of ``keys``."""
+        listed = keys.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(list(map(self.__getitem__, listed)), pa.large_binary())
+
 
 class Segments:
     """A batch of texts, cut at places where ``SPLIT_PATTERN`` is sure to cut.
@@ -73,14 +79,13 @@ class Segments:
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
         encoded = pack_bytes(data, bounds).dictionary_encode()
-        self.distinct: list[bytes] = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.distinct: pa.Array = encoded.dictionary
         self.codes: pa.Array = encoded.indices
         self.offsets = np.searchsorted(bounds, text_offsets)
 
     def replaced(self, memo: Memo) -> pa.Array:
         """The texts with each segment replaced by the bytes that ``memo`` has for it."""
-        values = pa.array(list(map(memo.__getitem__, self.distinct)), pa.large_binary())
-        data, offsets = unpack_bytes(values.take(self.codes))
+        data, offsets = unpack_bytes(memo.each(self.distinct).take(self.codes))
         return pack_bytes(data, offsets[self.offsets])
 
 
@@ -118,21 +123,26 @@ class ByteLevelTokenizer:
         """The number of tokens that one of ``pre_tokens`` becomes."""
         return len(self._library.model.tokenize(pre_token)) if pre_token else 1
 
-    @cached_property
-    def pre_tokens(self) -> Memo:
+    def pre_tokens(self, segments: pa.Array) -> pa.Array:
         """Each segment's pre-tokens, joined by spaces; a special token is an empty one.
 
-        They are spelled in the tokenizer's own alphabet, which has no space.
+        They are spelled in the tokenizer's own alphabet, which has no space. Plain words, which are
+        most segments, are respelled in bulk and never become Python objects.
         """
+        others = pc.invert(pc.match_substring_regex(segments, r"\A ?[A-Za-z]+\z"))
+        words = pc.replace_substring(segments, " ", "Ġ").cast(pa.large_binary())
+        split = self._split_segments.each(segments.filter(others))
+        return pc.replace_with_mask(words, others, split).cast(pa.string())
+
+    @cached_property
+    def _split_segments(self) -> Memo:
         split = self._library.pre_tokenizer.pre_tokenize_str
 
-        def pre_tokens(segment: bytes) -> str:
-            if plain := _plain_word(segment):
-                return plain
+        def pre_tokens(segment: bytes) -> bytes:
             found = []
             for part in self._special.split(segment) if self._special else [segment]:
                 found += ["", *(token for token, _ in split(part.decode(errors="replace")))]
-            return " ".join(found[1:])
+            return " ".join(found[1:]).encode()
 
         return Memo(pre_tokens)
 

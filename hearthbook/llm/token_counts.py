@@ -69,8 +69,7 @@ def _pre_tokens(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pre-tokens, which of them each occurrence is, and the occurrences per text."""
     segments = tokenizer.segments(texts)
-    joined = pa.array(list(map(tokenizer.pre_tokens.__getitem__, segments.distinct)), pa.string())
-    split = pc.split_pattern(joined, " ")
+    split = pc.split_pattern(tokenizer.pre_tokens(segments.distinct), " ")
     encoded = split.flatten().dictionary_encode()
     in_order = pa.ListArray.from_arrays(split.offsets, encoded.indices).take(segments.codes)
     per_text = np.diff(in_order.offsets.to_numpy()[segments.offsets])
