@@ -20,7 +20,6 @@ from hearthbook.llm import arrays
 from hearthbook.llm.batches import count_keys, with_computed
 from hearthbook.llm.frames import most_frequent
 from hearthbook.llm.pretokens import ByteLevelTokenizer
-from hearthbook.operators.joins import lookup
 from hearthbook.session import materialise, tidy
 
 # Longer pre-tokens are never broadcast, so that the broadcast is bounded in bytes too.
@@ -52,8 +51,10 @@ def count_tokens(
         "n_bytes LONG, common LONG, others ARRAY<STRUCT<pre_token: STRING, frequency: LONG>>",
     )
     partly = materialise(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    # Both sides are stored tables and the sum has another key, so Spark can split a hot pre-token.
     others = (
-        lookup(partly.selectExpr("row", "inline(others)"), vocabulary, "pre_token")
+        partly.selectExpr("row", "inline(others)")
+        .join(vocabulary, "pre_token")
         .groupBy("row")
         .agg(F.expr("sum(frequency * n) AS rare"))
     )
