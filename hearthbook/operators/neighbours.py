@@ -5,8 +5,10 @@ nodes outline the texts below them. The search is a branch and bound over that t
 
 1. A query descends to the leaf where its own text would be sorted. Its k-th nearest example there
    gives a radius beyond which nothing can matter.
-2. It descends again, now into each node whose outline lies within that radius, and takes the
-   nearest examples of the leaves that it reaches.
+2. If it has enough rare pieces for that radius, an equi-join on them finds every example in reach,
+   wherever it is sorted.
+3. Otherwise it descends again, now into each node whose outline lies within the radius, and takes
+   the nearest examples of the leaves that it reaches.
 
 Every level is one shuffle on the node id. A popular node is split over as many tasks as its
 queries need, and a task returns at most k rows per query. Nodes are skipped by lower bounds only,
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators import edit_distance, tiles
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import top_per_key
+from hearthbook.operators.keyed import top_per_key, union_all
 from hearthbook.operators.ordered import number_rows
+from hearthbook.operators.pieces import with_rare_pieces, within_radius
 from hearthbook.session import concurrently, materialise, task_count
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -52,12 +55,14 @@ _FOUND_SCHEMA = (
 class IndexShape:
     """The sizes that bound one task. They change the work of an exact search, never its answer.
 
-    Sizes count distinct texts.
+    Sizes count distinct texts. A query that would meet more than ``join_candidates`` in the join on
+    rare pieces searches the tree instead.
     """
 
     leaf_size: int = 4096
     fan_out: int = 128
     queries_per_task: int = 2048
+    join_candidates: int = 4096
 
 
 def nearest_examples(
@@ -106,9 +111,12 @@ def nearest_examples(
         found = materialise(found)
         radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(any_tie)}, radius)"
         again = found.selectExpr(*_QUERY, f"{radius} AS radius", "node AS home", "0L AS node")
-        in_reach = descend(again.where("radius >= 0"), tiles.to_children_in_reach)
-        elsewhere = in_reach.where("node != home")
-        found = _nearest_of(found.unionByName(search(elsewhere, first_visit=False)), k)
+        again = with_rare_pieces(again.where("radius >= 0"), leaves, shape.join_candidates)
+        again = materialise(again)
+        joined = _joined_on_pieces(again.where("pieces IS NOT NULL"), leaves)
+        unsettled = again.where("pieces IS NULL").drop("pieces")
+        elsewhere = descend(unsettled, tiles.to_children_in_reach).where("node != home")
+        found = _nearest_of(union_all([found, joined, search(elsewhere, first_visit=False)]), k)
     return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
 
 
@@ -153,8 +161,19 @@ def _build_index(entries: DataFrame, shape: IndexShape) -> tuple[DataFrame, list
     return leaves, levels
 
 
+def _joined_on_pieces(queries: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The ``neighbours`` that each query has within its radius and outside its home leaf."""
+    entries = leaves.selectExpr("scope", "text AS match", "origin AS source", "node", "copies")
+    neighbours = "transform(copies, copy -> struct(distance, copy.seq, copy.text, copy.label))"
+    return (
+        lookup(within_radius(queries.drop("node"), leaves), entries, ["scope", "match"])
+        .where("node != home AND (origin = source) IS NOT TRUE")
+        .selectExpr(*_QUERY, f"{neighbours} AS neighbours")
+    )
+
+
 def _nearest_of(found: DataFrame, k: int) -> DataFrame:
-    """Each query's k nearest among what all the leaves that it visited had."""
+    """Each query's k nearest among all that was found for it."""
     candidates = found.select(*_QUERY, F.explode("neighbours").alias("neighbour"))
     return (
         top_per_key(candidates, _QUERY, ["neighbour.distance", "neighbour.seq"], k)

@@ -1,0 +1,71 @@
+"""Find all texts within a known number of edits by an equi-join on rare pieces.
+
+An edit spoils at most one of a query's disjoint pieces. So a text within r edits has one of any
+r + 1 of them intact, close to the same place (Qin et al., SIGMOD 2011). A query takes its rarest
+pieces, and their counts tell before the join how many candidates it will meet. Common pieces, such
+as the name of a large chain, therefore never produce a pair.
+
+Queries have a ``scope``, a ``text`` and a ``radius``; the texts searched have the first two.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthbook.operators.joins import lookup
+from hearthbook.operators.keyed import first_per_key, union_all
+
+# Wide pieces are rarer, but only narrow ones are numerous enough for a large radius.
+_WIDTHS = [3, 6]
+
+
+def with_rare_pieces(queries: DataFrame, texts: DataFrame, most_candidates: int) -> DataFrame:
+    """Add to each distinct query the ``pieces`` that find its matches with the fewest candidates.
+
+    They are null, and the query needs another search, if it is too short for its radius or would
+    meet more than ``most_candidates``.
+    """
+    holders = _cut(texts, step="1").groupBy("piece").agg(F.count("*").alias("holders"))
+    disjoint = _cut(queries, step="width").where("length(text) DIV width > radius")
+    choices = (
+        lookup(disjoint, holders, "piece", "left")
+        .fillna(0, "holders")
+        .groupBy(*queries.columns, "width")
+        .agg(F.expr("sort_array(collect_list((holders, start, piece))) AS pieces"))
+        .withColumn("pieces", F.expr("slice(pieces, 1, radius + 1)"))
+        .withColumn("candidates", F.expr("aggregate(pieces.holders, 0L, (a, b) -> a + b)"))
+        .where(f"candidates <= {most_candidates}")
+    )
+    cheapest = [F.asc_nulls_last("candidates"), "width"]
+    chosen = first_per_key(union_all([choices, queries]), queries.columns, cheapest)
+    return chosen.select(*queries.columns, "pieces")
+
+
+def within_radius(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each query that has ``pieces``, with every text in reach as ``match``, and its ``distance``.
+
+    Candidates are measured where the join meets them, so only matches are shuffled further.
+    """
+    own = queries.drop("pieces").columns
+    probes = queries.selectExpr(*own, "inline(pieces)").where("holders > 0")
+    places = _cut(texts, step="1").selectExpr("piece", "text AS match", "start AS match_start")
+    shift = F.col("start") - F.col("match_start")
+    least_edits = F.abs(shift) + F.abs(F.length("text") - F.length("match") - shift)
+    distance = F.when(least_edits <= F.col("radius"), F.expr("levenshtein(text, match, radius)"))
+    return (
+        lookup(places, probes, "piece")
+        .select(*own, "match", distance.alias("distance"))
+        .where("distance >= 0")
+        .distinct()
+    )
+
+
+def _cut(rows: DataFrame, step: str) -> DataFrame:
+    """A row for each ``width`` and each ``start``, ``step`` apart, with the hash of that piece."""
+    return (
+        rows.withColumn("width", F.explode(F.lit(_WIDTHS)))
+        .where("length(text) >= width")
+        .withColumn("start", F.expr(f"explode(sequence(1, length(text) - width + 1, {step}))"))
+        .withColumn("piece", F.expr("xxhash64(scope, substr(text, start, width))"))
+    )

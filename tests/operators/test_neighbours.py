@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -7,7 +8,10 @@ from tests.brute_force import descriptions, edit_distance
 
 ONE_LEAF = IndexShape()
 DEEP_TREE = IndexShape(leaf_size=8, fan_out=6, queries_per_task=16)
-SHAPES = pytest.mark.parametrize("shape", [ONE_LEAF, DEEP_TREE], ids=["one leaf", "deep tree"])
+TREE_ALONE = replace(DEEP_TREE, join_candidates=-1)
+SHAPES = pytest.mark.parametrize(
+    "shape", [ONE_LEAF, DEEP_TREE, TREE_ALONE], ids=["one leaf", "deep tree", "tree alone"]
+)
 
 QUERY = "text STRING, scope STRING, origin STRING"
 EXAMPLE = f"{QUERY}, seq BIGINT, label STRING"

@@ -1,0 +1,49 @@
+import random
+
+from hearthbook.operators.pieces import with_rare_pieces, within_radius
+from tests.brute_force import edit_distance
+
+LETTERS = "ABC é\U0001f600"
+
+
+def planned(spark, queries, texts, most_candidates):
+    asked = spark.createDataFrame(queries, "scope STRING, text STRING, radius INT")
+    known = spark.createDataFrame(texts, "scope STRING, text STRING")
+    return with_rare_pieces(asked, known, most_candidates), known
+
+
+def edited(rng, text, edits):
+    for _ in range(edits):
+        at = rng.randrange(len(text) + 1)
+        text = text[:at] + rng.choice(["", *LETTERS]) + text[at + rng.randrange(2) :]
+    return text
+
+
+def test_finds_every_text_in_reach_wherever_the_edits_fall(spark):
+    rng = random.Random(5)
+    stems = ["".join(rng.choices(LETTERS, k=size)) for size in range(0, 40, 2)]
+    texts = [(rng.choice("xy"), edited(rng, stem, rng.randrange(4))) for stem in stems * 8]
+    queries = {(rng.choice("xy"), edited(rng, stem, 1), rng.randrange(6)) for stem in stems * 5}
+    plan, known = planned(spark, sorted(queries), texts, 10**6)
+
+    long_enough = {query for query in queries if len(query[1]) // 3 > query[2]}
+    assert {tuple(row[:3]): row.pieces is not None for row in plan.collect()} == {
+        query: query in long_enough for query in queries
+    }
+    expected = {
+        (scope, text, radius, other, distance)
+        for scope, text, radius in long_enough
+        for other_scope, other in texts
+        if scope == other_scope and (distance := edit_distance(text, other)) <= radius
+    }
+    assert len(expected) > 100
+    assert sorted(map(tuple, within_radius(plan, known).collect())) == sorted(expected)
+
+
+def test_avoids_a_common_name_and_hands_back_a_query_that_cannot(spark):
+    texts = [("", f"MARKET{number:06}") for number in range(500)] + [("", "MARKETQUAYSIDE")]
+    queries = [("", "MARKETQUAYSIDX", 1), ("", "MARKETQUAYSIDX", 3)]
+    plan, known = planned(spark, queries, texts, 10)
+    assert {row.radius: row.pieces is None for row in plan.collect()} == {1: False, 3: True}
+    found = within_radius(plan, known).select("radius", "match", "distance")
+    assert [tuple(row) for row in found.collect()] == [(1, "MARKETQUAYSIDE", 1)]
