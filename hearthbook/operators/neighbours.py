@@ -39,6 +39,9 @@ cloudpickle.register_pickle_by_value(tiles)
 
 _Task = Callable[[pa.Table, pa.Table], pa.Table]
 
+# Roughly the candidates that the join measures in the time that a visit to a leaf takes.
+_CANDIDATES_PER_LEAF = 64
+
 _QUERY = ["scope", "text", "origin"]
 _VISIT_SCHEMA = "scope STRING, text STRING, origin STRING, radius INT, home BIGINT, node BIGINT"
 _CHILD_SCHEMA = (
@@ -55,8 +58,8 @@ _FOUND_SCHEMA = (
 class IndexShape:
     """The sizes that bound one task. They change the work of an exact search, never its answer.
 
-    Sizes count distinct texts. A query that would meet more than ``join_candidates`` in the join on
-    rare pieces searches the tree instead.
+    Sizes count distinct texts. A query searches the tree if the join on rare pieces would cost more,
+    or would give it more than ``join_candidates``.
     """
 
     leaf_size: int = 4096
@@ -91,7 +94,8 @@ def nearest_examples(
         lambda: materialise(_with_optional_columns(queries).select(*_QUERY).distinct()),
         lambda: materialise(_entries(examples, k)),
     )
-    leaves, levels = _build_index(entries, shape)
+    largest = entries.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
+    leaves, levels = _build_index(entries, largest, shape)
 
     def descend(visits: DataFrame, route: _Task) -> DataFrame:
         for children in levels:
@@ -111,8 +115,8 @@ def nearest_examples(
         found = materialise(found)
         radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(any_tie)}, radius)"
         again = found.selectExpr(*_QUERY, f"{radius} AS radius", "node AS home", "0L AS node")
-        again = with_rare_pieces(again.where("radius >= 0"), leaves, shape.join_candidates)
-        again = materialise(again)
+        affordable = min(shape.join_candidates, largest // shape.leaf_size * _CANDIDATES_PER_LEAF)
+        again = materialise(with_rare_pieces(again.where("radius >= 0"), leaves, affordable))
         joined = _joined_on_pieces(again.where("pieces IS NOT NULL"), leaves)
         unsettled = again.where("pieces IS NULL").drop("pieces")
         elsewhere = descend(unsettled, tiles.to_children_in_reach).where("node != home")
@@ -138,9 +142,13 @@ def _entries(examples: DataFrame, k: int) -> DataFrame:
     return entries.select(*_QUERY, "copies")
 
 
-def _build_index(entries: DataFrame, shape: IndexShape) -> tuple[DataFrame, list[DataFrame]]:
-    """The entries with their leaf as ``node``, and each upper level's children, root first."""
-    largest = entries.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
+def _build_index(
+    entries: DataFrame, largest: int, shape: IndexShape
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The entries with their leaf as ``node``, and each upper level's children, root first.
+
+    ``largest`` is the number of entries in the largest scope.
+    """
     if largest <= shape.leaf_size:
         return entries.selectExpr("*", "0L AS node"), []
 
