@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -9,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,8 @@ from hearthbook.session import ship_library
 CHUNK_BYTES = 1 << 21
 CHUNK_ROWS = 1 << 12
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A task adds up its partial counts whenever this many rows wait, and hands on half as many.
 _PENDING_ROWS = 1 << 20
 
@@ -35,7 +39,7 @@ def with_computed(
 
     Only ``inputs`` travel to Python. Columns that have the name of a new one are replaced.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -49,7 +53,7 @@ def with_computed(
 
 def flat_map(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """The rows, any number of them, that ``step`` makes of the columns of ``rows``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: _results((batch.columns for batch in batches), step, arrow_schema), schema
@@ -61,7 +65,7 @@ def count_keys(rows: DataFrame, step: Step, keys: str) -> DataFrame:
 
     Each task adds up its own counts first, so a key is shuffled about once per task.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = f"{keys}, count LONG"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     names = arrow_schema.names[:-1]
@@ -85,6 +89,17 @@ def count_keys(rows: DataFrame, step: Step, keys: str) -> DataFrame:
     return rows.mapInArrow(count, schema).groupBy(names).agg(F.sum("count").alias("count"))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has a limit of its own.
+
+    A batch of whole texts is otherwise tens of megabytes, which the JVM holds outside its heap and
+    the worker holds again. The limit stays set, because frames are computed later.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
 def _results(
     batches: Iterable[Sequence[pa.Array]], step: Step, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -92,6 +107,14 @@ def _results(
         for start, stop in _chunks(columns[0]):
             values = step(*(column[start:stop] for column in columns))
             yield pa.record_batch(list(map(_as_arrow, values, schema.types)), schema=schema)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker outlives its task and may long idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, int]]:
