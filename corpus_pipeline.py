@@ -19,7 +19,7 @@ from hearthbook.llm.packing import cut_into_pieces, pack_pieces
 from hearthbook.llm.pretokens import tokenizer_file
 from hearthbook.llm.queries import SEQUENCE_LENGTH, TOKENIZER, quality_model
 from hearthbook.llm.substrings import remove_repeated_spans
-from hearthbook.session import materialise, spread, tidy
+from hearthbook.session import materialise, prepare_session, spread, tidy
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,6 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    prepare_session(docs.sparkSession)
     return spread(docs.select(DOCUMENT_COLUMNS))
 
 

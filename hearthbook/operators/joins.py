@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.session import materialise_counted, task_count
+
+# A lane holds this fraction of an even share, so that chance may deal a task several of them.
+_LANES_PER_TASK = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,6 +36,58 @@ def lookup(
     )
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """As :func:`lookup`, but hot keys are found by counting rows and split before the shuffle.
+
+    Spark's own splitting needs adaptive execution and goes by compressed bytes, in which the rows
+    of one key weigh little. Here a hot key, null included, is dealt over lanes in proportion to its
+    rows, and the table's rows of that key are copied to each lane. A row's lane follows from the
+    columns ``spread_by``, or else from its input partition, so a retried task deals it the same.
+
+    ``rows`` is read once more for the count, unless the table is small enough to be broadcast.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the table's copies")
+    keys = [on] if isinstance(on, str) else list(on)
+    if _gets_broadcast(table):
+        return lookup(rows, table, keys, how)
+    all_lanes = _LANES_PER_TASK * task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*keys)
+    heavy = heavy_hitters(rows.select(key_hash.alias("_hot")), ["_hot"], all_lanes)
+    hot, found = materialise_counted(
+        heavy.where("row_count > 1").selectExpr("_hot", f"ceil(share * {all_lanes}) AS _lanes")
+    )
+    if not found:
+        return lookup(rows, table, keys, how)
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        # Fewer than ``all_lanes`` keys can be hot, whatever the size of the data.
+        marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
+        return marked.fillna(1, "_lanes").withColumn("_lane", F.expr(lane)).drop("_hot", "_lanes")
+
+    source = ", ".join(spread_by) or "spark_partition_id()"
+    dealt = in_lanes(rows, f"pmod(xxhash64({source}), _lanes)")
+    copied = in_lanes(table, "explode(sequence(0L, _lanes - 1))")
+    return lookup(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def heavy_hitters(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
+    """The ``row_count`` and ``share`` of each key that has more than one in ``one_in`` rows."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    all_rows = counts.agg(F.sum("row_count")).scalar()
+    return (
+        counts.withColumn("all_rows", all_rows)
+        .where(f"row_count > all_rows DIV {one_in}")
+        .selectExpr(*keys, "row_count", "row_count / all_rows AS share")
+    )
+
+
 def join_nearby_days(
     left: DataFrame, right: DataFrame, on: Sequence[str], dates: tuple[str, str], max_days: int
 ) -> DataFrame:
@@ -55,3 +112,9 @@ def join_nearby_days(
         .where(f"abs(day_shift) <= {max_days}")
         .drop("_span")
     )
+
+
+def _gets_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark estimates for the table is within the session's limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,18 +6,29 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import Any, TypeVar
 from urllib.parse import unquote
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# What the returned frames rely on when they are computed, so these outlast a job.
+NEEDED_SETTINGS = {
+    # A batch of whole texts is otherwise tens of megabytes, held by the JVM and again by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # Of a key that JSON text repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 # Results never depend on these; they keep large runs balanced and fast.
 RECOMMENDED_SETTINGS = {
@@ -28,7 +39,7 @@ RECOMMENDED_SETTINGS = {
     # The JVM never compiles a method beyond this size, and wide rows can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
-    # A table has a folder per month, and listing a few hundred of them is not worth a job.
+    # A table has a folder per write, and listing a few hundred of them is not worth a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
@@ -37,6 +48,8 @@ RECOMMENDED_SETTINGS = {
 _SCRATCH = "hearthbook.scratch"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TIDY_JOBS: Counter[SparkSession] = Counter()
+_TIDY_LOCK = Lock()
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -52,7 +65,18 @@ def build_session(
     builder = SparkSession.builder.appName("hearthbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**NEEDED_SETTINGS, **RECOMMENDED_SETTINGS, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those of ``NEEDED_SETTINGS`` that it leaves open.
+
+    Jobs do this as they begin. Operators never do, so call it before using one on its own.
+    """
+    for name, value in NEEDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,6 +114,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """As :func:`materialise`, with the number of rows that meet ``condition``, at no extra job."""
+    counted, figures = observed(rows, matches=f"count_if({condition})")
+    return materialise(counted), figures.get["matches"]
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and the place where their first action leaves the named ``aggregates``."""
+    figures = Observation()
+    named = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return rows.observe(figures, *named), figures
+
+
 @contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[list[DataFrame]]:
     """Make a new folder for the block's scratch tables, and remove them when the block ends.
@@ -125,15 +162,9 @@ def tidy(job: Job) -> Job:
     @wraps(job)
     def run(first: SparkSession | DataFrame, *args: Any, **options: Any) -> DataFrame:
         spark = first if isinstance(first, SparkSession) else first.sparkSession
-        before = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            with own_scratch(spark) as results:
-                results.append(job(first, *args, **options))
-            return results[0]
-        finally:
-            if before != "true":
-                spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _dropping_shuffle_files(spark), own_scratch(spark) as results:
+            results.append(job(first, *args, **options))
+        return results[0]
 
     return run
 
@@ -182,6 +213,28 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for the first of the jobs that overlap, and off after the last.
+
+    A session that has a value of its own keeps it.
+    """
+    with _TIDY_LOCK:
+        is_ours = spark in _TIDY_JOBS or spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
+        if is_ours:
+            _TIDY_JOBS[spark] += 1
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _TIDY_LOCK:
+                _TIDY_JOBS[spark] -= 1
+                if not _TIDY_JOBS[spark]:
+                    del _TIDY_JOBS[spark]
+                    spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
     parent = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
     return f"{parent}/scratch-{uuid.uuid4().hex}"
