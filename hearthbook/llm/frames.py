@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.bloom import sparse_join
-from hearthbook.session import spread
+from hearthbook.session import prepare_session, spread
 
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -19,7 +19,8 @@ DOCUMENT = ["doc_id", "text_key"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``data_dir``, in enough partitions for every core."""
+    """Begin a job: the Parquet table ``name`` in ``data_dir``, in partitions for every core."""
+    prepare_session(spark)
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 

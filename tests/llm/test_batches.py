@@ -21,7 +21,8 @@ def test_long_texts_reach_python_whole_and_in_small_batches(spark):
     assert max(row.size for row in batches.collect()[:-1]) < 3 * CHUNK_BYTES
 
 
-def test_a_session_keeps_its_own_batch_limit(spark, configure):
+def test_an_operator_leaves_the_session_as_it_is(spark, configure):
     configure({BATCH_BYTES: "1000"})
+    spark.conf.unset(BATCH_BYTES)
     flat_map(spark.range(1).selectExpr("'x' AS text"), lambda text: [text], "text STRING")
-    assert spark.conf.get(BATCH_BYTES) == "1000"
+    assert spark.conf.get(BATCH_BYTES, None) is None
