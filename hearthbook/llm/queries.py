@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.boosting import Forest
 from hearthbook.llm.byte_bpe import round_trip
 from hearthbook.llm.classifier import score_quality, train_classifier
+from hearthbook.llm.fill_in_middle import fill_in_middle, restore
 from hearthbook.llm.frames import SPACE, read_table
+from hearthbook.llm.identifiers import KINDS
 from hearthbook.llm.jaccard import jaccard_components
 from hearthbook.llm.lines import remove_repeated_lines
 from hearthbook.llm.packing import cut_into_pieces, pack_pieces
 from hearthbook.llm.pretokens import tokenizer_file
 from hearthbook.llm.quality_rules import apply_quality_rules
+from hearthbook.llm.sanitising import sanitise
 from hearthbook.llm.search import quantise, top_k
 from hearthbook.llm.substrings import remove_repeated_spans
 from hearthbook.llm.token_counts import count_tokens
@@ -97,5 +100,28 @@ def bpe_round_trip(
     )
 
 
+def infill_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of its example and of its way back."""
+    return restore(fill_in_middle(_texts(spark, data_dir))).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted and digested, and all spans that sanitising hides."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return sanitise(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
