@@ -15,8 +15,7 @@ _END_MARK = secrets.token_hex(16)
 
 
 def with_document(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add a column's :func:`json_document`. Of a repeated key, the last value counts."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add a column's :func:`json_document`. In a prepared session, a key's last value counts."""
     return rows.withColumn(into, json_document(text))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
-from hearthbook.session import materialise
+from hearthbook.session import materialise_counted
 
 # A new random order shrinks any graph by a constant factor. Keeping it for a few steps also
 # finishes stars and other shallow graphs, whatever their size.
@@ -21,14 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the graph's size, and a hub is aggregated in each task before it is shuffled.
     """
     merges = []
-    edges = _simple_graph(edges)
-    while not edges.isEmpty():
-        merged = materialise(_lowest_neighbours(edges, len(merges) // _STEPS_PER_ORDER))
-        merges.append(merged)
+    edges, remaining = materialise_counted(_simple_graph(edges))
+    while remaining:
+        merged = _lowest_neighbours(edges, len(merges) // _STEPS_PER_ORDER)
         for end in ("a", "b"):
             renamed = lookup(edges.withColumnRenamed(end, "node"), merged, "node")
             edges = renamed.drop("node").withColumnRenamed("component", end)
-        edges = _simple_graph(edges)
+        # One write keeps both the merges and the edges that they leave, and counts the latter.
+        left = _simple_graph(edges).selectExpr("*", "true AS is_edge")
+        both = left.union(merged.selectExpr("*", "false"))
+        step, remaining = materialise_counted(both, "is_edge")
+        edges = step.where("is_edge").drop("is_edge")
+        merges.append(step.where("NOT is_edge").selectExpr("a AS node", "b AS component"))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
@@ -48,9 +52,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    return materialise(
-        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

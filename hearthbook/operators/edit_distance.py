@@ -1,4 +1,4 @@
-"""Edit distances and their lower bounds for one bounded tile of the neighbour search.
+"""Edit distances for one bounded tile of the neighbour search.
 
 Spark's ``levenshtein`` fills a whole matrix for every pair. Myers' bit-vector method (JACM 46(3),
 1999) advances a machine word of its cells at a time, and numpy does that for many pairs at once.
@@ -12,12 +12,6 @@ import numpy as np
 
 WORD_BITS = 32
 
-# Bounds treat code points that are equal modulo this number as one character.
-CHARACTER_CLASSES = 64
-
-# Positions that an outline describes.
-OUTLINE_WIDTH = 64
-
 # Pairs advanced together, few enough for their state to stay in the processor's cache.
 _PAIRS_AT_ONCE = 12288
 
@@ -32,23 +26,8 @@ class Texts:
         self.codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.int32)
         self.owners = np.repeat(np.arange(self.count), self.lengths)
         self.offsets = np.arange(len(self.codes)) - self.starts[self.owners]
-        self.classes = self.codes % CHARACTER_CLASSES
-        self.alphabet, self.symbols = np.unique(self.codes, return_inverse=True)
-
-        # One column per character class and n from 1 to 3: does the class occur n times or more?
-        cells = self.owners * CHARACTER_CLASSES + self.classes
-        counts = np.bincount(cells, minlength=self.count * CHARACTER_CLASSES)
-        counts = counts.reshape(self.count, CHARACTER_CLASSES)
-        self.repeats = np.hstack([counts >= n for n in (1, 2, 3)], dtype=np.float32)
-        self.uncounted = self.lengths - self.repeats.sum(axis=1, dtype=np.int32)
-
-
-def character_bounds(left: Texts, right: Texts) -> np.ndarray:
-    """A lower bound for each left and right text: a character that one lacks takes an edit."""
-    bounds = np.maximum(left.lengths[:, None], right.lengths)
-    bounds -= (left.repeats @ right.repeats.T).astype(np.int32)
-    bounds -= np.minimum(left.uncounted[:, None], right.uncounted)
-    return bounds
+        self.alphabet, symbols = np.unique(self.codes, return_inverse=True)
+        self.symbols = symbols.astype(np.min_scalar_type(len(self.alphabet)))
 
 
 def distances(left: Texts, right: Texts, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -60,46 +39,12 @@ def distances(left: Texts, right: Texts, lefts: np.ndarray, rights: np.ndarray)
     matches = np.zeros((words, left.count, len(right.alphabet)), np.uint32)
     np.bitwise_or.at(matches, (word, left.owners[known], symbols), (1 << bit).astype(np.uint32))
 
-    rises, falls = _last_columns(matches, lefts, right, right.symbols, rights)
+    rises, falls = _last_columns(matches, lefts, right, rights)
     return _cell(rises, falls, left.lengths[lefts], right.lengths[rights])
 
 
-def outline(texts: Texts) -> np.ndarray:
-    """For each position, a bit for each character class that one of the texts has there."""
-    classes = np.zeros(OUTLINE_WIDTH, np.int64)
-    inside = texts.offsets < OUTLINE_WIDTH
-    np.bitwise_or.at(classes, texts.offsets[inside], np.int64(1) << texts.classes[inside])
-    return classes
-
-
-def outline_bounds(
-    strings: Sequence[str], outlines: np.ndarray, shortest: np.ndarray, longest: np.ndarray
-) -> np.ndarray:
-    """A lower bound from each string to all the texts behind each outline.
-
-    Matching any class that a position allows is free, so no text is nearer than its outline.
-    Cutting two texts at the outline's width at most doubles their distance, so there it is halved.
-    """
-    texts = Texts([text[:OUTLINE_WIDTH] for text in strings])
-    allowed = outlines[:, None, :] >> np.arange(CHARACTER_CLASSES)[:, None] & 1
-    matches = np.packbits(allowed, axis=2, bitorder="little").view("<u4").transpose(2, 0, 1).copy()
-    text, node = np.divmod(np.arange(texts.count * len(outlines)), len(outlines))
-    rises, falls = _last_columns(matches, node, texts, texts.classes, text)
-
-    own, low, high = texts.lengths[text], np.minimum(shortest, OUTLINE_WIDTH)[node], longest[node]
-    distance, bounds = own.astype(np.int64), np.full(len(text), OUTLINE_WIDTH)
-    for length in range(OUTLINE_WIDTH):
-        np.minimum(bounds, distance, out=bounds, where=(low <= length) & (length <= high))
-        word, bit = divmod(length, WORD_BITS)
-        distance += rises[word] >> bit & 1
-        distance -= falls[word] >> bit & 1
-    bounds = np.where(own == OUTLINE_WIDTH, (bounds + 1) // 2, bounds)
-    np.minimum(bounds, (distance + 1) // 2, out=bounds, where=high >= OUTLINE_WIDTH)
-    return bounds.reshape(texts.count, len(outlines))
-
-
 def _last_columns(
-    matches: np.ndarray, patterns: np.ndarray, texts: Texts, symbols: np.ndarray, picks: np.ndarray
+    matches: np.ndarray, patterns: np.ndarray, texts: Texts, picks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where the last column of each pair's distance matrix rises and where it falls, as bits.
 
@@ -116,10 +61,10 @@ def _last_columns(
         down = np.zeros((words, len(pairs)), np.uint32)
         up = ~down
         for column, alive in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            cells = rows[:alive] + symbols[column:].take(starts[:alive])
+            cells = rows[:alive] + texts.symbols[column:].take(starts[:alive], mode="clip")
             steps = None
             for word in range(words):
-                equal = matches[word].take(cells)
+                equal = matches[word].take(cells, mode="clip")
                 steps = _advance(equal, up[word, :alive], down[word, :alive], steps)
         rises[:, pairs], falls[:, pairs] = up, down
     return rises, falls

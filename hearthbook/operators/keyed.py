@@ -85,9 +85,9 @@ def last_seq(stored: DataFrame) -> Column:
     return stored.selectExpr("coalesce(max(seq), 0)").scalar()
 
 
-def sequence_after(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give rows with distinct keys a unique ``seq`` above the stored ones, the same on any run."""
+def sequence_after(rows: DataFrame, last: Column, keys: Sequence[str]) -> DataFrame:
+    """Give rows with distinct keys a unique ``seq`` above ``last``, the same on any run."""
     lane = F.pmod(F.xxhash64(*keys), F.lit(_SEQ_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("BIGINT")
     numbered = rows.withColumn("seq", place * _SEQ_LANES + lane)
-    return numbered.withColumn("seq", F.col("seq") + last_seq(stored))
+    return numbered.withColumn("seq", F.col("seq") + last)

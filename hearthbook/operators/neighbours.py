@@ -1,127 +1,189 @@
-"""Exact nearest neighbours by edit distance, without pairing every query with every example.
-
-The examples are sorted by text and cut into leaves of bounded size, under a shallow tree whose
-nodes outline the texts below them. The search is a branch and bound over that tree:
-
-1. A query descends to the leaf where its own text would be sorted. Its k-th nearest example there
-   gives a radius beyond which nothing can matter.
-2. If it has enough rare pieces for that radius, an equi-join on them finds every example in reach,
-   wherever it is sorted.
-3. Otherwise it descends again, now into each node whose outline lies within the radius, and takes
-   the nearest examples of the leaves that it reaches.
-
-Every level is one shuffle on the node id. A popular node is split over as many tasks as its
-queries need, and a task returns at most k rows per query. Nodes are skipped by lower bounds only,
-so the answer equals that of comparing everything. The price of that is that a query which
-resembles no example gets a wide radius and visits many leaves; ``max_distance`` limits it.
+"""Exact nearest neighbours by edit distance, over an index of q-grams that can be kept and grown.
+
+An index entry is a distinct text with its q-grams and the first examples that have it. Entries
+depend on nothing but their own examples, so an index grows by appending. Two lower bounds spare
+nearly all distance computations (Gravano et al., VLDB 2001):
+
+- Length. Entries fall into bands of like length. A query first searches its own band, and its k-th
+  nearest example there gives a radius. It then goes only to the bands within that radius.
+- Count. An edit spoils at most q of a text's q-grams, so texts that share too few are too far.
+
+A band is cut into blocks and its queries into lanes, so no task outgrows a fixed size, and a task
+returns at most k rows per query. The answer equals that of comparing everything. The price of that
+is that each query has its q-grams counted against all entries of the bands in its reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthbook.operators import edit_distance, tiles
-from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import top_per_key, union_all
-from hearthbook.operators.ordered import number_rows
-from hearthbook.operators.pieces import with_rare_pieces, within_radius
-from hearthbook.session import concurrently, materialise, task_count
+from hearthbook.operators.joins import salted_lookup
+from hearthbook.operators.keyed import top_per_key
+from hearthbook.session import materialise, materialise_counted, task_count
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(edit_distance)
 cloudpickle.register_pickle_by_value(tiles)
 
-_Task = Callable[[pa.Table, pa.Table], pa.Table]
+_QUERY = ["scope", "text", "origin"]
 
-# Roughly the candidates that the join measures in the time that a visit to a leaf takes.
-_CANDIDATES_PER_LEAF = 64
+ENTRY_TYPES = {
+    **dict.fromkeys(_QUERY, "STRING"),
+    "copies": "ARRAY<STRUCT<seq: BIGINT, label: STRING>>",
+    **dict.fromkeys(tiles.GRAM_COLUMNS, "ARRAY<SMALLINT>"),
+}
 
-_QUERY = ["scope", "text", "origin"]
-_VISIT_SCHEMA = "scope STRING, text STRING, origin STRING, radius INT, home BIGINT, node BIGINT"
-_CHILD_SCHEMA = (
-    "scope STRING, child BIGINT, first_text STRING, shortest INT, longest INT, "
-    "outline ARRAY<BIGINT>"
-)
-_FOUND_SCHEMA = (
-    f"{_VISIT_SCHEMA}, "
+_FOUND = (
+    "scope STRING, text STRING, origin STRING, "
     "neighbours ARRAY<STRUCT<distance: INT, seq: BIGINT, text: STRING, label: STRING>>"
 )
 
+_OWN_BAND = "size BETWEEN shortest AND longest"
+_OTHER_BAND_IN_REACH = f"NOT ({_OWN_BAND}) AND greatest(shortest - size, size - longest) <= radius"
+
 
 @dataclass(frozen=True)
 class IndexShape:
-    """The sizes that bound one task. They change the work of an exact search, never its answer.
+    """About how many entries and queries a task takes. They change the work, never the answer."""
 
-    Sizes count distinct texts. A query searches the tree if the join on rare pieces would cost more,
-    or would give it more than ``join_candidates``.
-    """
+    block_size: int = 8192
+    queries_per_task: int = 1024
 
-    leaf_size: int = 4096
-    fan_out: int = 128
-    queries_per_task: int = 2048
-    join_candidates: int = 4096
 
+@dataclass(frozen=True)
+class GramIndex:
+    """A stored table of :func:`index_entries`, which can answer for the ``k`` nearest examples."""
+
+    entries: DataFrame
+    k: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, k: int) -> GramIndex:
+        """An index that lasts for the present job only."""
+        return cls(materialise(index_entries(examples, k)), k)
+
+    def additions(self, examples: DataFrame) -> DataFrame:
+        """The entries to append for more ``examples``. A text with k earlier copies needs none."""
+        full = (
+            self.entries.where(f"size(copies) = {self.k} AND origin IS NULL")
+            .groupBy("scope", "text")
+            .agg(F.expr("min(array_max(copies.seq)) AS full_at"))
+        )
+        return (
+            index_entries(examples, self.k)
+            .join(full, ["scope", "text"], "left")
+            .where("full_at IS NULL OR array_min(copies.seq) < full_at")
+            .drop("full_at")
+        )
 
-def nearest_examples(
-    queries: DataFrame,
-    examples: DataFrame,
-    k: int,
-    max_distance: int | None = None,
-    any_tie: bool = False,
-    shape: IndexShape = IndexShape(),
-) -> DataFrame:
-    """One row per distinct query that has neighbours, with its ``k`` nearest in ``neighbours``.
+    def nearest(
+        self,
+        queries: DataFrame,
+        max_distance: int | None = None,
+        any_tie: bool = False,
+        shape: IndexShape = IndexShape(),
+    ) -> DataFrame:
+        """One row per distinct query that has neighbours, with its k nearest in ``neighbours``.
+
+        Queries have a ``text``, and those without one are ignored. They may also have a ``scope``,
+        to which their search is confined, and an ``origin``, whose examples they leave out.
+
+        ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order.
+
+        With ``any_tie`` the search skips what could only bring a tie for the last place. It finds
+        the same distances, but not always the earliest examples at the greatest of them.
+        """
+        limit = tiles.NO_LIMIT if max_distance is None else max_distance
+        distinct = _with_optional_columns(queries).select(*_QUERY).distinct()
+        asked = materialise(_with_grams(distinct).withColumn("radius", F.lit(limit)))
+        found, has_other_bands = self._search(asked, _OWN_BAND, shape)
+        if has_other_bands:
+            kth = f"get(neighbours, {self.k - 1}).distance"
+            radius = F.expr(f"coalesce({kth} - {int(any_tie)}, {limit})")
+            at_home = materialise(_with_grams(self._nearest_of(found)).withColumn("radius", radius))
+            beyond, _ = self._search(at_home.drop("neighbours"), _OTHER_BAND_IN_REACH, shape)
+            hits = beyond.where("size(neighbours) > 0")
+            found = self._nearest_of(at_home.select(hits.columns).union(hits))
+        return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
+
+    def _search(self, queries: DataFrame, visits: str, shape: IndexShape) -> tuple[DataFrame, bool]:
+        """Each query's ``neighbours`` in each block of the bands for which ``visits`` holds.
+
+        Also tells whether any of these blocks is less than its whole scope.
+        """
+        sized = queries.withColumn("size", F.length("text"))
+        demand = sized.groupBy("scope", "size", "radius").count()
+        bands, n_partial = materialise_counted(
+            demand.join(_bands(self.entries, shape.block_size), "scope")
+            .where(visits)
+            .groupBy("scope", "shortest", "longest", "blocks")
+            .agg(F.expr(f"ceil(sum(count) / {shape.queries_per_task}) AS lanes")),
+            f"blocks > 1 OR shortest > 0 OR longest < {tiles.NO_LIMIT}",
+        )
+
+        def in_tiles(rows: DataFrame, condition: str, dealt: str, copied: str) -> GroupedData:
+            tasks, tile = task_count(rows.sparkSession), ["shortest", "block", "lane"]
+            # Tiles are few and heavy, so a band deals them out in turn; hashing would pile them up.
+            task = F.expr(f"int(pmod(hash(scope, shortest) + lane * blocks + block, {tasks}))")
+            placed = (
+                salted_lookup(rows, bands, "scope", spread_by=["text"])
+                .withColumn("size", F.length("text"))
+                .where(condition)
+                .withColumn(dealt, F.expr(f"pmod(xxhash64(text, origin), {dealt}s)"))
+                .withColumn(copied, F.expr(f"explode(sequence(0L, {copied}s - 1))"))
+                .select(*rows.columns, *tile, task.alias("task"))
+            )
+            # Naming the columns anew lets Spark tell the sides apart, as both come from the bands.
+            named = placed.toDF(*placed.columns)
+            return named.repartitionById(tasks, "task").groupBy("task", "scope", *tile)
+
+        k = self.k
+
+        def search_tile(lane: pa.Table, block: pa.Table) -> pa.Table:
+            return tiles.nearest_in_block(lane, block, k)
+
+        lanes = in_tiles(queries, visits, dealt="lane", copied="block")
+        blocks = in_tiles(self.entries, _OWN_BAND, dealt="block", copied="lane")
+        return lanes.cogroup(blocks).applyInArrow(search_tile, _FOUND), n_partial > 0
+
+    def _nearest_of(self, found: DataFrame) -> DataFrame:
+        """Each query's k nearest among all that was found for it, which may be nothing."""
+        candidates = found.select(*_QUERY, F.explode_outer("neighbours").alias("neighbour"))
+        nearest_first = [F.asc_nulls_last("neighbour.distance"), "neighbour.seq"]
+        return (
+            top_per_key(candidates, _QUERY, nearest_first, self.k)
+            .groupBy(*_QUERY)
+            .agg(F.expr("sort_array(collect_list(neighbour)) AS neighbours"))
+        )
+
+
+def nearest_examples(queries: DataFrame, examples: DataFrame, k: int, **options) -> DataFrame:
+    """:meth:`GramIndex.nearest` among examples that are searched only once."""
+    return GramIndex.of(examples, k).nearest(queries, **options)
 
-    Queries have a ``text``; examples have a ``text``, a unique ``seq`` and a ``label``. Rows
-    without text are ignored. Both sides may also have a ``scope``, to which a query's search is
-    confined, and an ``origin``, whose examples a query of the same origin leaves out.
 
-    ``neighbours`` holds ``(distance, seq, text, label)`` in ascending order.
+def index_entries(examples: DataFrame, k: int) -> DataFrame:
+    """One entry per text and origin. Its ``copies`` tie, so only the first k can be neighbours.
 
-    With ``any_tie`` the search skips the nodes that could only bring a tie for the last place. It
-    finds the same distances, but not always the earliest examples at the greatest of them.
+    Examples have a ``text``, a unique ``seq`` and a ``label``, and may have a ``scope`` and an
+    ``origin``. Those without text are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    distinct, entries = concurrently(
-        queries.sparkSession,
-        lambda: materialise(_with_optional_columns(queries).select(*_QUERY).distinct()),
-        lambda: materialise(_entries(examples, k)),
+    entries = (
+        top_per_key(_with_optional_columns(examples), _QUERY, ["seq"], k)
+        .groupBy(*_QUERY)
+        .agg(F.expr("collect_list((seq, label)) AS copies"), F.expr("min(seq) AS first_seq"))
     )
-    largest = entries.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    leaves, levels = _build_index(entries, largest, shape)
-
-    def descend(visits: DataFrame, route: _Task) -> DataFrame:
-        for children in levels:
-            visits = materialise(_visit(visits, children, route, _VISIT_SCHEMA, shape))
-        return visits
-
-    def search(visits: DataFrame, first_visit: bool) -> DataFrame:
-        def task(block: pa.Table, leaf: pa.Table) -> pa.Table:
-            return tiles.nearest_in_leaf(block, leaf, k, first_visit)
-
-        return _visit(visits, leaves, task, _FOUND_SCHEMA, shape)
-
-    limit = tiles.NO_LIMIT if max_distance is None else max_distance
-    at_root = distinct.selectExpr("*", f"{limit} AS radius", "0L AS home", "0L AS node")
-    found = search(descend(at_root, tiles.to_own_child), first_visit=True)
-    if levels:
-        found = materialise(found)
-        radius = f"coalesce(get(neighbours, {k - 1}).distance - {int(any_tie)}, radius)"
-        again = found.selectExpr(*_QUERY, f"{radius} AS radius", "node AS home", "0L AS node")
-        affordable = min(shape.join_candidates, largest // shape.leaf_size * _CANDIDATES_PER_LEAF)
-        again = materialise(with_rare_pieces(again.where("radius >= 0"), leaves, affordable))
-        joined = _joined_on_pieces(again.where("pieces IS NOT NULL"), leaves)
-        unsettled = again.where("pieces IS NULL").drop("pieces")
-        elsewhere = descend(unsettled, tiles.to_children_in_reach).where("node != home")
-        found = _nearest_of(union_all([found, joined, search(elsewhere, first_visit=False)]), k)
-    return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
+    if "origin" in examples.columns:
+        entries = top_per_key(entries, ["scope", "text"], ["first_seq"], k + 1)
+    return _with_grams(entries.select(*_QUERY, "copies"))
 
 
 def _with_optional_columns(rows: DataFrame) -> DataFrame:
@@ -130,87 +192,38 @@ def _with_optional_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *missing).where("text IS NOT NULL AND scope IS NOT NULL")
 
 
-def _entries(examples: DataFrame, k: int) -> DataFrame:
-    """One entry per text and origin. Its ``copies`` tie, so only the first k can be neighbours."""
-    entries = (
-        top_per_key(_with_optional_columns(examples), _QUERY, ["seq"], k)
-        .groupBy(*_QUERY)
-        .agg(F.expr("collect_list((seq, text, label)) AS copies"), F.expr("min(seq) AS first_seq"))
-    )
-    if "origin" in examples.columns:
-        entries = top_per_key(entries, ["scope", "text"], ["first_seq"], k + 1)
-    return entries.select(*_QUERY, "copies")
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """Add the classes of each text's q-grams, of which padding makes one more than characters.
 
-
-def _build_index(
-    entries: DataFrame, largest: int, shape: IndexShape
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The entries with their leaf as ``node``, and each upper level's children, root first.
-
-    ``largest`` is the number of entries in the largest scope.
+    The second copy of a q-gram counts as another one, so that repeats must be matched as well.
     """
-    if largest <= shape.leaf_size:
-        return entries.selectExpr("*", "0L AS node"), []
-
-    numbered = number_rows(entries, ["scope"], ["text", "origin"], "node")
-    leaves = materialise(numbered.withColumn("node", F.expr(f"(node - 1) DIV {shape.leaf_size}")))
-    children = leaves.groupBy("scope", "node").applyInArrow(tiles.describe_leaf, _CHILD_SCHEMA)
-    outline = ", ".join(f"bit_or(outline[{p}])" for p in range(edit_distance.OUTLINE_WIDTH))
-    levels, covered = [], shape.leaf_size
-    while covered < largest:
-        levels.insert(0, materialise(children.selectExpr("*", f"child DIV {shape.fan_out} node")))
-        covered *= shape.fan_out
-        children = levels[0].groupBy("scope", F.col("node").alias("child")).agg(
-            F.expr("min(first_text) AS first_text"),
-            F.expr("min(shortest) AS shortest"),
-            F.expr("max(longest) AS longest"),
-            F.expr(f"array({outline}) AS outline"),
-        )
-    return leaves, levels
+    copy = "at - array_position(sorted, gram)"
+    classes = f"transform(sorted, (gram, at) -> pmod(hash(gram, {copy}), {tiles.GRAM_CLASSES}))"
+    rows = rows.withColumn("padded", F.expr("concat(' ', text, ' ')"))
+    for column, q in tiles.GRAM_COLUMNS.items():
+        grams = f"transform(sequence(1, length(padded) - 1), at -> hash(substr(padded, at, {q})))"
+        rows = rows.withColumn("sorted", F.sort_array(F.expr(grams)))
+        rows = rows.withColumn(column, F.expr(classes).cast(ENTRY_TYPES[column]))
+    return rows.drop("padded", "sorted")
 
 
-def _joined_on_pieces(queries: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The ``neighbours`` that each query has within its radius and outside its home leaf."""
-    entries = leaves.selectExpr("scope", "text AS match", "origin AS source", "node", "copies")
-    neighbours = "transform(copies, copy -> struct(distance, copy.seq, copy.text, copy.label))"
-    return (
-        lookup(within_radius(queries.drop("node"), leaves), entries, ["scope", "match"])
-        .where("node != home AND (origin = source) IS NOT TRUE")
-        .selectExpr(*_QUERY, f"{neighbours} AS neighbours")
-    )
-
+def _bands(entries: DataFrame, block_size: int) -> DataFrame:
+    """Ranges of length that together cover all lengths, with the ``blocks`` that each one fills.
 
-def _nearest_of(found: DataFrame, k: int) -> DataFrame:
-    """Each query's k nearest among all that was found for it."""
-    candidates = found.select(*_QUERY, F.explode("neighbours").alias("neighbour"))
+    The windows see one row per scope and length, however many entries there are.
+    """
+    before = "sum(count) OVER (PARTITION BY scope ORDER BY size) - count"
+    next_band = "lead(least) OVER (PARTITION BY scope ORDER BY band)"
     return (
-        top_per_key(candidates, _QUERY, ["neighbour.distance", "neighbour.seq"], k)
-        .groupBy(*_QUERY)
-        .agg(F.expr("sort_array(collect_list(neighbour)) AS neighbours"))
-    )
-
-
-def _visit(
-    visits: DataFrame, contents: DataFrame, task: _Task, schema: str, shape: IndexShape
-) -> DataFrame:
-    """Run ``task`` on each block of a node's visitors together with that node's contents."""
-    node, tile = ["scope", "node"], ["scope", "node", "block"]
-    demand = (
-        visits.groupBy(*node)
-        .agg(F.expr(f"ceil(count(*) / {shape.queries_per_task}) AS blocks"))
-        .join(contents.select(*node).distinct(), node, "left_semi")
-    )
-
-    def in_blocks(rows: DataFrame, block: str):
-        # Naming the columns anew lets Spark tell the sides apart when both come from one table.
-        return (
-            lookup(rows, demand, node)
-            .selectExpr(*rows.columns, block)
-            .toDF(*rows.columns, "block")
-            .repartition(task_count(rows.sparkSession), *tile)
-            .groupBy(*tile)
+        entries.groupBy("scope", F.length("text").alias("size"))
+        .count()
+        .withColumn("band", F.expr(f"({before}) DIV {block_size}"))
+        .groupBy("scope", "band")
+        .agg(F.expr("min(size) AS least"), F.expr("sum(count) AS count"))
+        .selectExpr(
+            "scope",
+            "if(band = 0, 0, least) AS shortest",
+            f"coalesce({next_band} - 1, {tiles.NO_LIMIT}) AS longest",
+            f"greatest(bigint(round(count / {block_size})), 1) AS blocks",
         )
-
-    visitors = in_blocks(visits, "pmod(xxhash64(text, origin), blocks)")
-    copies = in_blocks(contents, "explode(sequence(0L, blocks - 1))")
-    return visitors.cogroup(copies).applyInArrow(task, schema)
+    )

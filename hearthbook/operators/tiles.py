@@ -1,8 +1,7 @@
-"""What one task of the neighbour search does with one node of the index and a block of queries."""
+"""What one task of the neighbour search does with one block of the index and a lane of queries."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,96 +13,100 @@ from hearthbook.operators.edit_distance import Texts
 
 NO_LIMIT = 2**31 - 2
 
-_QUERIES_AT_ONCE = 128
-
-
-def describe_leaf(entries: pa.Table) -> pa.Table:
-    """What a leaf's parent knows about it: its first text, range of lengths and outline."""
-    strings = entries["text"].to_pylist()
-    texts = Texts(strings)
-    description = {
-        "scope": entries["scope"][:1],
-        "child": entries["node"][:1],
-        "first_text": [min(strings)],
-        "shortest": [texts.lengths.min()],
-        "longest": [texts.lengths.max()],
-        "outline": [edit_distance.outline(texts)],
-    }
-    return pa.table(description)
-
-
-def to_own_child(queries: pa.Table, children: pa.Table) -> pa.Table:
-    """Send each query to the child in which its text would be sorted."""
-    children = children.sort_by("child")
-    firsts = children["first_text"].to_pylist()
-    chosen = [max(bisect_right(firsts, text) - 1, 0) for text in queries["text"].to_pylist()]
-    return _moved(queries, children["child"].take(chosen))
-
+# The columns that hold a text's q-grams, with their q, and the classes that these are hashed to.
+GRAM_COLUMNS = {"unigrams": 1, "bigrams": 2}
+GRAM_CLASSES = 2048
 
-def to_children_in_reach(queries: pa.Table, children: pa.Table) -> pa.Table:
-    """Send each query to every child whose outline lies within its radius."""
-    strings, outlines = queries["text"].to_pylist(), np.array(children["outline"].to_pylist())
-    bounds = edit_distance.outline_bounds(
-        strings, outlines, children["shortest"].to_numpy(), children["longest"].to_numpy()
-    )
-    query, child = np.nonzero(bounds <= queries["radius"].to_numpy()[:, None])
-    return _moved(queries.take(query), children["child"].take(child))
+_QUERIES_AT_ONCE = 128
 
 
-def nearest_in_leaf(queries: pa.Table, entries: pa.Table, k: int, first_visit: bool) -> pa.Table:
-    """Add each query's ``k`` nearest ``neighbours`` within its radius, ties to the lower seq.
+def nearest_in_block(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+    """Each query with its ``k`` nearest ``neighbours`` within its radius, ties to the lower seq.
 
-    On a first visit the radius is still wide, so the most promising entries are measured ahead.
+    Where the radius is still wide, the most promising entries are measured ahead to narrow it.
     """
-    leaf = _Leaf(entries)
+    block = Block(entries)
     found = []
     for batch in _batches_of_like_length(queries):
-        texts, radius = Texts(batch["text"].to_pylist()), batch["radius"].to_numpy().copy()
-        bounds = leaf.bounds(texts, batch["origin"])
-        if first_visit and leaf.texts.count > 10 * k:
-            promising = np.partition(bounds, 2 * k)[:, 2 * k]
-            query, _, distance = leaf.measure(texts, bounds, np.minimum(promising, radius), radius)
-            kth = _places(query) == k - 1
-            radius[query[kth]] = distance[kth]
-
-        query, example, distance = leaf.measure(texts, bounds, radius, radius)
-        kept = _places(query) < k
-        nearest = leaf.examples.take(example[kept]).add_column(0, "distance", [distance[kept]])
-        offsets = np.searchsorted(query[kept], np.arange(len(batch) + 1))
-        neighbours = pa.ListArray.from_arrays(offsets, nearest.to_struct_array().combine_chunks())
-        found.append(batch.drop_columns("block").append_column("neighbours", neighbours))
+        texts, origins = Texts(batch["text"].to_pylist()), batch["origin"]
+        bounds = block.bounds(batch)
+        radius = np.minimum(batch["radius"].to_numpy(), np.iinfo(bounds.dtype).max)
+        passing = bounds <= radius.astype(bounds.dtype)[:, None]
+        for query in np.flatnonzero([np.count_nonzero(row) > 20 * k for row in passing]):
+            reached = np.cumsum(np.bincount(bounds[query, passing[query]]))
+            passing[query] = bounds[query] <= int(np.searchsorted(reached, 3 * k))
+        hits = block.measure(texts, origins, passing, radius)
+        query, distance = hits[:2, _places(hits[0]) == k - 1]
+        radius[query] = distance
+        rest = (bounds <= radius.astype(bounds.dtype)[:, None]) & ~passing
+        hits = _nearest_first(np.hstack([hits, block.measure(texts, origins, rest, radius)]))
+        neighbours = block.listed(hits[:, _places(hits[0]) < k], len(batch))
+        asked = batch.select(["scope", "text", "origin"])
+        found.append(asked.append_column("neighbours", neighbours))
     return pa.concat_tables(found)
 
 
-class _Leaf:
-    """A leaf's entries, each a text with the examples that are copies of it."""
+class Block:
+    """Some entries of the index, with a row of flags for each class of q-grams that they have."""
 
     def __init__(self, entries: pa.Table):
-        self.texts = Texts(entries["text"].to_pylist())
-        self.origins = entries["origin"]
-        self.examples = pa.Table.from_struct_array(pc.list_flatten(entries["copies"]))
-        self.seqs = self.examples["seq"].to_numpy()
-        self.copies = pc.list_value_length(entries["copies"]).to_numpy()
-
-    def bounds(self, texts: Texts, origins: pa.ChunkedArray) -> np.ndarray:
-        """Lower bounds from queries to entries; one of the same origin is out of any reach."""
-        bounds = edit_distance.character_bounds(texts, self.texts)
-        for query in np.flatnonzero(origins.is_valid()):
-            same = pc.equal(self.origins, origins[query]).fill_null(False)
-            bounds[query, same.to_numpy()] = NO_LIMIT + 1
+        self._entries = entries
+        self._texts = Texts(entries["text"].to_pylist())
+        copies = entries["copies"].combine_chunks()
+        self._seqs, self._labels = copies.flatten().flatten()
+        self._copies = copies.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(entries)), self._texts.lengths + 1)
+        self._postings = {}
+        for column in GRAM_COLUMNS:
+            self._postings[column] = np.zeros((GRAM_CLASSES, len(entries)), np.uint8)
+            self._postings[column][pc.list_flatten(entries[column]).to_numpy(), owners] = 1
+
+    def bounds(self, queries: pa.Table) -> np.ndarray:
+        """The fewest edits from each query to each entry that their unshared q-grams allow."""
+        counts, own = pc.utf8_length(queries["text"]).to_numpy() + 1, self._texts.lengths + 1
+        kind = np.uint8 if max(counts.max(initial=0), own.max(initial=0)) < 255 else np.int32
+        more = np.maximum(counts.astype(kind)[:, None], own.astype(kind))
+        bounds, shared = np.zeros_like(more), np.empty_like(more)
+        for column, q in GRAM_COLUMNS.items():
+            grams = np.split(pc.list_flatten(queries[column]).to_numpy(), np.cumsum(counts))
+            for row, of_query in zip(shared, grams):
+                self._postings[column].take(of_query, axis=0).sum(axis=0, dtype=kind, out=row)
+            np.maximum(bounds, (more - shared + q - 1) // q, out=bounds)
         return bounds
 
     def measure(
-        self, texts: Texts, bounds: np.ndarray, highest_bound: np.ndarray, radius: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(query, example, distance)`` within the radius, sorted by query, distance and seq."""
-        query, entry = np.divmod(np.flatnonzero(bounds <= highest_bound[:, None]), self.texts.count)
-        distance = edit_distance.distances(texts, self.texts, query, entry)
+        self, texts: Texts, origins: pa.ChunkedArray, pairs: np.ndarray, radius: np.ndarray
+    ) -> np.ndarray:
+        """Rows of query, distance, seq, entry and example for the marked pairs within reach."""
+        query, entry = np.divmod(np.flatnonzero(pairs), max(self._texts.count, 1))
+        if origins.null_count < len(origins):
+            is_own = pc.equal(origins.take(query), self._entries["origin"].take(entry))
+            foreign = ~is_own.fill_null(False).to_numpy()
+            query, entry = query[foreign], entry[foreign]
+        if not len(query):
+            return np.zeros((5, 0), np.int64)
+        distance = edit_distance.distances(texts, self._texts, query, entry)
         near = np.flatnonzero(distance <= radius[query])
-        pair = np.repeat(near, self.copies[entry[near]])
-        example = (np.cumsum(self.copies) - self.copies)[entry[pair]] + _places(pair)
-        order = np.lexsort((self.seqs[example], distance[pair], query[pair]))
-        return query[pair[order]], example[order], distance[pair[order]]
+        pair = np.repeat(near, self._copies[entry[near]])
+        example = (np.cumsum(self._copies) - self._copies)[entry[pair]] + _places(pair)
+        seq = self._seqs.to_numpy()[example]
+        return _nearest_first(np.vstack([query[pair], distance[pair], seq, entry[pair], example]))
+
+    def listed(self, hits: np.ndarray, n_queries: int) -> pa.ListArray:
+        """Each query's hits as a list of ``(distance, seq, text, label)``."""
+        query, distance, seq, entry, example = hits
+        fields = {
+            "distance": distance.astype(np.int32),
+            "seq": seq,
+            "text": self._entries["text"].take(entry).combine_chunks(),
+            "label": self._labels.take(example),
+        }
+        neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.ListArray.from_arrays(np.searchsorted(query, range(n_queries + 1)), neighbours)
+
+
+def _nearest_first(hits: np.ndarray) -> np.ndarray:
+    return hits[:, np.lexsort(hits[2::-1])]
 
 
 def _places(sorted_groups: np.ndarray) -> np.ndarray:
@@ -112,13 +115,11 @@ def _places(sorted_groups: np.ndarray) -> np.ndarray:
 
 def _batches_of_like_length(queries: pa.Table) -> Iterator[pa.Table]:
     """Keep long texts apart, since the longest of a batch sets the work for all of it."""
+    if not len(queries):
+        yield queries
     words = (pc.utf8_length(queries["text"]).to_numpy() - 1) // edit_distance.WORD_BITS
     _, magnitudes = np.frexp(words)
     for magnitude in np.unique(magnitudes):
         alike = queries.filter(magnitudes == magnitude)
         for begin in range(0, len(alike), _QUERIES_AT_ONCE):
             yield alike.slice(begin, _QUERIES_AT_ONCE)
-
-
-def _moved(queries: pa.Table, nodes: pa.ChunkedArray) -> pa.Table:
-    return queries.drop_columns(["node", "block"]).append_column("node", nodes)

@@ -13,6 +13,15 @@ BALANCE_FILES_START = date(2022, 12, 20)
 # The days of the last three weekly runs.
 WEEKLY_RUNS = (date(2024, 6, 16), date(2024, 6, 23), AS_OF)
 
+# Those of them that are asked to load the manual files.
+MANUAL_RUNS = (AS_OF,)
+
+# The day of the run before them, and the last day of deliveries before the tables are cleaned.
+LAST_RUN = date(2024, 6, 9)
+CLEANUP_DAY = date(2024, 6, 16)
+
+NEW_YEAR = date(2024, 1, 1)
+
 # Days that a routine run looks back.
 LOOK_BACK_DAYS = 30
 
@@ -28,6 +37,10 @@ def moved_to(today: date) -> dict:
         AS_OF: today,
         BALANCE_FILES_START: start - (START - BALANCE_FILES_START),
         WEEKLY_RUNS: (today,),
+        MANUAL_RUNS: (),
+        LAST_RUN: today,
+        CLEANUP_DAY: today,
+        NEW_YEAR: date(today.year, 1, 1),
     }
 
 

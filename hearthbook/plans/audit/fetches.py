@@ -10,7 +10,7 @@ from hearthbook.operators.keyed import first_per_key
 from hearthbook.session import materialise, spread, tidy
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import FEED_RESPONSES, FETCHED_TXNS
+from hearthbook.tables import FEED_RESPONSES, RAW_TXNS
 
 _FETCH_DAYS = ["window_start", "window_end", "fetched_on"]
 _PAGE_FACTS = ["page_no", "failed", "announced", *_FETCH_DAYS]
@@ -39,12 +39,11 @@ def archive_removed_txns(
 ) -> DataFrame:
     """Mark the stored transactions that the bank has withdrawn, deleting none, and return them."""
     books = Warehouse(spark, data_dir, work_dir)
-    txns = books.read(FETCHED_TXNS)
+    txns = books.read(RAW_TXNS)
     items = feed.transaction_items(spread(books.read(FEED_RESPONSES)))
-    removed = materialise(withdrawn_transactions(txns.drop("fetch_id"), items))
+    removed = materialise(withdrawn_transactions(txns, items))
     marks = removed.selectExpr("seq", "archive_dt", "false AS is_current")
-    marked = txns.drop("archive_dt", "is_current").join(marks, "seq")
-    books.update(FETCHED_TXNS, materialise(marked), "before_archive", on=["seq"])
+    books.amend(RAW_TXNS, marks, "before_archive")
     return removed
 
 

@@ -195,3 +195,18 @@ WITH checked AS (
 SELECT file_id, file_path, reason, count(*) AS record_count, min(record_no)::INT AS first_record_no
 FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+HOT_KEYS = """
+WITH keys AS (
+    SELECT 'raw_txns' AS table_name, * FROM (SELECT txn_id, account_id, txn_name FROM raw_txns)
+    UNPIVOT INCLUDE NULLS (key_value FOR column_name IN (txn_id, account_id, txn_name))
+    UNION ALL
+    SELECT 'ledger_txns', *
+    FROM (SELECT txn_id, account_id, account_name_parent, txn_name FROM ledger_txns)
+    UNPIVOT INCLUDE NULLS (
+        key_value FOR column_name IN (txn_id, account_id, account_name_parent, txn_name))
+)
+SELECT table_name, column_name, key_value, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY table_name, column_name) AS share
+FROM keys GROUP BY 1, 2, 3 QUALIFY share > 0.01
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook import tables
+from hearthbook.operators.joins import heavy_hitters
 from hearthbook.operators.keyed import first_per_id, union_all, unseen
 from hearthbook.period import LOOK_BACK_DAYS
 from hearthbook.sources.accounts import PARENT, with_parent
@@ -20,6 +21,8 @@ _LINKS = {
     "feed_source": (tables.FEED_RESPONSES, "source_name", tables.FEED_SOURCES),
 }
 
+_JOIN_KEYS = ("txn_id", "account_id", PARENT, "txn_name")
+
 _ESTIMATED_COLUMNS = {
     "distinct_ids": "txn_id",
     "distinct_accounts": "account_id",
@@ -40,6 +43,28 @@ def profile_tables(spark: SparkSession, data_dir: str, work_dir: str | None = No
     )
 
 
+def hot_keys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, one_in: int = 100
+) -> DataFrame:
+    """The values of join keys, null included, that hold more than one in ``one_in`` of a table.
+
+    Joins deal the rows of such a value over several tasks.
+    """
+    books = Warehouse(spark, data_dir, work_dir)
+    return union_all(
+        heavy_hitters(books.read(table), [column], one_in).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{column} AS key_value",
+            "row_count",
+            "share",
+        )
+        for table in (tables.RAW_TXNS, tables.LEDGER)
+        for column in _JOIN_KEYS
+        if column in table.types
+    )
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """One row of counts per column, from a single pass."""
     counts = [f"count({column}) AS {column}" for column in rows.columns]

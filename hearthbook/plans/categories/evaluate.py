@@ -9,7 +9,8 @@ from hearthbook.functions.money import ratio
 from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import nearest_examples
-from hearthbook.plans.categories.predict import NEIGHBOUR_COUNT, training_neighbours, with_vote
+from hearthbook.plans.categories.label_index import NEIGHBOUR_COUNT, label_index
+from hearthbook.plans.categories.predict import training_neighbours, with_vote
 from hearthbook.session import materialise, tidy
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, TRAINING_LABELS
@@ -27,7 +28,7 @@ def evaluate_predictions(
     training = books.read(TRAINING_LABELS)
     tested = "sum(row_count) OVER (PARTITION BY actual_cat)"
     return (
-        with_vote(_test_cases(books.read(LEDGER), training), training, k)
+        with_vote(_test_cases(books.read(LEDGER), training), label_index(books, k))
         .groupBy("actual_cat", F.expr("coalesce(vote.label, '') AS predicted_cat"))
         .agg(F.expr("sum(count) AS row_count"))
         .withColumn("share_of_actual", ratio("row_count", tested))
@@ -41,8 +42,9 @@ def tune_neighbour_count(
     books = Warehouse(spark, data_dir, work_dir)
     training = books.read(TRAINING_LABELS)
     cases = _test_cases(books.read(LEDGER), training)
+    found = training_neighbours(cases, label_index(books, largest_k))
     marks = (
-        lookup(cases, training_neighbours(cases, training, largest_k), "txn_name", "left")
+        lookup(cases, found, "txn_name", "left")
         .selectExpr("*", "neighbours.label AS labels", f"explode(sequence(1, {largest_k})) AS k")
         .withColumn("vote", majority("slice(labels, 1, k)"))
         .selectExpr("k", "count AS tested", "if(vote.label = actual_cat, count, 0) AS correct")

@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.neighbours import IndexShape, nearest_examples
+from hearthbook.operators.neighbours import GramIndex, nearest_examples
+from hearthbook.plans.categories.label_index import NEIGHBOUR_COUNT, label_index
 from hearthbook.plans.ledger import UNLABELLED
-from hearthbook.plans.ledger.corrections import store_changes
+from hearthbook.plans.ledger.corrections import GUESS, store_corrections
 from hearthbook.plans.statements.lines import read_statement_lines
 from hearthbook.session import materialise, tidy
 from hearthbook.sources.accounts import with_owner
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import ACCOUNT_REF, LEDGER, TRAINING_LABELS
-
-NEIGHBOUR_COUNT = 10
+from hearthbook.tables import ACCOUNT_REF, LEDGER
 
 # Descriptions this few edits apart differ by little more than a store number.
 CLOSE_DISTANCE = 5
@@ -34,11 +33,11 @@ def predict_categories(
 ) -> DataFrame:
     """Label the unlabelled ledger rows by the vote of the ``k`` nearest training descriptions.
 
-    Stores the ledger, and returns every row's label with ``predicted`` on the new guesses.
+    Stores the guesses, and returns every row's label with ``predicted`` on the new guesses.
     """
     books = Warehouse(spark, data_dir, work_dir)
-    labelled = with_predictions(books.read(LEDGER), books.read(TRAINING_LABELS), k)
-    return store_changes(books, labelled.where("predicted"), "before_predict", "predicted").select(
+    labelled = with_predictions(books.read(LEDGER), label_index(books, k))
+    return store_corrections(books, labelled.where("predicted"), GUESS, "predicted").select(
         "seq", "txn_id", "txn_name", "txn_cat", "txn_cat_flag", "predicted"
     )
 
@@ -50,7 +49,7 @@ def nearest_labels(
     """Explain the guesses: the training rows that vote on each unlabelled description."""
     books = Warehouse(spark, data_dir, work_dir)
     unlabelled = books.read(LEDGER).where(_TO_PREDICT)
-    return _listed(training_neighbours(unlabelled, books.read(TRAINING_LABELS), k))
+    return _listed(training_neighbours(unlabelled, label_index(books, k)))
 
 
 @tidy
@@ -67,11 +66,7 @@ def approx_nearest_labels(
     """
     books = Warehouse(spark, data_dir, work_dir)
     found = training_neighbours(
-        books.read(LEDGER),
-        books.read(TRAINING_LABELS),
-        max_distance=max_distance,
-        any_tie=True,
-        shape=IndexShape(leaf_size=1024),
+        books.read(LEDGER), label_index(books), max_distance=max_distance, any_tie=True
     )
     return _listed(found).drop("rank_no", "train_name")
 
@@ -87,7 +82,7 @@ def predict_categories_cutoff(
     books = Warehouse(spark, data_dir, work_dir)
     unlabelled = books.read(LEDGER).where(_TO_PREDICT)
     votes = (
-        training_neighbours(unlabelled, books.read(TRAINING_LABELS), max_distance=max_distance)
+        training_neighbours(unlabelled, label_index(books), max_distance=max_distance)
         .withColumn("vote", majority("neighbours.label"))
         .selectExpr(
             "txn_name", "vote", "size(neighbours) AS found", "neighbours[0].distance AS nearest"
@@ -133,35 +128,31 @@ def suggest_statement_categories(
     """Suggest a category for each statement line, which people otherwise type from scratch."""
     books = Warehouse(spark, data_dir, work_dir)
     lines = materialise(read_statement_lines(books).select("txn_id", "txn_name"))
-    return with_vote(lines, books.read(TRAINING_LABELS), k).selectExpr(
+    return with_vote(lines, label_index(books, k)).selectExpr(
         "txn_id", "txn_name", "vote.label AS suggested_cat", "coalesce(vote.votes, 0) AS votes"
     )
 
 
-def training_neighbours(
-    rows: DataFrame, training: DataFrame, k: int = NEIGHBOUR_COUNT, **search_options
-) -> DataFrame:
+def training_neighbours(rows: DataFrame, index: GramIndex, **search_options) -> DataFrame:
     """``(txn_name, neighbours)`` for each distinct description in ``rows`` that has any."""
-    examples = training.selectExpr("txn_name AS text", "seq", "txn_cat AS label")
-    queries = rows.selectExpr("txn_name AS text")
-    found = nearest_examples(queries, examples, k, **search_options)
+    found = index.nearest(rows.selectExpr("txn_name AS text"), **search_options)
     return found.withColumnRenamed("text", "txn_name")
 
 
-def with_vote(rows: DataFrame, training: DataFrame, k: int = NEIGHBOUR_COUNT) -> DataFrame:
+def with_vote(rows: DataFrame, index: GramIndex) -> DataFrame:
     """Add the ``vote`` on each row's description, which is null if no neighbour has a label."""
-    votes = training_neighbours(rows, training, k).select(
+    votes = training_neighbours(rows, index).select(
         "txn_name", majority("neighbours.label").alias("vote")
     )
     return lookup(rows, votes, "txn_name", "left")
 
 
-def with_predictions(ledger: DataFrame, training: DataFrame, k: int = NEIGHBOUR_COUNT) -> DataFrame:
+def with_predictions(ledger: DataFrame, index: GramIndex) -> DataFrame:
     """The ledger with guesses in ``txn_cat``, marked ``predicted``. No flag changes.
 
     Rows that have a label, which are nearly all, pass by the join and are not shuffled.
     """
-    guessed = with_vote(ledger.where(_TO_PREDICT), training, k).selectExpr(
+    guessed = with_vote(ledger.where(_TO_PREDICT), index).selectExpr(
         "* EXCEPT (txn_cat, vote)",
         "coalesce(vote.label, txn_cat) AS txn_cat",
         "vote IS NOT NULL AS predicted",

@@ -1,5 +1,6 @@
 """What the category jobs return, as DuckDB SQL that compares all descriptions with each other."""
 
+from hearthbook.plans.ledger.sql import CORRECTED_LEDGER
 from hearthbook.plans.statements.sql import STATEMENT_LINES
 from hearthbook.sources.sql import OWNED_PARENTS, field, first_per_id, reading, records_at
 
@@ -171,3 +172,24 @@ FROM (SELECT feed_cat_detail, txn_cat, count(*) AS n
       WHERE feed_cat_detail IS NOT NULL AND txn_cat != '' GROUP BY ALL)
 GROUP BY feed_cat_detail
 """
+
+EDITS_AND_GUESSES = f"""
+WITH corrected AS MATERIALIZED ({CORRECTED_LEDGER})
+SELECT seq, txn_id, dense_rank() OVER (ORDER BY cause)::INT AS revision, cause,
+       txn_cat, txn_cat_flag, txn_date, txn_amount
+FROM (SELECT 'edit' AS cause, * FROM corrected WHERE changed
+      UNION ALL BY NAME
+      SELECT 'guess' AS cause, * FROM {reading(PREDICTED_LEDGER, ledger_txns="corrected")}
+      WHERE predicted)
+"""
+
+_GUESSES = _votes(NEAREST_LABELS, "txn_name")
+
+GUESSES_BEFORE_AND_AFTER = f"""
+WITH grown AS MATERIALIZED (FROM training_labels UNION ALL BY NAME FROM ({NEW_TRAINING_ROWS}))
+SELECT txn_name, row_count, earlier.vote AS guess_before, later.vote AS guess_after,
+       coalesce(later.votes, 0) AS votes
+FROM (SELECT txn_name, count(*) AS row_count FROM {UNLABELLED_ROWS} GROUP BY txn_name)
+LEFT JOIN {_GUESSES} earlier USING (txn_name)
+LEFT JOIN {reading(_GUESSES, training_labels="grown")} later USING (txn_name)
+"""

@@ -12,6 +12,8 @@ from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import union_all
 from hearthbook.plans.cleanup import rules
 from hearthbook.plans.cycles.stages import Run
+from hearthbook.sources.accounts import MANUAL_MARK
+from hearthbook.sources.removals import remove_rows, removed_from
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import BLOCKLIST, FETCHED_TXNS, LEDGER, PULLED_EDITS, Table
 
@@ -43,10 +45,9 @@ def adopt_cleaned_tables(
         books.save(_REPORT, union_all(judged))
 
     def adopt(table: Table) -> None:
-        rows = books.read(table)
-        kept = books.read_output(_REPORT).where(f"table_name = '{table.name}' AND outcome = 'kept'")
-        if kept.count() < rows.count():
-            books.replace(table, rows.join(kept, "seq", "left_semi"), "before_cleanup")
+        of_table = books.read_output(_REPORT).where(F.col("table_name") == table.name)
+        dropped = of_table.where("outcome != 'kept'").selectExpr("seq", "outcome AS reason")
+        remove_rows(books, table, books.read(table).join(dropped, "seq", "left"), "before_cleanup")
 
     run = Run(books, "cleanup")
     run.stage("judge", judge)
@@ -55,6 +56,20 @@ def adopt_cleaned_tables(
     return books.read_output(_REPORT)
 
 
+def purge_and_clean(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pattern: str = MANUAL_MARK
+) -> DataFrame:
+    """Purge accounts, then clean the tables; return every row ever removed, with its ``reason``."""
+    books = Warehouse(spark, data_dir, work_dir)
+    rules.purge_accounts_like(spark, data_dir, books.work_dir, pattern)
+    adopt_cleaned_tables(spark, data_dir, books.work_dir)
+    removed = union_all(
+        books.read(removed_from(table)).select(F.lit(table.name).alias("table_name"), "*")
+        for table, _ in _GROUPINGS
+    )
+    return removed.withColumnRenamed("row_seq", "seq").distinct()
+
+
 def outcomes(rows: DataFrame, blocklist: DataFrame, grouping: Sequence[str]) -> DataFrame:
     """Each row's ``outcome``: ``kept``, or the first of the four rules that drops it."""
 

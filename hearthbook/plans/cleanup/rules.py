@@ -17,6 +17,7 @@ from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key, union_all, unseen
 from hearthbook.session import concurrently, materialise, tidy
 from hearthbook.sources.accounts import MANUAL_MARK, PARENT
+from hearthbook.sources.removals import remove_rows
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import BLOCKLIST, FETCHED_TXNS, LEDGER, RAW_TXNS, SHEET_EDITS, Table
 
@@ -82,11 +83,10 @@ def purge_accounts_like(
 ) -> DataFrame:
     """Remove the rows of accounts whose id matches a regular expression; return the rest."""
     books = Warehouse(spark, data_dir, work_dir)
-    stored = books.read(FETCHED_TXNS)
-    matches = F.coalesce(F.col("account_id").rlike(pattern), F.lit(False))
-    if not stored.where(matches).isEmpty():
-        stored = books.replace(FETCHED_TXNS, stored.where(~matches), "before_purge")
-    return stored.select("seq", "txn_id", *_RAW_SUMMARY)
+    reason = F.when(F.col("account_id").rlike(pattern), "purged")
+    judged = books.read(FETCHED_TXNS).withColumn("reason", reason)
+    remove_rows(books, FETCHED_TXNS, judged, "before_purge")
+    return books.read(RAW_TXNS).select("seq", "txn_id", *_RAW_SUMMARY)
 
 
 def clean_table(books: Warehouse, table: Table, grouping: Sequence[str]) -> DataFrame:

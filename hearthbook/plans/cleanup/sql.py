@@ -1,7 +1,7 @@
 """What the cleanup jobs return, as DuckDB SQL."""
 
 from hearthbook.plans.categories.sql import NAMES_IN_ASCII
-from hearthbook.sources.sql import first_per_id
+from hearthbook.sources.sql import first_per_id, reading
 
 
 def _not_blocked(column: str) -> str:
@@ -78,6 +78,35 @@ SELECT seq, txn_id, account_id, txn_date, txn_name, txn_amount FROM raw_txns
 WHERE regexp_matches(account_id, 'MANUAL_') IS NOT TRUE
 """
 
+UNPURGED_TXNS = "SELECT * FROM raw_txns WHERE regexp_matches(account_id, 'MANUAL_') IS NOT TRUE"
+
+REMOVED_ROWS = f"""
+WITH unpurged AS MATERIALIZED ({UNPURGED_TXNS})
+SELECT 'raw_txns' AS table_name, seq, txn_id, 'purged' AS reason
+FROM raw_txns ANTI JOIN unpurged USING (seq)
+UNION ALL FROM {reading(CLEANUP_OUTCOMES, raw_txns="unpurged")} WHERE outcome != 'kept'
+"""
+
+ARCHIVED_AND_STAYING = """
+WITH txns AS MATERIALIZED (
+    SELECT 'ledger_txns' AS table_name, 1 AS rank, seq, txn_id, txn_date FROM ledger_txns
+    UNION ALL SELECT 'raw_txns', 2, seq, txn_id, txn_date FROM raw_txns
+    UNION ALL SELECT 'sheet_edits', 3, seq, txn_id, txn_date FROM sheet_edits
+), old AS MATERIALIZED (
+    SELECT txn_id FROM txns GROUP BY txn_id
+    HAVING first(txn_date ORDER BY rank, seq) < DATE '2024-01-01'
+), places AS (
+    SELECT table_name, txn_id AS row_id, txn_id IN (FROM old) AS moved FROM txns
+    UNION ALL SELECT 'raw_balances', account_id, bal_date < DATE '2024-01-01' FROM raw_balances
+    UNION ALL SELECT 'training_labels', txn_id, true FROM training_labels
+    UNION ALL SELECT DISTINCT 'training_labels', txn_id, false
+              FROM ledger_txns ANTI JOIN old USING (txn_id) WHERE txn_cat_flag
+)
+SELECT table_name, row_id, count(*) FILTER (moved) AS archived_rows,
+       count(*) FILTER (NOT moved) AS stored_rows
+FROM places GROUP BY ALL
+"""
+
 LOOKALIKE_PAIRS = f"""
 WITH comparable AS MATERIALIZED (
     SELECT *, translate(txn_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') folded

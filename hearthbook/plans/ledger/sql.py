@@ -55,3 +55,11 @@ SELECT txn_id, 'category', owner_name, entry_no, txn_date, txn_name,
        coalesce(nullif(txn_cat, ''), 'No Category'), txn_amount
 FROM entries
 """
+
+WAITING_TXNS = f"""
+SELECT txn_id, account_id, txn_name, txn_date, txn_amount, create_dt,
+       CASE WHEN account_id IS NULL THEN 'account_id'
+            WHEN account_id IN (SELECT account_id FROM account_info) THEN 'build'
+            ELSE 'account' END AS waiting_for
+FROM {first_per_id("raw_txns")} ANTI JOIN ledger_txns USING (txn_id)
+"""

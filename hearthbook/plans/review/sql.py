@@ -74,3 +74,8 @@ SELECT txn_id, pull_id, field_name, lag(new_value) OVER pulls AS old_value, new_
 FROM audited WINDOW pulls AS (PARTITION BY txn_id, field_name ORDER BY pull_id)
 QUALIFY row_number() OVER pulls > 1 AND old_value IS DISTINCT FROM new_value
 """
+
+CHANGED_TABS = f"""
+SELECT tab_name, count(*) AS row_count, bool_or(changed) AS rewritten
+FROM ({CORRECTED_LEDGER}) JOIN ({TAB_ROUTES}) USING (account_name_parent) GROUP BY tab_name
+"""

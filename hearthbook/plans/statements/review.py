@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.plans.statements.lines import LINE, read_statement_lines, store_lines
-from hearthbook.session import concurrently, materialise, tidy
+from hearthbook.session import concurrently, tidy
 from hearthbook.sources import review_grid
 from hearthbook.sources.accounts import PARENT, with_owner
 from hearthbook.sources.sheets import Sheet
@@ -69,16 +69,16 @@ def save_pulled_rows(books: Warehouse) -> DataFrame:
 
 def store_categories(books: Warehouse, pulled: DataFrame, run_date: date | None) -> DataFrame:
     """Apply the ``pulled`` categories to the stored lines, and return the table."""
-    changes = materialise(recategorised(books.read(STATEMENT_TXNS), pulled))
-    books.update(STATEMENT_TXNS, changes, dated("categories", run_date))
+    changes = recategorised(books.read(STATEMENT_TXNS), pulled)
+    books.amend(STATEMENT_TXNS, changes, dated("categories", run_date))
     return books.read(STATEMENT_TXNS)
 
 
 def recategorised(lines: DataFrame, pulled: DataFrame) -> DataFrame:
-    """The lines whose pulled category is present and different, with it and marked complete."""
+    """The pulled categories that are present and differ from their line's, marked complete."""
     typed = pulled.selectExpr("txn_id", "txn_cat AS typed")
-    changes = {"txn_cat": F.col("typed"), "txn_cond_fmt": F.lit(COMPLETE)}
-    return lines.join(typed, "txn_id").where("typed != txn_cat").withColumns(changes).drop("typed")
+    differing = lines.join(typed, "txn_id").where("typed != txn_cat")
+    return differing.selectExpr("txn_id", "typed AS txn_cat", f"'{COMPLETE}' AS txn_cond_fmt")
 
 
 def owned_lines(books: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import salted_lookup
 from hearthbook.operators.keyed import first_per_key
 
 PARENT = "account_name_parent"
@@ -13,10 +13,16 @@ PARENT = "account_name_parent"
 MANUAL_MARK = "MANUAL_"
 
 
+def by_account(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join on an account or a parent, one of which may hold a large share of all rows."""
+    telling = [column for column in ("seq", "txn_id", "bal_date") if column in rows.columns]
+    return salted_lookup(rows, table, on, how, spread_by=telling[:1])
+
+
 def with_parent(rows: DataFrame, accounts: DataFrame, *more: str) -> DataFrame:
     """Add each row's parent and ``more`` columns of its account; rows without a parent drop."""
     known = accounts.where(f"{PARENT} IS NOT NULL").select("account_id", PARENT, *more)
-    return lookup(rows, known, "account_id")
+    return by_account(rows, known, "account_id")
 
 
 def listed_parents(account_ref: DataFrame) -> DataFrame:
@@ -28,10 +34,11 @@ def listed_parents(account_ref: DataFrame) -> DataFrame:
 def with_owner(rows: DataFrame, account_ref: DataFrame, *more: str) -> DataFrame:
     """Add each row's owner and ``more`` columns of its listing; rows without an owner drop."""
     owned = listed_parents(account_ref).where("owner_name IS NOT NULL")
-    return lookup(rows, owned.select(PARENT, "owner_name", *more), PARENT)
+    return by_account(rows, owned.select(PARENT, "owner_name", *more), PARENT)
 
 
 def with_review_tab(rows: DataFrame, account_ref: DataFrame) -> DataFrame:
     """Each row once for every ``tab_name`` on which its parent is included."""
     routes = account_ref.where("account_txns_include AND account_sheet IS NOT NULL")
-    return lookup(rows, routes.selectExpr(PARENT, "account_sheet AS tab_name").distinct(), PARENT)
+    tabs = routes.selectExpr(PARENT, "account_sheet AS tab_name").distinct()
+    return by_account(rows, tabs, PARENT)

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import lookup, salted_lookup
 from hearthbook.operators.ordered import in_slices, number_rows
-from hearthbook.session import task_count
+from hearthbook.session import materialise_counted, task_count
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.tables import Table
 
 # Doubled quotes, and text exactly as it is stored.
 _CSV_OPTIONS = {
@@ -30,6 +31,11 @@ _WITHOUT_CHECKSUM_FILES = {
 # Most file systems allow a name 255 bytes.
 _LONGEST_FOLDER_NAME = 200
 
+# What Spark calls the folder of an empty name.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+_CONTENTS = {"tab": "STRING", "row_count": "BIGINT", "digest": "DECIMAL(38,0)"}
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -37,6 +43,9 @@ class Sheet:
 
     With ``tab``, each of that column's values gets a folder ``tab=<name>``. A large tab is written
     by many tasks; its files, taken in the order of their names, hold its rows in order.
+
+    Each delivery is a new folder with just the tabs that have to be loaded into the spreadsheet
+    again. :meth:`tabs` tells where the current files of every tab are.
     """
 
     name: str
@@ -45,18 +54,61 @@ class Sheet:
     tab: str | None = None
 
     def publish(self, books: Warehouse, rows: DataFrame) -> None:
-        """Write ``rows`` in place of the sheet's last contents."""
-        order = [*([self.tab] if self.tab else []), *self._ordering()]
-        self._write(books, rows.repartitionByRange(task_count(books.spark), *order))
-
-    def publish_numbered(self, books: Warehouse, rows: DataFrame) -> DataFrame:
-        """Write the tabs, and return what they show with each row's ``row_no`` in its tab."""
-        sliced = in_slices(rows, [self.tab], self._ordering(), task_count(books.spark))
-        self._write(books, sliced.repartitionById(task_count(books.spark), "_slice"))
+        """Bring the sheet up to date, writing only the tabs whose digest has changed."""
+        if not self.tab:
+            self._write(books, self._ranged(rows))
+        elif not books.has_written(self._delivered):
+            self._record(books, self._contents(rows), self._write(books, self._ranged(rows)))
+        else:
+            known = self._contents(rows).join(books.read(self._delivered), list(_CONTENTS), "left")
+            known, n_changed = materialise_counted(known, "delivery IS NULL")
+            delivery = None
+            if n_changed:
+                changed = known.where("delivery IS NULL").selectExpr(f"tab AS {self.tab}")
+                due = salted_lookup(rows, changed, self.tab, "left_semi", list(self.order))
+                delivery = self._write(books, self._ranged(due))
+            self._record(books, known, delivery)
+
+    def publish_numbered(self, books: Warehouse, rows: DataFrame, *more: str) -> DataFrame:
+        """Write all tabs anew; return what they show, each row's ``row_no``, and ``more``."""
+        tasks = task_count(books.spark)
+        sliced = in_slices(rows, [self.tab], self._ordering(), tasks)
+        delivery = self._write(books, sliced.repartitionById(tasks, "_slice"))
+        self._record(books, self._contents(sliced), delivery)
         numbered = number_rows(sliced, [self.tab], self._ordering(), "row_no")
-        return numbered.select(self.tab, "row_no", *self.headings.values())
+        return numbered.select(self.tab, "row_no", *self.headings.values(), *more)
+
+    def tabs(self, books: Warehouse) -> DataFrame:
+        """Each tab's name, its ``row_count`` and the ``folder`` that holds its current files."""
+        name = F.when(F.col("tab") == "", _UNNAMED).otherwise(tab_folder("tab"))
+        root = F.lit(f"{books.work_dir}/{self.name}/")
+        folder = F.concat(root, "delivery", F.lit("/tab="), name).alias("folder")
+        return books.read(self._delivered).select(F.col("tab").alias(self.tab), "row_count", folder)
+
+    @property
+    def _delivered(self) -> Table:
+        return Table(f"{self.name}_delivered", {**_CONTENTS, "delivery": "STRING"})
+
+    def _contents(self, rows: DataFrame) -> DataFrame:
+        """A digest per tab. It is a sum over the rows, so no row is shuffled or sorted for it."""
+        columns = list(dict.fromkeys([*self.headings.values(), *self.order]))
+        # The hash skips nulls, so which cells are null is hashed as well.
+        hashed = F.xxhash64(F.lit(",".join(self.headings)), *columns, *map(F.isnull, columns))
+        return rows.groupBy(F.col(self.tab).alias("tab")).agg(
+            F.count("*").alias("row_count"), F.sum(hashed.cast("DECIMAL(28,0)")).alias("digest")
+        )
+
+    def _record(self, books: Warehouse, contents: DataFrame, delivery: str | None) -> None:
+        """Note the new ``delivery`` for the tabs that have none, once their files are written."""
+        earlier = "delivery" if "delivery" in contents.columns else F.lit(None)
+        placed = contents.withColumn("delivery", F.coalesce(earlier, F.lit(delivery)))
+        books.replace(self._delivered, placed)
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        order = [*([self.tab] if self.tab else []), *self._ordering()]
+        return rows.repartitionByRange(task_count(rows.sparkSession), *order)
 
-    def _write(self, books: Warehouse, ranged: DataFrame) -> None:
+    def _write(self, books: Warehouse, ranged: DataFrame) -> str:
         folders = ["tab"] if self.tab else []
         if self.tab:
             ranged = ranged.withColumn("tab", tab_folder(self.tab))
@@ -69,7 +121,8 @@ class Sheet:
         ]
         sheet = ranged.sortWithinPartitions(*folders, *self._ordering())
         writer = sheet.selectExpr(*cells, *folders).write.partitionBy(*folders)
-        books.publish(self.name, writer.options(**_CSV_OPTIONS, **_WITHOUT_CHECKSUM_FILES).csv)
+        writer = writer.options(**_CSV_OPTIONS, **_WITHOUT_CHECKSUM_FILES)
+        return books.publish(self.name, writer.csv).rpartition("/")[2]
 
     def _ordering(self) -> list[Column]:
         return [direction(column) for column, direction in self.order.items()]

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators import keyed
-from hearthbook.operators.joins import lookup
-from hearthbook.session import locate, shared_folder
+from hearthbook.operators.overlay import overlaid
+from hearthbook.session import locate, observed, prepare_session, shared_folder
 from hearthbook.sources.journal import Journal
 from hearthbook.tables import Table
 
 # The backup that a change makes unless it is given a label.
 PREVIOUS = "previous"
 
+# Ends the name of a folder that holds changes to a table's rows.
+CHANGES = ".changes"
+
 # Stands for the table in the data folder in a list of a table's folders.
 _GIVEN = "given"
 
+_Mode = Literal["replace", "append", "amend"]
+
 
 def dated(stage: str, day: date | None) -> str:
     """A backup label for a stage on a day, which is today unless given."""
@@ -44,14 +51,20 @@ class Warehouse:
         file_system, folder = locate(spark, str(data_dir))
         if not file_system.exists(folder):
             raise FileNotFoundError(f"The data folder {data_dir} does not exist")
+        prepare_session(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.work_dir = str(work_dir or f"{shared_folder(spark)}/hearthbook-{uuid.uuid4().hex}")
+        self.is_trial = not work_dir
 
     def folders(self, name: str, backup: str | None = None) -> list[str]:
         """Where a table or report, or one of its backups, lies."""
         return [self._path(name, part) for part in self._parts(name, backup)]
 
+    def given_folder(self, table: Table) -> str:
+        """Where ``data_dir`` has the table."""
+        return self._path(table.name, _GIVEN)
+
     def backups(self, table: Table) -> list[str]:
         """The labels under which earlier states of a table can be read."""
         return sorted(self._state(table.name)["backups"])
@@ -69,9 +82,31 @@ class Warehouse:
         state = self._state(table.name)
         return state["parts"] != state["backups"].get(backup)
 
+    def last_seq(self, table: Table) -> Column:
+        """The highest ``seq`` that the table has ever held, so that none is given out twice."""
+        written = F.lit(self._state(table.name).get("last_seq", 0)).cast("BIGINT")
+        if not self.includes_given(table):
+            return written
+        given = self.read_folders(table, [self.given_folder(table)])
+        return F.greatest(written, keyed.last_seq(given))
+
     def read(self, table: Table, backup: str | None = None) -> DataFrame:
         """A table by its declared schema. Only a missing table is empty; a damaged one fails."""
-        return self._read(table, self._parts(table.name, backup))
+        return self.read_folders(table, self.folders(table.name, backup))
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders, with the changes among those folders applied."""
+        revisions = [folder for folder in folders if folder.endswith(CHANGES)]
+        rows = self._scan(table, [folder for folder in folders if folder not in revisions])
+        if not revisions:
+            return rows
+        changes = self._scan(table.of_changes(), revisions)
+        return overlaid(rows, changes, table.changes, may_repeat=len(revisions) > 1)
+
+    def read_changes(self, table: Table, **more_types: str) -> DataFrame:
+        """What :meth:`amend` has stored since the table was last replaced, by ``revision``."""
+        revisions = [folder for folder in self.folders(table.name) if folder.endswith(CHANGES)]
+        return self._scan(table.of_changes().plus(**more_types), revisions)
 
     def read_output(self, name: str) -> DataFrame:
         """A result that a job stored with :meth:`save`."""
@@ -81,18 +116,16 @@ class Warehouse:
         return self.spark.read.parquet(*folders)
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """A table in ``data_dir`` as a stream of the files that land in it, oldest first."""
+        """The files that land in ``data_dir``, oldest first, less those that were replaced."""
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the name may stand for a single file as well as for a folder.
-        return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
-
-    def appends(self, table: Table) -> DataFrame:
-        """A stream of each ``folder`` that a job has appended to the table in ``work_dir``."""
-        root = f"{self.work_dir}/{table.name}/"
-        notes = self.spark.readStream.schema("added ARRAY<STRING>").json(f"{root}_journal/*.json")
-        return notes.select(F.explode("added")).select(F.concat(F.lit(root), "col").alias("folder"))
+        landed = reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
+        replaced_at = self._state(table.name).get("replaced_at")
+        if replaced_at is None or self.includes_given(table):
+            return landed
+        return landed.where(f"unix_millis(_metadata.file_modification_time) > {replaced_at}")
 
     def create(self, table: Table) -> None:
         """Start a table empty, whatever ``data_dir`` holds, unless it was started before."""
@@ -106,13 +139,14 @@ class Warehouse:
 
         If no row meets the condition ``changed``, the write counts as one that changes nothing.
         """
-        return self._write(table, conform(rows, table, keep_others=True), backup, None, changed)
+        rows = conform(rows, table, keep_others=True)
+        return self._write(table, rows, backup, "replace", changed)
 
     def append(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Add ``rows`` after the stored ones and return them as written."""
         if "seq" in table.types and "seq" not in rows.columns:
-            rows = keyed.sequence_after(rows, self.read(table), table.key)
-        return self._write(table, conform(rows, table, keep_others=True), backup, [], "true")
+            rows = keyed.sequence_after(rows, self.last_seq(table), table.key)
+        return self._write(table, conform(rows, table, keep_others=True), backup, "append", "true")
 
     def insert_new(self, table: Table, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Append those of ``rows``, one per key, whose key is not stored, and return them."""
@@ -120,21 +154,12 @@ class Warehouse:
             rows = keyed.unseen(rows, keyed.matching(self.read(table), rows, table.key), table.key)
         return self.append(table, rows, backup)
 
-    def update(
-        self, table: Table, changes: DataFrame, backup: str = PREVIOUS, on: Sequence[str] = ()
-    ) -> None:
-        """Put ``changes`` in place of the stored rows that they match ``on``, or else on the key.
-
-        Changes that match nothing are added. Only the folders that hold a match are rewritten.
-        ``changes`` is read more than once, so it should be a stored table.
-        """
-        on = list(on or table.key)
-        if changes.isEmpty():
-            self.back_up_once(table, backup)
-            return
-        touched = self._parts_holding(table, changes, on) if self.folders(table.name) else []
-        staying = lookup(self._read(table, touched), changes.select(on), on, "left_anti")
-        self._write(table, conform(changes, table).unionByName(staying), backup, touched)
+    def amend(self, table: Table, changes: DataFrame, backup: str = PREVIOUS) -> DataFrame:
+        """Append ``changes``, at most one per row, as the next revision, and return them."""
+        revision = 1 + sum(folder.endswith(CHANGES) for folder in self.folders(table.name))
+        numbered = changes.withColumn("revision", F.lit(revision))
+        narrow = conform(numbered, table.of_changes(), keep_others=True)
+        return self._write(table, narrow, backup, "amend", "true")
 
     def quarantine(self, name: str, rejects: DataFrame, key: Sequence[str]) -> None:
         """Keep rejected input in ``quarantine/<name>``, once per ``key``."""
@@ -143,11 +168,12 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame, backup: str = PREVIOUS) -> DataFrame:
         """Store a result in place of the last one of that name, and return it as written."""
-        return self._write(Table(name, dict(rows.dtypes)), rows, backup, None)
+        folder = self._commit(name, rows.write.parquet, backup, "replace")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill a new folder, which then replaces the last one of that name."""
-        self._commit(name, write, PREVIOUS, None)
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder, which replaces the last one of that name; return it."""
+        return self._commit(name, write, PREVIOUS, "replace")
 
     def back_up(self, table: Table, label: str) -> None:
         """Keep the table's present contents under ``label``, in place of that label's last ones."""
@@ -163,93 +189,54 @@ class Warehouse:
         """Bring back a backup. What it displaces becomes the backup ``previous``."""
         self._record(table.name, self._state(table.name), self._parts(table.name, label), PREVIOUS)
 
-    def forget_backup(self, table: Table, label: str) -> None:
-        """Give up a backup, so that folders which only it needs show up as unused."""
-        state = self._state(table.name)
-        del state["backups"][label]
-        self.journal(table.name).add({**state, "added": []})
-
-    def unused_folders(self, name: str) -> list[str]:
-        """The folders that neither a table nor its backups need. Ask while no job is running."""
-        state = self._state(name)
-        needed = {"_journal"}.union(state["parts"], *state["backups"].values())
-        file_system, children = locate(self.spark, f"{self.work_dir}/{name}/*")
-        written = (status.getPath().getName() for status in file_system.globStatus(children))
-        parts = {part for folder in written for part in self._parts_in(name, folder)}
-        return [self._path(name, part) for part in sorted(parts - needed)]
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one folder, or one per month."""
-        self.replace(table, self.read(table).hint("rebalance"))
-
     def journal(self, name: str) -> Journal:
         """The notes kept about a table or a cycle."""
         return Journal(self.spark, f"{self.work_dir}/{name}/_journal")
 
-    def _read(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        if not parts:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return conform(self.spark.range(0), table).limit(0)
-        folders = (self._path(table.name, part) for part in parts)
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
     def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        backup: str,
-        replaced: Sequence[str] | None,
-        changed: str | None = None,
+        self, table: Table, rows: DataFrame, backup: str, mode: _Mode, changed: str | None
     ) -> DataFrame:
-        writer = rows.write
-        if day := table.month_of:
-            month = F.expr(f"coalesce(100 * year({day}) + month({day}), 0)")
-            monthly = rows.withColumn("month", month).hint("rebalance", "month")
-            writer = monthly.write.partitionBy("month")
-        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-
-        def write(folder: str) -> bool:
-            writer.parquet(folder)
-            return changed is None or not reader.parquet(folder).where(changed).isEmpty()
-
-        return reader.parquet(self._commit(table.name, write, backup, replaced))
+        """Write ``rows``, and learn during that one job whether they change anything."""
+        is_numbered, last_seq = "seq" in table.types, 0
+        if is_numbered and mode == "replace" and self.includes_given(table):
+            last_seq = self.spark.range(1).select(self.last_seq(table)).collect()[0][0]
+        counted, figures = observed(
+            rows,
+            is_idle=f"count_if({changed}) = 0" if changed else "false",
+            last_seq=f"greatest(max({'seq' if is_numbered else 0}), {last_seq})",
+        )
+
+        def write(folder: str) -> dict:
+            counted.write.parquet(folder)
+            return figures.get
+
+        folder = self._commit(table.name, write, backup, mode)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _commit(
-        self,
-        name: str,
-        write: Callable[[str], bool | None],
-        backup: str,
-        replaced: Sequence[str] | None,
+        self, name: str, write: Callable[[str], dict | None], backup: str, mode: _Mode
     ) -> str:
-        """List a new folder in place of the ``replaced`` ones, or of all if that is None.
-
-        ``write`` fills the folder, and returns False if its contents change nothing.
-        """
-        folder = uuid.uuid4().hex
-        idle = write(self._path(name, folder)) is False
-        state = self._state(name)
-        kept = [] if replaced is None else [part for part in state["parts"] if part not in replaced]
-        new = [] if idle and kept else self._parts_in(name, folder)
-        label = {backup: state["parts"]}
-        backups = label | state["backups"] if idle else state["backups"] | label
-        added = new if replaced == [] else []
-        self.journal(name).add({"parts": kept + new, "backups": backups, "added": added})
-        return self._path(name, folder)
-
-    def _parts_in(self, name: str, folder: str) -> list[str]:
-        """A written folder's month partitions, or else the folder itself."""
-        file_system, months = locate(self.spark, f"{self._path(name, folder)}/month=*")
-        names = [status.getPath().getName() for status in file_system.globStatus(months)]
-        return [f"{folder}/{month}" for month in names] or [folder]
-
-    def _parts_holding(self, table: Table, rows: DataFrame, on: Sequence[str]) -> list[str]:
-        in_work_dir = f"/{table.name}/([0-9a-f]{{32}}(/month=[^/]+)?)/[^/]+$"
-        part = F.regexp_extract("_metadata.file_path", in_work_dir, 1).alias("part")
-        found = keyed.matching(self.read(table).select(*on, part), rows, on)
-        return [row.part or _GIVEN for row in found.select("part").distinct().collect()]
+        """List the folder that ``write`` fills; it may report ``is_idle`` and a ``last_seq``."""
+        part = uuid.uuid4().hex + (CHANGES if mode == "amend" else "")
+        written = write(self._path(name, part)) or {}
+        state, is_idle = self._state(name), written.get("is_idle")
+        kept, label = [] if mode == "replace" else state["parts"], {backup: state["parts"]}
+        if mode == "replace" and (_GIVEN in state["parts"] or "replaced_at" not in state):
+            state["replaced_at"] = time.time_ns() // 10**6
+        state["parts"] = kept if is_idle and kept else [*kept, part]
+        state["backups"] = label | state["backups"] if is_idle else state["backups"] | label
+        state["last_seq"] = max(state.get("last_seq", 0), written.get("last_seq", 0))
+        self.journal(name).add(state)
+        return self._path(name, part)
 
     def _record(self, name: str, before: dict, parts: list[str], backup: str) -> None:
         backups = {**before["backups"], backup: before["parts"]}
-        self.journal(name).add({"parts": parts, "backups": backups})
+        self.journal(name).add({**before, "parts": parts, "backups": backups})
 
     def _parts(self, name: str, backup: str | None) -> list[str]:
         state = self._state(name)

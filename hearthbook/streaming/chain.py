@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.joins import lookup
+from hearthbook import period
+from hearthbook.operators.joins import salted_lookup
+from hearthbook.operators.keyed import last_seq
+from hearthbook.plans.cleanup.adopt import adopt_cleaned_tables
+from hearthbook.plans.cleanup.rules import purge_accounts_like
+from hearthbook.plans.cycles.stages import Run
 from hearthbook.plans.ingest import feed as ingest
 from hearthbook.session import concurrently, materialise, tidy
 from hearthbook.sources import feed
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.accounts import MANUAL_MARK
+from hearthbook.sources.backlog import Backlog, received_by
+from hearthbook.sources.progress import Progress
+from hearthbook.sources.warehouse import Warehouse, dated
 from hearthbook.streaming import transactions
 from hearthbook.streaming.runner import follow, spread
-from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, LEDGER, RAW_TXNS
+from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, LEDGER
 
 _NAME = "feed_to_ledger"
 
@@ -32,35 +43,82 @@ def stream_feed_to_ledger(
     """
     books = Warehouse(spark, data_dir, work_dir)
     is_added = transactions.added_by_streams(books)
-    progress = books.journal(f"runs/{_NAME}")
+    _carry_fetches(books, files_per_batch, poll_every)
+    return _with_day_net(books, books.read(LEDGER).where(is_added))
+
+
+@tidy
+def stream_across_cleanup(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cleanup_after: date = period.CLEANUP_DAY,
+    pattern: str = MANUAL_MARK,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream up to a day, purge and clean the tables, and stream on; return the whole ledger.
+
+    ``after_cleanup`` marks the rows that entered since. Removed transactions leave the daily totals
+    and return only if a later fetch brings them again. An id that only the ledger lost enters anew,
+    with a fresh guess. Each ``cleanup_after`` day is cleaned once, so a later call just streams on.
+    """
+    books = Warehouse(spark, data_dir, work_dir)
+    folders, cleaned = (data_dir, books.work_dir), dated("after_cleanup", cleanup_after)
+    run = Run(books, f"across_cleanup/{cleanup_after}")
+    run.stage("stream", partial(_carry_fetches, books, files_per_batch, through=cleanup_after))
+    run.stage("purge", partial(purge_accounts_like, spark, *folders, pattern))
+    run.stage("clean", partial(adopt_cleaned_tables, spark, *folders))
+    books.back_up_once(LEDGER, cleaned)
+    _carry_fetches(books, files_per_batch)
+    entered_since = F.col("seq") > last_seq(books.read(LEDGER, cleaned))
+    return _with_day_net(books, books.read(LEDGER).withColumn("after_cleanup", entered_since))
+
+
+def _carry_fetches(
+    books: Warehouse,
+    files_per_batch: int | None,
+    poll_every: str | None = None,
+    through: date | None = None,
+) -> None:
+    """Take each fetch once, and with ``through`` only those that were complete on that day."""
+
+    def uncarried() -> Progress:
+        return Progress(books, _NAME, transactions.ARRIVALS)
 
     def carry_on() -> None:
         # Both steps are safe to repeat, so the mark need not move together with their writes.
-        mark = (progress.latest() or {}).get("seq")
-        stored = books.read(RAW_TXNS)
-        arrivals = stored if mark is None else stored.where(F.col("seq") > mark)
-        *_, last = concurrently(
-            spark,
-            lambda: transactions.categorise(books, arrivals),
-            lambda: transactions.add_to_totals(books, arrivals),
-            lambda: arrivals.agg(F.max("seq")).first()[0],
+        stored = uncarried()
+        concurrently(
+            books.spark,
+            lambda: transactions.categorise(books, stored.new_rows()),
+            lambda: transactions.add_to_totals(books, stored.new_rows()),
         )
-        progress.add({"seq": mark if last is None else last})
+        stored.mark_taken()
 
-    def merge(responses: DataFrame) -> None:
-        enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
+    def merge(batch: DataFrame) -> None:
+        responses = spread(batch)
+        if through:
+            responses = received_by(responses, "fetch_id", "fetched_at", through)
+        backlog = Backlog(books, "streamed_fetches", responses, "fetch_id", "feed_kind", "page_no")
+        enabled = feed.from_enabled(backlog.rows, books.read(FEED_SOURCES))
         entries = materialise(feed.account_entries(enabled))
         concurrently(
-            spark,
+            books.spark,
             lambda: ingest.store_accounts(books, entries),
             lambda: ingest.quarantine_accounts(books, entries),
             lambda: ingest.store_transactions(books, materialise(feed.transaction_items(enabled))),
         )
+        backlog.mark_loaded()
         carry_on()
 
-    follow(books, _NAME, FEED_RESPONSES, merge, files_per_batch, poll_every)
-    if progress.latest() is None:
+    # A stream that leaves fetches out reads their files under a name of its own.
+    name = f"{_NAME}_through_{through}" if through else _NAME
+    follow(books, name, FEED_RESPONSES, merge, files_per_batch, poll_every)
+    if uncarried().is_due() or transactions.ledger_removals(books).is_due():
         carry_on()
-    added, key = books.read(LEDGER).where(is_added).drop("seq"), transactions.DAILY_NET.key
+
+
+def _with_day_net(books: Warehouse, ledger: DataFrame) -> DataFrame:
+    rows, key = ledger.drop("seq"), transactions.DAILY_NET.key
     nets = books.read(transactions.DAILY_NET).selectExpr(*key, "net_amount AS day_net")
-    return lookup(added, nets, key, "left").select(*added.columns, "day_net")
+    return salted_lookup(rows, nets, key, "left", ["txn_id"]).select(*rows.columns, "day_net")

@@ -8,9 +8,13 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from hearthbook.session import own_scratch
+from hearthbook.sources.progress import Progress
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import Table
 
+# How often a stream that keeps running looks at what other jobs have written.
+_WORK_FOLDER_SECONDS = 10
+
 
 def follow(
     books: Warehouse,
@@ -23,36 +27,40 @@ def follow(
 ) -> None:
     """Pass the arriving rows that meet ``condition`` to ``merge``, one batch at a time.
 
-    Rows arrive as files in the data folder, or as another job's append in the work folder. Each
-    way is a stream that starts where the one of that ``name`` last stopped.
+    Rows arrive as files in the data folder, or as what another job writes in the work folder, and
+    both go on from where the stream of that ``name`` last stopped. A table that was rewritten
+    arrives whole once more, as it is now, and the files that it replaced no longer arrive.
     """
     one_at_a_time = Lock()
 
-    def on_rows(rows: DataFrame, _batch_id: int) -> None:
+    def on_rows(rows: DataFrame, _batch_id: int | None = None) -> None:
         with one_at_a_time, own_scratch(books.spark):
             merge(rows)
 
-    def on_appends(appends: DataFrame, batch_id: int) -> None:
-        if folders := [append.folder for append in appends.collect()]:
-            on_rows(books.spark.read.schema(table.ddl).parquet(*folders).where(condition), batch_id)
+    def take_written() -> None:
+        written = Progress(books, f"streams/{name}", table, with_given=False)
+        if written.new_folders:
+            on_rows(written.new_rows().where(condition))
+            written.mark_taken()
 
-    landed = books.read_stream(table, files_per_batch).where(condition)
-    writers = {name: landed.writeStream.foreachBatch(on_rows)}
-    if poll_every or books.has_written(table):
-        writers[f"{name}_appends"] = books.appends(table).writeStream.foreachBatch(on_appends)
+    if not books.includes_given(table):
+        take_written()
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
-    queries = []
+    query = (
+        books.read_stream(table, files_per_batch)
+        .where(condition)
+        .writeStream.foreachBatch(on_rows)
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{books.work_dir}/streams/{name}")
+    )
     try:
-        for stream, writer in writers.items():
-            progress = f"{books.work_dir}/streams/{stream}"
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-            if not poll_every:
-                queries[-1].awaitTermination()
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
+        while not query.awaitTermination(_WORK_FOLDER_SECONDS):
+            # The landed files are older than what was appended to them, so they go first.
+            if poll_every and query.lastProgress and not query.status["isDataAvailable"]:
+                take_written()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+    take_written()
 
 
 def spread(batch: DataFrame) -> DataFrame:

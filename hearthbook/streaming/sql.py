@@ -1,6 +1,7 @@
 """What the streams hold once all their input has arrived, as DuckDB SQL."""
 
 from hearthbook.plans.categories.sql import PREDICTED_LEDGER
+from hearthbook.plans.cleanup.sql import CLEANED_LEDGER, CLEANED_RAW, UNPURGED_TXNS
 from hearthbook.plans.ingest.sql import NEW_FEED_ACCOUNTS, UNSEEN_ITEMS, UNSEEN_SNAPSHOTS
 from hearthbook.plans.ledger.sql import NEW_LEDGER_ROWS
 from hearthbook.plans.statements.sql import STATEMENT_LINES
@@ -56,3 +57,38 @@ WITH grown_txns AS MATERIALIZED (FROM raw_txns UNION ALL BY NAME FROM ({UNSEEN_I
 SELECT added.*, net_amount AS day_net FROM {reading(CATEGORISED_ARRIVALS, **_GROWN)} added
 LEFT JOIN {reading(DAILY_NET, **_GROWN)} USING (account_name_parent, txn_date)
 """
+
+
+def _streamed(n: int, fetches: str) -> str:
+    """The three tables after stretch ``n`` of the stream, which takes the given fetches."""
+    before = {table: f"{table}_{n - 1}" for table in ("raw_txns", "account_info", "ledger_txns")}
+    grown = before | {"raw_txns": f"raw_txns_{n}", "account_info": f"account_info_{n}"}
+
+    def with_rows(table: str, query: str, tables: dict[str, str]) -> str:
+        seq = f", (SELECT coalesce(max(seq), 0) FROM {before[table]}) + row_number() OVER () AS seq"
+        return f"""{table}_{n} AS MATERIALIZED (
+            FROM {before[table]} UNION ALL BY NAME SELECT * {"" if table == "account_info" else seq}
+            FROM {reading(query, feed_responses=f"responses_{n}", **tables)})"""
+
+    return f"""responses_{n} AS MATERIALIZED (
+        FROM feed_responses QUALIFY max(fetched_at) OVER (PARTITION BY fetch_id) {fetches}),
+        {with_rows("account_info", NEW_FEED_ACCOUNTS, before)},
+        {with_rows("raw_txns", STREAMED_TXNS, before)},
+        {with_rows("ledger_txns", CATEGORISED_ARRIVALS, grown)}"""
+
+
+_CLEANUP = "TIMESTAMPTZ '2024-06-17 00:00:00+00'"
+
+LEDGER_ACROSS_CLEANUP = f"""
+WITH raw_txns_0 AS (FROM raw_txns), account_info_0 AS (FROM account_info),
+     ledger_txns_0 AS (FROM ledger_txns), {_streamed(1, f"< {_CLEANUP}")},
+     unpurged AS (FROM {reading(UNPURGED_TXNS, raw_txns="raw_txns_1")}),
+     raw_txns_2 AS MATERIALIZED (FROM {reading(CLEANED_RAW, raw_txns="unpurged")}),
+     ledger_txns_2 AS MATERIALIZED (FROM {reading(CLEANED_LEDGER, ledger_txns="ledger_txns_1")}),
+     account_info_2 AS (FROM account_info_1), {_streamed(3, f">= {_CLEANUP}")}
+SELECT final.* EXCLUDE (seq), txn_id NOT IN (SELECT txn_id FROM ledger_txns_2) AS after_cleanup,
+       net_amount AS day_net
+FROM ledger_txns_3 final
+LEFT JOIN {reading(DAILY_NET, raw_txns="raw_txns_3", account_info="account_info_3")}
+USING (account_name_parent, txn_date)
+"""

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import first_per_id, last_seq, matching, unseen
+from hearthbook.operators.keyed import first_per_id, last_seq, matching
+from hearthbook.plans.categories.label_index import label_index
 from hearthbook.plans.categories.predict import with_predictions
 from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows
 from hearthbook.session import materialise
-from hearthbook.sources.accounts import PARENT, with_parent
+from hearthbook.sources.accounts import PARENT, by_account, with_parent
+from hearthbook.sources.removals import Removals
+from hearthbook.sources.stored_keys import not_stored
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import follow
-from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS, TOTAL, TRAINING_LABELS, Table
+from hearthbook.tables import ACCOUNT_INFO, LEDGER, RAW_TXNS, TOTAL, Changes, Table
 
 _BEFORE_STREAM = "before_stream"
 
-_ARRIVALS = RAW_TXNS.only("seq", *FROM_TRANSACTION)
+ARRIVALS = RAW_TXNS.only("seq", *FROM_TRANSACTION)
 
 # The first row of each id, with a seq that rises from batch to batch.
 COUNTED_TXNS = RAW_TXNS.named("counted_txns").only(
@@ -28,7 +31,7 @@ COUNTED_TXNS = RAW_TXNS.named("counted_txns").only(
 )
 
 # Transactions whose account is not known yet.
-WAITING_TXNS = _ARRIVALS.named("waiting_txns")
+WAITING_TXNS = ARRIVALS.named("waiting_txns")
 UNCOUNTED_TXNS = COUNTED_TXNS.named("uncounted_txns")
 
 # A total's seq is that of the last counted row which it includes.
@@ -42,7 +45,7 @@ DAILY_NET = Table(
         "seq": "BIGINT",
     },
     key=(PARENT, "txn_date"),
-    month_of="txn_date",
+    changes=Changes((PARENT, "txn_date")),
 )
 
 
@@ -59,7 +62,7 @@ def stream_categorise_txns(
     """
     books = Warehouse(spark, data_dir, work_dir)
     is_added = added_by_streams(books)
-    follow(books, "ledger", _ARRIVALS, partial(categorise, books), files_per_batch, poll_every)
+    follow(books, "ledger", ARRIVALS, partial(categorise, books), files_per_batch, poll_every)
     return books.read(LEDGER).where(is_added).drop("seq")
 
 
@@ -72,11 +75,11 @@ def stream_daily_net(
 ) -> DataFrame:
     """Keep each parent's count and net amount per day current, however late a row is.
 
-    A batch records the ids that it is the first to bring, and rewrites only the months in which a
-    total changes.
+    A batch records the ids that it is the first to bring, and writes only the totals that change.
+    Rows that are removed from the stored transactions leave the totals again.
     """
     books = Warehouse(spark, data_dir, work_dir)
-    follow(books, "totals", _ARRIVALS, partial(add_to_totals, books), files_per_batch, poll_every)
+    follow(books, "totals", ARRIVALS, partial(add_to_totals, books), files_per_batch, poll_every)
     return books.read(DAILY_NET).drop("seq")
 
 
@@ -87,20 +90,40 @@ def added_by_streams(books: Warehouse) -> Column:
 
 
 def categorise(books: Warehouse, arrivals: DataFrame) -> None:
-    """Add to the ledger, with a guess, the arriving and waiting ids whose account is known."""
+    """Add to the ledger, with a guess, the arriving and waiting ids whose account is known.
+
+    A waiting id that was removed stays out. One that only the ledger has lost enters again.
+    """
+    if (removals := ledger_removals(books)).is_due():
+        _wait_again(books, WAITING_TXNS, removals)
+        removals.mark_taken()
     missing = _not_yet_in(books, LEDGER, arrivals, WAITING_TXNS)
     rows = as_ledger_rows(missing, books.read(ACCOUNT_INFO))
-    books.append(LEDGER, with_predictions(rows, books.read(TRAINING_LABELS)).drop("predicted"))
+    books.append(LEDGER, with_predictions(rows, label_index(books)).drop("predicted"))
     books.replace(WAITING_TXNS, _by_account(books, missing, "left_anti"))
 
 
+def ledger_removals(books: Warehouse) -> Removals:
+    """The removals that :func:`categorise` has yet to follow."""
+    return Removals(books, "ledger", [RAW_TXNS, LEDGER])
+
+
 def add_to_totals(books: Warehouse, arrivals: DataFrame) -> None:
-    """Count the arriving and waiting ids whose account is known in the daily totals."""
+    """Count the arriving and waiting ids whose account is known in the daily totals.
+
+    An id that has lost a row is taken out, and counted again by its first remaining row, if any.
+    """
+    if (removals := Removals(books, "totals", [RAW_TXNS])).is_due():
+        _wait_again(books, UNCOUNTED_TXNS, removals)
+        untouched = books.read(COUNTED_TXNS).join(removals.ids(), "txn_id", "left_anti")
+        counted = books.replace(COUNTED_TXNS, untouched)
+        books.replace(DAILY_NET, _totals_of(counted, books.read(ACCOUNT_INFO)))
+        removals.mark_taken()
     missing = _not_yet_in(books, COUNTED_TXNS, arrivals, UNCOUNTED_TXNS)
     books.append(COUNTED_TXNS, _by_account(books, missing, "left_semi").drop("seq"))
     books.replace(UNCOUNTED_TXNS, _by_account(books, missing, "left_anti"))
     tables = (books.read(table) for table in (DAILY_NET, COUNTED_TXNS, ACCOUNT_INFO))
-    books.update(DAILY_NET, materialise(changed_totals(*tables)))
+    books.amend(DAILY_NET, changed_totals(*tables))
 
 
 def changed_totals(totals: DataFrame, counted: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -109,22 +132,33 @@ def changed_totals(totals: DataFrame, counted: DataFrame, accounts: DataFrame) -
     So a batch that is replayed adds exactly what its first attempt did not.
     """
     mark = totals.agg(F.max("seq")).first()[0] or 0
-    recent = counted.where(f"seq > {mark} AND txn_date IS NOT NULL")
-    added = with_parent(recent, accounts).selectExpr(
-        *DAILY_NET.key, "1L AS txn_count", "txn_amount AS net_amount", "seq"
-    )
-    gains = materialise(_added_up(added))
+    gains = materialise(_totals_of(counted.where(f"seq > {mark}"), accounts))
     return _added_up(matching(totals, gains, DAILY_NET.key).unionByName(gains))
 
 
 def _not_yet_in(books: Warehouse, table: Table, arrivals: DataFrame, waiting: Table) -> DataFrame:
     """The first row of each arriving or waiting id that ``table`` lacks."""
     first = materialise(first_per_id(arrivals.select(waiting.columns).union(books.read(waiting))))
-    return materialise(unseen(first, matching(books.read(table), first, table.key), table.key))
+    return materialise(not_stored(books, table, first))
+
+
+def _wait_again(books: Warehouse, waiting: Table, removals: Removals) -> None:
+    """For each id that has lost a row, let what is left of it in the stored transactions wait."""
+    ids = removals.ids()
+    left = lookup(books.read(ARRIVALS), ids, "txn_id", "left_semi")
+    # A removal is listed before it is carried out, so the table may still hold the row.
+    left = first_per_id(left.join(removals.rows_of(RAW_TXNS), "seq", "left_anti"))
+    others = books.read(waiting).join(ids, "txn_id", "left_anti")
+    books.replace(waiting, others.unionByName(left.select(waiting.columns)))
 
 
 def _by_account(books: Warehouse, txns: DataFrame, how: str) -> DataFrame:
-    return lookup(txns, books.read(ACCOUNT_INFO), "account_id", how)
+    return by_account(txns, books.read(ACCOUNT_INFO.only("account_id")), "account_id", how)
+
+
+def _totals_of(counted: DataFrame, accounts: DataFrame) -> DataFrame:
+    rows = with_parent(counted.where("txn_date IS NOT NULL"), accounts)
+    return _added_up(rows.selectExpr("*", "1L AS txn_count", "txn_amount AS net_amount"))
 
 
 def _added_up(totals: DataFrame) -> DataFrame:

@@ -14,16 +14,24 @@ TOTAL = "DECIMAL(28,2)"
 
 
 @dataclass(frozen=True)
-class Table:
-    """A table's name, column types and the never-null columns on which rows are merged.
+class Changes:
+    """How a table's rows get changed: found by the columns ``on``, and only in ``columns``.
 
-    A table whose rows get changed is partitioned by the month of the date column ``month_of``.
+    Without ``columns`` a change is a whole row, which is added if it finds none to replace.
     """
 
+    on: tuple[str, ...]
+    columns: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name, column types and the never-null columns on which rows are merged."""
+
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
-    month_of: str | None = None
+    changes: Changes | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -45,6 +53,11 @@ class Table:
         """The same table with more columns, which are null in rows stored without them."""
         return replace(self, types={**self.types, **types})
 
+    def of_changes(self) -> Table:
+        """The layout in which the table's changes are kept."""
+        kept = (*self.changes.on, *(self.changes.columns or self.types))
+        return self.only(*(column for column in self.types if column in kept)).plus(revision="INT")
+
 
 # Settings and hand-kept lists.
 
@@ -122,6 +135,7 @@ RAW_TXNS = Table(
         "is_current": "BOOLEAN",
     },
     key=("txn_id",),
+    changes=Changes(("seq",), ("archive_dt", "is_current")),
 )
 
 ACCOUNT_INFO = Table(
@@ -168,7 +182,7 @@ LEDGER = Table(
         "txn_cat_flag": "BOOLEAN",
     },
     key=("txn_id",),
-    month_of="txn_date",
+    changes=Changes(("seq",), ("txn_cat", "txn_cat_flag", "txn_date", "txn_amount")),
 )
 
 SHEET_EDITS = Table(
@@ -184,7 +198,7 @@ SHEET_EDITS = Table(
         "txn_cat_flag": "BOOLEAN",
     },
     key=("txn_id",),
-    month_of="txn_date",
+    changes=Changes(("txn_id",)),
 )
 
 TRAINING_LABELS = Table(
@@ -230,7 +244,7 @@ STATEMENT_TXNS = Table(
         "added_in": "INT",
     },
     key=("txn_id",),
-    month_of="txn_date",
+    changes=Changes(("txn_id",), ("txn_cat", "txn_cond_fmt")),
 )
 
 INCOME = Table(

@@ -1,17 +1,15 @@
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthbook.operators.edit_distance import (
-    Texts,
-    character_bounds,
-    distances,
-    outline,
-    outline_bounds,
-)
-from tests.brute_force import edit_distance
+from hearthbook.operators.edit_distance import Texts, distances
+from hearthbook.operators.neighbours import index_entries
+from hearthbook.operators.tiles import Block
+from tests.brute_force import descriptions, edit_distance
 
-# 'A' and 'Ł' share a character class.
 ALPHABET = "AB Łé🍜\n\0"
 TEXT = st.text(ALPHABET, max_size=8) | st.text(ALPHABET, min_size=60, max_size=140)
 TEXTS = st.lists(TEXT, min_size=1, max_size=4)
@@ -30,26 +28,11 @@ def test_distances_are_exact(left, right):
     assert measured.tolist() == true_distances(left, right).ravel().tolist()
 
 
-@thorough
-@given(TEXTS, TEXTS)
-def test_character_bounds_never_exceed_the_distance(left, right):
-    assert (character_bounds(Texts(left), Texts(right)) <= true_distances(left, right)).all()
-
-
-def bounds_to_outline(queries, covered):
-    texts = Texts(covered)
-    shortest, longest = texts.lengths.min(keepdims=True), texts.lengths.max(keepdims=True)
-    return outline_bounds(queries, outline(texts)[None], shortest, longest)
-
-
-@thorough
-@given(TEXTS, TEXTS, st.text(ALPHABET, max_size=3))
-def test_outline_bounds_never_exceed_the_distance(queries, covered, shift):
-    queries = [*queries, shift + covered[0]]
-    assert (bounds_to_outline(queries, covered) <= true_distances(queries, covered)).all()
-
-
-def test_an_outline_keeps_other_merchants_away():
-    covered = ["FUEL STOP #0042", "FUEL STOP #0917", "FUEL STOP NORTH"]
-    near, far = bounds_to_outline(["FUEL STOP #0047", "CORNER BAKERY"], covered).ravel()
-    assert near == 0 and far >= 9
+@pytest.mark.parametrize("longest", [253, 300])
+def test_the_count_filter_never_exceeds_the_distance_and_comes_close(spark, longest):
+    texts = [*descriptions(random.Random(longest), 60), "A" * longest, "B" * longest, " ", "  A"]
+    examples = spark.createDataFrame(list(enumerate(texts)), "seq BIGINT, text STRING")
+    entries = index_entries(examples.selectExpr("*", "'' AS label"), 1).toArrow()
+    listed = entries["text"].to_pylist()
+    bounds, true = Block(entries).bounds(entries), true_distances(listed, listed)
+    assert (bounds <= true).all() and bounds.sum() > 0.9 * true.sum()

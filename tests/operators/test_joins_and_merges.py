@@ -1,14 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.operators.joins import join_nearby_days, lookup
-from hearthbook.operators.keyed import first_per_key, sequence_after, unseen, upsert
-from tests.support import values
-
-
-def final_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from hearthbook.operators.joins import join_nearby_days, lookup, salted_lookup
+from hearthbook.operators.keyed import first_per_key, last_seq, sequence_after, unseen, upsert
+from hearthbook.plans.ledger.build import as_ledger_rows
+from tests.plans.test_hot_groups import ROWS, heap
+from tests.support import bag, final_plan, values
 
 
 @pytest.fixture
@@ -36,6 +33,29 @@ def test_lookup_splits_a_hot_key_even_between_groupings_on_it(skewed):
     assert "skew=true" in regrouped(lookup(skewed, sizes, "key"))
 
 
+def test_no_task_reads_a_third_when_one_account_holds_a_third(spark, configure, as_on_a_cluster):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    txns = heap(spark, account_id="string(if(id % 3 = 0, 0, id % 997))")
+    accounts = heap(spark, 997, account_id="string(id)", account_name="'Main'")
+
+    def shares(joined):
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        return [task["count"] / ROWS for task in tasks]
+
+    assert max(shares(lookup(txns, accounts.select("account_id"), "account_id"))) > 1 / 3
+    salted = shares(as_ledger_rows(txns, accounts))
+    assert sum(salted) == pytest.approx(1) and max(salted) < 2 / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, as_on_a_cluster, how):
+    key = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id % 97 END AS key"
+    rows = spark.range(3000, numPartitions=4).selectExpr(key, "id DIV 10 AS id")
+    table = spark.range(120).selectExpr("nullif(id % 60, 59) AS key", "id AS value")
+    salted = salted_lookup(rows, table, "key", how, ["id"] if how == "left" else [])
+    assert "_lane" in final_plan(salted) and bag(salted) == bag(rows.join(table, "key", how))
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="one type"):
         lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
@@ -71,7 +91,7 @@ def test_upsert_replaces_whole_rows_but_not_newer_ones(spark):
 
 def test_new_rows_get_the_same_unique_seq_however_they_are_partitioned(spark):
     stored, rows = spark.range(10**9, 10**9 + 3).toDF("seq"), spark.range(5000)
-    numbered = values(sequence_after(rows, stored, ["id"]))
-    assert numbered == values(sequence_after(rows.repartition(3), stored, ["id"]))
+    numbered = values(sequence_after(rows, last_seq(stored), ["id"]))
+    assert numbered == values(sequence_after(rows.repartition(3), last_seq(stored), ["id"]))
     seqs = {seq for _, seq in numbered}
     assert len(seqs) == 5000 and min(seqs) > 10**9 + 2

@@ -1,16 +1,15 @@
 import random
-from dataclasses import replace
 
 import pytest
 
 from hearthbook.operators.neighbours import IndexShape, nearest_examples
 from tests.brute_force import descriptions, edit_distance
 
-ONE_LEAF = IndexShape()
-DEEP_TREE = IndexShape(leaf_size=8, fan_out=6, queries_per_task=16)
-TREE_ALONE = replace(DEEP_TREE, join_candidates=-1)
+ONE_BLOCK = IndexShape()
+MANY_BANDS = IndexShape(block_size=8, queries_per_task=16)
+TINY_BLOCKS = IndexShape(block_size=2, queries_per_task=24)
 SHAPES = pytest.mark.parametrize(
-    "shape", [ONE_LEAF, DEEP_TREE, TREE_ALONE], ids=["one leaf", "deep tree", "tree alone"]
+    "shape", [ONE_BLOCK, MANY_BANDS, TINY_BLOCKS], ids=["one block", "many bands", "tiny blocks"]
 )
 
 QUERY = "text STRING, scope STRING, origin STRING"
@@ -69,7 +68,7 @@ def test_keeps_to_the_scope_and_leaves_out_the_own_origin(spark, shape):
 
 def test_an_approximate_search_gives_true_distances_and_finds_exact_copies(spark):
     queries, examples = sample()
-    found = searched(spark, queries, examples, 4, max_distance=5, any_tie=True, shape=DEEP_TREE)
+    found = searched(spark, queries, examples, 4, max_distance=5, any_tie=True, shape=MANY_BANDS)
     in_reach = compared_with_all(queries, examples, len(examples), 5)
     assert all(set(nearest) <= set(in_reach[query]) for query, nearest in found.items())
     assert all(found[query][0][0] == 0 for query, near in in_reach.items() if near[0][0] == 0)
@@ -80,7 +79,7 @@ def test_leaving_ties_open_misses_nothing_when_names_differ_at_the_front(spark):
     names = ["".join(rng.choices("ABCDEFGHIJKL", k=14)) for _ in range(120)]
     examples = [(name, "", None, seq, "a") for seq, name in enumerate(names)]
     queries = [("".join(rng.choices("ABCXYZ", k=4)) + name[4:], "", None) for name in names]
-    found = searched(spark, queries, examples, 1, max_distance=5, any_tie=True, shape=DEEP_TREE)
+    found = searched(spark, queries, examples, 1, max_distance=5, any_tie=True, shape=MANY_BANDS)
     assert found == compared_with_all(queries, examples, 1, 5) and len(found) == len(names)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from hearthbook import jobs
 from hearthbook.operators.neighbours import IndexShape
 from hearthbook.plans.audit.sql import EXACT_DISTINCT_COUNTS
+from hearthbook.plans.categories.label_index import label_index
 from hearthbook.plans.categories.merchants import merchant_phrases, with_merchants
 from hearthbook.plans.categories.predict import training_neighbours
 from hearthbook.plans.categories.sql import CLOSE_LABELS, CONFUSION_TABLE
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.tables import LEDGER, RAW_TXNS, TRAINING_LABELS
+from hearthbook.tables import LEDGER, RAW_TXNS
 from tests.brute_force import edit_distance
 from tests.odd_rows import OddRows
 from tests.support import bag, connect, dropped, sample_dir, values, write_tables
@@ -78,14 +79,14 @@ def test_the_approximate_search_misses_few_even_in_a_deep_index(spark):
     farthest = dict(exact)
     names = dict(fetch(data_dir, "SELECT seq, txn_name FROM training_labels"))
     books = Warehouse(spark, data_dir)
-    in_small_leaves = training_neighbours(
+    in_small_blocks = training_neighbours(
         books.read(LEDGER),
-        books.read(TRAINING_LABELS),
+        label_index(books),
         max_distance=5,
         any_tie=True,
-        shape=IndexShape(leaf_size=16),
+        shape=IndexShape(block_size=16),
     ).selectExpr("txn_name", "inline(neighbours) AS (edit_distance, train_seq, text, label)")
-    for frame in (jobs.approx_nearest_labels(spark, data_dir), in_small_leaves):
+    for frame in (jobs.approx_nearest_labels(spark, data_dir), in_small_blocks):
         found = values(frame, "txn_name", "train_seq", "edit_distance")
         assert len(set(found)) == len(found)
         assert all(edit_distance(name, names[seq]) == edits <= 5 for name, seq, edits in found)

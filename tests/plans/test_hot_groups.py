@@ -2,7 +2,9 @@
 
 import pytest
 
+from hearthbook.operators.neighbours import GramIndex
 from hearthbook.plans.categories.evaluate import contradicted_labels
+from hearthbook.plans.categories.label_index import as_examples
 from hearthbook.plans.categories.predict import with_predictions
 from hearthbook.plans.cleanup.groups import account_groups
 from hearthbook.plans.cleanup.near_duplicates import lookalike_clusters, lookalike_pairs
@@ -64,7 +66,8 @@ def test_fees_that_all_accounts_of_a_parent_pay(spark, fees, group_size):
 
 def test_one_description_everywhere_is_decided_by_its_first_ten_rows(spark):
     training = heap(spark, txn_cat="if(id < 10, 'Travel', 'Other')")
-    guesses = with_predictions(heap(spark), training).groupBy("txn_cat").count()
+    index = GramIndex.of(as_examples(training), 10)
+    guesses = with_predictions(heap(spark), index).groupBy("txn_cat").count()
     assert values(guesses) == [("Travel", ROWS)]
 
 

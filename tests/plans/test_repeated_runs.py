@@ -55,10 +55,13 @@ def test_later_refreshes_touch_only_what_is_new(spark, data, work_dir):
     assert [books.folders(table.name) for table in STORED_TABLES] == before
     assert values(books.read(RAW_TXNS), "txn_id") == [("dec",), ("jan",)]
 
-    december, january = sorted(f for f in books.folders(LEDGER.name) if "month=" in f)
+    earlier = books.folders(LEDGER.name)
     tables["feed_responses"].append(response(4, "transactions", [item("late", 7)]))
     edit = ["45293", "9", "", "", "Dining", "False", "jan"]
     next_delivery = data(**tables, review_rows=pulled(1, [list(REVIEW_HEADINGS), edit]))
     ledger = jobs.refresh_ledger(spark, next_delivery, work_dir, **days, manual_files=False)
     assert values(ledger, "txn_id", "int(txn_amount)") == [("dec", 1), ("jan", 9), ("late", 7)]
-    assert {december, january} & set(books.folders(LEDGER.name)) == {december}
+    folders = books.folders(LEDGER.name)
+    assert folders[: len(earlier)] == earlier
+    assert [spark.read.parquet(folder).count() for folder in folders[len(earlier) :]] == [1, 1]
+    assert values(books.read(RAW_TXNS), "count(DISTINCT seq)") == [(3,)]

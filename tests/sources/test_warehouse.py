@@ -26,9 +26,7 @@ def test_inserting_keeps_stored_rows_and_can_be_repeated(books):
     assert contents(books, PREVIOUS) == [("a", "given")]
     assert books.insert_new(TABLE, rows(books, "again", "a", "b")).isEmpty()
     assert contents(books) == [("a", "given"), ("b", "new")]
-    books.compact(TABLE)
-    assert len(books.folders(TABLE.name)) == 1
-    assert contents(books) == [("a", "given"), ("b", "new")]
+    assert len(books.folders(TABLE.name)) == 2
 
 
 def test_changes_are_seen_only_through_the_same_work_folder(spark, books):
@@ -49,13 +47,22 @@ def test_a_label_can_be_written_again_and_restored(books):
         books.restore(TABLE, "third")
 
 
-def test_a_folder_is_unused_only_once_no_backup_needs_it(books):
-    books.replace(TABLE, rows(books, "one", "b"))
-    first = books.folders(TABLE.name)
-    books.replace(TABLE, rows(books, "two", "b"), "monday")
-    assert books.unused_folders(TABLE.name) == []
-    books.forget_backup(TABLE, "monday")
-    assert books.unused_folders(TABLE.name) == first
+def test_no_seq_is_given_out_twice_after_a_removal_or_a_restore(books):
+    seqs = [1]
+    for txn_id in "bc":
+        books.replace(TABLE, books.read(TABLE).limit(0))
+        seqs.append(books.append(TABLE, rows(books, "new", txn_id), "empty").first().seq)
+    books.restore(TABLE, "empty")
+    seqs.append(books.append(TABLE, rows(books, "new", "b")).first().seq)
+    assert seqs == sorted(set(seqs))
+
+
+def test_an_append_is_one_job(spark, books):
+    spark.sparkContext.setJobGroup("append", "")
+    books.append(TABLE, spark.range(5, 9).selectExpr("id AS seq", "string(id) AS txn_id"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("append")) <= 1
+    assert len(contents(books)) == 5
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, books):

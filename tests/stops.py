@@ -13,13 +13,16 @@ from hearthbook.sources.warehouse import Warehouse
 _MESSAGE = "stopped by the test"
 
 
-def run_through_stops(job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
-    """The job's result and the number of restarts, with one stop per table and backup label."""
+def run_through_stops(job: Callable[[], DataFrame], only: str = "") -> tuple[DataFrame, int]:
+    """The job's result and the number of restarts, with one stop per table and backup label.
+
+    ``only`` confines the stops to one table.
+    """
     commit, stopped_after = Warehouse._commit, set()
 
-    def commit_then_stop(books, name, write, backup, append):
-        folder = commit(books, name, write, backup, append)
-        if (name, backup) not in stopped_after:
+    def commit_then_stop(books, name, write, backup, mode):
+        folder = commit(books, name, write, backup, mode)
+        if (name, backup) not in stopped_after and only in ("", name):
             stopped_after.add((name, backup))
             raise RuntimeError(_MESSAGE)
         return folder

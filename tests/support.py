@@ -10,7 +10,6 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import unquote_plus
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from hearthbook import tables
+from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import Table
 
@@ -133,12 +133,14 @@ def read_sheet(folder: Path | str) -> list[list[str]]:
 
 def read_tabs(books: Warehouse, sheet: str) -> dict[str, list[list[str]]]:
     """Each tab of a published sheet by its name."""
-    [root] = books.folders(sheet)
-    tabs = {}
-    for folder in Path(root).glob("tab=*"):
-        encoded = folder.name.removeprefix("tab=").replace("__HIVE_DEFAULT_PARTITION__", "")
-        tabs[unquote_plus(encoded.replace("~", "%"))] = read_sheet(folder)
-    return tabs
+    tabs = Sheet(sheet, {}, {}, tab="name").tabs(books)
+    return {tab.name: read_sheet(tab.folder) for tab in tabs.collect()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The plan by which a frame was in fact computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hearthbook.session import concurrently, materialise, own_scratch, shared_folder
+from hearthbook.session import (
+    NEEDED_SETTINGS,
+    concurrently,
+    materialise,
+    own_scratch,
+    prepare_session,
+    shared_folder,
+    tidy,
+)
 
 
 def file_of(frame) -> Path:
@@ -35,3 +43,18 @@ def test_a_failure_is_raised_once_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: counted.append(spark.range(4).count()))
     assert counted == [4]
+
+
+def test_overlapping_jobs_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    job = tidy(lambda session: materialise(session.range(3)))
+    concurrently(spark, *[lambda: job(spark)] * 4)
+    assert spark.conf.getAll == before
+
+
+def test_preparing_a_session_fills_only_what_it_leaves_open(spark, configure):
+    batch_bytes, repeated_keys = NEEDED_SETTINGS
+    configure({batch_bytes: "1000"})
+    spark.conf.unset(repeated_keys)
+    prepare_session(spark)
+    assert (spark.conf.get(batch_bytes), spark.conf.get(repeated_keys)) == ("1000", "true")
