@@ -1,5 +1,6 @@
 """What the balance jobs return, as DuckDB SQL."""
 
+from hearthbook.plans.ledger.sql import CORRECTED_LEDGER, NEW_LEDGER_ROWS
 from hearthbook.sources.sql import (
     LISTED_PARENTS,
     OWNED_PARENTS,
@@ -8,6 +9,7 @@ from hearthbook.sources.sql import (
     field,
     first_per_id,
     plain_decimal,
+    reading,
     records_at,
 )
 
@@ -64,6 +66,16 @@ FULL JOIN ({_history("2024-05-10", "2024-06-09", _anchors(known_by="2024-06-09")
 USING (account_name_parent, bal_date)
 """
 
+CARRIED_HISTORY = f"""
+WITH built AS MATERIALIZED (FROM ledger_txns UNION ALL BY NAME FROM ({NEW_LEDGER_ROWS})),
+     corrected AS MATERIALIZED (FROM {reading(CORRECTED_LEDGER, ledger_txns="built")}),
+     earlier AS MATERIALIZED ({_history("2023-01-01", "2024-06-09", _anchors())})
+SELECT *, DATE '2024-06-09' AS stored_on FROM earlier
+UNION ALL
+SELECT *, DATE '2024-06-30' FROM {reading(BALANCE_HISTORY, ledger_txns="corrected")}
+ANTI JOIN earlier USING (account_name_parent, bal_date)
+"""
+
 OPENING_BALANCES = _opening_balances("max")
 
 HISTORY_FROM_EARLIEST = f"""
