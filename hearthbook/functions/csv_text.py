@@ -23,10 +23,28 @@ def csv_records(text: Column | str) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The fields of a record, without their quotes."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(_as_written(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def nullable_csv_fields(record: Column) -> Column:
+    """As :func:`csv_fields`, for a writer that quotes empty text and leaves null without quotes."""
+    return F.transform(_as_written(record), lambda field: F.when(field != "", _unquote(field)))
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends within a quoted field."""
+    whole_field = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return line.contains('"') & line.rlike(rf'\A(?:{whole_field},)*+"(?:[^"]++|"")*+\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that begins within a quoted field holds that field's closing quote."""
+    return line.rlike(r'\A(?:[^"]++|"")*+"')
+
+
+def _as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
 def _unquote(field: Column) -> Column:

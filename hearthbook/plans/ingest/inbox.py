@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import union_all, unseen
 from hearthbook.operators.ordered import number_rows
-from hearthbook.session import locate, tidy
+from hearthbook.session import concurrently, locate, tidy
 from hearthbook.sources import inbox
 from hearthbook.sources.sheets import with_full_tab_names
 from hearthbook.sources.warehouse import Warehouse
@@ -23,52 +23,86 @@ from hearthbook.tables import (
 
 SHEET_FILES = DROP_FILES.named("sheet_files")
 
+_ROW_TEXT = "array_join(cells, '|', '')"
+
+# How each arrival table shows in the list: kind, delivery, name, number, time and text.
+_LISTED_AS = (
+    (FEED_RESPONSES, "'feed'", "fetch_id", "feed_kind", "page_no", "fetched_at", "response_body"),
+    (DROP_FILES, "'file'", "file_id", "file_path", "0", "landed_at", "file_text"),
+    (REVIEW_ROWS, "'tab'", "pull_id", "tab_name", "row_no", "pulled_at", _ROW_TEXT),
+)
+
 
 @tidy
-def land_inbox(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """Add the new plain files in ``data_dir`` to the input tables, and count the rows added.
+def land_inbox(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the new plain files in the inbox ``data_dir`` to the input tables, and list these.
 
-    All parts are optional: ``feed/`` with responses as JSON lines, ``drop/`` with the dropped
-    files, ``sheets/<tab>/`` with edited tabs as CSV, and the lists ``feed_sources.csv``,
-    ``account_ref.csv`` and ``blocklist.csv``, which replace their tables. A file that was changed
-    since it landed counts as a new one.
+    All parts are optional, and no file is touched:
+
+    - ``feed/``: responses as JSON lines.
+    - ``uploads/`` with its listing ``uploads.json``, from a service that numbers the files; or
+      ``drop/``, where people put them and a changed file counts as a new one.
+    - ``pulls/``: tabs as a program pulled them; or ``sheets/<tab>/``: tabs that people saved.
+    - ``feed_sources.csv``, ``account_ref.csv`` and ``blocklist.csv``, which replace their tables.
+
+    The list has the length and the SHA-256 of each response, file and sheet row landed so far.
     """
     books = Warehouse(spark, data_dir, work_dir)
+    file_system, root = locate(spark, books.data_dir)
+    names = (status.getPath().getName() for status in file_system.listStatus(root))
+    parts = {name: f"{data_dir}/{name}" for name in names}
+    for numbered, by_hand in (("uploads.json", "drop"), ("pulls", "sheets")):
+        if numbered in parts and by_hand in parts:
+            raise ValueError(f"{numbered} and {by_hand} would give out the same ids; use only one")
+
+    def land(table: Table, rows: DataFrame) -> None:
+        books.insert_new(table, rows.dropDuplicates(list(table.key)))
 
-    def present(name: str) -> str | None:
-        file_system, path = locate(spark, f"{data_dir}/{name}")
-        return f"{data_dir}/{name}" if file_system.exists(path) else None
+    def responses() -> None:
+        if "feed" in parts:
+            land(FEED_RESPONSES, inbox.read_responses(spark, parts["feed"]))
+
+    def files_and_tabs() -> None:
+        if "uploads.json" in parts:
+            land(DROP_FILES, inbox.read_uploads(spark, parts["uploads.json"], parts.get("uploads")))
+        if "drop" in parts:
+            _land_files(books, DROP_FILES, inbox.read_files(spark, parts["drop"], "*"))
+        if "pulls" in parts:
+            land(REVIEW_ROWS, inbox.read_pulls(spark, parts["pulls"]))
+        if "sheets" in parts:
+            _land_sheets(books, parts["sheets"])
 
-    landed = {}
     for table in (FEED_SOURCES, ACCOUNT_REF, BLOCKLIST):
-        if path := present(f"{table.name}.csv"):
-            landed[table.name] = books.replace(table, inbox.read_list(spark, path, table))
-    if path := present("feed"):
-        responses = inbox.read_responses(spark, path).dropDuplicates(list(FEED_RESPONSES.key))
-        landed[FEED_RESPONSES.name] = books.insert_new(FEED_RESPONSES, responses)
-    if path := present("drop"):
-        landed[DROP_FILES.name] = _land_files(books, DROP_FILES, path)
-    if path := present("sheets"):
-        _land_files(books, SHEET_FILES, path)
-        pulled = books.read(REVIEW_ROWS).selectExpr("pull_id AS file_id")
-        new = unseen(books.read(SHEET_FILES), pulled, ["file_id"])
-        tabs = books.read(ACCOUNT_REF).selectExpr("explode(array(account_sheet, owner_name))")
-        rows = with_full_tab_names(inbox.as_review_rows(new), tabs)
-        landed[REVIEW_ROWS.name] = books.append(REVIEW_ROWS, rows)
-    if not landed:
-        raise FileNotFoundError(f"There is nothing to land in {data_dir}")
-    return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name, rows in landed.items()
+        if path := parts.get(f"{table.name}.csv"):
+            books.replace(table, inbox.read_list(spark, path, table))
+    concurrently(spark, responses, files_and_tabs)
+    return landed_rows(books)
+
+
+def landed_rows(books: Warehouse) -> DataFrame:
+    """Each row of the three arrival tables, with its text's length and digest."""
+    shown = ["kind", "delivery_id", "item_name", "item_no", "arrived_at"]
+    rows = union_all(
+        books.read(table).selectExpr(*values).toDF(*shown, "text") for table, *values in _LISTED_AS
     )
+    measures = "bigint(octet_length(text)) AS byte_count", "sha2(text, 256) AS text_digest"
+    return rows.selectExpr(*shown, *measures)
+
+
+def _land_sheets(books: Warehouse, folder: str) -> None:
+    _land_files(books, SHEET_FILES, inbox.read_files(books.spark, folder))
+    pulled = books.read(REVIEW_ROWS).selectExpr("pull_id AS file_id")
+    new = unseen(books.read(SHEET_FILES), pulled, ["file_id"])
+    tabs = books.read(ACCOUNT_REF).selectExpr("explode(array(account_sheet, owner_name))")
+    books.append(REVIEW_ROWS, with_full_tab_names(inbox.as_review_rows(new), tabs))
 
 
-def _land_files(books: Warehouse, table: Table, folder: str) -> DataFrame:
+def _land_files(books: Warehouse, table: Table, files: DataFrame) -> None:
     """Append the unseen files, with ids that rise with time above every file and pull so far."""
     identity = ["landed_at", "file_path"]
     stored = books.read(table)
     taken = stored.select("file_id").union(books.read(REVIEW_ROWS).select("pull_id"))
     last_id = taken.selectExpr("coalesce(max(file_id), 0)").scalar()
-    new = unseen(inbox.read_files(books.spark, folder), stored, identity)
+    new = unseen(files.drop("size"), stored, identity)
     numbered = number_rows(new, [], identity, "file_id")
-    return books.append(table, numbered.withColumn("file_id", F.col("file_id") + last_id))
+    books.append(table, numbered.withColumn("file_id", F.col("file_id") + last_id))

@@ -94,7 +94,7 @@ def statement_lines(records: DataFrame) -> DataFrame:
     lines of its file. Two equal purchases thus stay two, and overlapping downloads add nothing.
     """
     content = f"concat_ws('~', txn_date, txn_amount, coalesce(txn_name, ''), {PARENT})"
-    in_file = Window.partitionBy("file_id", "content").orderBy("record_no")
+    in_file = Window.partitionBy("file_id", "file_path", "content").orderBy("record_no")
     numbered = (
         drop_files.accepted(records)
         .withColumn("content", F.expr(content))

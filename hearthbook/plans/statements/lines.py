@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import union_all
 from hearthbook.plans.statements.layouts import LAYOUTS, Layout, statement_lines, statement_records
-from hearthbook.session import concurrently, spread
+from hearthbook.session import concurrently, materialise, spread, tidy
 from hearthbook.sources import drop_files
 from hearthbook.sources.accounts import PARENT
+from hearthbook.sources.large_files import read_in_parts
 from hearthbook.sources.warehouse import Warehouse, conform, dated
 from hearthbook.tables import DROP_FILES, STATEMENT_TXNS
 
@@ -36,6 +37,21 @@ def import_statements(
     return books.read(STATEMENT_TXNS).drop("txn_cat", "txn_cond_fmt", "added_in")
 
 
+@tidy
+def import_statement_folder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Import plain statement files of any size, record by record, and return the stored lines.
+
+    They lie at ``statements/<layout>/<parent>/*.csv`` below ``folder``, by default ``data_dir``. A
+    line gets the same id as from a dropped file, so the two ways can be mixed.
+    """
+    books = Warehouse(spark, data_dir, work_dir)
+    parts = read_in_parts(spark, folder or books.data_dir)
+    store_records(books, materialise(statement_records(parts)), run_date=None)
+    return books.read(STATEMENT_TXNS).select(*LINE)
+
+
 def import_files(
     books: Warehouse, files: DataFrame, run_date: date | None, run_no: int | None = None
 ) -> None:

@@ -63,9 +63,9 @@ def read_records(
 ) -> DataFrame:
     """One row per record after a file's header, with ``fields`` as columns.
 
-    ``record_no`` counts from 0 within the file. Absent columns and empty fields are null.
-    ``reason`` tells why a record is rejected, and is null for a good one. ``others_into`` names
-    a map column for the fields under all other headings.
+    ``record_no`` counts from 0 within the file, or from the ``first_record`` of a file's part.
+    Absent columns and empty fields are null. ``reason`` tells why a record is rejected, and is null
+    for a good one. ``others_into`` names a map column for the fields under all other headings.
     """
 
     def typed(line: Column) -> Column:
@@ -76,6 +76,7 @@ def read_records(
         return line.withField("typed", F.struct(*values))
 
     of_file = [column for column in files.columns if column != "file_text"]
+    number = "first_record + pos" if "first_record" in files.columns else "pos"
     headings = [name if field.heading is None else field.heading for name, field in fields.items()]
     lines = _LINES.format(more=f", {_OTHER_FIELDS} AS {others_into}" if others_into else "")
     # All parsing comes before the explode, or each later filter would do it all over again.
@@ -85,7 +86,8 @@ def read_records(
         .withColumn("header", F.get("fields", 0))
         .withColumn("positions", F.array(*(position_of("header", name) for name in headings)))
         .select(*of_file, F.posexplode(F.transform(F.expr(lines), typed)))
-        .selectExpr(*of_file, "pos AS record_no", "col.kept.*", "col.typed.*", _reason(fields))
+        .selectExpr(*of_file, f"{number} record_no", "col.kept.*", "col.typed.*", _reason(fields))
+        .drop("first_record")
     )
 
 

@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.csv_text import csv_fields, csv_records, position_of
+from hearthbook.functions.csv_text import csv_fields, csv_records, nullable_csv_fields, position_of
 from hearthbook.functions.parsing import SHEET_EPOCH, calendar_date
 from hearthbook.session import locate
 from hearthbook.sources.drop_files import Field, read_records
 from hearthbook.sources.review_grid import REVIEW_HEADINGS
 from hearthbook.sources.sheets import tab_name
 from hearthbook.sources.warehouse import conform
-from hearthbook.tables import FEED_RESPONSES, Table
+from hearthbook.tables import DROP_FILES, FEED_RESPONSES, REVIEW_ROWS, Table
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each CSV file at or below ``path``: when it landed, its path from there, and its text."""
+def read_files(spark: SparkSession, path: str, names: str = "*.csv") -> DataFrame:
+    """Each file at or below ``path``: when it landed, its path from there, and its text.
+
+    Spark passes over files that are empty or hidden.
+    """
     file_system, root = locate(spark, path)
     skipped = len(file_system.makeQualified(root).toString()) + 1
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path, pathGlobFilter="*.csv").selectExpr(
+    return reader.load(path, pathGlobFilter=names).selectExpr(
         "modificationTime AS landed_at",
         f"substr(path, {skipped + 1}) AS file_path",
+        "length AS size",
         "make_valid_utf8(string(content)) AS file_text",
     )
 
@@ -32,8 +36,36 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
     A body may be JSON or any text. A damaged envelope is the fetcher's fault and stops the read.
     """
-    reader = spark.read.schema(FEED_RESPONSES.ddl)
-    return reader.options(mode="FAILFAST", timeZone="UTC", recursiveFileLookup=True).json(folder)
+    return _read_json_lines(spark, folder, FEED_RESPONSES.ddl)
+
+
+def read_uploads(spark: SparkSession, listing: str, folder: str | None) -> DataFrame:
+    """The uploaded files that are in ``folder`` in full, as rows of ``drop_files``.
+
+    ``listing`` holds JSON lines with a file's ``file_id``, ``file_path`` and ``landed_at``, the
+    name that it is ``stored_as``, and its ``size`` in bytes. So one path can be dropped many times,
+    empty and hidden files land too, and a file that is still being copied waits for a later run.
+    """
+    envelope = DROP_FILES.only("file_id", "landed_at", "file_path")
+    listed = _read_json_lines(spark, listing, envelope.plus(stored_as="STRING", size="BIGINT").ddl)
+    empty = listed.where("size = 0").selectExpr(*envelope.columns, "'' AS file_text")
+    if folder is None:
+        return empty
+    texts = read_files(spark, folder, "*").selectExpr("file_path AS stored_as", "size", "file_text")
+    return listed.join(texts, ["stored_as", "size"]).select(DROP_FILES.columns).union(empty)
+
+
+def read_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of ``review_rows`` from CSV records that hold its other columns, and then the cells.
+
+    The cells stay as they were pulled. A damaged number or time stops the read.
+    """
+    *envelope, cells = REVIEW_ROWS.columns
+    named = [f"fields[{place}] AS {column}" for place, column in enumerate(envelope)]
+    fields = F.explode(F.transform(csv_records("file_text"), nullable_csv_fields)).alias("fields")
+    records = read_files(spark, folder).select(fields)
+    rest = f"slice(fields, {len(envelope) + 1}, size(fields)) AS {cells}"
+    return conform(records.selectExpr(*named, rest), REVIEW_ROWS)
 
 
 def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -74,3 +106,8 @@ def as_review_rows(files: DataFrame) -> DataFrame:
             F.transform("cells", unformatted).alias("cells"),
         )
     )
+
+
+def _read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    reader = spark.read.schema(schema)
+    return reader.options(mode="FAILFAST", timeZone="UTC", recursiveFileLookup=True).json(path)

@@ -75,8 +75,8 @@ def test_from_plain_files_through_a_review_and_back(spark, tmp_path, work_dir):
         confirmed = tab.read_text().replace("Dining,False", "Coffee,True")
         tab.write_text(confirmed.replace("2024-01-02", "2024-01-03"))
     fetched(2, item("t2", 99), item("t3", 5))
-    landed = dict(jobs.land_inbox(spark, *folders).collect())
-    assert (landed["feed_responses"], landed["drop_files"]) == (2, 0)
+    landed = dict(jobs.land_inbox(spark, *folders).groupBy("kind").count().collect())
+    assert (landed["feed"], landed["file"]) == (4, 1)
 
     second = jobs.refresh_ledger(spark, *folders, *period)
     shown = ["txn_id", "txn_date", "txn_amount", "txn_cat", "txn_cat_flag", "is_new"]
