@@ -10,6 +10,7 @@ from hearthbook.plans.audit.files import drop_file_audit
 from hearthbook.plans.audit.rejects import rejected_records
 from hearthbook.plans.audit.stored import (
     approx_distinct_profile,
+    hot_keys,
     late_arrivals,
     lookup_by_name,
     orphan_references,
@@ -23,6 +24,7 @@ from hearthbook.plans.balances.accounts import (
     txn_balance_asof,
 )
 from hearthbook.plans.balances.anchors import anchor_gaps, daily_net, parent_balances
+from hearthbook.plans.balances.carry import carry_balances
 from hearthbook.plans.balances.filled import filled_balances
 from hearthbook.plans.balances.history import (
     balance_history,
@@ -53,9 +55,10 @@ from hearthbook.plans.categories.training import (
     training_label_conflicts,
     update_training,
 )
-from hearthbook.plans.cleanup.adopt import adopt_cleaned_tables
+from hearthbook.plans.cleanup.adopt import adopt_cleaned_tables, purge_and_clean
 from hearthbook.plans.cleanup.groups import description_clusters, relinked_account_groups
 from hearthbook.plans.cleanup.near_duplicates import duplicate_clusters, near_duplicate_pairs
+from hearthbook.plans.cleanup.new_year import start_new_year
 from hearthbook.plans.cleanup.rules import (
     clean_edit_duplicates,
     clean_ledger_duplicates,
@@ -63,6 +66,7 @@ from hearthbook.plans.cleanup.rules import (
     duplicate_histogram,
     purge_accounts_like,
 )
+from hearthbook.plans.cycles.labelling import guesses_after_learning, ledger_corrections
 from hearthbook.plans.cycles.ledger import (
     first_load,
     refresh_ledger,
@@ -70,6 +74,7 @@ from hearthbook.plans.cycles.ledger import (
     scheduled_refresh,
 )
 from hearthbook.plans.cycles.statements import refresh_statements, run_statement_cycle
+from hearthbook.plans.cycles.upkeep import fold_changes
 from hearthbook.plans.ingest.feed import (
     ingest_balances,
     ingest_feed_accounts,
@@ -78,7 +83,8 @@ from hearthbook.plans.ingest.feed import (
 )
 from hearthbook.plans.ingest.inbox import land_inbox
 from hearthbook.plans.ingest.manual import ingest_manual_accounts, ingest_manual_txns
-from hearthbook.plans.ledger.build import build_ledger
+from hearthbook.plans.ingest.named import load_files, load_named_files
+from hearthbook.plans.ledger.build import build_ledger, unprocessed_txns
 from hearthbook.plans.ledger.corrections import apply_edits
 from hearthbook.plans.ledger.double_entry import export_journal
 from hearthbook.plans.ledger.snapshots import ledger_snapshots, restore_ledger
@@ -97,13 +103,13 @@ from hearthbook.plans.reports.merchants import (
 from hearthbook.plans.reports.patterns import recurring_charges, rolling_spend, unusual_amounts
 from hearthbook.plans.reports.payloads import payload_fields, payload_timestamps
 from hearthbook.plans.review.audit import edit_history, review_grid_problems
-from hearthbook.plans.review.export import export_review, review_backlog
+from hearthbook.plans.review.export import export_review, review_backlog, update_review_tabs
 from hearthbook.plans.review.pull import import_edits
-from hearthbook.plans.statements.income import income_ledger
-from hearthbook.plans.statements.lines import import_statements
+from hearthbook.plans.statements.income import extract_income, income_ledger
+from hearthbook.plans.statements.lines import import_statement_folder, import_statements
 from hearthbook.plans.statements.reconcile import statement_reconciliation
 from hearthbook.plans.statements.review import export_owner_tabs, sync_statement_categories
-from hearthbook.streaming.chain import stream_feed_to_ledger
+from hearthbook.streaming.chain import stream_across_cleanup, stream_feed_to_ledger
 from hearthbook.streaming.feed import (
     stream_balance_snapshots,
     stream_ingest_txns,
@@ -127,15 +133,19 @@ BY_SUBJECT = {
         ingest_balances,
         ingest_manual_txns,
         ingest_manual_accounts,
+        load_named_files,
     ),
     "ledger": (
         build_ledger,
+        unprocessed_txns,
         apply_edits,
         ledger_snapshots,
+        ledger_corrections,
     ),
     "review": (
         import_edits,
         export_review,
+        update_review_tabs,
         export_journal,
         review_backlog,
         review_grid_problems,
@@ -148,6 +158,7 @@ BY_SUBJECT = {
         training_label_conflicts,
         feed_category_crosswalk,
         predict_categories,
+        guesses_after_learning,
         nearest_labels,
         approx_nearest_labels,
         predict_categories_cutoff,
@@ -161,6 +172,7 @@ BY_SUBJECT = {
     ),
     "balances": (
         balance_history,
+        carry_balances,
         balance_history_merge,
         balance_history_two_sided,
         owner_balance_summaries,
@@ -180,6 +192,7 @@ BY_SUBJECT = {
         sync_statement_categories,
         export_owner_tabs,
         income_ledger,
+        extract_income,
         statement_reconciliation,
     ),
     "cleanup": (
@@ -187,6 +200,8 @@ BY_SUBJECT = {
         clean_ledger_duplicates,
         clean_edit_duplicates,
         adopt_cleaned_tables,
+        purge_and_clean,
+        start_new_year,
         duplicate_histogram,
         purge_accounts_like,
         near_duplicate_pairs,
@@ -201,6 +216,7 @@ BY_SUBJECT = {
         txn_versions,
         pending_settlement,
         profile_tables,
+        hot_keys,
         preview_txns,
         lookup_by_name,
         orphan_references,
@@ -234,10 +250,20 @@ BY_SUBJECT = {
         stream_categorise_txns,
         stream_daily_net,
         stream_feed_to_ledger,
+        stream_across_cleanup,
     ),
 }
 
 ALL = tuple(job for subject in BY_SUBJECT.values() for job in subject)
 
-# These make sense only with a work folder that lasts from run to run.
-OPERATIONS = (land_inbox, run_statement_cycle, refresh_today, score_categories, restore_ledger)
+# These need plain files, a user's request, or a work folder that lasts from run to run.
+OPERATIONS = (
+    land_inbox,
+    import_statement_folder,
+    load_files,
+    run_statement_cycle,
+    refresh_today,
+    score_categories,
+    restore_ledger,
+    fold_changes,
+)

@@ -1,5 +1,7 @@
 """What the ingest jobs return, as DuckDB SQL."""
 
+from hearthbook.plans.ingest.named import ACCOUNT_FILE, TXN_FILE
+from hearthbook.plans.ledger.sql import NEW_LEDGER_ROWS
 from hearthbook.sources.sql import (
     ENABLED_SOURCES,
     ENTRIES,
@@ -8,6 +10,7 @@ from hearthbook.sources.sql import (
     calendar_date,
     field,
     plain_decimal,
+    reading,
     records_at,
 )
 
@@ -109,3 +112,30 @@ FROM {records_at(r"manual/accounts/[^/]+\.csv")}
 WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM account_info)
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY file_id, record_no) = 1
 """
+
+ENTERED_BY_NAMED_FILES = f"""
+WITH named AS MATERIALIZED (
+    FROM drop_files WHERE file_path IN ('{ACCOUNT_FILE}', '{TXN_FILE}')
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY file_path)
+), new_accounts AS MATERIALIZED (FROM {reading(NEW_MANUAL_ACCOUNTS, drop_files="named")}),
+   new_txns AS MATERIALIZED (FROM {reading(NEW_MANUAL_TXNS, drop_files="named")}),
+   all_accounts AS (FROM account_info UNION ALL BY NAME FROM new_accounts),
+   all_txns AS (FROM raw_txns UNION ALL BY NAME FROM new_txns)
+SELECT *, CASE WHEN txn_id IN (SELECT txn_id FROM new_txns) THEN 'txn_file'
+               WHEN account_id IN (SELECT account_id FROM new_accounts) THEN 'account_file'
+               ELSE 'stored' END AS entered_by
+FROM {reading(NEW_LEDGER_ROWS, account_info="all_accounts", raw_txns="all_txns")}
+"""
+
+LANDED_ROWS = """
+SELECT DISTINCT * EXCLUDE (text), strlen(text) AS byte_count, sha256(text) AS text_digest
+FROM (
+    SELECT 'feed' AS kind, fetch_id AS delivery_id, feed_kind AS item_name, page_no AS item_no,
+           fetched_at AS arrived_at, response_body AS text
+    FROM feed_responses
+    UNION ALL SELECT 'file', file_id, file_path, 0, landed_at, file_text FROM drop_files
+    UNION ALL SELECT 'tab', pull_id, tab_name, row_no, pulled_at,
+                     coalesce(array_to_string([coalesce(cell, '') FOR cell IN cells], '|'), '')
+              FROM review_rows
+)
+"""

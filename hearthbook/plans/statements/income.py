@@ -1,20 +1,27 @@
-"""Merge the owners' income files into one keyed table."""
+"""Merge the owners' income files, and the income in the ledger, into one keyed table."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.parsing import calendar_date, plain_decimal
+from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_key
+from hearthbook.plans.cleanup.rules import one_per_id
+from hearthbook.plans.ledger.corrections import corrected_ledger
 from hearthbook.session import concurrently, materialise, spread, tidy
 from hearthbook.sources import drop_files
+from hearthbook.sources.accounts import with_owner
 from hearthbook.sources.drop_files import Field
 from hearthbook.sources.sheets import Sheet
 from hearthbook.sources.warehouse import Warehouse, conform, dated
-from hearthbook.tables import DROP_FILES, INCOME
+from hearthbook.tables import ACCOUNT_REF, DROP_FILES, INCOME, LEDGER, SHEET_EDITS
+
+_INCOME_LABEL = "Income"
 
 _FIELDS = {
     "txn_id": Field(required=True),
@@ -31,6 +38,11 @@ INCOME_REPORT = Sheet(
     tab="owner_name",
 )
 
+# The ledger's ids say nothing about dates, so this report is ordered by the date first.
+INCOME_BY_DATE = replace(
+    INCOME_REPORT, name="income_by_date", order={"txn_date": F.desc, "txn_id": F.desc}
+)
+
 
 @tidy
 def income_ledger(
@@ -43,6 +55,36 @@ def income_ledger(
     return INCOME_REPORT.publish_numbered(books, income).selectExpr("txn_id", "* EXCEPT (txn_id)")
 
 
+@tidy
+def extract_income(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Add the ledger's income to that of the files, and write and return a report per owner.
+
+    A payment that a file has already, by its id or by its owner, day and amount, is not added
+    again. ``origin`` tells whether a row comes from a ``file`` or from the ``ledger``.
+    """
+    books = Warehouse(spark, data_dir, work_dir)
+    store_income(books, spread(books.read(DROP_FILES)), run_date)
+    payment = ["owner_name", "txn_date", "txn_amount"]
+    hand_kept = books.read(INCOME).where("file_id IS NOT NULL").select(payment).distinct()
+    unrecorded = lookup(ledger_income(books), hand_kept, payment, "left_anti")
+    books.insert_new(INCOME, materialise(unrecorded), dated("extract", run_date))
+
+    origin = "nvl2(file_id, 'file', 'ledger') AS origin"
+    income = books.read(INCOME).selectExpr("txn_id", *payment, origin)
+    numbered = INCOME_BY_DATE.publish_numbered(books, income, "origin")
+    return numbered.selectExpr("txn_id", "* EXCEPT (txn_id)")
+
+
+def ledger_income(books: Warehouse) -> DataFrame:
+    """Each id that the corrected ledger labels as income, with its owner; money in is positive."""
+    corrected = one_per_id(corrected_ledger(books.read(LEDGER), books.read(SHEET_EDITS)))
+    income = corrected.where(F.col("txn_cat") == _INCOME_LABEL)
+    owned = with_owner(income.dropna(subset=["txn_date", "txn_amount"]), books.read(ACCOUNT_REF))
+    return owned.selectExpr("txn_id", "owner_name", "txn_date", "-txn_amount AS txn_amount")
+
+
 def income_records(files: DataFrame) -> DataFrame:
     """The checked records of the income files. Undeclared columns go into ``other_fields``."""
     chosen = drop_files.files_at(files, "income/{owner_name}/*.csv")

@@ -1,5 +1,6 @@
 """What the statement jobs return, as DuckDB SQL."""
 
+from hearthbook.plans.ledger.sql import CORRECTED_LEDGER
 from hearthbook.sources.sql import (
     KEYED_GRID_ROWS,
     OWNED_PARENTS,
@@ -44,6 +45,10 @@ WITH records AS (
 SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY file_id) = 1
 """
 
+KEYED_LINES = f"""
+SELECT txn_id, account_name_parent, txn_date, txn_name, txn_amount FROM ({STATEMENT_LINES})
+"""
+
 CATEGORISED_LINES = f"""
 SELECT txn_id, account_name_parent, txn_date, txn_name, txn_amount,
        coalesce(category_cell, 'No Category') AS txn_cat,
@@ -75,6 +80,23 @@ SELECT txn_id, owner_name,
 FROM income
 """
 
+MERGED_INCOME = f"""
+WITH hand_kept AS MATERIALIZED (SELECT * EXCLUDE (row_no) FROM ({INCOME_REPORT})), earned AS (
+    SELECT txn_id, owner_name, txn_date, -txn_amount AS txn_amount
+    FROM (FROM ({CORRECTED_LEDGER})
+          QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY txn_cat_flag DESC, seq) = 1)
+    JOIN ({OWNED_PARENTS}) USING (account_name_parent)
+    WHERE txn_cat = 'Income' AND txn_date IS NOT NULL AND txn_amount IS NOT NULL
+)
+SELECT txn_id, owner_name,
+       row_number() OVER (PARTITION BY owner_name ORDER BY txn_date DESC, txn_id DESC) AS row_no,
+       txn_date, txn_amount, origin
+FROM (SELECT *, 'file' AS origin FROM hand_kept
+      UNION ALL SELECT *, 'ledger'
+      FROM earned ANTI JOIN hand_kept USING (owner_name, txn_date, txn_amount)
+      WHERE txn_id NOT IN (SELECT txn_id FROM hand_kept))
+"""
+
 MATCHED_LINES = f"""
 SELECT s.txn_id, s.account_name_parent, s.txn_date, s.txn_amount, l.txn_id AS ledger_txn_id,
        (l.txn_date - s.txn_date)::INT AS day_shift

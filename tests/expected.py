@@ -24,11 +24,15 @@ EXPECTED = {
     jobs.ingest_balances: ingest_sql.NEW_BALANCES,
     jobs.ingest_manual_txns: ingest_sql.NEW_MANUAL_TXNS,
     jobs.ingest_manual_accounts: ingest_sql.NEW_MANUAL_ACCOUNTS,
+    jobs.load_named_files: ingest_sql.ENTERED_BY_NAMED_FILES,
     jobs.build_ledger: ledger_sql.NEW_LEDGER_ROWS,
+    jobs.unprocessed_txns: ledger_sql.WAITING_TXNS,
     jobs.apply_edits: ledger_sql.CORRECTED_LEDGER,
     jobs.ledger_snapshots: ledger_sql.SNAPSHOT_SUMMARIES,
+    jobs.ledger_corrections: categories_sql.EDITS_AND_GUESSES,
     jobs.import_edits: review_sql.MERGED_EDITS,
     jobs.export_review: review_sql.REVIEW_TABS,
+    jobs.update_review_tabs: review_sql.CHANGED_TABS,
     jobs.export_journal: ledger_sql.JOURNAL_POSTINGS,
     jobs.review_backlog: review_sql.REVIEW_BACKLOG,
     jobs.review_grid_problems: review_sql.GRID_PROBLEMS,
@@ -39,6 +43,7 @@ EXPECTED = {
     jobs.training_label_conflicts: categories_sql.LABEL_CONFLICTS,
     jobs.feed_category_crosswalk: categories_sql.CATEGORY_CROSSWALK,
     jobs.predict_categories: categories_sql.PREDICTIONS,
+    jobs.guesses_after_learning: categories_sql.GUESSES_BEFORE_AND_AFTER,
     jobs.nearest_labels: categories_sql.NEAREST_LABELS,
     jobs.predict_categories_cutoff: categories_sql.PREDICTIONS_WITHIN_CUTOFF,
     jobs.predict_categories_by_owner: categories_sql.PREDICTIONS_BY_OWNER,
@@ -47,6 +52,7 @@ EXPECTED = {
     jobs.suspect_labels: categories_sql.SUSPECT_LABELS,
     jobs.suggest_statement_categories: categories_sql.STATEMENT_SUGGESTIONS,
     jobs.balance_history: balances_sql.BALANCE_HISTORY,
+    jobs.carry_balances: balances_sql.CARRIED_HISTORY,
     jobs.balance_history_merge: balances_sql.FROZEN_AND_RESTATED,
     jobs.balance_history_two_sided: balances_sql.OPENING_BALANCES,
     jobs.owner_balance_summaries: balances_sql.OWNER_BALANCES,
@@ -64,11 +70,14 @@ EXPECTED = {
     jobs.sync_statement_categories: statements_sql.CATEGORISED_LINES,
     jobs.export_owner_tabs: statements_sql.OWNER_TABS,
     jobs.income_ledger: statements_sql.INCOME_REPORT,
+    jobs.extract_income: statements_sql.MERGED_INCOME,
     jobs.statement_reconciliation: statements_sql.MATCHED_LINES,
     jobs.clean_raw_duplicates: cleanup_sql.CLEANED_RAW,
     jobs.clean_ledger_duplicates: cleanup_sql.CLEANED_LEDGER,
     jobs.clean_edit_duplicates: cleanup_sql.CLEANED_EDITS,
     jobs.adopt_cleaned_tables: cleanup_sql.CLEANUP_OUTCOMES,
+    jobs.purge_and_clean: cleanup_sql.REMOVED_ROWS,
+    jobs.start_new_year: cleanup_sql.ARCHIVED_AND_STAYING,
     jobs.duplicate_histogram: cleanup_sql.DUPLICATE_HISTOGRAM,
     jobs.purge_accounts_like: cleanup_sql.WITHOUT_MANUAL_ACCOUNTS,
     jobs.near_duplicate_pairs: cleanup_sql.LOOKALIKE_PAIRS,
@@ -81,6 +90,7 @@ EXPECTED = {
     jobs.txn_versions: audit_sql.TXN_VERSIONS,
     jobs.pending_settlement: audit_sql.SETTLEMENTS,
     jobs.profile_tables: audit_sql.TABLE_PROFILES,
+    jobs.hot_keys: audit_sql.HOT_KEYS,
     jobs.preview_txns: audit_sql.FIRST_TXNS,
     jobs.lookup_by_name: audit_sql.SERVICE_CHARGE_EDITS,
     jobs.orphan_references: audit_sql.ORPHANS,
@@ -107,4 +117,5 @@ EXPECTED = {
     jobs.stream_categorise_txns: streaming_sql.CATEGORISED_ARRIVALS,
     jobs.stream_daily_net: streaming_sql.DAILY_NET,
     jobs.stream_feed_to_ledger: streaming_sql.CARRIED_ARRIVALS,
+    jobs.stream_across_cleanup: streaming_sql.LEDGER_ACROSS_CLEANUP,
 }

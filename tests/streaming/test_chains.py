@@ -1,15 +1,19 @@
-"""One stream's output is another's input, and a small batch leaves other months alone."""
+"""One stream's output is another's input, and both follow a cleanup between their batches."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hearthbook import jobs
+from hearthbook.plans.categories.label_index import index_table
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.streaming.sql import LEDGER_ACROSS_CLEANUP
 from hearthbook.tables import FEED_RESPONSES
+from tests.odd_rows import OddRows
 from tests.stops import run_through_stops
-from tests.support import arrow_table, item, response, values
+from tests.support import arrow_table, assert_matches_sql, item, response, values
 
 
 @pytest.fixture
@@ -52,3 +56,53 @@ def test_a_transaction_waits_for_its_account_through_stops(spark, folders):
     second, stops = run_through_stops(lambda: jobs.stream_feed_to_ledger(spark, *folders))
     assert stops >= 3
     assert values(second, "txn_id", "day_net") == [("t0", "1.00"), ("t1", "9.00"), ("t2", "9.00")]
+
+
+def test_purged_rows_leave_the_totals_and_later_fetches_all_arrive(spark, folders):
+    books = Warehouse(spark, *folders)
+    accounts = [{"account_id": "MANUAL_1"}]
+    by_hand = [item("m1", 100, account_id="MANUAL_1"), item("m2", 50, account_id="MANUAL_2")]
+    land(folders, response(1, "accounts", accounts), response(1, "transactions", by_hand))
+    assert values(jobs.stream_feed_to_ledger(spark, *folders), "txn_id") == [("m1",), ("t0",)]
+    index = books.folders(index_table().name)
+
+    jobs.purge_accounts_like(spark, *folders)
+    later = [item(f"n{n}", 1) for n in range(10)]
+    accounts = [{"account_id": "MANUAL_2"}]
+    land(folders, response(2, "accounts", accounts), response(2, "transactions", later))
+    assert values(jobs.stream_feed_to_ledger(spark, *folders), "txn_id", "day_net") == [
+        ("m1", "10.00"),
+        *((f"n{n}", "10.00") for n in range(10)),
+        ("t0", "1.00"),
+    ]
+    assert books.folders(index_table().name) == index
+
+
+def test_streams_follow_a_cleanup_whether_they_began_before_or_after_it(spark, data, work_dir):
+    def row(txn_id, amount, account="a1"):
+        own = {"txn_id": txn_id, "txn_amount": amount, "account_id": account}
+        return {**own, "txn_name": "SHOP", "txn_date": "2024-01-02"}
+
+    data_dir = data(
+        account_info=[{"account_id": a, "account_name_parent": "P"} for a in ("a1", "MANUAL_1")],
+        raw_txns=[row("ok", "1"), row("bad", "20"), row("two", "300", "MANUAL_1"), row("two", "4")],
+        blocklist=[{"entry_kind": "txn_id", "entry_value": "bad"}],
+    )
+    assert values(jobs.stream_daily_net(spark, data_dir, work_dir), "net_amount") == [("321.00",)]
+    removed = jobs.purge_and_clean(spark, data_dir, work_dir)
+    assert values(removed, "txn_id", "reason") == [("bad", "blocked_id"), ("two", "purged")]
+    totals, stops = run_through_stops(lambda: jobs.stream_daily_net(spark, data_dir, work_dir))
+    assert stops >= 3 and values(totals, "txn_count", "net_amount") == [(2, "5.00")]
+    ledger = jobs.stream_categorise_txns(spark, data_dir, work_dir)
+    assert values(ledger, "txn_id", "txn_amount") == [("ok", "1.00"), ("two", "4.00")]
+
+
+def test_a_stream_across_a_cleanup_ends_the_same_after_stops(spark, data, work_dir):
+    tables = OddRows(4).tables()
+    for page in tables["feed_responses"]:
+        if page["fetch_id"] > 350:
+            page["fetched_at"] = "2024-06-17T00:00:00"
+    data_dir = data(**tables)
+    across = partial(jobs.stream_across_cleanup, spark, data_dir, work_dir)
+    ledger, stops = run_through_stops(across, only="raw_txns")
+    assert stops >= 3 and assert_matches_sql(ledger, LEDGER_ACROSS_CLEANUP, data_dir)
