@@ -32,10 +32,16 @@ NEEDED_SETTINGS = {
 
 # Results never depend on these; they keep large runs balanced and fast.
 RECOMMENDED_SETTINGS = {
+    # A folder counts once a journal lists it, so it needs no marker file.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No job brings classes of its own, so generated code compiles without remote class lookups.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A cycle generates several hundred classes, and each stream batch the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a method beyond this size, and wide rows can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
