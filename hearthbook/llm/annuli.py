@@ -11,8 +11,11 @@ import pyarrow as pa
 
 from hearthbook.llm.arrays import list_lengths, owners, ranges, run_starts
 
-# Below every score.
-NO_FLOOR = -(2**63) + 1
+# With its sign, this stands for any score or component that is too large for 64 bits.
+OVERFLOW = 2**63 - 1
+
+# No score is lower.
+NO_FLOOR = -OVERFLOW
 
 # Bounds are widened by this share of the squared norms involved, which exceeds their rounding.
 _TOLERANCE = 1e-6
@@ -57,7 +60,7 @@ def search_radius(
     """
     slack = _TOLERANCE * (query_squares + largest_square + away**2) + 1
     squared = query_squares + largest_square - 2.0 * floors + slack
-    return np.sign(squared) * np.sqrt(np.abs(squared))
+    return np.where(floors == NO_FLOOR, np.inf, np.sign(squared) * np.sqrt(np.abs(squared)))
 
 
 def search_shard(shard: pa.StructArray, queries: pa.StructArray, k: int) -> list[np.ndarray]:
@@ -72,9 +75,6 @@ def search_shard(shard: pa.StructArray, queries: pa.StructArray, k: int) -> list
     radii, vec_ids, away, query_ids = (a.to_numpy() for a in (radii, vec_ids, away, query_ids))
     vectors, asked, floors = as_matrix(vectors), as_matrix(asked), floors.to_numpy().copy()
     query_squares, squares = squared_norms(asked), squared_norms(vectors)
-    # Doubles are fast, and exact as long as no sum of products can pass 2**53.
-    kind = float if query_squares.max() * squares.max() < 2.0**104 else np.int64
-    vectors, asked = vectors.astype(kind), asked.astype(kind)
 
     best = np.zeros((3, 0), np.int64)
     firsts = np.arange(0, len(radii), _ANNULUS_ROWS)
@@ -85,7 +85,8 @@ def search_shard(shard: pa.StructArray, queries: pa.StructArray, k: int) -> list
         active = np.flatnonzero(gap <= reach)
         if not len(active):
             continue
-        scores = _products(asked[active], vectors[annulus]).astype(np.int64)
+        largest = query_squares[active].max() * squares[annulus].max()
+        scores = _scores(asked[active], vectors[annulus], largest)
         scores[query_ids[active, None] == vec_ids[annulus]] = NO_FLOOR - 1
         if scores.shape[1] >= k:
             floors[active] = np.maximum(floors[active], np.partition(scores, -k)[:, -k])
@@ -103,6 +104,18 @@ def _ranked(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hits, ranges(0, np.diff(run_starts(hits[0]), append=hits.shape[1]))
 
 
+def _scores(left: np.ndarray, right: np.ndarray, largest_square: float) -> np.ndarray:
+    """Exact inner products, none of whose squares exceeds ``largest_square``."""
+    # Doubles are fast, and exact as long as no sum of products can pass 2**53.
+    if largest_square < 2.0**104:
+        return _products(left.astype(float), right.astype(float)).astype(np.int64)
+    if largest_square < 2.0**125:
+        return _products(left, right)
+    unbounded = (side.astype(object) for side in (left, right))
+    widened = (np.where(abs(side) >= OVERFLOW, side * 2**128, side) for side in unbounded)
+    return np.clip(_products(*widened), -OVERFLOW, OVERFLOW).astype(np.int64)
+
+
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     width = min(left.shape[1], right.shape[1])
     return left[:, :width] @ right[:, :width].T

@@ -30,9 +30,6 @@ _SHARD = ["pivot", "shard"]
 
 _BLOCK_QUERIES = 1024
 
-# Up to this squared norm, the inner product of two vectors fits a 64-bit integer.
-_LARGEST_SQUARE = 9e18
-
 
 def quantise(embedding: Column, scale: int = 256) -> Column:
     """Each component as ``floor(scale * x)``; a component that is not finite becomes null."""
@@ -57,9 +54,10 @@ def top_k(
     The pivots are fitted on at most ``sample_rows`` vectors. Every vector is indexed, and none of
     the three sizes changes the result.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm exceeds 3e9, so
-    that scores could overflow. A repeated id counts once, with its smallest vector. A shorter or
-    empty vector is padded with zeros. If either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. A repeated id counts once,
+    with its smallest vector. A shorter or empty vector is padded with zeros. If either table is
+    empty, so is the result. Vectors may have any norm; it is an error only if a score that has to
+    be returned does not fit a 64-bit integer.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -69,14 +67,15 @@ def top_k(
     at_home = index.search(asked.withColumn("floor", no_floor), k, home_only=True)
     floors = at_home.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
     bounded = asked.join(floors, "query_id", "left")
-    return index.search(materialise(bounded.withColumn("floor", F.coalesce("floor", no_floor))), k)
+    found = index.search(materialise(bounded.withColumn("floor", F.coalesce("floor", no_floor))), k)
+    error = "raise_error(concat('The score of ', vec_id, ' for query ', query_id, ' overflows'))"
+    return found.withColumn("score", F.expr(f"if(abs(score) = {annuli.OVERFLOW}, {error}, score)"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    square = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     return (
         rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<LONG>) AS vector")
-        .where(f"vec_id IS NOT NULL AND {square} <= {_LARGEST_SQUARE}")
+        .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )

@@ -36,7 +36,7 @@ def test_clusters_copies_and_odd_rows_equal_brute_force(spark, as_on_a_cluster,
     odd = [[], [0] * 5, [7], [1] * 9, [0] * 6 + [2 * 10**9 + 1], [0] * 6 + [2 * 10**9 - 1, 1]]
     rows = list(enumerate(vectors + odd))
     queries = [*rows[:1700:25], *rows[1700:], (-5, [3, -1, 4, 1, 5])]
-    useless = [(5000, None), (5001, [1, None]), (None, [999] * 5), (5002, [2**62]), rows[0]]
+    useless = [(5000, None), (5001, [1, None]), (None, [999] * 5), rows[0]]
     stored, asked = table(spark, rows + useless), table(spark, queries + useless)
     found = top_k(stored, asked, shard_rows=shard_rows)
     assert rows_of(found, *RESULT) == brute_force(rows, queries, 5)
@@ -64,6 +64,14 @@ def test_quantised_vectors_with_fewer_candidates_than_k(spark):
     assert sorted(rows_of(top_k(vectors, vectors), *RESULT)) == [(0, 1, 1, score), (1, 1, 0, score)]
 
 
+def test_vectors_of_any_norm_take_part_and_only_a_returned_score_can_overflow(spark):
+    rows = list(enumerate([[256, 0], [256 * 2 * 10**7, 0], [1, 1], [-(2**62), 2**62], [0, 2**62]]))
+    stored, asked = table(spark, rows), table(spark, rows[:2])
+    assert rows_of(top_k(stored, asked, k=3), *RESULT) == brute_force(rows, rows[:2], 3)
+    with pytest.raises(Exception, match="score of 3 for query . overflows"):
+        top_k(stored, asked, k=4).collect()
+
+
 def test_no_vectors_or_no_queries(spark):
     some, nothing = table(spark, [(1, [1]), (2, [2])]), table(spark, [])
     assert top_k(nothing, some).collect() == top_k(some, nothing).collect() == []
