@@ -9,15 +9,17 @@ no position is entered twice.
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from functools import cached_property
+import sys
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from hearthbook.llm import arrays
@@ -31,7 +33,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` names a file with one base64 token and its rank per line. Each match of
     ``SPLIT_PATTERN`` is encoded on its own, and special strings are ordinary text. A null or empty
     text has no ids, and texts may have any length. Rows are independent, repeated or not, nothing
-    is shuffled, and other columns pass through unless they have the name of a new one.
+    is shuffled, and other columns pass through unless they have the name of a new one. No rows give
+    no rows.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec.load(ranks_path))
     return with_computed(
@@ -72,6 +75,7 @@ class Codec:
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._longest = max(map(len, ranks))
+        self.split_pattern = _spelled_out_pattern()
 
     @classmethod
     def load(cls, ranks_path: str) -> Codec:
@@ -127,7 +131,7 @@ class Codec:
 
     @cached_property
     def _segment_ids(self) -> Memo:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = re.compile(self.split_pattern).findall
 
         def packed_ids(segment: bytes) -> bytes:
             ids = [
@@ -172,3 +176,31 @@ class Codec:
         for token, rank in self._ranks.items():
             tokens[rank] = token.encode("latin-1")
         return pa.array(tokens, pa.large_binary())
+
+
+@cache
+def _spelled_out_pattern() -> str:
+    """``SPLIT_PATTERN`` with the letters, numbers and spaces that rank files are used with.
+
+    Each regex engine knows its own version of Unicode, and a character that only one of them takes
+    for a letter would change the ids. So tiktoken is asked, once, which characters a class has.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def ranges(name: str) -> str:
+        sieve = tiktoken.Encoding("", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        codes = np.array(list(map(ord, bytes(sieve.encode_ordinary(everything)).decode())))
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    letters, numbers, spaces = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    spelled_out = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    classes = "|".join(map(re.escape, spelled_out))
+    return re.sub(classes, lambda match: spelled_out[match[0]], SPLIT_PATTERN)

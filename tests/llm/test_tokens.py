@@ -1,6 +1,8 @@
 import base64
 import random
+import re
 import struct
+import sys
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -115,3 +117,17 @@ def test_a_memo_stays_bounded():
     memo = Memo(str.upper, capacity=3, longest=2)
     assert [memo[key] for key in ["a", "b", "c", "d", "long"]] == ["A", "B", "C", "D", "LONG"]
     assert memo == {"d": "D"}
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Any two bytes can merge, so each cut that the pattern makes or omits shows in the ids.
+    tokens = [*(bytes([a]) for a in range(256)), *(bytes(divmod(n, 256)) for n in range(1 << 16))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    codec, library = byte_bpe.Codec(ranks), by_tiktoken(ranks)
+    split = re.compile(codec.split_pattern).findall
+    characters = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    text = "".join(f"a{one} 1{one} !{one} " for one in characters)
+    by_piece = [token for piece in split(text) for token in library._encode_single_piece(piece)]
+    assert packed(by_piece) == packed(library.encode_ordinary(text))
+    newer = "a\u088f's a\u0c5c's"
+    assert codec.encode(pa.array([newer]))[0].as_py() == packed(library.encode_ordinary(newer))
