@@ -10,6 +10,7 @@ An n-gram is a number: a set bit, followed by its bytes. Its context is then ``g
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from hearthbook.llm import arrays
 from hearthbook.llm.batches import count_keys
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import lookup, salted_lookup
 from hearthbook.session import materialise, tidy
 
 # What the sorted arrays make of a text; ``with_perplexity`` completes it.
@@ -42,18 +43,23 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @tidy
-def count_model(docs: DataFrame, order: int = 5) -> DataFrame:
+def count_model(
+    docs: DataFrame, order: int = 5, learns_from: Callable[[pa.Array], np.ndarray] | None = None
+) -> DataFrame:
     """Estimate a model from each ``text`` and ``lang``; a null one of either counts as empty.
 
     It has a row per language and n-gram of each length up to ``order``: ``lang``, ``n``, ``gram``,
     ``count``, the ``probability`` of its last byte after the others, the ``backoff`` weight of its
     context, and the ``shorter`` probability after a context of one byte less. ``left_out`` is what
     the probability would be if the n-gram had been counted once less.
+
+    ``learns_from`` tells which of a batch of texts to count; by default all are counted.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {_MAX_ORDER}")
     texts = docs.select("text", F.col("lang").cast("string"))
-    longest = materialise(count_keys(texts, partial(_count, order), "lang STRING, gram LONG"))
+    counted = count_keys(texts, partial(_count, order, learns_from), "lang STRING, gram LONG")
+    longest = materialise(counted)
     discounted = materialise(_discounted(materialise(_with_continuation_counts(longest, order))))
     # If an n-gram's only occurrence is left out, its suffix is counted once less as well.
     interpolated = {
@@ -123,6 +129,7 @@ def with_perplexity(scored: DataFrame, model: DataFrame, order: int) -> DataFram
 
     A log probability is a sum over the n-gram's suffixes: a known context adds its backoff, and a
     known suffix what it has over backing off. So one join serves seen and unseen n-grams alike.
+    The shortest suffixes are shared by nearly all of them, so that join is salted.
     """
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
     missing = scored.selectExpr("row", "coalesce(lang, '') AS lang", "inline(missing)")
@@ -130,13 +137,14 @@ def with_perplexity(scored: DataFrame, model: DataFrame, order: int) -> DataFram
     contexts = model.selectExpr("lang", "-shiftright(gram, 8) AS part", "ln(backoff) AS term")
     suffixes = [_suffix(n) for n in range(1, order + 1)]
     parts = ", ".join([*suffixes, *(f"-shiftright({suffix}, 8)" for suffix in suffixes)])
-    wanted = missing.select("lang", "gram").distinct()
+    wanted = materialise(missing.select("lang", "gram").distinct())
     log_probs = (
-        lookup(
+        salted_lookup(
             wanted.selectExpr("lang", "gram", f"explode(array({parts})) AS part"),
             gains.union(contexts.distinct()),
             ["lang", "part"],
             "left",
+            spread_by=["gram"],
         )
         .groupBy("lang", "gram")
         .agg((F.expr("coalesce(sum(term), 0)") - math.log(_ALPHABET)).alias("log_prob"))
@@ -234,7 +242,12 @@ def _split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> _LANGUAGE_SHIFT, keys & (1 << _LANGUAGE_SHIFT) - 1
 
 
-def _count(order: int, texts: pa.Array, languages: pa.Array) -> tuple:
+def _count(order: int, learns_from: Callable | None, texts: pa.Array, languages: pa.Array) -> tuple:
+    if learns_from:
+        chosen = learns_from(texts)
+        texts, languages = texts.filter(chosen), languages.filter(chosen)
+    if not len(texts):
+        return [], [], []
     names, keys, _ = _keyed_grams(order, texts, languages)
     distinct, counts = pc.value_counts(keys).flatten()
     language, grams = _split_keys(distinct.to_numpy())

@@ -18,7 +18,7 @@ from hearthbook.llm.kneser_ney import (
     for_own_corpus,
     with_perplexity,
 )
-from hearthbook.llm.statistics import BASE_COUNTS, base_counts
+from hearthbook.llm.statistics import BASE_COUNTS, base_counts, is_prose
 from hearthbook.llm.words import Words
 from hearthbook.operators.joins import lookup
 from hearthbook.session import materialise, tidy
@@ -50,28 +50,32 @@ def apply_quality_rules(
       three-word windows that the text has twice or more).
     - ``base_failed``: too few words, or too many of them repeated.
     - ``perplexity`` under ``model``, a result of ``count_model``. By default a five-gram model is
-      counted on ``docs`` themselves, and each n-gram is scored without its own occurrence.
+      counted on all of ``docs`` that are prose, not strewn with symbols or written in capitals, as
+      it would otherwise learn the junk. Each n-gram is then scored with one occurrence left out.
       ``max_broadcast_rows`` n-grams are held in arrays; that changes no score.
     - ``lower_band`` and ``upper_band``: ``fence`` interquartile ranges beyond the quartiles of log
-      perplexity, among the language's documents that pass the base rules.
-    - ``kept``: the base rules pass and the perplexity is within the band, ends included.
+      perplexity, among the language's prose that passes the base rules; null if it has none.
+    - ``kept``: the base rules pass and the perplexity is not outside the band, ends included.
 
     A null text or language counts as empty, and texts may have any length. Every row gets its own
     result, whether it is repeated or has no id. Other columns are ignored; no rows give no rows.
     """
     docs = docs.selectExpr("doc_id", "text", "coalesce(string(lang), '') AS lang")
-    model = for_own_corpus(count_model(docs, _ORDER), _ORDER) if model is None else model
+    if model is None:
+        of_prose = count_model(docs, _ORDER, learns_from=lambda texts: is_prose(Words(texts)))
+        model = for_own_corpus(of_prose, _ORDER)
     order = model.agg(F.max("n")).first()[0] or 1
     common = most_frequent(model.where(f"n = {order}"), "count", max_broadcast_rows)
     measure = partial(_measure, HashArrays.broadcast(common, order))
-    measured = with_computed(docs, ["text", "lang"], measure, f"{BASE_COUNTS}, {PARTIAL_SCORE}")
+    measures = f"{BASE_COUNTS}, is_prose BOOLEAN, {PARTIAL_SCORE}"
+    measured = with_computed(docs, ["text", "lang"], measure, measures)
     failed = f"n_words < {least_words} OR 100 * n_repeat_words > {most_repeated_percent} * n_words"
     scored = with_perplexity(measured.drop("text"), model, order)
     scored = materialise(scored.withColumn("base_failed", F.expr(failed)))
-    bands = materialise(_bands(scored.where("NOT base_failed"), fence))
+    bands = materialise(_bands(scored.where("is_prose AND NOT base_failed"), fence))
     return lookup(scored, bands, "lang", "left").selectExpr(
-        *scored.drop("lang", "perplexity").columns,
-        "NOT base_failed AND perplexity BETWEEN lower_band AND upper_band AS kept",
+        *scored.drop("lang", "perplexity", "is_prose").columns,
+        "NOT base_failed AND nvl(perplexity BETWEEN lower_band AND upper_band, true) AS kept",
         "lang",
         "perplexity",
         "lower_band",
@@ -80,7 +84,8 @@ def apply_quality_rules(
 
 
 def _measure(common: Broadcast, texts: pa.Array, languages: pa.Array) -> tuple:
-    return *base_counts(Words(texts)), *common.value.score(texts, languages)
+    words = Words(texts)
+    return *base_counts(words), is_prose(words), *common.value.score(texts, languages)
 
 
 def _bands(scored: DataFrame, fence: float) -> DataFrame:

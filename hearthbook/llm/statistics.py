@@ -39,16 +39,24 @@ _REPEAT_WINDOW = 3
 def base_counts(words: Words) -> tuple[np.ndarray, ...]:
     """The columns of ``BASE_COUNTS`` for each text."""
     first_byte = (words.data & 0xC0) != 0x80
-    symbol = np.logical_or.reduce([words.data == byte for byte in SYMBOLS.encode()])
     return (
         words.counts,
         arrays.row_sums(words.solid & first_byte, words.text_offsets),
-        arrays.row_sums(symbol, words.text_offsets),
+        _symbols(words),
         _line_counts(words)[1],
         _repeated_words(words),
     )
 
 
+def is_prose(words: Words) -> np.ndarray:
+    """Which texts have at most one symbol in ten words, and no more capitals than small letters."""
+    capitals, small = (
+        arrays.row_sums((words.data >= first) & (words.data <= last), words.text_offsets)
+        for first, last in (b"AZ", b"az")
+    )
+    return (10 * _symbols(words) <= words.counts) & (capitals <= small)
+
+
 def features(texts: pa.Array) -> np.ndarray:
     """One row of statistics per text, from the text alone; all are 0 for a null or empty one."""
     words = Words(texts)
@@ -110,3 +118,8 @@ def _line_counts(words: Words) -> np.ndarray:
         sentences = sum(line.endswith(b".") for line in lines)
         counts.append((len(lines), len(lines) - len(set(lines)), sentences))
     return np.array(counts, np.int64).T
+
+
+def _symbols(words: Words) -> np.ndarray:
+    symbol = np.logical_or.reduce([words.data == byte for byte in SYMBOLS.encode()])
+    return arrays.row_sums(symbol, words.text_offsets)
