@@ -20,6 +20,7 @@ from hearthbook.llm.sanitising import sanitise
 from hearthbook.llm.search import quantise, top_k
 from hearthbook.llm.substrings import remove_repeated_spans
 from hearthbook.llm.token_counts import count_tokens
+from hearthbook.llm.urls import ALLOW, BLOCK, filter_urls
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -28,6 +29,15 @@ SEQUENCE_LENGTH = 1024
 # The quarter of the documents whose labels are never learned, so that they can test the model.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 
+# Hosts and path prefixes that are decided whatever the blocklist says.
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 50 of an earlier one, and a digest of the rest."""
@@ -87,6 +97,13 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame) -> DataFrame:
+    """Each page's host, path, deciding rule and verdict, and whether ``blocklist`` has its URL."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    judged = filter_urls(pages, blocklist, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

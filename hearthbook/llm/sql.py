@@ -125,3 +125,32 @@ SELECT doc_id, n, form,
     sha256(whole) AS restored_sha256
 FROM cut
 """
+
+URL_VERDICTS = r"""
+WITH parsed AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        string_split(regexp_extract(url, '://[^?#]*\??([^#]*)', 1), '&') AS given
+    FROM (SELECT page_id, url FROM pages UNION ALL SELECT NULL, url FROM url_blocklist)
+), keyed AS (
+    SELECT page_id, host, path, [
+        rtrim(regexp_replace(regexp_replace(host, '^(.*@)?(www\.)?', ''), ':(80|443)$', ''), '.'),
+        rtrim(path, '/')
+    ] || list_sort([p FOR p IN given
+        IF NOT regexp_matches(p, '^$|^(utm_[^=]*|ref|fbclid|gclid|msclkid)(=|$)')]) AS canonical
+    FROM parsed
+), checked AS (
+    SELECT *, host != '' AND canonical IN (
+        SELECT canonical FROM keyed WHERE page_id IS NULL AND host != '') AS listed
+    FROM keyed WHERE page_id IS NOT NULL
+), rules(domain, prefix, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+)
+SELECT page_id, host, path, domain || prefix AS rule,
+    coalesce(verdict, if(listed, 'block', 'allow')) AS verdict, listed
+FROM checked LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""

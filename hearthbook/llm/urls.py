@@ -38,7 +38,8 @@ def canonical_url(url: Column) -> Column:
     The scheme, user, default port, ``www.``, trailing dots and slashes, tracking parameters and
     fragment go, and the other parameters are sorted.
     """
-    host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.*(:80|:443)?\z", "")
+    bare = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|:(80|443)\z", "")
+    host = F.rtrim(bare, F.lit("."))
     path = F.rtrim(url_path(url), F.lit("/"))
     parameters = F.filter(
         F.split(_part(url, 3), "&"), lambda given: (given != "") & ~given.rlike(TRACKING_PARAMETERS)
@@ -65,7 +66,8 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; in the list it is
     ignored, as are repeats. Each row of ``pages`` comes back once, repeated ones too, and other
-    columns pass through unless they have the name of a new one. Either table may be empty.
+    columns pass through unless they have the name of a new one. Either table may be empty, and the
+    time for a URL is linear in its length.
     """
     rules = dict(rules or {})
     if any(rule.find("/") < 1 or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):

@@ -18,7 +18,7 @@ from tests.support import sample_dir
 
 def run_sql(query):
     connection = duckdb.connect()
-    for table in ("documents", "embeddings", "labels"):
+    for table in ("documents", "embeddings", "labels", "pages"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir('sf0.01')}/{table}.parquet'")
     result = connection.sql(query)
     return result.columns, result.fetchall()
@@ -41,6 +41,7 @@ def labels():
         (queries.line_dedup, sql.KEPT_LINES),
         (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
         (queries.nearest_embeddings, sql.NEAREST_EMBEDDINGS),
+        (queries.infill_round_trip, sql.INFILL_EXAMPLES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -58,10 +59,24 @@ def test_scores_match_the_held_out_labels(spark, labels):
     assert sum(row.predicted == labels[row.doc_id] for row in tested) >= 0.93 * len(tested) > 50
 
 
-def test_the_rules_keep_good_documents(spark, labels):
+def test_the_bands_keep_good_documents_and_reject_bad_ones(spark, labels):
     judged = queries.perplexity_rules(spark, sample_dir("sf0.01")).where("NOT base_failed")
-    good = [row.kept for row in judged.collect() if labels.get(row.doc_id) == 1]
-    assert sum(good) >= 0.95 * len(good) > 200
+    outcomes = Counter((labels.get(row.doc_id), row.kept) for row in judged.collect())
+    assert outcomes[1, True] > max(200, 19 * outcomes[1, False])
+    assert outcomes[0, False] > 3 * max(outcomes[0, True], outcomes[1, False])
+
+
+def test_url_verdicts_equal_their_sql(spark):
+    urls = [url for (url,) in run_sql("SELECT url FROM pages WHERE page_id % 3 = 0")[1]]
+    listed = [url.replace("://", "://me@").split("#")[0] + "#x" for url in urls]
+    listed += [url.replace(".example.", ".absent.") for url in urls]
+    blocklist = spark.createDataFrame([(url,) for url in listed], "url STRING")
+    result = queries.url_verdicts(spark, sample_dir("sf0.01"), blocklist)
+    columns, rows = run_sql(
+        f"WITH url_blocklist AS (SELECT unnest({listed}) AS url) FROM ({sql.URL_VERDICTS})"
+    )
+    assert rows_of(result, *columns) == Counter(rows)
+    assert all(row[-1] for row in rows if row[0] % 3 == 0) and not all(row[-1] for row in rows)
 
 
 def test_token_queries_agree_with_the_libraries(spark, texts):

@@ -1,4 +1,7 @@
+import random
+import time
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +30,37 @@ def test_spellings_of_a_page_share_one_canonical_form(spark):
     assert dict(urls(spark, forms).select("url", canonical_url(F.col("url"))).collect()) == forms
 
 
+def test_verdicts_on_many_spellings_equal_brute_force(spark):
+    rng = random.Random(2)
+    choices = [
+        ["http://", "HTTPS://", "http://me@"],
+        ["", "www.", "WWW.", "m."],
+        ["a.net", "A.net.", "b.net..:80", "a.net:443", "a.net:81", "b.net"],
+        ["", "/", "/p", "/p//", "/P"],
+        ["", "?", "?x=1&y=2", "?y=2&x=1&utm_term=z", "?ref=a", "?refs=a"],
+        ["", "#top?x=1"],
+    ]
+    spelled = ["".join(map(rng.choice, choices)) for _ in range(1500)]
+
+    def page(url):
+        parts = urlsplit(url)
+        kept = {one for one in parts.query.split("&") if not one.startswith(("utm_", "ref="))}
+        port = None if parts.port in (80, 443) else parts.port
+        host = parts.hostname.removeprefix("www.").rstrip(".")
+        return host, port, parts.path.rstrip("/"), frozenset(kept - {""})
+
+    blocked = set(map(page, spelled[:20]))
+    judged = filter_urls(urls(spark, spelled), urls(spark, spelled[:20]))
+    assert rows_of(judged, "url", "listed") == Counter((u, page(u) in blocked) for u in spelled)
+
+
+def test_a_host_of_many_dots_takes_linear_time(spark):
+    host = "." * 100_000 + "net"
+    frame = urls(spark, [f"http://{host}..:80/"]).select(canonical_url(F.col("url")))
+    began = time.monotonic()
+    assert frame.collect() == [(host,)] and time.monotonic() - began < 20
+
+
 def test_the_longest_rule_decides_and_else_the_list(spark):
     long = "/" + "p" * 100_000
     cases = [
