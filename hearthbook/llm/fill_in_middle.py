@@ -3,20 +3,25 @@
 A text is cut into a prefix, a middle and a suffix, and the middle moves to the end, so that a
 left-to-right model learns to fill gaps. Each part is sent on in pieces of bounded size, keyed by
 its document and its position in the output. The shuffle's sort does the rearranging, and the pieces
-then stream into the new text and its digest. Restoring is the same sort with other positions.
+then stream into the new text and its digest. Restoring keys the pieces by their original positions
+and sorts them again. A document is in one task by then, so that sort needs no second shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise, permutations
+from operator import itemgetter
 
 import numpy as np
 import zstandard
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +38,9 @@ _ORDERS = {PREFIX_FIRST: (_PREFIX, _SUFFIX, _MIDDLE), SUFFIX_FIRST: (_SUFFIX, _P
 # The position of the piece that carries a row's other columns, ahead of all of its text.
 _HEADER = (-1, 0)
 
+# A task sorts about this much text, which is well within the memory of a Python worker.
+_TASK_BYTES = 64 << 20
+
 # The new columns of a row, and the sections of its new text by their place in it; None for no text.
 _Cut = tuple[tuple, dict[int, bytes] | None]
 
@@ -92,8 +100,13 @@ def fill_in_middle(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
             sections |= {place: sentinels[part], place + 1: content}
         return (n, form, _length(parts[_PREFIX]), _length(parts[_MIDDLE])), sections
 
+    def shuffle(pieces: RDD) -> RDD:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        tasks = max(math.ceil(size / _TASK_BYTES), pieces.getNumPartitions())
+        return pieces.repartitionAndSortWithinPartitions(tasks, lambda key: sum(key[0]))
+
     added = "n LONG, form STRING, prefix_chars LONG, middle_chars LONG, output_sha256 STRING"
-    return _rearranged(docs, "doc_id", cut, added, recipe.piece_units)
+    return _rearranged(docs, "doc_id", cut, shuffle, added, recipe.piece_units)
 
 
 def restore(examples: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -114,11 +127,19 @@ def restore(examples: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
                 return (), None
         return (), None if text else sections
 
-    return _rearranged(examples, "form", cut, "restored_sha256 STRING", recipe.piece_units)
+    def resort(pieces: RDD) -> RDD:
+        return pieces.mapPartitions(_by_document).flatMap(partial(sorted, key=itemgetter(0)))
+
+    return _rearranged(examples, "form", cut, resort, "restored_sha256 STRING", recipe.piece_units)
 
 
 def _rearranged(
-    rows: DataFrame, guide: str, cut: Callable[..., _Cut], added: str, piece_units: int
+    rows: DataFrame,
+    guide: str,
+    cut: Callable[..., _Cut],
+    sort: Callable[[RDD], RDD],
+    added: str,
+    piece_units: int,
 ) -> DataFrame:
     """Rebuild each text from the sections that ``cut`` makes of it and the column ``guide``.
 
@@ -143,7 +164,7 @@ def _rearranged(
 
     def assemble(pieces: Iterable[tuple]) -> Iterator[tuple]:
         decompress = zstandard.ZstdDecompressor().decompress
-        for _, of_document in groupby(pieces, key=lambda piece: piece[0][0]):
+        for of_document in _by_document(pieces):
             _, (values, has_text) = next(of_document)
             digest, text = hashlib.sha256(), bytearray()
             for _, packed in of_document:
@@ -155,14 +176,15 @@ def _rearranged(
 
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     records = rows.select(guide, data, *map(quoted, carried.columns)).rdd
-    in_order = records.mapPartitionsWithIndex(to_pieces).repartitionAndSortWithinPartitions(
-        max(records.getNumPartitions(), 1), partitionFunc=lambda key: sum(key[0])
-    )
     schema = StructType(carried.schema.fields + new.fields)
-    assembled = in_order.mapPartitions(assemble)
+    assembled = sort(records.mapPartitionsWithIndex(to_pieces)).mapPartitions(assemble)
     return rows.sparkSession.createDataFrame(assembled, schema, verifySchema=False)
 
 
+def _by_document(pieces: Iterable[tuple]) -> Iterator[Iterator[tuple]]:
+    return (group for _, group in groupby(pieces, key=lambda piece: piece[0][0]))
+
+
 def _unit_bounds(text: bytes) -> np.ndarray:
     """The byte at which each unit starts, followed by the text's length."""
     data = np.frombuffer(text, np.uint8)
