@@ -6,10 +6,12 @@ Every window of k words is an edge of a De Bruijn graph, and a text is a walk th
    windows. Only passages whose minimisers occur in two documents enter the graph, each once.
 2. Edges that two documents use are repeated. A join of each edge to its predecessor finds the nodes
    at which no walk branches, starts or ends; what lies between the other nodes is one path.
-3. A join of the paths' ends to their occurrences gives the coordinates of each walk along a path.
-4. The words at those coordinates are read back from the source and digested. A span is a repeat
-   only if its digest equals that of a span in an earlier document, so a collision of edge hashes
-   removes nothing.
+3. Each path has source coordinates: the place of its earliest walk. A join of the paths' ends to
+   their occurrences finds where a walk enters or leaves its source. A walk that goes from path to
+   path just as their source does stays one span, however many other copies branch off there.
+4. The words of each span and of its source are read back and digested. A span is a repeat only if
+   its digest equals that of a span in an earlier document, so a collision of edge hashes removes
+   nothing.
 
 All counting is pre-aggregated, and only one document's spans are ever collected into a row.
 """
@@ -30,11 +32,18 @@ from hearthbook.llm.batches import flat_map, with_computed
 from hearthbook.llm.bloom import sparse_join
 from hearthbook.llm.frames import DOCUMENT, attach, keyed_texts
 from hearthbook.llm.words import Words
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import salted_lookup
+from hearthbook.operators.ordered import number_rows
 from hearthbook.session import materialise, tidy
 
 _SPAN = "doc_id LONG, text_key LONG, start INT, stop INT, digest BINARY"
 
+# Longer passages are cut, which bounds the spans that other documents can ask one passage for.
+_PASSAGE_WINDOWS = 1024
+
+# A place is a passage's number times this, plus a position. Places of two passages never adjoin.
+_PLACES = 2 * _PASSAGE_WINDOWS
+
 
 @tidy
 def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -48,6 +57,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Null, empty and short texts stay as they are, and texts may have any length. Rows without an id
     take no part. Rows that share an id, repeated or not, never remove anything from each other.
+    No rows give no rows.
     """
     cuts = (
         repeated_spans(docs, window)
@@ -72,21 +82,21 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     passages = materialise(_suspect_passages(texts, window))
     earliest = passages.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    originals = passages.join(earliest, ["digest", "doc_id"], "left_semi")
-    originals = materialise(originals.withColumn("passage_id", F.monotonically_increasing_id()))
+    numbered = number_rows(earliest, [], ["doc_id", "digest"], "passage_id")
+    originals = materialise(passages.join(numbered, ["digest", "doc_id"]))
 
     occurrences = flat_map(
         originals.select("passage", "passage_id", "doc_id"),
         partial(_edges, window),
-        "edge LONG, previous LONG, passage_id LONG, doc_id LONG, position INT",
+        "edge LONG, previous LONG, next LONG, doc_id LONG, place LONG",
     )
-    walks = materialise(_walks(originals, occurrences, _path_ends(occurrences), window))
+    walks = materialise(_walks(occurrences, _path_ends(occurrences)))
 
-    spans = walks.unionByName(passages.drop("passage"))
+    spans = materialise(_read_back(originals, walks, window)).unionByName(passages.drop("passage"))
     sources = spans.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     source = ("source.doc_id AS source_doc_id", "source.start AS source_start")
     return (
-        lookup(spans, sources, "digest")
+        salted_lookup(spans, sources, "digest", spread_by=["doc_id"])
         .where("doc_id > source.doc_id")
         .selectExpr(*DOCUMENT, "start", "stop", *source)
     )
@@ -104,7 +114,7 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     )
     holders = runs.groupBy("minimiser").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))
     suspects = (
-        lookup(runs, holders.where("shared"), "minimiser", "left_semi")
+        salted_lookup(runs, holders.where("shared"), "minimiser", "left_semi", ["doc_id"])
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     )
@@ -120,40 +130,57 @@ def _path_ends(occurrences: DataFrame) -> DataFrame:
     """The first edge (``is_head``) and the last edge of each repeated nonbranching path.
 
     An edge continues a path if it always comes after the same edge and is exactly as frequent:
-    then every walk that takes one of the two takes both.
+    then every walk that takes one of the two takes both. An end has the ``source`` place of its
+    earliest walk, and the end of another path ``along`` which that walk comes or goes on, if any.
     """
     edges = materialise(
         occurrences.groupBy("edge")
         .agg(
             F.expr("count(*) AS times"),
             F.expr("if(min(previous) = max(previous), min(previous), ~edge) AS previous"),
+            F.expr("min(place) AS source"),
             F.expr("min(doc_id) < max(doc_id) AS repeated"),
         )
         .where("repeated")
         .drop("repeated")
     )
-    entering = edges.selectExpr("edge AS node", "times", "edge AS tail")
-    leaving = edges.selectExpr("previous AS node", "times", "edge AS head")
+    entering = edges.selectExpr("edge AS node", "times", "(edge, source) AS tail")
+    leaving = edges.selectExpr("previous AS node", "times", "(edge, source) AS head")
+    junction = "OVER (PARTITION BY if(is_head, source, source + 1))"
+    other_end = f"if(count(*) {junction} = 2, edge ^ bit_xor(edge) {junction}, NULL)"
     return materialise(
         entering.join(leaving, ["node", "times"], "full")
         .where("head IS NULL OR tail IS NULL")
-        .selectExpr("coalesce(head, tail) AS edge", "head IS NOT NULL AS is_head")
+        .selectExpr("inline(array(coalesce(head, tail)))", "head IS NOT NULL AS is_head")
+        .withColumn("along", F.expr(other_end))
     )
 
 
-def _walks(passages: DataFrame, occurrences: DataFrame, ends: DataFrame, window: int) -> DataFrame:
-    """The span and the digest of each walk along a path."""
-    marks = (
+def _walks(occurrences: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ``place``, ``source`` and ``windows`` of each longest walk that repeats another."""
+    return (
         sparse_join(occurrences, ends, ["edge"])
-        .groupBy("passage_id")
+        .where("along IS DISTINCT FROM if(is_head, previous, next)")
+        .groupBy(F.expr(f"place DIV {_PLACES}"))
         .agg(
-            F.expr("sort_array(collect_list(position) FILTER (WHERE is_head)) AS heads"),
-            F.expr("sort_array(collect_list(position) FILTER (WHERE NOT is_head)) AS tails"),
+            F.expr("sort_array(collect_set((place, source)) FILTER (WHERE is_head)) AS head"),
+            F.expr("sort_array(collect_set(place) FILTER (WHERE NOT is_head)) AS tail"),
         )
+        .selectExpr("inline(arrays_zip(head, tail))")
+        .selectExpr("head.*", "int(tail - head.place + 1) AS windows")
+        .where("source < place")
+    )
+
+
+def _read_back(passages: DataFrame, walks: DataFrame, window: int) -> DataFrame:
+    """The span and the digest of each walk and of its source."""
+    wanted = (
+        walks.selectExpr("explode(array(place, source)) AS place", "windows")
+        .groupBy(F.expr(f"place DIV {_PLACES} AS passage_id"))
+        .agg(F.expr(f"collect_set((place % {_PLACES} AS position, windows)) AS wanted"))
     )
-    marked = passages.join(marks, "passage_id")
     return flat_map(
-        marked.select("passage", "heads", "tails", "start", *DOCUMENT),
+        passages.join(wanted, "passage_id").select("passage", "wanted", "start", *DOCUMENT),
         partial(_digested_walks, window),
         _SPAN,
     )
@@ -182,7 +209,9 @@ def _passages(window: int, texts: pa.Array, runs: pa.Array, *document: pa.Array)
     text, first = words.windows(window)
     suspect = _covered_words(words, runs)[first]
     text, first = text[suspect], first[suspect]
-    merged = arrays.run_starts(text, first - np.arange(len(first)))
+    unbroken = arrays.run_starts(text, first - np.arange(len(first)))
+    positions = arrays.ranges(0, np.diff(unbroken, append=len(first)))
+    merged = np.flatnonzero(positions % _PASSAGE_WINDOWS == 0)
     lengths = np.diff(merged, append=len(first)) + window - 1
     text, first = text[merged], first[merged]
     passages = [b" ".join(bytes(raw).split()) for raw in words.slices(first, first + lengths)]
@@ -191,27 +220,25 @@ def _passages(window: int, texts: pa.Array, runs: pa.Array, *document: pa.Array)
     return *(key.take(text) for key in document), start, start + lengths, digests, passages
 
 
-def _edges(window: int, passages: pa.Array, *keys: pa.Array) -> tuple:
-    """Each window as an edge. Before a passage's first edge stands its complement: no edge."""
+def _edges(window: int, passages: pa.Array, passage_ids: pa.Array, doc_ids: pa.Array) -> tuple:
+    """Each window as an edge. Beyond a passage's ends stands the edge's complement: no edge."""
     words = Words(passages)
     passage, first = words.windows(window)
     edges = words.run_hashes(first, window).view(np.int64)
     position = first - words.offsets[passage]
     previous = np.where(position == 0, ~edges, np.roll(edges, 1))
-    return edges, previous, *(key.take(passage) for key in keys), position
+    following = np.where(position + window == words.counts[passage], ~edges, np.roll(edges, -1))
+    places = passage_ids.to_numpy()[passage] * _PLACES + position
+    return edges, previous, following, doc_ids.take(passage), places
 
 
 def _digested_walks(
-    window: int,
-    passages: pa.Array,
-    heads: pa.Array,
-    tails: pa.Array,
-    starts: pa.Array,
-    *document: pa.Array,
+    window: int, passages: pa.Array, wanted: pa.Array, starts: pa.Array, *document: pa.Array
 ) -> tuple:
     words = Words(passages)
-    passage = arrays.owners(arrays.list_lengths(heads))
-    first, end = heads.flatten().to_numpy(), tails.flatten().to_numpy() + window
+    passage = arrays.owners(arrays.list_lengths(wanted))
+    first, windows = (field.to_numpy() for field in wanted.flatten().flatten())
+    end = first + windows + window - 1
     in_batch, in_text = words.offsets[passage], starts.to_numpy()[passage]
     digests = list(map(xxh3_128_digest, words.slices(in_batch + first, in_batch + end)))
     return *(key.take(passage) for key in document), in_text + first, in_text + end, digests

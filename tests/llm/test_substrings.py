@@ -54,7 +54,19 @@ def test_the_rest_of_a_text_keeps_its_layout_and_spans_name_their_source(spark):
     cleaned = dict(remove_repeated_spans(docs, 3).select("doc_id", "text").collect())
     assert cleaned == {1: "so a b c d", 2: " x\ty z\n\nend ", 3: None, 4: ""}
     spans = repeated_spans(docs, 3).drop("text_key")
-    assert set(map(tuple, spans.collect())) == {(2, 2, 5, 1, 1), (2, 3, 6, 1, 2), (4, 0, 3, 1, 2)}
+    assert set(map(tuple, spans.collect())) == {(2, 2, 6, 1, 1), (4, 0, 3, 1, 2)}
+
+
+@pytest.mark.parametrize("copies", [20, 2000])
+def test_spans_per_document_stay_level_in_a_crowd_of_near_copies(spark, copies):
+    rng = random.Random(copies)
+    base = prose(rng, 300)
+    changed = enumerate(rng.choices(range(300), k=copies))
+    rows = [(n, " ".join([*base[:at], f"w{n % 7}", *base[at + 1 :]])) for n, at in changed]
+    spans = repeated_spans(documents(spark, rows)).collect()
+    assert len(spans) <= 6 * copies
+    covered = {(span.doc_id, word) for span in spans for word in range(span.start, span.stop)}
+    assert len(covered) == sum(removed for *_, removed in brute_force(rows, 50))
 
 
 def test_no_documents(spark):
