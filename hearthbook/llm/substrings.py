@@ -3,7 +3,8 @@
 Every window of k words is an edge of a De Bruijn graph, and a text is a walk through it.
 
 1. Equal windows have the same minimiser (Roberts et al., 2004), and one minimiser serves many
-   windows. Only passages whose minimisers occur in two documents enter the graph, each once.
+   windows. Only passages whose minimisers occur in two documents enter the graph, each once. A
+   walk enters with the first lap of a cycle only; later laps share that one's fate.
 2. Edges that two documents use are repeated. A join of each edge to its predecessor finds the nodes
    at which no walk branches, starts or ends; what lies between the other nodes is one path.
 3. Each path has source coordinates: the place of its earliest walk. A join of the paths' ends to
@@ -66,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     marked, name = attach(docs, materialise(cuts), "cuts")
     schema = "text STRING, n_words LONG, n_removed LONG"
-    return with_computed(marked, ["text", name], _cut, schema).drop(name)
+    return with_computed(marked, ["text", name], partial(_cut, window), schema).drop(name)
 
 
 @tidy
@@ -75,7 +76,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A span is the words from ``start`` up to ``stop``, counted from 0, of the text that ``doc_id``
     and its hash ``text_key`` name. It equals the words from ``source_start`` of ``source_doc_id``.
-    Spans may overlap.
+    Spans may overlap. A window that a text has several times is listed where it first has it.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -209,6 +210,8 @@ def _passages(window: int, texts: pa.Array, runs: pa.Array, *document: pa.Array)
     text, first = words.windows(window)
     suspect = _covered_words(words, runs)[first]
     text, first = text[suspect], first[suspect]
+    is_new = _first_laps(words, text, first, window) == np.arange(len(first))
+    text, first = text[is_new], first[is_new]
     unbroken = arrays.run_starts(text, first - np.arange(len(first)))
     positions = arrays.ranges(0, np.diff(unbroken, append=len(first)))
     merged = np.flatnonzero(positions % _PASSAGE_WINDOWS == 0)
@@ -244,9 +247,30 @@ def _digested_walks(
     return *(key.take(passage) for key in document), in_text + first, in_text + end, digests
 
 
-def _cut(texts: pa.Array, cuts: pa.Array) -> tuple:
+def _first_laps(words: Words, text: np.ndarray, first: np.ndarray, window: int) -> np.ndarray:
+    """For each of some windows, the number of the earliest of them in its text that equals it."""
+    numbers = np.arange(len(first))
+    if not len(first):
+        return numbers
+    keys = words.run_hashes(first, window) + arrays.mix(text.astype(np.uint64))
+    _, earliest, group = np.unique(keys, return_index=True, return_inverse=True)
+    again = np.flatnonzero(earliest[group] != numbers)
+    before = earliest[group[again]]
+    same = text[again] == text[before]
+    for step in range(window):
+        same &= words.hashes[first[again] + step] == words.hashes[first[before] + step]
+    numbers[again[same]] = before[same]
+    return numbers
+
+
+def _cut(window: int, texts: pa.Array, cuts: pa.Array) -> tuple:
     words = Words(texts)
-    removed = np.flatnonzero(_covered_words(words, cuts))
+    text, first = words.windows(window)
+    is_cut = (arrays.list_lengths(cuts) > 0)[text]
+    text, first = text[is_cut], first[is_cut]
+    listed = _covered_words(words, cuts, short_by=window - 1)[first]
+    repeats = first[listed[_first_laps(words, text, first, window)]]
+    removed = np.flatnonzero(arrays.covered(len(words), repeats, repeats + window))
     text = np.searchsorted(words.offsets, removed, "right") - 1
     next_word = np.append(words.starts, len(words.data))[removed + 1]
     lengths = np.minimum(next_word, words.text_offsets[text + 1]) - words.starts[removed]
@@ -257,11 +281,11 @@ def _cut(texts: pa.Array, cuts: pa.Array) -> tuple:
     return pc.if_else(texts.is_valid(), remaining, None), words.counts, n_removed
 
 
-def _covered_words(words: Words, spans: pa.ListArray) -> np.ndarray:
-    """Which words of the batch lie in one of the ``(start, stop)`` spans of their text."""
+def _covered_words(words: Words, spans: pa.ListArray, short_by: int = 0) -> np.ndarray:
+    """Which words lie in a ``(start, stop)`` span of their text, less its last ``short_by``."""
     text = arrays.owners(arrays.list_lengths(spans))
     start, stop = (
-        words.offsets[text] + np.minimum(bound.to_numpy(), words.counts[text])
-        for bound in spans.flatten().flatten()
+        words.offsets[text] + np.minimum(bound.to_numpy() - less, words.counts[text])
+        for bound, less in zip(spans.flatten().flatten(), (0, short_by))
     )
     return arrays.covered(len(words), start, stop)

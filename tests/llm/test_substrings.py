@@ -69,5 +69,11 @@ def test_spans_per_document_stay_level_in_a_crowd_of_near_copies(spark, copies):
     assert len(covered) == sum(removed for *_, removed in brute_force(rows, 50))
 
 
+def test_the_laps_of_a_cycle_add_no_spans(spark):
+    rng = random.Random(9)
+    rows = [(n, " ".join(prose(rng, 30) + ["tick", "tock"] * (200 + n))) for n in range(40)]
+    assert repeated_spans(documents(spark, rows)).count() <= 3 * len(rows)
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
