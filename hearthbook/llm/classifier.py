@@ -46,7 +46,7 @@ def score_quality(docs: DataFrame, forest: Forest, threshold: float = 0.7) -> Da
 
     The score depends on the whole text, of any length, and on nothing else; null scores as empty.
     Rows are independent, repeated or not, nothing is shuffled, and other columns pass through
-    unless they have the name of a new one.
+    unless they have the name of a new one. No rows give no rows.
     """
     scored = with_computed(
         docs, ["text"], lambda texts: [forest.predict(features(texts))], "score DOUBLE"

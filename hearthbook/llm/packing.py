@@ -76,7 +76,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces.
+
+    ``packed`` is a result of :func:`pack_pieces`, so a group is at most one sequence long and its
+    offsets never tie. A null ``doc_id`` stays null in the list, repeated documents each keep their
+    pieces, other columns are ignored, and no pieces give no sequences.
+    """
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts"))
