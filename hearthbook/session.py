@@ -32,8 +32,6 @@ NEEDED_SETTINGS = {
 
 # Results never depend on these; they keep large runs balanced and fast.
 RECOMMENDED_SETTINGS = {
-    # A folder counts once a journal lists it, so it needs no marker file.
-    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
