@@ -33,6 +33,20 @@ def test_the_plan_is_near_the_optimum_where_longest_first_needs_a_fifth_more():
     assert 9000 <= sum(plan_packing(histogram, 100).values()) <= 9010
 
 
+def test_small_plans_are_within_one_sequence_of_an_exhaustive_search():
+    def fewest(lengths, fills=()):
+        if not lengths:
+            return len(fills)
+        first, *rest = lengths
+        grown = [(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills)]
+        return min(fewest(rest, one) for one in (*grown, (*fills, first)) if max(one) <= 24)
+
+    rng = random.Random(0)
+    cases = [rng.choices(range(3, 20), k=8) for _ in range(60)]
+    excess = [sum(plan_packing(Counter(case), 24).values()) - fewest(case) for case in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
 def test_usual_lengths_pack_within_a_thousandth_of_their_volume():
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 50_000).astype(int) % 1024 + 1
     plan = plan_packing(Counter(lengths.tolist()), 1024)

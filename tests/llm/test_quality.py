@@ -118,6 +118,11 @@ def test_both_bands_and_the_base_rules_reject_and_clean_texts_stay(spark):
     assert high.perplexity > high.upper_band and low.perplexity < low.lower_band
     assert [row.base_failed for row in (high, low, short, repetitive)] == [False, False, True, True]
 
+    logs = [round(math.log(row.perplexity), 3) for row in found if not row.base_failed]
+    first, third = np.percentile(logs, [25, 75])
+    reach = 3 * max(third - first, 0.05)
+    assert (low.lower_band, low.upper_band) == pytest.approx(np.exp([first - reach, third + reach]))
+
 
 def test_boosted_trees_learn_an_interaction_and_traverse_like_plain_trees():
     rows = np.random.default_rng(0).random((3000, 4), np.float32)
@@ -133,6 +138,34 @@ def test_boosted_trees_learn_an_interaction_and_traverse_like_plain_trees():
     assert forest.predict(rows[-1:]) == pytest.approx([1 / (1 + math.exp(-margin))])
 
 
+def test_histogram_splits_equal_a_search_over_every_threshold():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 6, (400, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + 8 * rng.random(400) > 11).astype(int)
+    booster = Booster(trees=4, depth=2)
+    forest = booster.fit(rows, labels)
+
+    def leaves(members, gradients, hessians, depth):
+        def merit(parts):
+            return sum(gradients[part].sum() ** 2 / (hessians[part].sum() + 1) for part in parts)
+
+        sides = [column <= value for column in rows.T for value in range(6)]
+        splits = [(members & side, members & ~side) for side in sides if depth]
+        allowed = [parts for parts in splits if min(map(sum, parts)) >= booster.least_leaf_rows]
+        best = max([(members,), *allowed], key=merit)
+        below = (leaves(part, gradients, hessians, depth - 1) for part in best)
+        return sum(below, ()) if len(best) > 1 else best
+
+    margins = np.full(400, forest.prior)
+    for _ in range(booster.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        gradients, hessians = labels - chances, chances * (1 - chances)
+        for leaf in leaves(np.ones(400, bool), gradients, hessians, booster.depth):
+            step = gradients[leaf].sum() / (hessians[leaf].sum() + 1)
+            margins[leaf] += booster.learning_rate * step
+    assert forest.predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_features_of_a_text_do_not_depend_on_its_batch():
     together = features(pa.array(ODD_TEXTS))
     alone = [features(pa.array([text], pa.string()))[0] for text in ODD_TEXTS]
@@ -159,5 +192,7 @@ def test_no_labels_and_no_documents(spark):
     forest = train_classifier(docs, spark.createDataFrame([], "doc_id LONG, quality INT"))
     [(score, predicted)] = rows_of(score_quality(docs, forest), "score", "predicted")
     assert (score, predicted) == (pytest.approx(0.75), 1)
+    at_and_above = (score, math.nextafter(score, 1))
+    assert [score_quality(docs, forest, bar).first().predicted for bar in at_and_above] == [1, 0]
     assert score_quality(nothing, forest).collect() == []
     assert apply_quality_rules(nothing).collect() == []
