@@ -53,8 +53,8 @@ def load_files(
         file_id = versions.agg(F.max("file_id")).first()[0]
         if file_id is None:
             logger.warning("No file was dropped at %s", path)
-            missing = spark.range(1).select(F.lit(path), F.lit("no_such_file"))
-            books.quarantine("named_files", missing.toDF("file_path", "reason"), ["file_path"])
+            missing = spark.createDataFrame([(path, "no_such_file")], ["file_path", "reason"])
+            books.quarantine("named_files", missing, ["file_path"])
         else:
             store(books, versions.where(F.col("file_id") == file_id))
 

@@ -48,7 +48,8 @@ def test_three_weekly_runs_with_a_stop(spark, data, work_dir):
     books = Warehouse(spark, data_dir, work_dir)
     assert [books.read(LEDGER, f"{day}_before_refresh").count() for day in days] == [1, 2, 3]
     assert [books.read_output(f"sync_reports/{day}").first().new_txns for day in days] == [1, 1, 0]
-    assert values(books.read_changes(SHEET_EDITS), "txn_id") == [("edge",)]
+    written = values(books.read_changes(SHEET_EDITS), "revision", "txn_id")
+    assert written == [(1, "edge"), (1, "old"), (2, "edge")]
     stored_days = books.read(BALANCE_HISTORY).groupBy("stored_on").count()
     assert values(stored_days) == [("2024-01-07", 31), ("2024-01-14", 7), ("2024-01-21", 7)]
 

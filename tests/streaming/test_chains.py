@@ -1,5 +1,7 @@
 """One stream's output is another's input, and both follow a cleanup between their batches."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pytest
 from hearthbook import jobs
 from hearthbook.plans.categories.label_index import index_table
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.streaming import runner
 from hearthbook.streaming.sql import LEDGER_ACROSS_CLEANUP
 from hearthbook.tables import FEED_RESPONSES
 from tests.odd_rows import OddRows
@@ -106,3 +109,31 @@ def test_a_stream_across_a_cleanup_ends_the_same_after_stops(spark, data, work_d
     across = partial(jobs.stream_across_cleanup, spark, data_dir, work_dir)
     ledger, stops = run_through_stops(across, only="raw_txns")
     assert stops >= 3 and assert_matches_sql(ledger, LEDGER_ACROSS_CLEANUP, data_dir)
+
+
+def test_a_stream_that_keeps_running_takes_files_and_appends(spark, folders, monkeypatch):
+    monkeypatch.setattr(runner, "_WORK_FOLDER_SECONDS", 1)
+    books, seen = Warehouse(spark, *folders), []
+
+    def merge(batch):
+        seen.extend(row.fetch_id for row in batch.collect())
+
+    def wait_for(fetches):
+        deadline = time.monotonic() + 120
+        while len(seen) < len(fetches) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert seen == fetches
+
+    land(folders, response(1, "accounts", []))
+    appended = spark.createDataFrame(arrow_table(FEED_RESPONSES, [response(2, "accounts", [])]))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(runner.follow, books, "x", FEED_RESPONSES, merge, None, "1 second")
+        try:
+            wait_for([1])
+            books.append(FEED_RESPONSES, appended)
+            wait_for([1, 2])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert seen == [1, 2]
