@@ -106,6 +106,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, below the running job's own folder if it has one."""
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
+    return f"{parent}/scratch-{uuid.uuid4().hex}"
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, which outlives any executor.
 
@@ -113,7 +119,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     the planner the true size.
     """
     spark = rows.sparkSession
-    folder = _new_scratch_path(spark)
+    folder = new_scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -139,7 +145,7 @@ def own_scratch(spark: SparkSession) -> Iterator[list[DataFrame]]:
     """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCRATCH)
-    folder = _new_scratch_path(spark)
+    folder = new_scratch_path(spark)
     context.setLocalProperty(_SCRATCH, folder)
     results: list[DataFrame] = []
     try:
@@ -239,11 +245,6 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_DROP_SHUFFLE_FILES)
 
 
-def _new_scratch_path(spark: SparkSession) -> str:
-    parent = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
-    return f"{parent}/scratch-{uuid.uuid4().hex}"
-
-
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from hearthbook.plans.ingest import feed as ingest
 from hearthbook.session import materialise
 from hearthbook.sources import feed
 from hearthbook.sources.warehouse import Warehouse
+from hearthbook.streaming.key_state import KeyState
 from hearthbook.streaming.runner import follow, spread
 from hearthbook.tables import FEED_RESPONSES, FEED_SOURCES, FETCHED_BALANCES, FETCHED_TXNS, Table
 
@@ -37,13 +40,15 @@ def stream_ingest_txns(
 ) -> DataFrame:
     """Store each posted transaction once as its fetch lands; return all that the feed has added."""
     books = Warehouse(spark, data_dir, work_dir)
+    ids = KeyState(books, FETCHED_TXNS)
 
     def merge(responses: DataFrame) -> None:
         enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
-        ingest.store_transactions(books, materialise(feed.transaction_items(enabled)))
+        ingest.store_transactions(books, materialise(feed.transaction_items(enabled)), ids.unseen)
 
     pages = f"feed_kind = '{feed.TRANSACTIONS}'"
-    follow(books, "feed_txns", FEED_RESPONSES, merge, files_per_batch, poll_every, pages)
+    with closing(ids):
+        follow(books, "feed_txns", FEED_RESPONSES, merge, files_per_batch, poll_every, pages)
     added = books.read(FETCHED_TXNS).where("fetch_id IS NOT NULL")
     return added.select(
         "txn_id", "account_id", "txn_date", "txn_name", "txn_amount", "create_dt", "fetch_id"
@@ -59,13 +64,15 @@ def stream_balance_snapshots(
 ) -> DataFrame:
     """Store the first snapshot per account and day as responses land; return the whole table."""
     books = Warehouse(spark, data_dir, work_dir)
+    days = KeyState(books, FETCHED_BALANCES)
 
     def merge(responses: DataFrame) -> None:
         enabled = feed.from_enabled(spread(responses), books.read(FEED_SOURCES))
-        ingest.store_balances(books, materialise(feed.account_entries(enabled)))
+        ingest.store_balances(books, materialise(feed.account_entries(enabled)), days.unseen)
 
     accounts = f"feed_kind = '{feed.ACCOUNTS}'"
-    follow(books, "feed_balances", FEED_RESPONSES, merge, files_per_batch, poll_every, accounts)
+    with closing(days):
+        follow(books, "feed_balances", FEED_RESPONSES, merge, files_per_batch, poll_every, accounts)
     balances = ["bal_current", "bal_available", "bal_limit", "bal_currency_code"]
     return books.read(FETCHED_BALANCES).select(*FETCHED_BALANCES.key, *balances, "fetch_id")
 
