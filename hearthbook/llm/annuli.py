@@ -7,9 +7,9 @@ A vector at distance r from a pivot is at least ``|d - r|`` from a query at dist
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
-from hearthbook.llm.arrays import list_lengths, owners, ranges, run_starts
+from hearthbook.llm.arrays import ranges, run_starts
+from hearthbook.llm.keyed_vectors import KeyedVectors
 
 # With its sign, this stands for any score or component that is too large for 64 bits.
 OVERFLOW = 2**63 - 1
@@ -23,14 +23,6 @@ _TOLERANCE = 1e-6
 _ANNULUS_ROWS = 256
 
 
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, with zeros after the end of a shorter one."""
-    lengths = list_lengths(vectors)
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return matrix
-
-
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.square(matrix, dtype=float).sum(axis=1)
@@ -63,39 +55,68 @@ def search_radius(
     return np.where(floors == NO_FLOOR, np.inf, np.sign(squared) * np.sqrt(np.abs(squared)))
 
 
-def search_shard(shard: pa.StructArray, queries: pa.StructArray, k: int) -> list[np.ndarray]:
+def rings_of(run: KeyedVectors) -> dict[str, np.ndarray]:
+    """For each ``pivot`` of a run, the distances that its vectors span and their largest square."""
+    starts = run_starts(run.pivots)
+    return {
+        "pivot": run.pivots[starts],
+        "near": run.distances[starts] * (1 - _TOLERANCE),
+        "far": np.maximum.reduceat(run.distances, starts) * (1 + _TOLERANCE),
+        "square": np.maximum.reduceat(squared_norms(run.vectors), starts),
+    }
+
+
+def rings_in_reach(
+    queries: KeyedVectors, centres: np.ndarray, largest_squares: np.ndarray
+) -> dict[str, np.ndarray]:
+    """For each ``pivot``, the distances at which a vector could reach the floor of some query."""
+    away = distances(queries.vectors, centres)
+    squares, floors = squared_norms(queries.vectors)[:, None], queries.floors[:, None]
+    radius = search_radius(squares, largest_squares, away, floors)
+    reaches = radius >= 0
+    visited = np.flatnonzero(reaches.any(axis=0))
+    return {
+        "pivot": visited,
+        "near": (away - radius).min(axis=0, where=reaches, initial=np.inf)[visited],
+        "far": (away + radius).max(axis=0, where=reaches, initial=0)[visited],
+        "square": largest_squares[visited],
+    }
+
+
+def search_shard(
+    shard: KeyedVectors, queries: KeyedVectors, centres: np.ndarray, k: int, home_only: bool = False
+) -> list[np.ndarray]:
     """The query ids, vector ids and scores of each query's best ``k`` that reach its floor.
 
-    The shard is sorted by distance from its pivot and read in annuli, outwards and inwards from
-    where the queries lie. A query skips the annuli beyond its search radius, which shrinks as it
-    finds better vectors.
+    The shard is read in annuli, those nearest to the queries first. A query skips the annuli beyond
+    its search radius, which shrinks as it finds better vectors, and with ``home_only`` also those
+    of all pivots but its own.
     """
-    radii, vec_ids, vectors = shard.flatten()
-    away, query_ids, floors, asked = queries.flatten()
-    radii, vec_ids, away, query_ids = (a.to_numpy() for a in (radii, vec_ids, away, query_ids))
-    vectors, asked, floors = as_matrix(vectors), as_matrix(asked), floors.to_numpy().copy()
-    query_squares, squares = squared_norms(asked), squared_norms(vectors)
+    query_squares, floors = squared_norms(queries.vectors), queries.floors.copy()
+    starts = run_starts(shard.pivots, np.arange(len(shard.ids)) // _ANNULUS_ROWS)
+    stops, pivots = np.append(starts[1:], len(shard.ids)), shard.pivots[starts]
+    squares = np.maximum.reduceat(squared_norms(shard.vectors), starts)
+    away = distances(queries.vectors, centres[pivots])
+    gaps = np.abs(away - np.clip(away, shard.distances[starts], shard.distances[stops - 1]))
 
     best = np.zeros((3, 0), np.int64)
-    firsts = np.arange(0, len(radii), _ANNULUS_ROWS)
-    for first in firsts[np.argsort(np.abs(radii[firsts] - np.median(away)))]:
-        annulus = slice(first, first + _ANNULUS_ROWS)
-        gap = np.abs(away - np.clip(away, radii[first], radii[annulus][-1]))
-        reach = search_radius(query_squares, squares[annulus].max(), away, floors)
-        active = np.flatnonzero(gap <= reach)
+    for n in np.argsort(np.median(away + gaps, axis=0)):
+        in_reach = gaps[:, n] <= search_radius(query_squares, squares[n], away[:, n], floors)
+        active = np.flatnonzero(in_reach & (queries.pivots == pivots[n]) if home_only else in_reach)
         if not len(active):
             continue
-        largest = query_squares[active].max() * squares[annulus].max()
-        scores = _scores(asked[active], vectors[annulus], largest)
-        scores[query_ids[active, None] == vec_ids[annulus]] = NO_FLOOR - 1
-        if scores.shape[1] >= k:
-            floors[active] = np.maximum(floors[active], np.partition(scores, -k)[:, -k])
+        annulus, largest = slice(starts[n], stops[n]), query_squares[active].max() * squares[n]
+        scores = _scores(queries.vectors[active], shard.vectors[annulus], largest)
+        scores[queries.ids[active, None] == shard.ids[annulus]] = NO_FLOOR - 1
+        crowded = np.count_nonzero(scores >= floors[active, None], axis=1) > k
+        if crowded.any():
+            floors[active[crowded]] = np.partition(scores[crowded], -k)[:, -k]
         query, vector = np.nonzero(scores >= floors[active, None])
-        found = [active[query], vec_ids[annulus][vector], scores[query, vector]]
+        found = [active[query], shard.ids[annulus][vector], scores[query, vector]]
         best, rank = _ranked(np.hstack([best, found]))
         floors[best[0, rank == k - 1]] = best[2, rank == k - 1]
         best = best[:, rank < k]
-    return [query_ids[best[0]], best[1], best[2]]
+    return [queries.ids[best[0]], best[1], best[2]]
 
 
 def _ranked(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,35 +1,46 @@
 """Exact top-k inner-product search with a pivot-distance index (Jagadish et al., TODS 2005).
 
-Every vector is keyed by its nearest pivot and its distance from it, and the keys are cut into
-shards of bounded size, however many vectors crowd one place. A query first searches the shard in
-which it would lie itself. Its k-th score there gives a search radius, and it then visits, in blocks
-of queries, only the shards that the triangle inequality cannot rule out.
+Every vector is keyed by its nearest pivot and its distance from it, and the sorted keys are cut
+into shards of bounded size, however many vectors crowd one place. Queries are keyed and cut into
+blocks in the same way, so those of a block lie close together. A query first searches where it
+would lie itself. Its k-th score there gives a search radius, and its block then visits only the
+shards that the triangle inequality cannot rule out. Which those are is settled on ids and
+distances alone, before any vector moves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm import annuli
 from hearthbook.llm.arrays import pack_lists, pack_structs
 from hearthbook.llm.batches import with_computed
 from hearthbook.llm.frames import bounded_sample
+from hearthbook.llm.keyed_vectors import KeyedVectors, as_matrix, in_runs
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.ordered import number_rows
-from hearthbook.session import materialise, tidy
+from hearthbook.operators.keyed import top_per_key
+from hearthbook.session import materialise, materialise_counted, observed, task_count, tidy
 
-_SHARD = ["pivot", "shard"]
+_HITS = "query_id LONG, vec_id LONG, score LONG"
+_RESULT = "query_id LONG, rank INT, vec_id LONG, score LONG"
+_RINGS = "ARRAY<STRUCT<pivot: LONG, near: DOUBLE, far: DOUBLE, square: DOUBLE>>"
 
 _BLOCK_QUERIES = 1024
 
+# Long vectors go into shorter shards and blocks, so that none has more components than this.
+_RUN_COMPONENTS = 1 << 20
+
+# A shard is copied for each lane of this many blocks, so that no task gets all the queries.
+_LANE_BLOCKS = 256
+
 
 def quantise(embedding: Column, scale: int = 256) -> Column:
     """Each component as ``floor(scale * x)``; a component that is not finite becomes null."""
@@ -45,7 +56,7 @@ def top_k(
     k: int = 5,
     max_pivots: int = 1024,
     sample_rows: int = 8192,
-    shard_rows: int = 2048,
+    shard_rows: int = 16384,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -61,112 +72,131 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    index = _Index.of(materialise(_usable(vectors)), max_pivots, sample_rows, shard_rows)
-    asked = materialise(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+    stored, asked = _Usable.of(vectors), _Usable.of(queries)
+    if not stored.count or not asked.count:
+        return vectors.sparkSession.createDataFrame([], _RESULT)
+    index = _Index.of(stored, max_pivots, sample_rows, shard_rows)
+    keyed, block_rows = materialise(_keyed(asked.rows, index.pivots)), asked.fitting(_BLOCK_QUERIES)
     no_floor = F.lit(annuli.NO_FLOOR)
-    at_home = index.search(asked.withColumn("floor", no_floor), k, home_only=True)
-    floors = at_home.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
-    bounded = asked.join(floors, "query_id", "left")
-    found = index.search(materialise(bounded.withColumn("floor", F.coalesce("floor", no_floor))), k)
+    at_home = index.search(keyed.withColumn("floor", no_floor), block_rows, k, home_only=True)
+    floors = at_home.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+    bounded = keyed.join(floors, "vec_id", "left")
+    bounded = materialise(bounded.withColumn("floor", F.coalesce("floor", no_floor)))
+    found = index.search(bounded, block_rows, k)
     error = "raise_error(concat('The score of ', vec_id, ' for query ', query_id, ' overflows'))"
     return found.withColumn("score", F.expr(f"if(abs(score) = {annuli.OVERFLOW}, {error}, score)"))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    return (
-        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<LONG>) AS vector")
-        .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-    )
+@dataclass(frozen=True)
+class _Usable:
+    """The stored rows that take part, their number, and the length of the longest vector."""
+
+    rows: DataFrame
+    count: int
+    width: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> _Usable:
+        rows, figures = observed(
+            table.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<LONG>) AS vector")
+            .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+            .groupBy("vec_id")
+            .agg(F.min("vector").alias("vector")),
+            count="count(*)",
+            width="greatest(max(size(vector)), 1)",
+        )
+        return cls(materialise(rows), **figures.get)
+
+    def fitting(self, most: int) -> int:
+        """How many of these vectors go into a run that may have ``most``."""
+        return max(min(most, _RUN_COMPONENTS // self.width), 1)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The keyed vectors, the distances that each shard spans, and each pivot's largest vector."""
+    """The packed shards with the rings that each spans, and each pivot's largest vector."""
 
     pivots: Broadcast
     largest_squares: np.ndarray
-    entries: DataFrame
-    directory: DataFrame
+    shards: DataFrame
 
     @classmethod
-    def of(cls, vectors: DataFrame, max_pivots: int, sample_rows: int, shard_rows: int) -> _Index:
+    def of(cls, vectors: _Usable, max_pivots: int, sample_rows: int, shard_rows: int) -> _Index:
         """Choose the pivots and key every vector."""
-        count = min(math.ceil(math.sqrt(vectors.count()) / 4), max_pivots)
-        sample = bounded_sample(vectors, "vec_id", sample_rows).toArrow()["vector"]
-        centres = annuli.choose_pivots(annuli.as_matrix(sample.combine_chunks()), count)
-        pivots = vectors.sparkSession.sparkContext.broadcast(centres)
-
-        def keys(batch: pa.Array) -> tuple:
-            matrix = annuli.as_matrix(batch)
-            away = annuli.distances(matrix, pivots.value)
-            return away.argmin(axis=1), away.min(axis=1), annuli.squared_norms(matrix)
-
-        schema = "pivot LONG, distance DOUBLE, square DOUBLE"
-        keyed = materialise(with_computed(vectors, ["vector"], keys, schema))
-        numbered = number_rows(keyed, ["pivot"], ["distance", "vec_id"], "number")
-        entries = materialise(numbered.withColumn("shard", F.expr(f"number DIV {shard_rows}")))
-        bounds = ("min(distance) AS inside", "max(distance) AS outside", "max(square) AS square")
-        directory = materialise(entries.groupBy(_SHARD).agg(*map(F.expr, bounds)))
+        count = min(math.ceil(math.sqrt(vectors.count) / 4), max_pivots)
+        sample = bounded_sample(vectors.rows, "vec_id", sample_rows).toArrow()["vector"]
+        centres = annuli.choose_pivots(as_matrix(sample.combine_chunks()), count)
+        pivots = vectors.rows.sparkSession.sparkContext.broadcast(centres)
+        keyed = materialise(_keyed(vectors.rows, pivots))
+        shards = materialise(_cut(keyed, vectors.fitting(shard_rows), annuli.rings_of))
+        rings = shards.select(F.inline("rings"))
         largest_squares = np.zeros(len(centres))
-        for pivot, square in directory.groupBy("pivot").max("square").collect():
+        for pivot, square in rings.groupBy("pivot").max("square").collect():
             largest_squares[pivot] = square
-        return cls(pivots, largest_squares, entries, directory)
+        return cls(pivots, largest_squares, shards)
+
+    def search(
+        self, queries: DataFrame, block_rows: int, k: int, home_only: bool = False
+    ) -> DataFrame:
+        """The best ``k`` of each keyed query, among the vectors that reach its ``floor``."""
+        pivots, largest_squares = self.pivots, self.largest_squares
 
-    def search(self, queries: DataFrame, k: int, home_only: bool = False) -> DataFrame:
-        """The best ``k`` of each query, among the vectors that reach its ``floor``."""
+        def in_reach(block: KeyedVectors) -> dict[str, np.ndarray]:
+            return annuli.rings_in_reach(block, pivots.value, largest_squares)
 
         def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for shard, block in zip(*batch.columns):
-                    hits = annuli.search_shard(shard.values, block.values, k)
+                for tile in zip(*batch.columns):
+                    shard, block = (KeyedVectors.unpack(packed.as_py()) for packed in tile)
+                    hits = annuli.search_shard(shard, block, pivots.value, k, home_only)
                     yield pa.record_batch(hits, ["query_id", "vec_id", "score"])
 
-        visits = lookup(self._blocks(queries, home_only), self.directory, "pivot")
-        members = F.sort_array(F.collect_list(F.struct("distance", "vec_id", "vector")))
-        shards = self.entries.groupBy(_SHARD).agg(members.alias("members"))
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            lookup(visits.where("near <= outside AND far >= inside"), shards, _SHARD)
-            .select("members", "block")
-            .mapInArrow(search_tiles, "query_id LONG, vec_id LONG, score LONG")
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-            .where(f"rank <= {k}")
+        blocks = _cut(queries, block_rows, annuli.rings_of if home_only else in_reach)
+        hits = self._tiles(blocks).mapInArrow(search_tiles, _HITS)
+        best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _tiles(self, blocks: DataFrame) -> DataFrame:
+        """A packed shard and a packed block, for each two that have overlapping rings."""
+        blocks, n_blocks = materialise_counted(blocks)
+        wanted = blocks.selectExpr("run AS block", "inline(rings)").drop("square")
+        held = self.shards.selectExpr("run", "inline(rings)").selectExpr(
+            "run AS shard", "pivot", "near AS inside", "far AS outside"
         )
+        lane = f"pmod(xxhash64(block), {math.ceil(n_blocks / _LANE_BLOCKS)}) AS lane"
+        overlapping = lookup(wanted, held, "pivot").where("near <= outside AND far >= inside")
+        visits = materialise(overlapping.selectExpr("shard", lane, "block").distinct())
+        seat, tasks = ["shard", "lane"], task_count(blocks.sparkSession)
 
-    def _blocks(self, queries: DataFrame, home_only: bool) -> DataFrame:
-        """Blocks of queries for each pivot, with the distances from it that they must search."""
-        pivots, largest_squares = self.pivots, self.largest_squares
+        def seated(ids: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+            packed = runs.selectExpr(f"run AS {name}", f"packed AS packed_{name}")
+            # The cost of a tile is not in its bytes, so Spark must not merge these partitions.
+            return lookup(ids, packed, name).repartition(tasks, *seat)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                matrix = annuli.as_matrix(batch["vector"])
-                away = annuli.distances(matrix, pivots.value)
-                if home_only:
-                    at_home = np.arange(away.shape[1]) == away.argmin(axis=1)[:, None]
-                    radius = np.where(at_home, 1e-6 * away, -1)
-                else:
-                    squares, floors = annuli.squared_norms(matrix), batch["floor"].to_numpy()
-                    radius = annuli.search_radius(
-                        squares[:, None], largest_squares, away, floors[:, None]
-                    )
-                for pivot in range(away.shape[1]):
-                    yield from _pivot_blocks(batch, pivot, away[:, pivot], radius[:, pivot])
-
-        member = "STRUCT<away: DOUBLE, query_id: LONG, floor: LONG, vector: ARRAY<LONG>>"
-        schema = f"pivot LONG, near DOUBLE, far DOUBLE, block ARRAY<{member}>"
-        return queries.select("query_id", "floor", "vector").mapInArrow(route, schema)
-
-
-def _pivot_blocks(
-    queries: pa.RecordBatch, pivot: int, away: np.ndarray, radius: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    visitors = np.flatnonzero(radius >= 0)
-    visitors = visitors[np.argsort(away[visitors])]
-    for first in range(0, len(visitors), _BLOCK_QUERIES):
-        rows = visitors[first : first + _BLOCK_QUERIES]
-        fields = dict(zip(queries.column_names, queries.take(rows).columns))
-        block = pack_lists(np.array([len(rows)]), pack_structs(away=away[rows], **fields))
-        near, far = (away - radius)[rows].min(), (away + radius)[rows].max()
-        yield pa.record_batch([[pivot], [near], [far], block], ["pivot", "near", "far", "block"])
+        shards = seated(visits.select(seat).distinct(), self.shards, "shard")
+        tiles = seated(visits, blocks, "block").join(shards.hint("merge"), seat)
+        return tiles.select("packed_shard", "packed_block")
+
+
+def _keyed(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
+    def keys(batch: pa.Array) -> tuple:
+        away = annuli.distances(as_matrix(batch), pivots.value)
+        return away.argmin(axis=1), away.min(axis=1)
+
+    return with_computed(vectors, ["vector"], keys, "pivot LONG, distance DOUBLE")
+
+
+def _cut(
+    keyed: DataFrame, size: int, rings_of: Callable[[KeyedVectors], dict[str, np.ndarray]]
+) -> DataFrame:
+    """Runs of up to ``size`` rows in key order, each named after its first id, with its rings."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in in_runs(batches, size):
+            rings = pack_structs(**rings_of(run))
+            columns = [run.ids[:1], pack_lists(np.array([len(rings)]), rings), [run.pack()]]
+            yield pa.record_batch(columns, ["run", "rings", "packed"])
+
+    key = ["pivot", "distance", "vec_id"]
+    ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
+    return ordered.mapInArrow(cut, f"run LONG, rings {_RINGS}, packed BINARY")

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.llm import annuli
-from hearthbook.llm.arrays import pack_lists, pack_structs
+from hearthbook.llm import annuli, search
+from hearthbook.llm.keyed_vectors import KeyedVectors
 from hearthbook.llm.search import quantise, top_k
 from tests.llm.corpus import rows_of
 
@@ -45,17 +45,48 @@ def test_clusters_copies_and_odd_rows_equal_brute_force(spark, as_on_a_cluster,
 def test_annuli_beyond_the_search_radius_are_not_read(monkeypatch):
     angles = np.linspace(0, 3, 4096)
     points = (10**6 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
-    away, ids = annuli.distances(points, points[:1].astype(float))[:, 0], np.arange(4096)
-    vectors, floors = pack_lists(np.full(4096, 2), points.ravel()), np.full(4096, annuli.NO_FLOOR)
+    centres, ids = points[:1].astype(float), np.arange(4096)
+    away, floors = annuli.distances(points, centres)[:, 0], np.full(4096, annuli.NO_FLOOR)
+    columns = (ids, np.zeros_like(ids), away, points, floors)
+    shard, query = KeyedVectors(*columns), KeyedVectors(*(column[1000:1001] for column in columns))
     products, read = annuli._products, []
     monkeypatch.setattr(annuli, "_products", lambda a, b: read.append(len(b)) or products(a, b))
-    shard = pack_structs(distance=away, vec_id=ids, vector=vectors)
-    query = pack_structs(away=away, query_id=ids, floor=floors, vector=vectors)[1000:1001]
     scores = np.where(ids == 1000, 0, points @ points[1000])
-    assert annuli.search_shard(shard, query, 3)[1].tolist() == np.argsort(-scores)[:3].tolist()
+    found = annuli.search_shard(shard, query, centres, 3)
+    assert found[1].tolist() == np.argsort(-scores)[:3].tolist()
     assert sum(read) <= 512
 
 
+@pytest.mark.parametrize(
+    "low, high, width", [(-128, 127, 1), (0, 128, 2), (-(2**31), 5, 4), (-(2**63), 2**63 - 1, 8)]
+)
+def test_packing_loses_nothing_and_takes_the_fewest_bytes(low, high, width):
+    ids, vectors = np.arange(100), np.tile([low, high], (100, 500))
+    run = KeyedVectors(ids, ids % 3, ids / 7, vectors, np.full(100, annuli.NO_FLOOR))
+    packed = run.pack()
+    assert len(packed) // vectors.size == width
+    np.testing.assert_equal(vars(KeyedVectors.unpack(packed)), vars(run))
+
+
+def test_blocks_visit_few_shards_of_clustered_vectors_and_lanes_lose_none(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = 1000 * np.eye(8, dtype=int)[np.arange(4000) % 8] + rng.integers(-9, 9, (4000, 8))
+    rows, tiles, counts = list(enumerate(vectors.tolist())), search._Index._tiles, []
+
+    def counted(index, blocks):
+        chosen = tiles(index, blocks)
+        counts.append((chosen.count(), index.shards.count() * blocks.count()))
+        return chosen
+
+    monkeypatch.setattr(search._Index, "_tiles", counted)
+    monkeypatch.setattr(search, "_BLOCK_QUERIES", 4)
+    monkeypatch.setattr(search, "_LANE_BLOCKS", 5)
+    found = top_k(table(spark, rows), table(spark, rows[::41]), shard_rows=100)
+    assert rows_of(found, *RESULT) == brute_force(rows, rows[::41], 5)
+    visited, possible = counts[-1]
+    assert visited < possible / 2
+
+
 def test_quantised_vectors_with_fewer_candidates_than_k(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (3, [-math.inf]), (4, None)]
     embeddings = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>")
