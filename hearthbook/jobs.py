@@ -109,6 +109,7 @@ from hearthbook.plans.statements.income import extract_income, income_ledger
 from hearthbook.plans.statements.lines import import_statement_folder, import_statements
 from hearthbook.plans.statements.reconcile import statement_reconciliation
 from hearthbook.plans.statements.review import export_owner_tabs, sync_statement_categories
+from hearthbook.streaming.backfill import backfill_feed
 from hearthbook.streaming.chain import stream_across_cleanup, stream_feed_to_ledger
 from hearthbook.streaming.feed import (
     stream_balance_snapshots,
@@ -251,6 +252,7 @@ BY_SUBJECT = {
         stream_daily_net,
         stream_feed_to_ledger,
         stream_across_cleanup,
+        backfill_feed,
     ),
 }
 

@@ -11,6 +11,7 @@ So it cannot run ahead of the table, wherever a job stops, and it sees what othe
 from __future__ import annotations
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ _STATE_SETTINGS = {
 
 _LOOK_EVERY = "500 milliseconds"
 
+# PySpark sets up its callbacks at the first use of one, and does not guard that against threads.
+_STARTING = Lock()
+
 
 class KeyState:
     """Tells which keys ``table`` lacks. Its state stays loaded until :meth:`close`.
@@ -97,16 +101,16 @@ class KeyState:
             updated.where("NOT is_stored").write.parquet(self._answers, "append")
 
         # The count changes a key's row at each sighting, so that every key asked about comes out.
-        self._query = (
+        state = (
             own.readStream.schema(self._keys.plus(is_stored="BOOLEAN").ddl)
             .parquet(self._made(f"{folder}/sightings"))
             .groupBy(*self._keys.key)
             .agg(F.expr("bool_or(is_stored) AS is_stored"), F.expr("count(*) AS sightings"))
-            .writeStream.outputMode("update")
-            .foreachBatch(answer)
-            .trigger(processingTime=_LOOK_EVERY)
-            .start(checkpointLocation=f"{folder}/checkpoint")
         )
+        updates = state.writeStream.outputMode("update").trigger(processingTime=_LOOK_EVERY)
+        with _STARTING:
+            answering = updates.foreachBatch(answer)
+        self._query = answering.start(checkpointLocation=f"{folder}/checkpoint")
         # What a stopped run left unanswered may be out of date, so those answers are set aside.
         self._missing_keys()
 

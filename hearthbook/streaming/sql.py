@@ -2,7 +2,13 @@
 
 from hearthbook.plans.categories.sql import PREDICTED_LEDGER
 from hearthbook.plans.cleanup.sql import CLEANED_LEDGER, CLEANED_RAW, UNPURGED_TXNS
-from hearthbook.plans.ingest.sql import NEW_FEED_ACCOUNTS, UNSEEN_ITEMS, UNSEEN_SNAPSHOTS
+from hearthbook.plans.ingest.sql import (
+    FEED_ACCOUNTS,
+    NEW_FEED_ACCOUNTS,
+    UNSEEN_ITEMS,
+    UNSEEN_SNAPSHOTS,
+    USABLE_ITEMS,
+)
 from hearthbook.plans.ledger.sql import NEW_LEDGER_ROWS
 from hearthbook.plans.statements.sql import STATEMENT_LINES
 from hearthbook.sources.sql import RESPONSES, first_per_id, reading
@@ -17,6 +23,28 @@ SELECT account_id, bal_date, bal_current, bal_available, bal_limit, bal_currency
 FROM (FROM raw_balances UNION ALL BY NAME FROM ({UNSEEN_SNAPSHOTS}))
 """
 
+WEEKLY_INTAKE = f"""
+WITH weeks AS (
+    SELECT fetch_id, date_trunc('week', max(fetched_at) AT TIME ZONE 'UTC')::DATE AS week
+    FROM feed_responses GROUP BY fetch_id
+), offers AS (
+    SELECT 'raw_txns' AS table_name, week, txn_id AS id, NULL::DATE AS day
+    FROM ({USABLE_ITEMS}) JOIN weeks USING (fetch_id) WHERE NOT pending
+    UNION
+    SELECT 'raw_balances', week, account_id, fetched_on
+    FROM ({FEED_ACCOUNTS}) JOIN weeks USING (fetch_id)
+), known AS (
+    SELECT 'raw_txns' AS table_name, NULL::DATE AS week, txn_id AS id, NULL::DATE AS day
+    FROM raw_txns
+    UNION SELECT 'raw_balances', NULL, account_id, bal_date FROM raw_balances
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, id, day ORDER BY week NULLS FIRST) AS n
+    FROM (FROM offers UNION ALL FROM known)
+)
+SELECT table_name, week, count(*) AS offered, count(*) FILTER (n = 1) AS added
+FROM ranked WHERE week IS NOT NULL GROUP BY ALL
+"""
+
 SOURCE_HEALTH = f"""
 WITH fetches AS (
     SELECT source_name, fetch_id, bool_or(failed) AS broken, max(fetched_at) AS ended_at,

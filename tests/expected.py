@@ -118,4 +118,5 @@ EXPECTED = {
     jobs.stream_daily_net: streaming_sql.DAILY_NET,
     jobs.stream_feed_to_ledger: streaming_sql.CARRIED_ARRIVALS,
     jobs.stream_across_cleanup: streaming_sql.LEDGER_ACROSS_CLEANUP,
+    jobs.backfill_feed: streaming_sql.WEEKLY_INTAKE,
 }

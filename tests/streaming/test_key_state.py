@@ -11,6 +11,7 @@ from hearthbook import jobs
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.key_state import KeyState
 from hearthbook.tables import FEED_RESPONSES, RAW_TXNS
+from tests.stops import run_through_stops
 from tests.support import arrow_table, item, response, values
 
 
@@ -57,6 +58,18 @@ def test_a_batch_reads_no_older_keys_and_late_rows_load_once(spark, books):
     assert not Path(books.work_dir, "keys").exists()
 
 
+def test_a_backfill_survives_a_stop_and_a_stream_goes_on_from_its_state(spark, books):
+    folders = books.data_dir, books.work_dir
+    land(books, 1, [item("t0", 1), item("t3", 1)], fetched_at="2024-01-07T23:59:59")
+    land(books, 2, [item("t3", 2), item("t4", 2), item("t5", 2)], fetched_at="2024-01-08T00:00:00")
+    report, stops = run_through_stops(lambda: jobs.backfill_feed(spark, *folders), RAW_TXNS.name)
+    assert stops == 1
+    assert values(report) == [("raw_txns", "2024-01-01", 2, 1), ("raw_txns", "2024-01-08", 3, 2)]
+    streamed = jobs.stream_ingest_txns(spark, *folders)
+    assert values(streamed, "txn_id", "fetch_id") == [("t3", 1), ("t4", 2), ("t5", 2)]
+    assert len(list(Path(books.work_dir, "key_state", RAW_TXNS.name).iterdir())) == 1
+
+
 def test_the_state_follows_other_writers_and_removals(spark, books):
     provider = "spark.sql.streaming.stateStore.providerClass"
     with closing(KeyState(books, RAW_TXNS)) as state:
