@@ -33,6 +33,9 @@ _STATE_SETTINGS = {
 
 _LOOK_EVERY = "500 milliseconds"
 
+# Every store commits in every batch, so there are more stores than cores only for this many keys.
+_KEYS_PER_STORE = 5_000_000
+
 # PySpark sets up its callbacks at the first use of one, and does not guard that against threads.
 _STARTING = Lock()
 
@@ -41,8 +44,8 @@ class KeyState:
     """Tells which keys ``table`` lacks. Its state stays loaded until :meth:`close`.
 
     The checkpoint lies in the work folder, so a later run, or another executor, goes on from it.
-    When the table is rewritten, as by a cleanup, the state is built anew, in as many partitions as
-    ``spark.sql.shuffle.partitions`` then says.
+    When the table is rewritten, as by a cleanup, the state is built anew. The number of its stores
+    then follows the table's size, up to ``spark.sql.shuffle.partitions``.
     """
 
     def __init__(self, books: Warehouse, table: Table):
@@ -70,7 +73,7 @@ class KeyState:
         state = uuid.uuid4().hex if gained.starts_over else gained.notes["state"]
         folder = f"{books.work_dir}/key_state/{keys.name}/{state}"
         if self._query is None:
-            self._start(folder)
+            self._start(folder, gained.new_rows().count())
         self._answers = self._made(new_scratch_path(books.spark))
         self._sightings(gained.new_rows(), rows).write.parquet(f"{folder}/sightings", "append")
         missing = self._missing_keys()
@@ -89,10 +92,12 @@ class KeyState:
         both = stored.withColumn("is_stored", F.lit(True)).unionByName(asked)
         return both.groupBy(*self._keys.key).agg(F.expr("bool_or(is_stored) AS is_stored"))
 
-    def _start(self, folder: str) -> None:
+    def _start(self, folder: str, key_count: int) -> None:
+        """Start the aggregation. A checkpoint that exists keeps its own number of stores."""
         spark = self._books.spark
+        stores = max(spark.sparkContext.defaultParallelism, key_count // _KEYS_PER_STORE)
         own = spark.newSession()
-        own.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+        own.conf.set("spark.sql.shuffle.partitions", min(stores, task_count(spark)))
         for name, value in _STATE_SETTINGS.items():
             own.conf.set(name, spark.conf.get(name, None) or value)
         self._answers = self._made(new_scratch_path(spark))

@@ -70,6 +70,14 @@ def test_a_backfill_survives_a_stop_and_a_stream_goes_on_from_its_state(spark, b
     assert len(list(Path(books.work_dir, "key_state", RAW_TXNS.name).iterdir())) == 1
 
 
+def test_a_small_table_gets_no_more_stores_than_there_are_cores(spark, books, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    with closing(KeyState(books, RAW_TXNS)) as state:
+        assert values(state.unseen(ids(books, 2, 4))) == [("t3",)]
+    stores = Path(books.work_dir, "key_state").glob("*/*/checkpoint/state/0/[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+
+
 def test_the_state_follows_other_writers_and_removals(spark, books):
     provider = "spark.sql.streaming.stateStore.providerClass"
     with closing(KeyState(books, RAW_TXNS)) as state:
