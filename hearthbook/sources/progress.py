@@ -51,6 +51,11 @@ class Progress:
         """The rows that were added, without a look at any other."""
         return self._books.read_folders(self._table, self.new_folders)
 
+    def touched(self) -> DataFrame:
+        """Which rows were added or changed, by the columns on which changes find them."""
+        keys = self._table.only(*self._table.changes.on)
+        return self._books.spark.read.schema(keys.ddl).parquet(*self.new_folders)
+
     def difference(self) -> DataFrame:
         """Added rows with the ``sign`` 1, and changed ones as they were, -1, and as they are, 1.
 

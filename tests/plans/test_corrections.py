@@ -8,11 +8,18 @@ import pyarrow.parquet as pq
 from hearthbook import jobs
 from hearthbook.plans.categories import label_index as indexing
 from hearthbook.plans.categories.label_index import index_table, label_index
+from hearthbook.plans.ledger.corrections import (
+    GUESS,
+    corrected_ledger,
+    due_for_comparison,
+    store_corrections,
+)
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import LEDGER, SHEET_EDITS, TRAINING_LABELS
 from tests.brute_force import descriptions, edit_distance
 from tests.plans.test_ledger import txn
-from tests.support import bag, read_tabs, values
+from tests.stops import run_through_stops
+from tests.support import arrow_table, bag, read_tabs, values
 
 LOGGED = ("txn_id", "revision", "cause", "txn_cat", "txn_amount")
 
@@ -56,6 +63,44 @@ def test_only_changed_rows_are_written_and_the_newest_change_counts(spark, data,
     assert len(books.folders(LEDGER.name)) == 1 and bag(books.read(LEDGER)) == contents
 
 
+def test_a_later_run_compares_only_what_was_written_since(spark, data, work_dir):
+    data_dir = data(
+        ledger_txns=[txn(f"t{n}", label="Misc") for n in (*range(100), 7)],
+        sheet_edits=[
+            *({"txn_id": f"t{n}", "txn_cat": "Home"} for n in range(3, 50)),
+            {"txn_id": "t2", "txn_cat": ""},
+            {"txn_id": "late", "txn_amount": "9.00"},
+        ],
+    )
+    books = Warehouse(spark, data_dir, work_dir)
+
+    def add(table, *rows):
+        books.append(table, spark.createDataFrame(arrow_table(table, rows)).drop("seq"), "less")
+
+    def compared_by_a_run(run=lambda job: job()):
+        due, _ = due_for_comparison(books)
+        everything = corrected_ledger(books.read(LEDGER), books.read(SHEET_EDITS))
+        run(lambda: jobs.apply_edits(spark, data_dir, work_dir))
+        assert bag(books.read(LEDGER)) == bag(everything.drop("changed"))
+        return [txn_id for txn_id, in values(due, "txn_id")]
+
+    assert len(compared_by_a_run()) == 101
+    assert compared_by_a_run() == []
+
+    add(LEDGER, txn("late"))
+    add(SHEET_EDITS, {"txn_id": "t7", "txn_cat": "Car"}, {"txn_id": "unknown", "txn_cat": "Car"})
+    guessed = books.read(LEDGER).where("txn_id = 't2'").replace("", "Shops", "txn_cat")
+    store_corrections(books, guessed, GUESS, "predicted")
+    assert compared_by_a_run() == ["late", "t2", "t7", "t7"]
+
+    books.restore(LEDGER, "before_edits")
+    assert len(compared_by_a_run()) == 102
+    books.restore(SHEET_EDITS, "less")
+    assert len(compared_by_a_run()) == 102
+    add(SHEET_EDITS, {"txn_id": "t80", "txn_cat": "Car"})
+    assert compared_by_a_run(run_through_stops) == ["t80"]
+
+
 def test_one_edit_rewrites_one_tab_and_no_edit_none(spark, data, work_dir):
     listed = {"account_txns_include": True}
     data_dir = data(
