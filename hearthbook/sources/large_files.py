@@ -1,21 +1,26 @@
 """Read CSV files of any size line by line, as parts that each parse like a small file.
 
 A dropped file is otherwise one text in one row, which a task must hold many times over while it
-parses. Here no row is longer than a header and a fixed number of records. The lines of one file
-pass through one sort, which spills, since a quote can decide where every later record begins.
+parses. Here no row is longer than a header and a fixed number of records. A quote can decide where
+every later record begins, yet no task needs a whole file: each split is read as if it began outside
+quotes, and a scan over one summary row per split then tells which ones did not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthbook.functions.csv_text import closes_quote, ends_in_quotes
-from hearthbook.session import locate, task_count
+from hearthbook.operators.joins import salted_lookup
+from hearthbook.session import locate, materialise, task_count, tidy
 
 RECORDS_PER_PART = 2000
 
+_SPLIT = ["file_path", "split"]
 
+
+@tidy
 def read_in_parts(
     spark: SparkSession, folder: str, records_per_part: int = RECORDS_PER_PART
 ) -> DataFrame:
@@ -26,12 +31,14 @@ def read_in_parts(
     """
     numbered = _with_record_numbers(_lines(spark, folder))
     text = "array_join(sort_array(collect_list((place, line))).line, '\\n') || '\\n' AS text"
-    return (
+    parts = materialise(
         numbered.withColumn("part", F.floor(F.col("record_no") / records_per_part))
         .groupBy("file_path", "landed_at", "part")
         .agg(F.expr(text))
-        .withColumn("header", F.expr("first(text) OVER (PARTITION BY file_path ORDER BY part)"))
-        .where("part >= 0")
+    )
+    headers = parts.where("part < 0").selectExpr("file_path", "text AS header")
+    return (
+        salted_lookup(parts.where("part >= 0"), headers, "file_path", spread_by=["part"])
         .repartition(task_count(spark), "file_path", "part")
         .selectExpr(
             "shiftleft(unix_millis(landed_at), 20) + pmod(hash(file_path), 1 << 20) AS file_id",
@@ -50,31 +57,70 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read.selectExpr(
         f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {skipped + 1}) AS file_path",
         "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS split",
         "(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         "make_valid_utf8(value) AS line",
     )
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with its ``record_no``; that of the header is -1.
+    """The lines that belong to a record, with its ``record_no``; that of the header is -1."""
+    in_split = Window.partitionBy(_SPLIT).orderBy("place")
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    marked = _with_beginnings(lines, in_split, in_file).where("NOT (begins AND is_blank)")
+    earlier = (
+        marked.groupBy(_SPLIT)
+        .agg(F.count_if("begins").alias("begun"))
+        .select(*_SPLIT, (F.sum("begun").over(in_file) - F.col("begun")).alias("earlier"))
+    )
+    number = F.col("earlier") + F.count_if("begins").over(_so_far(in_split)) - 2
+    return marked.join(earlier, _SPLIT).withColumn("record_no", number)
 
-    Most lines end in or out of quotes just as they began, or just the opposite. So the state after
-    a line is the parity of the openings since the last line that ends the same however it begins.
-    """
-    line, file = F.col("line"), Window.partitionBy("file_path")
-    in_file = file.orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _with_beginnings(lines: DataFrame, in_split: WindowSpec, in_file: WindowSpec) -> DataFrame:
+    """Add whether each line ``begins`` a record, and whether it ``is_blank``."""
+    line = F.col("line")
     opens, stays_open = ends_in_quotes(line), ends_in_quotes(F.concat(F.lit('"'), line))
-    before_reset = F.when(F.col("resets"), F.col("opened") - F.col("opens"))
-    since_reset = F.col("opened") - F.coalesce(F.max(before_reset).over(so_far), F.lit(0))
+    effects = {
+        "opens": opens,
+        "resets": opens == stays_open,
+        "closes": closes_quote(line),
+        "is_blank": line.isin("", "\r"),
+    }
+    alone = materialise(_with_quote_state(lines.withColumns(effects), in_split))
+    splits = alone.groupBy(_SPLIT).agg(
+        F.expr("max_by(ends_open, place) AS opens"),
+        F.expr("bool_or(resets) AS resets"),
+        F.expr("max(place) FILTER (WHERE closes) AS closed_by"),
+    )
+    entered = _with_quote_state(splits, in_file).selectExpr(
+        *_SPLIT,
+        "starts_open AS entered_open",
+        "max(closed_by) OVER (PARTITION BY file_path) AS closed_by",
+    )
     # A quote that nothing closes is an ordinary character.
-    closed_by = F.max(F.when(closes_quote(line), F.col("place"))).over(file)
-    goes_on = F.lag("is_open", default=False).over(in_file) & (F.col("place") <= closed_by)
+    goes_on = "starts_open != (entered_open AND NOT was_reset) AND place <= closed_by"
+    placed = alone.join(materialise(entered), _SPLIT)
+    return placed.selectExpr(*lines.columns, "is_blank", f"({goes_on}) IS NOT TRUE AS begins")
+
+
+def _with_quote_state(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Whether each line or split ``starts_open`` and ``ends_open``, if the first starts closed.
+
+    A stretch that is entered outside quotes and left inside ``opens``. Most end as they began, or
+    just the opposite; one that ends the same however it begins ``resets``. So the state is the
+    parity of the openings since the last reset, and ``was_reset`` says that the start is moot.
+    """
+    before_reset = F.expr("if(resets, opened - int(opens), NULL)")
     return (
-        lines.withColumns({"opens": opens.cast("int"), "resets": opens == stays_open})
-        .withColumn("opened", F.sum("opens").over(so_far))
-        .withColumn("is_open", since_reset % 2 == 1)
-        .withColumn("begins", ~F.coalesce(goes_on, F.lit(False)))
-        .where("NOT (begins AND line IN ('', '\\r'))")
-        .withColumn("record_no", F.count_if("begins").over(so_far) - 2)
+        stretches.withColumn("opened", F.count_if("opens").over(_so_far(in_order)))
+        .withColumn("moot", F.max(before_reset).over(_so_far(in_order)))
+        .withColumn("ends_open", F.expr("(opened - coalesce(moot, 0)) % 2 = 1"))
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
+        .withColumn("was_reset", F.lag("moot").over(in_order).isNotNull())
+        .drop("opened", "moot")
     )
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

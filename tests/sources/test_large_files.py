@@ -29,6 +29,15 @@ def test_parts_hold_the_same_records_as_whole_files(spark, configure, tmp_path):
     assert records(read_in_parts(spark, str(tmp_path), records_per_part=3)) == whole
 
 
+def test_a_quoted_field_may_span_many_splits(spark, configure, as_on_a_cluster, tmp_path):
+    memo = "\n".join(["not,a,record", ""] * 60)
+    (tmp_path / "memos.csv").write_text(f'a,b\n"{memo}",1\n\nnext,2\n"{memo}",3\nlast,4\n')
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    records = read_records(read_in_parts(spark, str(tmp_path), 2), {"a": Field(), "b": Field()})
+    expected = [(0, memo, "1"), (1, "next", "2"), (2, memo, "3"), (3, "last", "4")]
+    assert values(records, "record_no", "a", "b") == expected
+
+
 def test_a_long_statement_gives_the_same_keys_from_short_rows(spark, data, tmp_path):
     lines = [f'2024-01-{n % 28 + 1:02},"TOLL\r\n{n % 5}",,2.50' for n in range(9000)]
     text = "\r\n".join(["Date,Description,Extended Details,Amount", *lines, "soon,BAD,,1"])
