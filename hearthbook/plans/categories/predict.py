@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.functions.votes import majority
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.neighbours import GramIndex, nearest_examples
+from hearthbook.operators.sorted_blocks import Blocking, nearby_examples
 from hearthbook.plans.categories.label_index import NEIGHBOUR_COUNT, label_index
 from hearthbook.plans.ledger import UNLABELLED
 from hearthbook.plans.ledger.corrections import GUESS, store_corrections
@@ -58,17 +59,18 @@ def approx_nearest_labels(
     data_dir: str,
     work_dir: str | None = None,
     max_distance: int = CLOSE_DISTANCE,
+    orders: int = Blocking.orders,
+    block_size: int = Blocking.block_size,
 ) -> DataFrame:
-    """Close training rows for every ledger description, leaving open which of several ties.
+    """Close training rows for every ledger description, at a fixed cost each and missing few.
 
-    The cut-off and the freedom among ties narrow the search. It misses no closer row, wherever in
-    a description the edits fall.
+    A description is compared with the ``block_size`` training descriptions that sort around it in
+    each of several ``orders``, however large the training set is.
     """
     books = Warehouse(spark, data_dir, work_dir)
-    found = training_neighbours(
-        books.read(LEDGER), label_index(books), max_distance=max_distance, any_tie=True
-    )
-    return _listed(found).drop("rank_no", "train_name")
+    names = books.read(LEDGER).selectExpr("txn_name AS text")
+    found = nearby_examples(names, label_index(books), max_distance, Blocking(orders, block_size))
+    return _listed(found.withColumnRenamed("text", "txn_name")).drop("rank_no", "train_name")
 
 
 @tidy

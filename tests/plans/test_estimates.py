@@ -86,7 +86,8 @@ def test_the_approximate_search_misses_few_even_in_a_deep_index(spark):
         any_tie=True,
         shape=IndexShape(block_size=16),
     ).selectExpr("txn_name", "inline(neighbours) AS (edit_distance, train_seq, text, label)")
-    for frame in (jobs.approx_nearest_labels(spark, data_dir), in_small_blocks):
+    in_few_of_many = jobs.approx_nearest_labels(spark, data_dir, block_size=16)
+    for frame in (jobs.approx_nearest_labels(spark, data_dir), in_small_blocks, in_few_of_many):
         found = values(frame, "txn_name", "train_seq", "edit_distance")
         assert len(set(found)) == len(found)
         assert all(edit_distance(name, names[seq]) == edits <= 5 for name, seq, edits in found)
