@@ -100,8 +100,7 @@ class GramIndex:
         the same distances, but not always the earliest examples at the greatest of them.
         """
         limit = tiles.NO_LIMIT if max_distance is None else max_distance
-        distinct = _with_optional_columns(queries).select(*_QUERY).distinct()
-        asked = materialise(_with_grams(distinct).withColumn("radius", F.lit(limit)))
+        asked = materialise(as_probes(queries, limit))
         found, has_other_bands = self._search(asked, _OWN_BAND, shape)
         if has_other_bands:
             kth = f"get(neighbours, {self.k - 1}).distance"
@@ -112,6 +111,11 @@ class GramIndex:
             found = self._nearest_of(at_home.select(hits.columns).union(hits))
         return found.where("size(neighbours) > 0").select(*queries.columns, "neighbours")
 
+    def nearest_by_block(self, probes: DataFrame) -> DataFrame:
+        """The k nearest ``neighbours`` of each of the ``probes`` in every block of its scope."""
+        found, _ = self._search(probes, "true", IndexShape())
+        return found.where("size(neighbours) > 0")
+
     def _search(self, queries: DataFrame, visits: str, shape: IndexShape) -> tuple[DataFrame, bool]:
         """Each query's ``neighbours`` in each block of the bands for which ``visits`` holds.
 
@@ -186,6 +190,13 @@ def index_entries(examples: DataFrame, k: int) -> DataFrame:
     return _with_grams(entries.select(*_QUERY, "copies"))
 
 
+def as_probes(queries: DataFrame, max_distance: int | None) -> DataFrame:
+    """Each distinct query with its q-grams and the ``radius`` of its search."""
+    distinct = _with_optional_columns(queries).select(*_QUERY).distinct()
+    radius = tiles.NO_LIMIT if max_distance is None else max_distance
+    return _with_grams(distinct).withColumn("radius", F.lit(radius))
+
+
 def _with_optional_columns(rows: DataFrame) -> DataFrame:
     defaults = {"scope": "'' AS scope", "origin": "CAST(NULL AS STRING) AS origin"}
     missing = [value for column, value in defaults.items() if column not in rows.columns]

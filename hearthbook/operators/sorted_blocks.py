@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import union_all
-from hearthbook.operators.neighbours import ENTRY_TYPES, GramIndex
+from hearthbook.operators.neighbours import ENTRY_TYPES, GramIndex, as_probes
 from hearthbook.operators.ordered import running_total
-from hearthbook.session import materialise
+from hearthbook.session import materialise, spread
 
 _ANCHOR_LENGTH = 3
 
@@ -46,25 +46,29 @@ def nearby_examples(
     Distances are true ones, and an index that fits one block gives the exact answer. The result
     does not depend on partitioning. Scopes and origins play no part, and null texts are ignored.
     """
-    placed = materialise(in_blocks(queries, index.entries, blocking))
-    blocks = GramIndex(placed.where(_IS_ENTRY), index.k)
-    found = blocks.nearest(placed.where(f"NOT {_IS_ENTRY}").select("scope", "text"), max_distance)
+    placed = materialise(in_blocks(queries, index.entries, blocking, max_distance))
+    blocks = GramIndex(placed.where(_IS_ENTRY).drop("radius"), index.k)
+    found = blocks.nearest_by_block(placed.where(f"NOT {_IS_ENTRY}").drop("copies"))
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return found.groupBy("text").agg(F.slice(merged, 1, index.k).alias("neighbours"))
 
 
-def in_blocks(queries: DataFrame, entries: DataFrame, blocking: Blocking) -> DataFrame:
+def in_blocks(
+    queries: DataFrame, entries: DataFrame, blocking: Blocking, max_distance: int | None = None
+) -> DataFrame:
     """Each entry and distinct query once per order, with the name of its block as ``scope``.
 
     A query has no ``copies``, and joins the block of the last entry that does not sort after it.
     """
     keys = F.array(*map(_sort_key, range(blocking.orders)))
-    both = union_all([entries, queries.select("text").dropna().distinct()])
-    keyed = both.select("*", F.posexplode(keys).alias("order_no", "key"))
+    both = union_all([spread(entries), as_probes(queries.select("text"), max_distance)])
+    # The sort samples its input before it reads it, so the keys are written down first.
+    with_keys = materialise(both.withColumn("keys", keys))
+    keyed = with_keys.select(*both.columns, F.posexplode("keys").alias("order_no", "key"))
     order = ["key", "text", F.array_min("copies.seq").asc_nulls_last()]
     counted = running_total(keyed, ["order_no"], order, f"int({_IS_ENTRY})", "entries")
     block = f"concat(order_no, '/', greatest(entries - 1, 0) DIV {blocking.block_size})"
-    return counted.withColumn("scope", F.expr(block)).select(*ENTRY_TYPES)
+    return counted.withColumn("scope", F.expr(block)).select(*ENTRY_TYPES, "radius")
 
 
 def _sort_key(order_no: int) -> Column:
