@@ -73,7 +73,7 @@ class KeyState:
         state = uuid.uuid4().hex if gained.starts_over else gained.notes["state"]
         folder = f"{books.work_dir}/key_state/{keys.name}/{state}"
         if self._query is None:
-            self._start(folder, gained.new_rows().count())
+            self._start(folder, gained.new_rows().count() if gained.starts_over else 0)
         self._answers = self._made(new_scratch_path(books.spark))
         self._sightings(gained.new_rows(), rows).write.parquet(f"{folder}/sightings", "append")
         missing = self._missing_keys()
