@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.keyed import union_all
+from hearthbook.operators.keyed import union_all, unseen
+from hearthbook.operators.places import PLACE, marked
 from hearthbook.plans.cleanup import rules
 from hearthbook.plans.cycles.stages import Run
+from hearthbook.session import concurrently, materialise
 from hearthbook.sources.accounts import MANUAL_MARK
-from hearthbook.sources.removals import remove_rows, removed_from
+from hearthbook.sources.removals import remove_listed, removed_from
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import BLOCKLIST, FETCHED_TXNS, LEDGER, PULLED_EDITS, Table
 
@@ -35,19 +37,18 @@ def adopt_cleaned_tables(
     """
     books = Warehouse(spark, data_dir, work_dir)
 
+    def outcomes_in(table: Table, grouping: Sequence[str]) -> DataFrame:
+        judged = outcomes(books.read_placed(table), books.read(BLOCKLIST), grouping)
+        return judged.select(F.lit(table.name).alias("table_name"), "*")
+
     def judge() -> None:
-        judged = (
-            outcomes(books.read(table), books.read(BLOCKLIST), grouping).select(
-                F.lit(table.name).alias("table_name"), "*"
-            )
-            for table, grouping in _GROUPINGS
-        )
+        judged = concurrently(spark, *(partial(outcomes_in, *pair) for pair in _GROUPINGS))
         books.save(_REPORT, union_all(judged))
 
     def adopt(table: Table) -> None:
         of_table = books.read_output(_REPORT).where(F.col("table_name") == table.name)
-        dropped = of_table.where("outcome != 'kept'").selectExpr("seq", "outcome AS reason")
-        remove_rows(books, table, books.read(table).join(dropped, "seq", "left"), "before_cleanup")
+        dropped = of_table.where("outcome != 'kept'").withColumnRenamed("outcome", "reason")
+        remove_listed(books, table, dropped, "before_cleanup")
 
     run = Run(books, "cleanup")
     run.stage("judge", judge)
@@ -71,24 +72,29 @@ def purge_and_clean(
 
 
 def outcomes(rows: DataFrame, blocklist: DataFrame, grouping: Sequence[str]) -> DataFrame:
-    """Each row's ``outcome``: ``kept``, or the first of the four rules that drops it."""
-
-    def blocked(column: str) -> DataFrame:
-        return rules.blocked(blocklist, column).withColumn("is_blocked", F.lit(True))
+    """Each row's ``outcome``: ``kept``, or the first of the four rules that drops it.
 
-    alone = rules.duplicate_groups(rows, blocklist, grouping).where("group_size = 1")
-    by_name = lookup(alone, blocked("txn_name"), "txn_name", "left").selectExpr(
-        "seq", "if(is_blocked, 'blocked_name', 'kept') AS by_name"
-    )
-    chosen = rules.one_per_id(rows).selectExpr("seq", "true AS is_chosen")
-    return (
-        lookup(rows, blocked("txn_id"), "txn_id", "left")
-        .join(chosen, "seq", "left")
-        .join(by_name, "seq", "left")
-        .selectExpr(
-            "seq",
-            "txn_id",
-            """CASE WHEN is_blocked THEN 'blocked_id' WHEN is_chosen IS NULL THEN 'repeated_id'
-                ELSE coalesce(by_name, 'ambiguous') END AS outcome""",
+    ``rows`` come with their places, so each rule shuffles only the columns that it compares.
+    """
+    # Written down, each list is broadcast by its own size instead of that of the whole blocklist.
+    blocked = {kind: materialise(rules.blocked(blocklist, kind)) for kind in ("txn_name", "txn_id")}
+    rows = marked(rows, unseen(rules.one_per_id(rows), blocked["txn_id"], ["txn_id"]), "is_chosen")
+    groups = (
+        rows.where("is_chosen")
+        .dropna(subset=list(grouping))
+        .groupBy(*grouping)
+        .agg(
+            F.expr("count(*) AS group_size"),
+            F.expr(f"struct(min({PLACE}.file) AS file, min({PLACE}.number) AS number) AS {PLACE}"),
         )
     )
+    rows = marked(rows, groups.where("group_size = 1"), "is_alone")
+    for column, values in blocked.items():
+        rows = lookup(rows, values.withColumn(f"{column}_blocked", F.lit(True)), column, "left")
+    return rows.selectExpr(
+        "seq",
+        "txn_id",
+        """CASE WHEN txn_id_blocked THEN 'blocked_id' WHEN NOT is_chosen THEN 'repeated_id'
+            WHEN NOT is_alone THEN 'ambiguous' WHEN txn_name_blocked THEN 'blocked_name'
+            ELSE 'kept' END AS outcome""",
+    )

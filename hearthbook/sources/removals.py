@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthbook.operators.keyed import union_all
+from hearthbook.operators.places import PLACE, marked
 from hearthbook.sources.progress import Progress
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import Table
@@ -29,6 +30,18 @@ def remove_rows(books: Warehouse, table: Table, judged: DataFrame, backup: str)
         books.replace(table, judged.where("reason IS NULL").drop("reason"), backup)
 
 
+def remove_listed(books: Warehouse, table: Table, listed: DataFrame, backup: str) -> None:
+    """As :func:`remove_rows`, given the ``seq``, ``txn_id`` and ``reason`` of the rows that go.
+
+    Only ``seq`` is joined, so the rows that stay are copied without being shuffled.
+    """
+    rows = books.read_placed(table)
+    judged = marked(rows, rows.join(listed, "seq", "left_semi"), "goes").drop(PLACE)
+    if not judged.where("goes").isEmpty():
+        books.append(removed_from(table), listed.selectExpr("seq AS row_seq", "txn_id", "reason"))
+        books.replace(table, judged.where("NOT goes").drop("goes"), backup)
+
+
 class Removals:
     """The rows that some tables have lost since the follower ``name`` last caught up."""
 

@@ -96,11 +96,9 @@ def _carry_fetches(
         stored.mark_taken()
 
     def merge(batch: DataFrame) -> None:
-        responses = spread(batch)
-        if through:
-            responses = received_by(responses, "fetch_id", "fetched_at", through)
+        responses = received_by(batch, "fetch_id", "fetched_at", through) if through else batch
         backlog = Backlog(books, "streamed_fetches", responses, "fetch_id", "feed_kind", "page_no")
-        enabled = feed.from_enabled(backlog.rows, books.read(FEED_SOURCES))
+        enabled = spread(batch, feed.from_enabled(backlog.rows, books.read(FEED_SOURCES)))
         entries = materialise(feed.account_entries(enabled))
         concurrently(
             books.spark,

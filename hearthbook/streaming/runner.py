@@ -63,7 +63,8 @@ def follow(
     take_written()
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """Let every core parse a small batch. A large one is not shuffled."""
+def spread(batch: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Let every core parse a small batch, or its ``wanted`` part. A large one is not shuffled."""
+    rows = batch if wanted is None else wanted
     cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if batch.rdd.getNumPartitions() <= 2 * cores else batch
+    return rows.repartition(cores) if batch.rdd.getNumPartitions() <= 2 * cores else rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import total
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.keyed import first_per_id, last_seq, matching
+from hearthbook.operators.places import PLACE, marked, with_place
 from hearthbook.plans.categories.label_index import label_index
 from hearthbook.plans.categories.predict import with_predictions
 from hearthbook.plans.ledger.build import FROM_TRANSACTION, as_ledger_rows
@@ -119,9 +120,10 @@ def add_to_totals(books: Warehouse, arrivals: DataFrame) -> None:
         counted = books.replace(COUNTED_TXNS, untouched)
         books.replace(DAILY_NET, _totals_of(counted, books.read(ACCOUNT_INFO)))
         removals.mark_taken()
-    missing = _not_yet_in(books, COUNTED_TXNS, arrivals, UNCOUNTED_TXNS)
-    books.append(COUNTED_TXNS, _by_account(books, missing, "left_semi").drop("seq"))
-    books.replace(UNCOUNTED_TXNS, _by_account(books, missing, "left_anti"))
+    missing = with_place(_not_yet_in(books, COUNTED_TXNS, arrivals, UNCOUNTED_TXNS))
+    missing = marked(missing, _by_account(books, missing, "left_anti"), "waits").drop(PLACE)
+    books.append(COUNTED_TXNS, missing.where("NOT waits").drop("seq", "waits"))
+    books.replace(UNCOUNTED_TXNS, missing.where("waits").drop("waits"))
     tables = (books.read(table) for table in (DAILY_NET, COUNTED_TXNS, ACCOUNT_INFO))
     books.amend(DAILY_NET, changed_totals(*tables))
 
@@ -138,7 +140,7 @@ def changed_totals(totals: DataFrame, counted: DataFrame, accounts: DataFrame) -
 
 def _not_yet_in(books: Warehouse, table: Table, arrivals: DataFrame, waiting: Table) -> DataFrame:
     """The first row of each arriving or waiting id that ``table`` lacks."""
-    first = materialise(first_per_id(arrivals.select(waiting.columns).union(books.read(waiting))))
+    first = first_per_id(arrivals.select(waiting.columns).union(books.read(waiting)))
     return materialise(not_stored(books, table, first))
 
 
