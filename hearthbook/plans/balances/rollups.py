@@ -91,10 +91,13 @@ def in_rollups(rows: DataFrame) -> DataFrame:
 
 def rollup_totals(filled: DataFrame) -> DataFrame:
     """Per roll-up and day, the total balance and the number of accounts that have one."""
+    by_type = filled.groupBy("balance_type", "bal_date").agg(
+        F.sum("balance").alias("balance"), F.count("balance").alias("accounts")
+    )
     return (
-        in_rollups(filled)
+        in_rollups(by_type)
         .groupBy("rollup_name", "bal_date")
-        .agg(total("balance").alias("total_balance"), F.count("balance").alias("account_count"))
+        .agg(total("balance").alias("total_balance"), F.sum("accounts").alias("account_count"))
     )
 
 

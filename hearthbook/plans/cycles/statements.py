@@ -12,6 +12,7 @@ from hearthbook.plans.balances.filled import store_filled_balances
 from hearthbook.plans.balances.rollups import publish_balance_report
 from hearthbook.plans.cycles.stages import Run
 from hearthbook.plans.statements import income, lines, review
+from hearthbook.session import materialise
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.tables import DROP_FILES, INCOME, STATEMENT_TXNS
 
@@ -49,7 +50,7 @@ def run_statement_cycle(
 
     def statements() -> None:
         lines.import_files(books, files, run_date, run.number)
-        review.OWNER_TABS.publish(books, review.owned_lines(books))
+        review.OWNER_TABS.publish(books, materialise(review.owned_lines(books)))
 
     def earnings() -> None:
         income.store_income(books, files, run_date)

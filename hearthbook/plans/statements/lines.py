@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.keyed import union_all
+from hearthbook.operators.keyed import union_all, unseen
 from hearthbook.plans.statements.layouts import LAYOUTS, Layout, statement_lines, statement_records
 from hearthbook.session import concurrently, materialise, spread, tidy
 from hearthbook.sources import drop_files
@@ -81,7 +81,9 @@ def store_lines(
     """Add the unseen ``lines`` as new. Reading a line again never resets its category."""
     marks = {"txn_cat": NO_CATEGORY, "txn_cond_fmt": NEW, "added_in": run_no}
     marked = lines.withColumns({column: F.lit(value) for column, value in marks.items()})
-    books.insert_new(STATEMENT_TXNS, conform(marked, STATEMENT_TXNS), dated("import", run_date))
+    # All files are read again, so narrowing the stored ids to theirs first would spare nothing.
+    new = unseen(conform(marked, STATEMENT_TXNS), books.read(STATEMENT_TXNS), STATEMENT_TXNS.key)
+    books.append(STATEMENT_TXNS, new, dated("import", run_date))
 
 
 def read_statement_lines(books: Warehouse) -> DataFrame:
