@@ -12,10 +12,11 @@ from hearthbook import period
 from hearthbook.operators.joins import salted_lookup
 from hearthbook.operators.keyed import first_per_key, union_all
 from hearthbook.operators.ordered import number_rows
+from hearthbook.operators.places import picked
 from hearthbook.plans.categories.training import confirmed_labels
 from hearthbook.plans.cycles.stages import Run
 from hearthbook.session import concurrently, materialise
-from hearthbook.sources.removals import remove_rows
+from hearthbook.sources.removals import remove_listed
 from hearthbook.sources.warehouse import Warehouse, dated
 from hearthbook.tables import (
     FETCHED_BALANCES,
@@ -44,20 +45,22 @@ def start_new_year(
     books = Warehouse(spark, data_dir, work_dir)
     backup = dated("before_new_year", start)
 
+    def rows_of(table: Table, ids: DataFrame) -> DataFrame:
+        rows = books.read_placed(table)
+        return picked(rows, salted_lookup(rows, ids, "txn_id", "left_semi", ["seq"]))
+
     def archive() -> None:
         old_ids = materialise(ids_before(books, start))
-        moving = [
-            salted_lookup(books.read(table), old_ids, "txn_id", "left_semi", ["seq"])
-            for table in _TRANSACTION_TABLES
-        ]
+        choices = (partial(rows_of, table, old_ids) for table in _TRANSACTION_TABLES)
+        moving = concurrently(spark, *choices)
         moving.append(books.read(FETCHED_BALANCES).where(F.col("bal_date") < start))
         moving.append(books.read(TRAINING_LABELS))
         archives = (archive_of(table, start) for table in _TABLES)
         concurrently(spark, *(partial(books.replace, *pair) for pair in zip(archives, moving)))
 
     def remove_transactions(table: Table) -> None:
-        moved = books.read(archive_of(table, start)).selectExpr("seq", "'archived' AS reason")
-        remove_rows(books, table, books.read(table).join(moved, "seq", "left"), backup)
+        moved = books.read(archive_of(table, start)).withColumn("reason", F.lit("archived"))
+        remove_listed(books, table, moved, backup)
 
     def remove_balances() -> None:
         moved = books.read(archive_of(FETCHED_BALANCES, start))
